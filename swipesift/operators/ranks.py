@@ -1,0 +1,78 @@
+"""Exact ranks and quantiles, without sorting a whole group in one task."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from swipesift.operators.frames import pin
+from swipesift.operators.sequences import SLICE, Sequences, Span, position, sum_of
+from swipesift.sources.workspace import materialize
+
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
+def running_tally(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    counts: Sequence[Column],
+    descending: bool = False,
+) -> DataFrame:
+    """One row per key and distinct non-null value, with named counts accumulated along them.
+
+    `point` numbers a key's values from 1. Each count `c` comes with `c_through`, its sum up to
+    and including this value, and `c_total`. Ties collapse before the first shuffle.
+    """
+    tally = materialize(rows.groupBy(*keys, value).agg(*counts), "tally")
+    measures = {"point": position()}
+    for name in tally.columns[len(keys) + 1 :]:
+        measures[f"{name}_through"] = sum_of(F.col(name), Span.THROUGH)
+        measures[f"{name}_total"] = sum_of(F.col(name), Span.WHOLE)
+    order = -F.col(value) if descending else F.col(value)
+    return Sequences.of(tally, keys, [order]).with_measures(**measures).rows()
+
+
+def values_at_ranks(
+    values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column], n_rows: int | None = None
+) -> DataFrame:
+    """Per group, its size `n` and the `value` found at each rank, counted from 0.
+
+    A rank may depend on the column `n`. The groups must be a fixed few, such as columns or
+    classes. Counting the rows of each slice shows which slices hold the ranks, and only the
+    distinct values of those are shuffled and sorted.
+    """
+    sequences = Sequences.of(values, keys, [F.col("value")], n_rows=n_rows)
+    slice_keys, group = sequences.slice_keys, Window.partitionBy(*keys)
+    size, start = F.col("count"), F.col("start")
+    holds = {name: (start <= rank) & (rank < start + size) for name, rank in ranks.items()}
+
+    slices = sequences.sliced.groupBy(slice_keys).count()
+    slices = slices.withColumns(
+        {"n": F.sum(size).over(group), "start": F.sum(size).over(group.orderBy(SLICE)) - size}
+    )
+    wanted = pin(slices.where(F.array_contains(F.array(*holds.values()), True)).drop("count"))
+
+    distinct = sequences.sliced.join(F.broadcast(wanted), slice_keys)
+    distinct = distinct.groupBy(*slice_keys, "n", "start", "value").count()
+    in_slice = Window.partitionBy(*slice_keys).orderBy("value")
+    ranked = distinct.withColumn("start", start + F.sum(size).over(in_slice) - size)
+    return ranked.groupBy(*keys, "n").agg(
+        *(F.max(F.when(found, F.col("value"))).alias(name) for name, found in holds.items())
+    )
+
+
+def exact_quantiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float] = QUARTILES,
+    n_rows: int | None = None,
+) -> DataFrame:
+    """Per group, the named quantiles of `value`, interpolated linearly at q(n-1)."""
+    places = {name: (F.col("n") - 1) * fraction for name, fraction in fractions.items()}
+    ranks, quantiles = {}, []
+    for name, place in places.items():
+        ranks |= {f"{name}_below": F.floor(place), f"{name}_above": F.ceil(place)}
+        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
+        quantiles.append((below + (above - below) * (place - F.floor(place))).alias(name))
+    return values_at_ranks(values, keys, ranks, n_rows).select(*keys, *quantiles)
