@@ -5,7 +5,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +36,12 @@ def records(entries: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
+    """The first `limit` rows with `rank` from 1. Each task passes on only its own best."""
+    best = rows.orderBy(*order).limit(limit)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A table of values at hand. It travels inside the plan and needs no Python workers."""
     schema = StructType.fromDDL(ddl)
