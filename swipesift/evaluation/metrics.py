@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swipesift.evaluation.curves import roc_area, threshold_counts
 from swipesift.functions.labels import is_fraud, is_legit
 from swipesift.functions.numeric import ratio_or_zero
+from swipesift.operators.frames import local_table
 
 # A score above this predicts fraud; a score equal to it does not.
 DECISION_THRESHOLD = 0.5
@@ -73,10 +74,13 @@ def classification_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return metrics_from_counts(threshold_counts(scored, keys), keys)
 
 
-def as_holdout_report(metrics: DataFrame, key: str) -> DataFrame:
-    """`classification_metrics` led by the numbers of hold-out rows and of frauds among them."""
+def holdout_report(counts: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """One row of metrics per name, led by its numbers of hold-out rows and of frauds in them."""
+    expected = local_table(counts.sparkSession, zip(names), f"{key} string")
+    table = expected.join(metrics_from_counts(counts, [key]), key, "left")
+    table = table.fillna(0, ["n", *CONFUSION, *RATES])
     n_frauds = (F.col("tp") + F.col("fn")).alias("n_frauds")
-    return metrics.select(key, F.col("n").alias("n_test"), n_frauds, *CONFUSION, *METRICS)
+    return table.select(key, F.col("n").alias("n_test"), n_frauds, *CONFUSION, *METRICS)
 
 
 def mean_metrics(names: Sequence[str] = METRICS) -> list[Column]:

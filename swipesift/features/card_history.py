@@ -35,6 +35,11 @@ VELOCITY_COLUMNS = (
 _AFTER_ALL_TIMES = 2**62
 
 
+def time_order(tie_break: Sequence[str] = ("row_id",)) -> list[Column]:
+    """Sort order of transactions: by time, invalid times last, then by `tie_break`."""
+    return [F.coalesce("unix_time", F.lit(_AFTER_ALL_TIMES)), *map(F.col, tie_break)]
+
+
 def card_sequences(
     transactions: DataFrame, remember: Sequence[str] = (), tie_break: Sequence[str] = ("row_id",)
 ) -> Sequences:
@@ -43,8 +48,7 @@ def card_sequences(
     Rows without a valid time come last. They count for the card as a whole, but never precede
     a row that has a time.
     """
-    order = [F.coalesce("unix_time", F.lit(_AFTER_ALL_TIMES)), *map(F.col, tie_break)]
-    return Sequences.of(transactions, ["cc_num"], order, remember)
+    return Sequences.of(transactions, ["cc_num"], time_order(tie_break), remember)
 
 
 def if_timed(value: Column) -> Column:

@@ -1,6 +1,7 @@
 """From featured transactions to the vectors that MLlib trains on."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,16 @@ from swipesift.features.layouts import InputLayout
 from swipesift.features.scaler import Scaler
 from swipesift.features.vocabulary import Vocabulary, level_feature_name, slot_name
 from swipesift.operators.frames import local_table
+from swipesift.session import gather
 from swipesift.sources import files
 
 FEATURES = "features"
+FEATURE_LIST = "feature_list"
+
+
+def vector_length(vectors: DataFrame) -> int:
+    """The number of inputs in the vectors that `FeatureEncoder.assemble` added."""
+    return vectors.schema[FEATURES].metadata["ml_attr"]["num_attrs"]
 
 
 @dataclass(frozen=True)
@@ -32,12 +40,23 @@ class FeatureEncoder:
     selected: list[int] | None = None
 
     @classmethod
-    def fit(cls, train: DataFrame, layout: InputLayout) -> "FeatureEncoder":
-        """Fit on stored training rows. A missing input will take its training median, or 0."""
-        scaler = Scaler.fit(train, layout.scaled)
-        medians = column_medians(scaler.transform(train), layout.numeric_inputs)
+    def fit(
+        cls, train: DataFrame, layout: InputLayout, unbalanced: DataFrame | None = None
+    ) -> "FeatureEncoder":
+        """Fit on stored training rows, which may be a sample of the `unbalanced` ones.
+
+        A missing input will take its training median, or 0.
+        """
+        use_all = layout.levels_before_balancing and unbalanced is not None
+        scaler, vocabulary, medians = gather(
+            train.sparkSession,
+            partial(Scaler.fit, train, layout.scaled),
+            partial(Vocabulary.fit, unbalanced if use_all else train, layout.one_hot),
+            partial(column_medians, train, [*layout.scaled, *layout.unscaled]),
+        )
+        medians |= scaler.transform_values(medians)
         fill_values = {name: medians.get(name, 0.0) for name in layout.numeric_inputs}
-        return cls(layout, scaler, Vocabulary.fit(train, layout.one_hot), fill_values)
+        return cls(layout, scaler, vocabulary, fill_values)
 
     @property
     def spark(self) -> SparkSession:
@@ -106,7 +125,8 @@ class FeatureEncoder:
         return replace(self, selected=sorted(row.position for row in wanted.collect()))
 
     def save(self, folder: str) -> None:
-        """Store the encoder in a new folder."""
+        """Store the encoder and its feature list in a new folder."""
+        self.feature_list().write.parquet(f"{folder}/{FEATURE_LIST}")
         self.scaler.save(self.spark, folder)
         self.vocabulary.save(folder)
         content = {
@@ -119,6 +139,8 @@ class FeatureEncoder:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
         """Read an encoder stored by `save`."""
+        if not files.exists(spark, f"{folder}/encoder.json"):
+            raise InputError(f"There is no saved encoder in {folder}.")
         content = files.read_json(spark, f"{folder}/encoder.json")
         return cls(
             InputLayout.from_json(content["layout"]),

@@ -10,12 +10,21 @@ from swipesift.features.spending import ZSCORE_COLUMNS
 
 @dataclass(frozen=True)
 class InputLayout:
-    """Model inputs in vector order: one-hot blocks, scaled columns, then columns as they are."""
+    """Model inputs in vector order: one-hot blocks, scaled columns, then columns as they are.
+
+    With `levels_before_balancing`, the one-hot blocks also cover values that undersampling lost.
+    """
 
     one_hot: tuple[str, ...]
     scaled: tuple[str, ...]
     unscaled: tuple[str, ...]
     age_as_of: datetime.date = AGE_AS_OF
+    levels_before_balancing: bool = False
+
+    @property
+    def source_columns(self) -> list[str]:
+        """The columns of featured transactions from which the inputs are made."""
+        return [*self.one_hot, *self.scaled, *self.unscaled]
 
     @property
     def numeric_inputs(self) -> list[str]:
@@ -30,7 +39,8 @@ class InputLayout:
     def from_json(cls, content: dict) -> "InputLayout":
         """The inverse of `to_json`."""
         groups = (tuple(content[group]) for group in ("one_hot", "scaled", "unscaled"))
-        return cls(*groups, datetime.date.fromisoformat(content["age_as_of"]))
+        age_as_of = datetime.date.fromisoformat(content["age_as_of"])
+        return cls(*groups, age_as_of, content["levels_before_balancing"])
 
 
 # Text columns that describe the card holder.
@@ -68,9 +78,13 @@ BEHAVIOUR = (
 # The inputs of the four standard models.
 STANDARD = InputLayout(HOLDER_CATEGORIES, ("zip", *PLACE_AND_TIME), BEHAVIOUR)
 
-# The inputs of the tree-only studies, which need no scaling and count ages at the start of 2021.
+# The inputs of the model studies, which scale nothing and count ages at the start of 2021.
 UNSCALED = InputLayout(
-    HOLDER_CATEGORIES, (), (*BEHAVIOUR, *PLACE_AND_TIME), datetime.date(2021, 1, 1)
+    one_hot=HOLDER_CATEGORIES,
+    scaled=(),
+    unscaled=(*BEHAVIOUR, *PLACE_AND_TIME),
+    age_as_of=datetime.date(2021, 1, 1),
+    levels_before_balancing=True,
 )
 
 # What is known the moment a payment arrives: its own fields and its card's stored profile.

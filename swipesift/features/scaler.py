@@ -3,7 +3,7 @@
 MLlib's scaler divides by the sample deviation and cannot skip a missing value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -48,6 +48,14 @@ class Scaler:
             }
         )
 
+    def transform_values(self, values: Mapping[str, float]) -> dict[str, float]:
+        """The scaled twins of single training values, given by column."""
+        return {
+            scaled_name(name): (values[name] - mean) / scale
+            for name, (_, mean, scale) in self.columns.items()
+            if name in values
+        }
+
     def statistics(self, spark: SparkSession) -> DataFrame:
         """One row per column with what was measured."""
         rows = [(name, *measured) for name, measured in self.columns.items()]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.swipesift.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 500
+DEFAULT_MIN_SLICE_ROWS = 20_000
 TARGET_SLICE_ROWS = 4_000_000
 
 # Slices are hashed to tasks; several per task even out the luck of the draw.

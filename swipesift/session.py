@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -48,3 +48,8 @@ def run_concurrently(spark: SparkSession, tasks: Mapping[K, Callable[[], V]]) ->
         return {name: future.result() for name, future in futures.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def gather(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """`run_concurrently` for a few different tasks, whose results come back in order."""
+    return list(run_concurrently(spark, dict(enumerate(tasks))).values())

@@ -36,19 +36,25 @@ class KeyedTable:
         changes = {each.number: each.read("changes") for each in versions[start + 1 :]}
         return self._apply(snapshot, self._newest(changes)) if changes else snapshot
 
-    def upsert(self, changes: DataFrame, number: int | None = None) -> None:
+    def upsert(self, changes: DataFrame, **note: str) -> None:
         """Insert or replace rows by key; a true `withdrawn` column takes the key out instead."""
-        number = self.folder.next_number() if number is None else number
+        number = self.folder.next_number()
         if WITHDRAWN not in changes.columns:
             changes = changes.withColumn(WITHDRAWN, F.lit(False))
         is_snapshot = number % self.snapshot_every == 0
-        with self.folder.new_version({"snapshot": is_snapshot}, number) as version:
+        with self.folder.new_version({"snapshot": is_snapshot, **note}, number) as version:
             if number == 0:
                 version.write("rows", _standing(changes))
-            elif is_snapshot:
+                return
+            changes = version.write("changes", changes)
+            if is_snapshot:
                 version.write("rows", self._apply(self.read(), changes))
-            else:
-                version.write("changes", changes)
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add the rows whose key the table does not have yet."""
+        if self.exists():
+            rows = rows.join(self.read(), list(self.keys), "left_anti")
+        self.upsert(rows)
 
     def _newest(self, changes: dict[int, DataFrame]) -> DataFrame:
         if len(changes) == 1:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from swipesift.errors import InputError
 from swipesift.sources import files
@@ -52,6 +53,10 @@ class Version:
         """Where one table or model of this version lies."""
         return f"{self.root}/{self.name}/{item}"
 
+    def has(self, item: str) -> bool:
+        """Whether the version holds a table or model of this name."""
+        return files.exists(self.spark, self.path(item))
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add a table and return a scan of it."""
         return write_table(rows, self.path(table))
@@ -66,7 +71,7 @@ class Version:
 
     def read(self, table: str) -> DataFrame:
         """Scan one of the version's tables."""
-        if not files.exists(self.spark, self.path(table)):
+        if not self.has(table):
             raise InputError(f"There is no table '{table}' in {self.root}/{self.name}.")
         return self.spark.read.parquet(self.path(table))
 
@@ -79,9 +84,10 @@ class OutputFolder:
     root: str
 
     def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
+        """The finished versions, oldest first. A number that was finished twice counts once."""
         names = files.list_names(self.spark, f"{self.root}/{_MARKERS}")
-        return [Version(self.spark, self.root, name) for name in names]
+        finished = (Version(self.spark, self.root, name) for name in names)
+        return list({version.number: version for version in finished}.values())
 
     def required_versions(self) -> list[Version]:
         """The finished versions, of which there must be one at least."""
@@ -99,9 +105,10 @@ class OutputFolder:
         versions = self.versions()
         return versions[-1].number + 1 if versions else 0
 
-    def read_all(self, table: str) -> DataFrame:
-        """The whole of a table to which every version adds rows."""
-        return self.spark.read.parquet(*(each.path(table) for each in self.required_versions()))
+    def read_all(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The whole of a table to which versions add rows; with a `schema`, possibly none."""
+        paths = [each.path(table) for each in self.required_versions() if each.has(table)]
+        return self.spark.read.load(paths, "parquet", schema)
 
     @contextmanager
     def new_version(self, note: Any = None, number: int | None = None) -> Iterator[Version]:
