@@ -1,22 +1,22 @@
 """The shape of numeric columns: summaries, outliers, histograms and box plots."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from itertools import product
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.functions.labels import LABEL, is_labelled
+from swipesift.functions.labels import LABEL, class_counts, is_labelled
 from swipesift.functions.money import to_cents
 from swipesift.functions.numeric import sample_stddev
-from swipesift.operators.frames import local_table, melt, pin, records
-from swipesift.operators.ranks import QUARTILES, exact_quantiles
+from swipesift.operators.frames import local_table, records
+from swipesift.operators.quantiles import QUARTILES, with_quantiles
+from swipesift.operators.series import Figures, Series
 
 CLIP_SIGMAS = 1.5
 WHISKER_REACH = 1.5
 HISTOGRAM_BINS = 50
-SUMMARY_COLUMNS = ("n", "mean", "std", "min_value", *QUARTILES, "max_value")
+GRID_BINS = 20
 
 # The rank error of the quantile sketch is the inverse of this.
 SKETCH_ACCURACY = 2_000
@@ -24,67 +24,38 @@ SKETCH_ACCURACY = 2_000
 # Lifts a value that lies on a bin edge, but for binary rounding, into the upper bin.
 _EDGE_TOLERANCE = 1e-11
 
+_SUMMARY = {
+    "n": "bigint",
+    **dict.fromkeys(("mean", "std", "min_value", *QUARTILES, "max_value"), "double"),
+}
+_BOX_LEVELS = (*QUARTILES, "whisker_low", "whisker_high")
+_BOX = {
+    "n": "bigint",
+    **dict.fromkeys(_BOX_LEVELS, "double"),
+    **dict.fromkeys(("n_below", "n_above"), "bigint"),
+}
+_BIN = {"bin": "int", "bin_low": "double", "bin_high": "double", "n": "bigint", "density": "double"}
 
-@dataclass(frozen=True)
-class Series:
-    """Several columns in long form, so that each statistic covers all of them in one pass.
 
-    `groups` lists the series, a fixed few; `values` has the same key columns and `value`.
-    """
+def by_class(rows: DataFrame, features: Sequence[str]) -> Series:
+    """One series per feature and class; unlabelled rows are in none."""
+    return Series.of(rows, features, keep=[LABEL]).split_by(LABEL)
 
-    groups: DataFrame
-    values: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str], name: str = "feature") -> "Series":
-        """One series per column, made of its non-null values."""
-        groups = local_table(rows.sparkSession, zip(columns), f"{name} string")
-        return cls(groups, melt(rows, columns, name))
-
-    @classmethod
-    def by_class(cls, rows: DataFrame, columns: Sequence[str]) -> "Series":
-        """One series per column and class; unlabelled rows are in none."""
-        keys = f"feature string, {LABEL} int"
-        groups = local_table(rows.sparkSession, product(columns, (0, 1)), keys)
-        return cls(groups, melt(rows.where(is_labelled()), columns, "feature", keep=[LABEL]))
-
-    @property
-    def keys(self) -> list[str]:
-        """The columns that name a series; the first one names its source column."""
-        return self.groups.columns
-
-    def measure(self, *aggregates: Column) -> DataFrame:
-        """Compute aggregates now, one row per series that has values."""
-        return pin(self.values.groupBy(self.keys).agg(*aggregates))
-
-    def beside(self, figures: DataFrame) -> "Series":
-        """Put pinned figures, one row per series, next to each of the series' values."""
-        return replace(self, values=self.values.join(F.broadcast(figures), self.keys))
-
-
-def describe(series: Series, **extra: Column) -> DataFrame:
-    """Per series the `SUMMARY_COLUMNS`, with exact quartiles, and any `extra` aggregates."""
-    moments = series.measure(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        sample_stddev(F.col("value")).alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        *(aggregate.alias(name) for name, aggregate in extra.items()),
-    )
-    n_values = sum(row.n for row in moments.collect())
-    quartiles = exact_quantiles(series.values, series.keys, n_rows=n_values)
-    described = series.groups.join(moments.join(quartiles, series.keys), series.keys, "left")
-    return described.fillna(0, ["n"]).select(*series.keys, *SUMMARY_COLUMNS, *extra)
+
+def describe(series: Series) -> DataFrame:
+    """Per series: count, mean, sample deviation, extremes and exact quartiles."""
+    return series.summary(_summarise(series), _SUMMARY)
 
 
 def with_sigma_clip(rows: DataFrame, column: str, sigmas: float = CLIP_SIGMAS) -> DataFrame:
     """Add the limits mean ± `sigmas` deviations, `is_outlier`, and the column blanked outside."""
     value = F.col(column)
-    limits = rows.agg(*_sigma_limits(value, sigmas)).first().asDict()
-    limited = rows.withColumns({name: F.lit(at).cast("double") for name, at in limits.items()})
+    aggregates = _sigma_limits(value, sigmas)
+    limits = zip(aggregates, rows.agg(*aggregates.values()).first())
+    limited = rows.withColumns({name: F.lit(at).cast("double") for name, at in limits})
     outside = _is_outside_limits(value)
-    return limited.withColumns({"is_outlier": outside, f"{column}_clipped": F.when(~outside, value)})
+    clipped = F.when(~outside, value)
+    return limited.withColumns({"is_outlier": outside, f"{column}_clipped": clipped})
 
 
 def shape_without_outliers(series: Series, sigmas: float = CLIP_SIGMAS) -> dict[str, DataFrame]:
@@ -94,85 +65,108 @@ def shape_without_outliers(series: Series, sigmas: float = CLIP_SIGMAS) -> dict[
     bias correction.
     """
     value = F.col("value")
-    limits = series.measure(F.count("*").alias("n_before"), *_sigma_limits(value, sigmas))
-    inside = series.beside(limits).values.where(~_is_outside_limits(value))
-    remaining = replace(series, values=inside.select(*series.keys, value))
+    limits = _sigma_limits(value, sigmas)
+    before = series.measure(**limits)
+    remaining = series.beside(before, list(limits)).where(~_is_outside_limits(value))
 
     varies = F.min(value) < F.max(value)
     shape = {"skewness": F.skewness(value), "kurtosis": F.kurtosis(value)}
-    summary = pin(describe(remaining, **{name: F.when(varies, of) for name, of in shape.items()}))
-    n_outliers = F.coalesce(F.col("n_before") - F.col("n"), F.lit(0)).alias("n_outliers")
+    figures = _summarise(remaining, **{name: F.when(varies, of) for name, of in shape.items()})
+    for number, own in figures.items():
+        own["n_outliers"] = before[number]["n"] - own["n"]
+    columns = {"n_outliers": "bigint", **_SUMMARY, **dict.fromkeys(shape, "double")}
     return {
-        "summary": summary.join(limits, series.keys, "left").select(
-            *series.keys, n_outliers, *SUMMARY_COLUMNS, *shape
-        ),
-        "histogram": histogram(remaining),
-        "boxplot": boxplot(remaining, summary.select(*series.keys, *QUARTILES)),
+        "summary": series.summary(figures, columns),
+        "histogram": histogram(remaining, figures),
+        "boxplot": boxplot(remaining, figures),
     }
 
 
-def bin_of(value: Column, low: Column, high: Column, bins: int) -> Column:
-    """Which of `bins` equal bins a value lies in; an edge belongs to the bin above it."""
-    place = bins * (value - low) / (high - low) + _EDGE_TOLERANCE
-    return F.when(value.isNotNull(), F.least(F.floor(place), F.lit(bins - 1))).cast("int")
+def histogram(
+    series: Series, extents: Figures | None = None, bins: int = HISTOGRAM_BINS
+) -> DataFrame:
+    """Counts and densities in equal bins, empty ones included.
 
+    The series of one column share their bins, so that classes can be laid over each other.
+    """
+    axes = _shared_axes(series, series.measure() if extents is None else extents)
+    index = _bin_of(F.col("value"), F.col("low"), F.col("high"), bins)
+    cells = series.beside(axes, ["low", "high"]).values.groupBy("series", index).count()
+    counts = {(number, place): n for number, place, n in cells.collect()}
 
-def axis_limits(value: Column) -> tuple[Column, Column]:
-    """Aggregates: the ends of an axis that covers the values, one unit long if all are equal."""
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    return F.min(value) - margin, F.max(value) + margin
+    def bars(number: int, low: float, high: float) -> Iterator[dict]:
+        width, sizes = (high - low) / bins, [counts.get((number, each), 0) for each in range(bins)]
+        edges = [*(low + each * width for each in range(bins)), high]
+        for place, n in enumerate(sizes):
+            density = n / (sum(sizes) * width) if any(sizes) else None
+            yield dict(zip(_BIN, (place, edges[place], edges[place + 1], n, density)))
 
+    entries = ((number, bar) for number, axis in axes.items() for bar in bars(number, **axis))
+    return series.table(entries, _BIN)
 
-def histogram(series: Series, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Counts and densities in equal bins, empty ones included.
 
-    The series of one column share their bins, so that classes can be laid over each other.
+def pair_grids(rows: DataFrame, features: Sequence[str], bins: int = GRID_BINS) -> DataFrame:
+    """For each pair of features, both classes' counts in the occupied cells of an even grid.
+
+    This is what a matrix of scatter plots shows, in a size that does not grow with the rows.
     """
-    axis, cell = series.keys[0], [*series.keys, "bin"]
-    ends = (end.alias(name) for end, name in zip(axis_limits(F.col("value")), ("low", "high")))
-    axes = F.broadcast(pin(series.values.groupBy(axis).agg(*ends)))
-    low, high, index = F.col("low"), F.col("high"), F.col("bin")
-
-    placed = series.values.join(axes, axis)
-    counts = placed.withColumn("bin", bin_of(F.col("value"), low, high, bins)).groupBy(cell).count()
-    every_bin = F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
-    grid = series.groups.join(axes, axis).withColumn("bin", every_bin)
-
-    n, width = F.coalesce("count", F.lit(0)), (high - low) / bins
-    return grid.join(counts, cell, "left").select(
-        *cell,
-        (low + index * width).alias("bin_low"),
-        F.when(index == bins - 1, high).otherwise(low + (index + 1) * width).alias("bin_high"),
-        n.alias("n"),
-        F.try_divide(n, F.sum(n).over(Window.partitionBy(series.keys)) * width).alias("density"),
+    labelled = rows.where(is_labelled())
+    series = Series.of(labelled, features)
+    axes = _shared_axes(series, series.measure())
+    pairs = list(combinations(sorted(axes), 2))
+    binned = labelled.select(
+        LABEL,
+        *(_bin_of(F.col(features[i]), **axis, bins=bins).alias(f"bin_{i}") for i, axis in axes.items()),
+    )
+    cell_numbers = F.array(*(F.col(f"bin_{x}") * bins + F.col(f"bin_{y}") for x, y in pairs))
+    placed = binned.select(LABEL, F.posexplode(cell_numbers.cast("array<int>")).alias("pair", "cell"))
+    counts = placed.dropna().groupBy("pair", "cell").agg(*class_counts())
+
+    def scale(number: int) -> tuple[str, float, float]:
+        low, high = axes[number]["low"], axes[number]["high"]
+        return features[number], low, (high - low) / bins
+
+    scales = local_table(
+        rows.sparkSession,
+        ((pair, *scale(x), *scale(y)) for pair, (x, y) in enumerate(pairs)),
+        "pair int, feature_x string, low_x double, width_x double, "
+        "feature_y string, low_y double, width_y double",
+    )
+    bin_x, bin_y = F.floor(F.col("cell") / bins).cast("int"), F.col("cell") % bins
+    return counts.join(F.broadcast(scales), "pair").select(
+        "feature_x",
+        "feature_y",
+        bin_x.alias("bin_x"),
+        bin_y.alias("bin_y"),
+        (F.col("low_x") + (bin_x + 0.5) * F.col("width_x")).alias("centre_x"),
+        (F.col("low_y") + (bin_y + 0.5) * F.col("width_y")).alias("centre_y"),
+        "n_frauds",
+        "n_legit",
     )
 
 
-def boxplot(series: Series, quartiles: DataFrame | None = None) -> DataFrame:
+def boxplot(series: Series, quartiles: Figures | None = None) -> DataFrame:
     """Per series with values: quartiles, whiskers, and the number of points beyond each fence."""
     if quartiles is None:
-        quartiles = pin(exact_quantiles(series.values, series.keys))
+        quartiles = with_quantiles(series, series.measure())
     value, q25, q75 = F.col("value"), F.col("q25"), F.col("q75")
     reach = WHISKER_REACH * (q75 - q25)
     below, above = value < q25 - reach, value > q75 + reach
     inside = F.when(~below & ~above, value)
-    boxes = series.beside(quartiles).values.groupBy(series.keys)
-    return boxes.agg(
-        F.count("*").alias("n"),
-        *(F.first(name).alias(name) for name in QUARTILES),
-        F.min(F.least(inside, q25)).alias("whisker_low"),
-        F.max(F.greatest(inside, q75)).alias("whisker_high"),
-        F.count_if(below).alias("n_below"),
-        F.count_if(above).alias("n_above"),
+    boxes = series.beside(quartiles, ["q25", "q75"]).measure(
+        whisker_low=F.min(F.least(inside, q25)),
+        whisker_high=F.max(F.greatest(inside, q75)),
+        n_below=F.count_if(below),
+        n_above=F.count_if(above),
     )
+    return series.table(((number, quartiles[number] | box) for number, box in boxes.items()), _BOX)
 
 
 def amount_boxplot(transactions: DataFrame) -> DataFrame:
     """The amount's box plot per class, worked out in cents so that the fences are exact."""
     cents = transactions.withColumn("amt", to_cents(F.col("amt")))
-    boxes = boxplot(Series.by_class(cents, ["amt"])).drop("feature")
-    amounts = (*QUARTILES, "whisker_low", "whisker_high")
-    return boxes.withColumns({name: F.col(name) / 100 for name in amounts})
+    boxes = boxplot(by_class(cents, ["amt"])).drop("feature")
+    return boxes.withColumns({name: F.col(name) / 100 for name in _BOX_LEVELS})
 
 
 def estimate_quantiles(
@@ -185,23 +179,43 @@ def estimate_quantiles(
         *(F.percentile_approx(name, fractions, SKETCH_ACCURACY).alias(name) for name in columns),
     )
     entries = (
-        {
-            "column_name": name,
-            "percent": each,
-            "n": F.col(f"{name}_n"),
-            "value": F.col(name)[index].cast("double"),
-        }
+        {"column_name": name, "n": F.col(f"{name}_n"), "at": F.col(name).cast("array<double>")}
         for name in columns
-        for index, each in enumerate(percents)
     )
-    return sketched.select(records(entries))
+    per_percent = F.posexplode(F.lit(list(percents))).alias("place", "percent")
+    table = sketched.select(records(entries)).select("*", per_percent)
+    return table.select("column_name", "percent", "n", F.get("at", F.col("place")).alias("value"))
+
+
+def _summarise(series: Series, **extra: Column) -> Figures:
+    moments = series.measure(mean=F.avg("value"), std=sample_stddev(F.col("value")), **extra)
+    return with_quantiles(series, moments)
+
+
+def _shared_axes(series: Series, extents: Figures) -> Figures:
+    """Per series, the `low` and `high` of its whole column; one unit apart if these are equal."""
+    axes = {}
+    for number, name in enumerate(series.names):
+        related = [own for other, own in extents.items() if series.names[other][0] == name[0]]
+        if related:
+            low = min(own["min_value"] for own in related)
+            high = max(own["max_value"] for own in related)
+            margin = 0.5 if low == high else 0.0
+            axes[number] = {"low": low - margin, "high": high + margin}
+    return axes
+
+
+def _bin_of(value: Column, low: Column | float, high: Column | float, bins: int) -> Column:
+    """Which of `bins` equal bins a value lies in; an edge belongs to the bin above it."""
+    place = bins * (value - low) / (high - low) + _EDGE_TOLERANCE
+    return F.when(value.isNotNull(), F.least(F.floor(place), F.lit(bins - 1))).cast("int")
 
 
-def _sigma_limits(value: Column, sigmas: float) -> list[Column]:
+def _sigma_limits(value: Column, sigmas: float) -> dict[str, Column]:
     # The average of equal values can miss them by a rounding error, which would clip them all.
     centre = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
     reach = sigmas * sample_stddev(value)
-    return [(centre - reach).alias("lower_limit"), (centre + reach).alias("upper_limit")]
+    return {"lower_limit": centre - reach, "upper_limit": centre + reach}
 
 
 def _is_outside_limits(value: Column) -> Column:

@@ -44,6 +44,10 @@ _DAILY_COUNTS = f"""(
 )"""
 
 
+def _as_doubles(columns: list[str]) -> str:
+    return ", ".join(f'"{name}"::DOUBLE AS "{name}"' for name in columns)
+
+
 def _information(cell: str, row: str, column: str) -> str:
     """Expression: one cell's part of the mutual information of a table of `total` rows."""
     ratio = f"({cell})::DOUBLE * total / ({row}) / ({column})"
@@ -254,10 +258,9 @@ JOINT_FLAG_FRAUD_RATES = f"""
 SELECT impossible_velocity, amt_is_outlier, {_RATES} FROM {TRAIN_WITH_HISTORY} GROUP BY 1, 2
 """
 
-_CELLS = ", ".join(f'"{name}"::DOUBLE AS "{name}"' for name in _CORRELATED)
 CORRELATION_MATRIX = f"""
 WITH cells AS (
-    FROM (SELECT row_id, {_CELLS} FROM {FEATURED_TRAIN})
+    FROM (SELECT row_id, {_as_doubles(_CORRELATED)} FROM {FEATURED_TRAIN})
     UNPIVOT (value FOR name IN (COLUMNS(* EXCLUDE (row_id))))
 ), measured AS (
     SELECT a.name AS column_a, b.name AS column_b, count(*) AS size,
@@ -367,6 +370,37 @@ FROM {_DAILY_COUNTS}
 WINDOW recent AS (ORDER BY day ROWS 29 PRECEDING)
 """
 
+CALENDAR_MOVING_AVERAGE = f"""
+WITH daily AS {_DAILY_COUNTS}, calendar AS (
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM daily
+)
+SELECT day, n, if(count(*) OVER recent = 30, avg(n) OVER recent, NULL) AS moving_avg
+FROM (SELECT day, coalesce(n, 0) AS n FROM calendar LEFT JOIN daily USING (day))
+WINDOW recent AS (ORDER BY day ROWS 29 PRECEDING)
+"""
+
+TOP_FEATURE_PAIR_GRIDS = f"""
+WITH known AS (
+    FROM (SELECT row_id, is_fraud, {_as_doubles(_BINNED)} FROM {_LABELLED})
+    UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (row_id, is_fraud))))
+), axes AS (
+    SELECT feature, rank, if(min(value) = max(value), 0.5, 0) AS margin,
+        min(value) - margin AS low, max(value) + margin AS high
+    FROM known JOIN ({MI_RANKING}) USING (feature)
+    WHERE top_numeric
+    GROUP BY feature, rank
+), binned AS (
+    SELECT *, least(floor(round(20 * (value - low) / (high - low), 11)), 19)::INT AS bin,
+        low + (bin + 0.5) * (high - low) / 20 AS centre
+    FROM known JOIN axes USING (feature)
+)
+SELECT x.feature AS feature_x, y.feature AS feature_y, x.bin AS bin_x, y.bin AS bin_y,
+    x.centre AS centre_x, y.centre AS centre_y, {_CLASS_COUNTS}
+FROM binned AS x JOIN binned AS y USING (row_id, is_fraud)
+WHERE x.rank < y.rank
+GROUP BY ALL
+"""
+
 FRAUD_LINK_GROUPS = """
 WITH RECURSIVE frauds AS (
     SELECT cc_num, merch_lat, merch_long FROM txn_train WHERE is_fraud = 1 AND cc_num IS NOT NULL

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipesift.functions import labels
 from swipesift.functions.numeric import percent
-from swipesift.operators.frames import records, top_rows
+from swipesift.operators.frames import local_table, top_rows
 
 # Report names of the days of the week, Monday first.
 WEEKDAY_NAMES = ("Segunda", "Terça", "Quarta", "Quinta", "Sexta", "Sábado", "Domingo")
@@ -69,18 +69,9 @@ def last_digit_shares(rows: DataFrame) -> DataFrame:
 def _digit_shares(rows: DataFrame, digit: Column, digits: range) -> DataFrame:
     """One row per digit, also for digits that never occur."""
     counts = rows.groupBy(digit.alias("digit")).agg(*labels.class_counts())
-
-    def total(name: str, wanted: Sequence[int]) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("digit").isin(*wanted), F.col(name))), F.lit(0))
-
-    entries = (
-        {
-            "digit": each,
-            "n_frauds": total("n_frauds", [each]),
-            "n_legit": total("n_legit", [each]),
-            "fraud_pct": percent(total("n_frauds", [each]), total("n_frauds", digits)),
-            "legit_pct": percent(total("n_legit", [each]), total("n_legit", digits)),
-        }
-        for each in digits
-    )
-    return counts.select(records(entries))
+    every_digit = local_table(rows.sparkSession, zip(digits), "digit int")
+    shares = {
+        share: percent(F.col(count), F.sum(count).over(Window.partitionBy()))
+        for share, count in (("fraud_pct", "n_frauds"), ("legit_pct", "n_legit"))
+    }
+    return every_digit.join(F.broadcast(counts), "digit", "left").fillna(0).withColumns(shares)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from swipesift.analysis.fraud_rates import highest_rates
 from swipesift.functions import labels
-from swipesift.operators.frames import local_table, melt, stack, top_rows
-from swipesift.operators.ranks import running_tally
+from swipesift.operators.frames import local_table, stack, top_rows
+from swipesift.operators.quantiles import values_at_ranks
+from swipesift.operators.series import Series
 
 NUMERIC_FEATURES = (
     "amt",
@@ -29,6 +30,7 @@ CATEGORICAL_FEATURES = ("gender", "category", "job", "city", "state")
 
 # The categorical features that compete with the numeric ones in feature selection.
 RANKED_CATEGORICAL_FEATURES = ("category", "gender")
+RANKED_FEATURES = (*NUMERIC_FEATURES, *RANKED_CATEGORICAL_FEATURES)
 
 EQUAL_FREQUENCY_BINS = 20
 TOP_NUMERIC = 5
@@ -56,26 +58,35 @@ def categorical_information(
         F.least(level_mean, _information()).alias("mi_level_mean"),
         _information().alias("mi_feature"),
     )
-    return for_every_feature(measured, features).fillna(0, ["n_levels"])
+    names = local_table(rows.sparkSession, zip(features), "feature string")
+    return names.join(measured, "feature", "left").fillna(0, ["n_levels"])
 
 
 def binned_information(
     rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, bins: int = EQUAL_FREQUENCY_BINS
 ) -> DataFrame:
-    """Per numeric feature, the information of its exact equal-frequency bins."""
-    values = melt(rows.where(labels.is_labelled()), features, "feature", keep=[labels.LABEL])
-    tally = running_tally(values, ["feature"], "value", labels.class_counts())
-    n_smaller = sum(F.col(f"{count}_through") - F.col(count) for count in ("n_frauds", "n_legit"))
-    n_values = F.col("n_frauds_total") + F.col("n_legit_total")
-    cells = tally.groupBy("feature", F.call_function("div", n_smaller * bins, n_values)).agg(
-        F.sum("n_frauds").alias("n_frauds"), F.sum("n_legit").alias("n_legit")
-    )
-    measured = cells.groupBy("feature").agg(
-        F.sum(F.col("n_frauds") + F.col("n_legit")).alias("n"),
-        F.count("*").cast("int").alias("n_bins"),
-        _information().alias("mi"),
-    )
-    return for_every_feature(measured, features).fillna(0, ["n", "n_bins"])
+    """Per numeric feature, the information of its exact equal-frequency bins.
+
+    A value's bin follows from the number of smaller values, so equal values share one.
+    """
+
+    def last_ranks(n: int) -> list[int]:
+        return [(step * n - 1) // bins for step in range(1, bins)]
+
+    series = Series.of(rows.where(labels.is_labelled()), features, keep=[labels.LABEL])
+    extents = series.measure()
+    found = values_at_ranks(series, extents, last_ranks)
+    names = [f"edge_{step}" for step in range(1, bins)]
+    edges = {
+        number: {name: found[number, rank] for name, rank in zip(names, last_ranks(own["n"]))}
+        for number, own in extents.items()
+    }
+    edges_passed = sum((F.col("value") > F.col(name)).cast("int") for name in names)
+    cells = series.beside(edges, names).values.groupBy("series", edges_passed)
+    per_feature = cells.agg(*labels.class_counts()).groupBy("series")
+    measured = per_feature.agg(F.count("*").alias("n_bins"), _information().alias("mi"))
+    figures = {row.series: extents[row.series] | row.asDict() for row in measured.collect()}
+    return series.summary(figures, {"n": "bigint", "n_bins": "int", "mi": "double"})
 
 
 def feature_ranking(rows: DataFrame) -> DataFrame:
@@ -85,14 +96,18 @@ def feature_ranking(rows: DataFrame) -> DataFrame:
         "numeric": binned_information(rows).select("feature", F.col("mi").alias("score")),
         "categorical": categorical.select("feature", F.col("mi_level_mean").alias("score")),
     }
-    order = [F.round("score", 12).desc_nulls_last(), F.asc("feature")]
-    n_features = len(NUMERIC_FEATURES) + len(RANKED_CATEGORICAL_FEATURES)
-    ranked = top_rows(stack(scores, "kind"), order, n_features)
+    ranked = top_rows(stack(scores, "kind"), _best_first("score"), len(RANKED_FEATURES))
     rank_in_kind = F.row_number().over(Window.partitionBy("kind").orderBy("rank"))
     is_top = (F.col("kind") == "numeric") & (rank_in_kind <= TOP_NUMERIC)
     return ranked.select("feature", "kind", "score", "rank", is_top.alias("top_numeric"))
 
 
+def top_numeric_features(rows: DataFrame, limit: int = TOP_NUMERIC) -> list[str]:
+    """The names of the numeric features that say most about the label, best first."""
+    best = binned_information(rows).orderBy(_best_first("mi")).limit(limit)
+    return [row.feature for row in best.collect()]
+
+
 def riskiest_levels(rows: DataFrame) -> DataFrame:
     """The values with the highest fraud rate of the most informative categorical feature."""
     information = categorical_information(rows, RANKED_CATEGORICAL_FEATURES)
@@ -102,10 +117,9 @@ def riskiest_levels(rows: DataFrame) -> DataFrame:
     return top.select("rank", F.lit(feature).alias("feature"), *top.columns[1:])
 
 
-def for_every_feature(measured: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Give each feature a row, with nulls where nothing could be measured."""
-    names = local_table(measured.sparkSession, zip(features), "feature string")
-    return names.join(measured, "feature", "left")
+def _best_first(score: str) -> list[Column]:
+    """Sort order of features. Scores that differ only by rounding errors count as tied."""
+    return [F.round(score, 12).desc_nulls_last(), F.asc("feature")]
 
 
 def _disorder(frauds: Column, legit: Column) -> Column:

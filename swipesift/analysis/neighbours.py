@@ -14,18 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipesift.analysis.information import NUMERIC_FEATURES, for_every_feature
+from swipesift.analysis.information import NUMERIC_FEATURES
 from swipesift.functions.labels import LABEL, is_labelled
 from swipesift.functions.numeric import digamma
-from swipesift.operators.frames import melt, records
-from swipesift.operators.ranks import running_tally
 from swipesift.operators.sequences import Sequences, Span, sum_of
+from swipesift.operators.series import Series
+from swipesift.operators.tallies import running_tally
 from swipesift.sources.workspace import materialize
 
 NEIGHBOURS = 3
 VALUES_PER_BLOCK = 2_000
 
-_ENTRY = ["feature", LABEL, "value"]
+_CLASS = ["series", LABEL]
 
 
 def neighbour_information(
@@ -35,20 +35,23 @@ def neighbour_information(
     values_per_block: int = VALUES_PER_BLOCK,
 ) -> DataFrame:
     """Per feature, the rows used and `mi` in nats. A class of a single row is left out."""
-    values = melt(rows.where(is_labelled()), features, "feature", keep=[LABEL])
-    tally = running_tally(values, ["feature", LABEL], "value", [F.count("*").alias("n")])
+    series = Series.of(rows.where(is_labelled()), features, keep=[LABEL])
+    tally = running_tally(series.values, _CLASS, "value", [F.count("*").alias("n")])
     nearby = _with_nearby(tally.where(F.col("n_total") > 1), k, max(values_per_block, 2 * k))
     intervals = _with_rows_inside(materialize(_intervals(nearby, k), "intervals"))
 
+    # Intervals differ in few ways, so the special function is worked out once for each way.
+    kinds = intervals.groupBy("series", "n_total", "n_same", "n_any").agg(F.sum("n").alias("n"))
     n = F.col("n")
     evidence = digamma(F.col("n_same")) - digamma(F.col("n_total")) - digamma(F.col("n_any"))
-    sums = intervals.groupBy("feature").agg(F.sum(n).alias("n"), F.sum(n * evidence).alias("sum"))
-    mi = F.greatest(digamma(n) + F.col("sum") / n, F.lit(0.0))
-    return for_every_feature(sums.select("feature", n, mi.alias("mi")), features).fillna(0, ["n"])
+    sums = kinds.groupBy("series").agg(F.sum(n).alias("n"), F.sum(n * evidence).alias("sum"))
+    measured = sums.withColumn("mi", F.greatest(digamma(n) + F.col("sum") / n, F.lit(0.0)))
+    figures = {row.series: row.asDict() for row in measured.collect()}
+    return series.summary(figures, {"n": "bigint", "mi": "double"})
 
 
 def _with_nearby(tally: DataFrame, k: int, block_size: int) -> DataFrame:
-    """Add `nearby`: the k distinct values on either side in the class, and the value itself.
+    """Add `value_i` and `n_i` for the k distinct values on either side in the same class.
 
     The window runs over blocks of consecutive values. Those near the end of a block are lent
     to the adjoining one, so that every value finds its neighbours inside its own block.
@@ -58,33 +61,40 @@ def _with_nearby(tally: DataFrame, k: int, block_size: int) -> DataFrame:
         return F.floor((F.col("point") + shift) / block_size)
 
     lent = tally.withColumn("block", F.explode(F.sequence(block_at(-k), block_at(k))))
-    around = Window.partitionBy("feature", LABEL, "block").orderBy("point").rowsBetween(-k, k)
-    gathered = lent.withColumn("nearby", F.collect_list(F.struct("value", "n")).over(around))
-    return gathered.where(F.col("block") == block_at(0))
+    in_block = Window.partitionBy("block", *_CLASS).orderBy("point")
+    nearby = {
+        f"{name}_{index}": F.lead(name, step).over(in_block)
+        for index, step in enumerate([*range(-k, 0), *range(1, k + 1)])
+        for name in ("value", "n")
+    }
+    return lent.withColumns(nearby).where(F.col("block") == block_at(0))
 
 
 def _intervals(entries: DataFrame, k: int) -> DataFrame:
     """Each value's interval as `low` and `high`, and `n_same` other rows of its class in it."""
-    value, radius = F.col("value"), F.col("radius")
+    value, radius, others = F.col("value"), F.col("radius"), range(2 * k)
+    distances = {f"distance_{i}": F.abs(F.col(f"value_{i}") - value) for i in others}
 
-    def within(reach: Column) -> Column:
-        return F.filter("nearby", lambda other: F.abs(other.value - value) <= reach)
+    def if_within(reach: Column, name: str) -> list[Column]:
+        return [F.when(F.col(f"distance_{i}") <= reach, F.col(f"{name}_{i}")) for i in others]
 
     def others_within(reach: Column) -> Column:
-        return F.aggregate(within(reach), F.lit(-1).cast("long"), lambda seen, one: seen + one.n)
+        return sum((each.otherwise(0) for each in if_within(reach, "n")), F.col("n") - 1)
 
     wanted = F.least(F.lit(k), F.col("n_total") - 1)
-    reaches = F.transform("nearby", lambda other: F.abs(other.value - value))
-    smallest = F.array_min(F.filter(reaches, lambda reach: others_within(reach) >= wanted))
+    reaches = [F.lit(0.0), *map(F.col, distances)]
+    smallest = F.least(*(F.when(others_within(reach) >= wanted, reach) for reach in reaches))
     # value - (value - neighbour) may miss the neighbour by a rounding error.
-    members = within(radius).getField("value")
-    return entries.withColumn("radius", smallest).select(
-        *_ENTRY,
+    members = if_within(radius, "value")
+    measured = entries.withColumns(distances).withColumn("radius", smallest)
+    return measured.select(
+        *_CLASS,
+        value,
         "n",
         "n_total",
         others_within(radius).alias("n_same"),
-        F.least(value - radius, F.array_min(members)).alias("low"),
-        F.greatest(value + radius, F.array_max(members)).alias("high"),
+        F.least(value - radius, *members).alias("low"),
+        F.greatest(value + radius, *members).alias("high"),
     )
 
 
@@ -93,10 +103,10 @@ def _with_rows_inside(intervals: DataFrame) -> DataFrame:
 
     Interval ends are sorted in among the values, where a running count passes them.
     """
-    places = {-1: "low", 0: "value", 1: "high"}
-    marks = records({"at": F.col(place), "side": side} for side, place in places.items())
-    kept = [*_ENTRY, "n", "n_total", "n_same"]
-    line = Sequences.of(intervals.select(*kept, marks), ["feature"], [F.col("at"), F.col("side")])
-    passed = sum_of(F.when(F.col("side") == 0, F.col("n")), Span.THROUGH)
-    ends = line.with_measures(passed=passed).rows().where(F.col("side") != 0)
-    return ends.groupBy(kept).agg((F.sum(F.col("side") * F.col("passed")) - 1).alias("n_any"))
+    kept = [*_CLASS, "value", "n", "n_total", "n_same"]
+    marks = F.posexplode(F.array("low", "value", "high")).alias("mark", "at")
+    order, side = [F.col("at"), F.col("mark")], F.col("mark") - 1
+    line = Sequences.of(intervals.select(*kept, marks), ["series"], order, n_rows=3 * intervals.count())
+    passed = sum_of(F.when(side == 0, F.col("n")), Span.THROUGH)
+    ends = line.with_measures(passed=passed).rows().where(side != 0)
+    return ends.groupBy(kept).agg((F.sum(side * F.col("passed")) - 1).alias("n_any"))

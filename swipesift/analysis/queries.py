@@ -1,5 +1,7 @@
 """Exploratory tables of a data folder. Each query takes a session and the folder's path."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from swipesift.analysis import (
     rings,
     time_series,
 )
-from swipesift.analysis.distributions import Series
 from swipesift.features.card_history import with_all_features
 from swipesift.features.row_level import with_row_features, with_time
 from swipesift.functions.labels import LABEL
 from swipesift.functions.numeric import percent
+from swipesift.operators.series import Series
 from swipesift.sources.tables import read_splits, read_table, read_train
 from swipesift.sources.versions import new_run
+from swipesift.sources.workspace import materialize
 
 CASE_NUMBER_DIGITS = 7
 
@@ -29,6 +32,11 @@ def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_row_features(read_train(spark, data_dir))
 
 
+def _stored(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """The label and some features, derived once for a query that makes several passes."""
+    return materialize(_featured(spark, data_dir).select(LABEL, *features), "features")
+
+
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_series.daily_counts(with_time(read_train(spark, data_dir)))
 
@@ -69,8 +77,8 @@ def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of amount, shop distance and age, for frauds and for the rest."""
-    series = Series.by_class(_featured(spark, data_dir), columns.COMPARED_FEATURES)
-    return distributions.describe(series)
+    rows = _stored(spark, data_dir, columns.COMPARED_FEATURES)
+    return distributions.describe(distributions.by_class(rows, columns.COMPARED_FEATURES))
 
 
 def top_levels_with_others(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,16 +114,17 @@ def sigma_clip(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def numeric_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The shape of the long-tailed features without outliers; writes their chart figures."""
-    series = Series.of(_featured(spark, data_dir), columns.LONG_TAILED_FEATURES)
+    rows = _stored(spark, data_dir, columns.LONG_TAILED_FEATURES)
+    tables = distributions.shape_without_outliers(Series.of(rows, columns.LONG_TAILED_FEATURES))
     with new_run(spark, output_dir, "numeric-profile") as run:
-        tables = distributions.shape_without_outliers(series)
-        written = {name: run.write(name, table) for name, table in tables.items()}
-    return written["summary"]
+        run.write("histogram", tables["histogram"])
+        run.write("boxplot", tables["boxplot"])
+    return tables["summary"]
 
 
 def class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density histograms of amount, shop distance and age per class, on shared bins."""
-    series = Series.by_class(_featured(spark, data_dir), columns.COMPARED_FEATURES)
+    series = distributions.by_class(_featured(spark, data_dir), columns.COMPARED_FEATURES)
     return distributions.histogram(series)
 
 
@@ -188,7 +197,7 @@ def mi_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mi_numeric_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual information between each numeric feature and the label, over 20 bins."""
-    return information.binned_information(_featured(spark, data_dir))
+    return information.binned_information(_stored(spark, data_dir, information.NUMERIC_FEATURES))
 
 
 def mi_numeric_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +207,13 @@ def mi_numeric_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mi_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric and categorical features ranked by what they say about fraud."""
-    return information.feature_ranking(_featured(spark, data_dir))
+    return information.feature_ranking(_stored(spark, data_dir, information.RANKED_FEATURES))
+
+
+def top_feature_pair_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the classes lie in the plane of each pair of the five most telling features."""
+    rows = _stored(spark, data_dir, information.NUMERIC_FEATURES)
+    return distributions.pair_grids(rows, information.top_numeric_features(rows))
 
 
 def calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,6 +232,11 @@ def daily_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_series.with_moving_average(_daily(spark, data_dir))
 
 
+def calendar_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trailing average over 30 calendar days, in which a day without rows counts as 0."""
+    return time_series.with_moving_average(time_series.with_empty_days(_daily(spark, data_dir)))
+
+
 def daily_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocorrelation and partial autocorrelation of the daily counts."""
     return time_series.autocorrelations(_daily(spark, data_dir))

@@ -45,6 +45,14 @@ def daily_counts(timed: DataFrame) -> DataFrame:
     return days.agg(F.count("transaction_timestamp").alias("n")).where(F.col("n") > 0)
 
 
+def with_empty_days(daily: DataFrame) -> DataFrame:
+    """Daily counts without holes: each day between the first and the last has a row."""
+    next_known = F.lead("day").over(Window.orderBy("day"))
+    runs = daily.withColumn("until", F.coalesce(F.date_sub(next_known, 1), "day"))
+    days = runs.select(F.posexplode(F.sequence("day", "until")).alias("days_after", "day"), "n")
+    return days.select("day", F.when(F.col("days_after") == 0, F.col("n")).otherwise(0).alias("n"))
+
+
 def counts_by_period(daily: DataFrame) -> DataFrame:
     """Daily counts rolled up to (grain, period, n) for days, months and years."""
     starts = {"day": F.col("day"), "month": F.trunc("day", "month"), "year": F.trunc("day", "year")}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from swipesift.functions.labels import class_counts, is_labelled
 from swipesift.operators.frames import records
 from swipesift.operators.lookup import lookup
-from swipesift.operators.ranks import running_tally
+from swipesift.operators.tallies import running_tally
 from swipesift.sources.workspace import checkpoint
 
 SCREENING_RECALL = Fraction(9, 10)

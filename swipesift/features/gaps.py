@@ -1,15 +1,18 @@
 """Filling gaps in numeric inputs along each card's history."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipesift.features.card_history import card_sequences, if_timed
 from swipesift.functions.clock import SECONDS_PER_HOUR
-from swipesift.operators.frames import melt
-from swipesift.operators.ranks import exact_quantiles
-from swipesift.operators.sequences import Span, max_of, min_of, position
+from swipesift.operators.frames import any_null
+from swipesift.operators.quantiles import with_quantiles
+from swipesift.operators.sequences import Sequences, Span, max_of, min_of, position
+from swipesift.operators.series import Series
+from swipesift.session import gather
 from swipesift.sources.workspace import materialize
 
 GAPPY_COLUMNS = ("amt", "lat", "long", "merch_lat", "merch_long")
@@ -17,8 +20,9 @@ GAPPY_COLUMNS = ("amt", "lat", "long", "merch_lat", "merch_long")
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has any value."""
-    values, n_values = melt(rows, columns, "column_name"), rows.count() * len(columns)
-    return dict(exact_quantiles(values, ["column_name"], {"median": 0.5}, n_values).collect())
+    series = Series.of(rows, columns)
+    medians = with_quantiles(series, series.measure(), {"median": 0.5})
+    return {columns[number]: own["median"] for number, own in medians.items()}
 
 
 def interpolate(transactions: DataFrame, columns: Sequence[str] = GAPPY_COLUMNS) -> DataFrame:
@@ -28,34 +32,54 @@ def interpolate(transactions: DataFrame, columns: Sequence[str] = GAPPY_COLUMNS)
     either end takes the nearest known value. Values never cross from one card to another: what
     a card cannot supply is the column's median over the whole table.
     """
+    placed = materialize(_in_card_order(transactions, columns), "placed")
+    names = [*columns, "time_diff_hours"]
+    medians, bridged = gather(
+        placed.sparkSession,
+        partial(column_medians, placed, names),
+        partial(_with_anchors, placed.where("is_near_gap"), names),
+    )
+    n_filled = sum((F.isnull(name).cast("int") for name in medians), F.lit(0))
+    filled = bridged.select(
+        "row_id",
+        *(F.coalesce(name, _bridge(name), F.lit(medians.get(name))).alias(name) for name in names),
+        n_filled.alias("n_filled"),
+    )
+    whole = placed.where(~F.col("is_near_gap")).select("row_id", *names, F.lit(0).alias("n_filled"))
+    return whole.unionByName(filled)
+
+
+def _in_card_order(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row's `place` on its card. Only rows in or beside a gap need any further work."""
     history = card_sequences(transactions, ["unix_time"]).with_previous("previous")
-    history = history.with_measures(place=position())
+    history = history.with_measures(place=position()).with_vicinity("is_near", any_null(columns))
+    card = if_timed(F.col("cc_num"))
     gap_hours = (F.col("unix_time") - F.col("previous.unix_time")) / SECONDS_PER_HOUR
-    known = {**{name: F.col(name) for name in columns}, "time_diff_hours": gap_hours}
-
-    neighbours = {}
-    for name, value in known.items():
-        anchor = if_timed(F.when(value.isNotNull(), F.struct("place", value.alias("value"))))
-        neighbours[f"{name}_before"] = max_of(anchor, Span.BEFORE)
-        neighbours[f"{name}_after"] = min_of(anchor, Span.AFTER)
-    bridged = history.with_measures(**neighbours).rows()
-    bridged = bridged.select(
+    # A card's first row has no time gap, and takes the second row's.
+    is_near_gap = F.col("is_near") | card.isNull() | (F.col("place") <= 2)
+    return history.rows().select(
         "row_id",
-        *(value.alias(name) for name, value in known.items()),
-        *(_bridge(name, value).alias(f"{name}_bridge") for name, value in known.items()),
+        card.alias("cc_num"),
+        "place",
+        *columns,
+        gap_hours.alias("time_diff_hours"),
+        is_near_gap.alias("is_near_gap"),
     )
-    bridged = materialize(bridged, "bridged")
 
-    medians = column_medians(bridged, list(known))
-    filled = {name: F.coalesce(name, f"{name}_bridge", F.lit(medians.get(name))) for name in known}
-    n_filled = sum((F.isnull(name) & filled[name].isNotNull()).cast("int") for name in known)
-    return bridged.select(
-        "row_id", *(value.alias(name) for name, value in filled.items()), n_filled.alias("n_filled")
-    )
+
+def _with_anchors(placed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add each column's nearest known value on either side, with that value's place."""
+    anchors = {}
+    for name in names:
+        anchor = F.when(F.isnotnull(name), F.struct("place", F.col(name).alias("value")))
+        anchors[f"{name}_before"] = max_of(anchor, Span.BEFORE)
+        anchors[f"{name}_after"] = min_of(anchor, Span.AFTER)
+    cards = Sequences.of(placed, ["cc_num"], [F.coalesce("place", "row_id")])
+    return cards.with_measures(**anchors).rows()
 
 
-def _bridge(name: str, value: Column) -> Column:
+def _bridge(name: str) -> Column:
     before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
     progress = (F.col("place") - before["place"]) / (after["place"] - before["place"])
     between = before["value"] + (after["value"] - before["value"]) * progress
-    return if_timed(F.when(value.isNull(), F.coalesce(between, before["value"], after["value"])))
+    return F.coalesce(between, before["value"], after["value"])

@@ -12,17 +12,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipesift.operators.lookup import lookup
+from swipesift.operators.lookup import lookup, total_bytes
 from swipesift.operators.sequences import Sequences, Span, sum_of
 from swipesift.sources import files
 from swipesift.sources.workspace import checkpoint, write_table
 
 
 class Block(NamedTuple):
-    """A column's share of the one-hot vector: its length, and where null lies if it was seen."""
+    """A column's levels: their number, where null lies if it was seen, and their memory."""
 
     size: int = 0
     null_slot: int | None = None
+    n_bytes: int = 0
 
 
 def slot_name(column: str) -> str:
@@ -60,7 +61,7 @@ class Vocabulary:
         numbered = numbered.with_measures(slot=sum_of(F.lit(1), Span.BEFORE)).rows()
         levels = checkpoint(numbered.withColumn("slot", F.col("slot").cast("int")))
         shapes = levels.groupBy("column_name").agg(
-            F.count("*"), F.max(F.when(F.isnull("level"), F.col("slot")))
+            F.count("*"), F.max(F.when(F.isnull("level"), F.col("slot"))), total_bytes(levels)
         )
         found = {name: Block(*shape) for name, *shape in shapes.collect()}
         return cls({name: found.get(name, Block()) for name in columns}, levels)
@@ -87,7 +88,7 @@ class Vocabulary:
             slot = slot_name(name)
             own = self.levels.where(F.col("column_name") == name)
             slots = own.select(F.col("level").alias(name), F.col("slot").alias(slot))
-            rows = lookup(rows, slots, [name], spread_by=id_column).withColumn(
+            rows = lookup(rows, slots, [name], id_column, block.n_bytes).withColumn(
                 slot, F.when(F.isnull(name), block.null_slot).otherwise(F.col(slot))
             )
         return rows

@@ -29,8 +29,7 @@ def parse_date(text: Column) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 on the same wall clock."""
-    midnight = F.unix_date(time.cast("date")).cast("long") * SECONDS_PER_DAY
-    return midnight + F.hour(time) * SECONDS_PER_HOUR + F.minute(time) * 60 + F.second(time)
+    return (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
 
 
 def iso_weekday(time: Column) -> Column:

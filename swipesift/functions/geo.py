@@ -13,9 +13,9 @@ def haversine_km(lat_a: Column, long_a: Column, lat_b: Column, long_b: Column) -
     """Great-circle distance between two positions in degrees; null if any part is null."""
     narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
     share = _haversine(lat_b - lat_a) + narrowing * _haversine(long_b - long_a)
-    # `least` and `greatest` skip nulls and would give a missing position a distance.
-    bounded = F.when(share > 1, 1.0).when(share < 0, 0.0).otherwise(share)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(bounded))
+    # Rounding can push the share just outside [0, 1]. Clamping it with `least`, which skips
+    # nulls, would give a missing position a distance.
+    return F.nanvl(2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.abs(share))), F.lit(LONGEST_DISTANCE_KM))
 
 
 def _haversine(degrees: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def to_cents(amount: Column) -> Column:
     """The amount as a whole number of cents."""
-    return F.rint(amount * 100).cast("long")
+    return F.floor(F.rint(amount * 100))
 
 
 def from_cents(cents: Column) -> Column:
@@ -26,17 +26,17 @@ def amount_text(amount: Column) -> Column:
 
 def first_significant_digit(amount: Column) -> Column:
     """The first digit other than 0, whatever the sign; null for zero."""
-    return F.when(amount != 0, F.abs(to_cents(amount)).cast("string").substr(1, 1).cast("int"))
+    return F.when(amount != 0, _leading_digit(F.rint(F.abs(amount) * 100)))
 
 
 def first_digit(amount: Column) -> Column:
     """The first character of `amount_text` as a number; null for a negative amount."""
-    return F.when(amount >= 1, first_significant_digit(amount)).when(amount >= 0, 0)
+    return F.when(amount >= 0, _leading_digit(amount))
 
 
 def last_digit(amount: Column) -> Column:
     """The last character of `amount_text` as a number."""
-    decimals = F.abs(to_cents(amount)) % 100
+    decimals = to_cents(F.abs(amount)) % 100
     return F.when(decimals % 10 == 0, decimals / 10).otherwise(decimals % 10).cast("int")
 
 
@@ -61,12 +61,16 @@ def amount_stddev(n: Column, sum_cents: Column, sum_squares: Column) -> Column:
     The squares are moved to the whole cent nearest the mean in exact arithmetic first, so
     nothing cancels in floating point and equal amounts give exactly 0.
     """
-    centre = F.rint(F.try_divide(sum_cents, n)).cast("long")
+    centre = F.floor(F.rint(F.try_divide(sum_cents, n)))
     excess = sum_cents - centre * n
     about_centre = (sum_squares - _wide(centre) * _wide(sum_cents + excess)).cast("double")
     about_mean = about_centre - F.try_divide(F.pow(excess, 2), n)
     return F.sqrt(F.try_divide(about_mean, n - 1)) / 100
 
 
+def _leading_digit(number: Column) -> Column:
+    return F.ascii(F.floor(number).cast("string")) - ord("0")
+
+
 def _wide(whole: Column) -> Column:
     return whole.cast("decimal(19,0)")

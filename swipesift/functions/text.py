@@ -21,19 +21,14 @@ def has_non_numeric(code: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of a record with their quotes still on; null if its quoting is broken.
+    """The texts of a record's fields, null where empty; null as a whole if the quoting is broken.
 
     Spark's CSV reader repairs stray quotes silently, which a delivery check must not do.
     """
     well_formed = line.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    return F.when(~line.rlike(r'["\r\n]'), F.split(line, ",")).when(well_formed, fields)
-
-
-def unquote(field: Column) -> Column:
-    """The text of a well-formed CSV field; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    quoted = F.when(~line.rlike(r'["\r\n]'), F.split(line, ",")).when(well_formed, fields)
+    return F.transform(quoted, _unquote)
 
 
 def strict_cast(text: Column, data_type: DataType) -> Column:
@@ -44,3 +39,8 @@ def strict_cast(text: Column, data_type: DataType) -> Column:
     if data_type == DoubleType():
         return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
     return F.when(text.rlike(_INTEGER), number)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

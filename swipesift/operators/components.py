@@ -5,33 +5,50 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 logarithmic number of steps, and no step holds more edges than the input.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.operators.frames import records
-from swipesift.operators.lookup import lookup
+from swipesift.operators.lookup import BYTES_PER_FIELD, lookup
 from swipesift.sources.workspace import materialize
 
 
+class _Merge(NamedTuple):
+    """A stored table that sends at most `most_nodes` nodes each to a `component`."""
+
+    table: DataFrame
+    most_nodes: int
+
+    def apply(self, rows: DataFrame, column: str, spread_by: str) -> DataFrame:
+        """Replace the nodes in `column` by their components, where they have one."""
+        names = self.table.select(F.col("node").alias(column), F.col("component").alias("_new"))
+        renamed = lookup(rows, names, [column], spread_by, 2 * BYTES_PER_FIELD * self.most_nodes)
+        return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add `component` to `nodes`, which has one row per `node`; `edges` has columns a and b.
+    """Add `component` to `nodes`, which has one row per numeric `node`; `edges` has a and b.
 
     A component is named after an arbitrary one of its nodes.
     """
     merges = []
     edges = _simplify(edges)
-    while not edges.isEmpty():
-        merge = _choose_representatives(edges, step=len(merges))
+    while n_edges := edges.count():
+        merge = _Merge(_choose_representatives(edges, step=len(merges)), 2 * n_edges)
         merges.append(merge)
         edges = edges.withColumn("edge", F.xxhash64("a", "b"))
-        edges = _simplify(_rename(_rename(edges, "a", merge, "edge"), "b", merge, "edge"))
+        edges = _simplify(merge.apply(merge.apply(edges, "a", "edge"), "b", "edge"))
 
     # Composing the merges from the last, smallest one keeps the total work linear.
-    labels = [nodes.withColumn("component", F.col("node")), *merges]
-    resolved = labels.pop()
-    while labels:
-        resolved = materialize(_rename(labels.pop(), "component", resolved, "node"), "components")
-    return resolved
+    labelled = nodes.withColumn("component", F.col("node"))
+    if merges:
+        composed = merges.pop()
+        for table, most_nodes in reversed(merges):
+            resolved = materialize(composed.apply(table, "component", "node"), "components")
+            composed = _Merge(resolved, most_nodes)
+        labelled = composed.apply(labelled, "component", "node")
+    return materialize(labelled, "components")
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -45,13 +62,6 @@ def _choose_representatives(edges: DataFrame, step: int) -> DataFrame:
     """Send each node to whichever of itself and its neighbours draws the lowest hash."""
     a, b = F.col("a"), F.col("b")
     winner = F.when(F.xxhash64(F.lit(step), a) < F.xxhash64(F.lit(step), b), a).otherwise(b)
-    offers = edges.select(records({"node": end, "offer": winner} for end in (a, b)))
+    offers = edges.select(F.explode(F.array(a, b)).alias("node"), winner.alias("offer"))
     best = F.min_by("offer", F.xxhash64(F.lit(step), "offer")).alias("component")
     return materialize(offers.groupBy("node").agg(best), "representatives")
-
-
-def _rename(rows: DataFrame, column: str, merge: DataFrame, spread_by: str) -> DataFrame:
-    """Replace the nodes in `column` by their representatives, where they have one."""
-    names = merge.select(F.col("node").alias(column), F.col("component").alias("_new_name"))
-    renamed = lookup(rows, names, [column], spread_by)
-    return renamed.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 from typing import Any
 
 import pyarrow as pa
@@ -21,11 +22,9 @@ def stack(frames: Mapping[Any, DataFrame], column: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 
 
-def melt(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The non-null values of numeric columns as (`keep`..., `name`, value), in one scan."""
-    doubles = rows.select(*keep, *(F.col(column).cast("double") for column in columns))
-    values = doubles.unpivot(list(keep), list(columns), name, "value")
-    return values.where(F.col("value").isNotNull())
+def any_null(columns: Iterable[str]) -> Column:
+    """True where one of the columns, or more, is null."""
+    return reduce(or_, map(F.isnull, columns))
 
 
 def records(entries: Iterable[Mapping[str, Any]]) -> Column:

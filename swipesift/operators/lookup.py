@@ -6,36 +6,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from swipesift.operators.frames import pin
+from swipesift.operators.frames import any_null, pin
 from swipesift.operators.slicing import sample_for_slicing
 
 BROADCAST_BYTES_SETTING = "spark.swipesift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-_BYTES_PER_FIELD = 24
+BYTES_PER_FIELD = 24
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Left-join `table`, which has flat columns and one row per key, onto `rows`.
 
-    A table measured to be small is broadcast. Otherwise the rows of heavy keys and of null keys
-    are spread over many tasks by `spread_by`, a value that differs between the rows of a key,
-    and the table's row for a heavy key is repeated to meet them. Both sides may be scanned more
-    than once.
+    A table measured to be small is broadcast; `table_bytes` passes on an earlier measurement.
+    Otherwise the rows of heavy keys and of null keys are spread over many tasks by `spread_by`,
+    a value that differs between the rows of a key, and the table's row for a heavy key is
+    repeated to meet them. Both sides may be scanned more than once.
     """
+    if table_bytes is None:
+        table_bytes = table.agg(total_bytes(table)).first()[0]
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    if _measured_bytes(table) <= int(limit):
+    if table_bytes <= int(limit):
         return rows.join(F.broadcast(table), list(keys), "left")
     return _salted_join(rows, table, list(keys), F.xxhash64(spread_by))
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
+def total_bytes(table: DataFrame) -> Column:
+    """Aggregate: the memory that rows of a table with flat columns take when broadcast."""
+    row_bytes = F.lit(BYTES_PER_FIELD * len(table.columns)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread: Column) -> DataFrame:
@@ -46,8 +53,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread: Col
     parts = sample.groupBy(keys).agg(F.ceil(F.count("*") / per_slice).alias("_parts"))
     heavy = F.broadcast(pin(parts.where(F.col("_parts") > 1)))
     n_parts = F.coalesce("_parts", F.lit(1))
-    keyless = sum(F.col(key).isNull().cast("int") for key in keys) > 0
-    salt = F.when(keyless, spread).otherwise(F.pmod(spread, n_parts))
+    salt = F.when(any_null(keys), spread).otherwise(F.pmod(spread, n_parts))
     every_salt = F.explode(F.sequence(F.lit(0), n_parts - 1))
     left = rows.join(heavy, keys, "left").withColumn("_salt", salt).drop("_parts")
     right = table.join(heavy, keys, "left").withColumn("_salt", every_salt).drop("_parts")

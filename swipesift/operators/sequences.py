@@ -15,7 +15,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from swipesift.operators.frames import pin
+from swipesift.operators.frames import any_null, pin
 from swipesift.operators.slicing import sample_for_slicing
 
 SLICE = "_slice"
@@ -113,9 +113,8 @@ class Sequences:
         The order must be free of ties. Each slice then ends on its cut, so the cuts themselves
         are the rows that precede the following slices.
         """
-        in_slice = Window.partitionBy(*self.slice_keys).orderBy(*self.order)
-        previous = F.lag(F.struct(*self.remembered)).over(in_slice)
-        rows = self.sliced.withColumn(name, F.when(_has_key(self.keys), previous))
+        previous = F.lag(F.struct(*self.remembered)).over(self._in_slice())
+        rows = self.sliced.withColumn(name, F.when(~any_null(self.keys), previous))
         if self.cuts is not None:
             ends = self.cuts.select(*self.keys, F.posexplode("_ends").alias(SLICE, "_end"))
             starts = ends.withColumn(SLICE, F.col(SLICE) + 1)
@@ -123,6 +122,14 @@ class Sequences:
             rows = rows.withColumn(name, F.coalesce(name, "_end")).drop("_end")
         return replace(self, sliced=rows)
 
+    def with_vicinity(self, name: str, condition: Column) -> "Sequences":
+        """Add a flag that is false only if neither the row nor a neighbour meets `condition`.
+
+        It is for narrowing down later work, and is also true at the ends of every slice.
+        """
+        before, after = (F.lead(condition, step, True).over(self._in_slice()) for step in (-1, 1))
+        return replace(self, sliced=self.sliced.withColumn(name, condition | before | after))
+
     def with_measures(self, **measures: Measure) -> "Sequences":
         """Add one column per measure."""
         inside = {
@@ -134,13 +141,16 @@ class Sequences:
             rows = rows.withColumns({_outside(name): F.lit(None) for name in measures})
         else:
             rows = rows.join(F.broadcast(self._other_slices(measures)), self.slice_keys, "left")
-        merged = {}
+        has_key, merged = ~any_null(self.keys), {}
         for name, each in measures.items():
             outside = F.col(_outside(name))
             own = F.when(outside.isNull(), F.col(name)) if each.span is Span.WHOLE else F.col(name)
-            merged[name] = F.when(_has_key(self.keys), each.merge(outside, own))
+            merged[name] = F.when(has_key, each.merge(outside, own))
         return replace(self, sliced=rows.withColumns(merged).drop(*map(_outside, measures)))
 
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
+
     def _other_slices(self, measures: dict[str, Measure]) -> DataFrame:
         """Per slice of a heavy key, each measure over the earlier, the later or all slices."""
         heavy = self.sliced.join(F.broadcast(self.cuts.select(self.keys)), self.keys, "left_semi")
@@ -167,7 +177,7 @@ def _choose_cuts(
     in_order = F.sort_array(F.collect_list(entry))
     chosen = F.filter(in_order, lambda _, index: (index + 1) % per_slice == 0)
     cuts = (
-        sample.where(_has_key(keys))
+        sample.where(~any_null(keys))
         .groupBy(keys)
         .agg(chosen.alias("chosen"))
         .where(F.size("chosen") > 0)
@@ -184,7 +194,7 @@ def _assign_slices(
     rows: DataFrame, keys: list[str], order: list[str], cuts: DataFrame | None, most_cuts: int
 ) -> DataFrame:
     """Number each row's slice: how many cuts of its key lie before it. Null keys are scattered."""
-    rows = rows.withColumn(SLICE, F.when(_has_key(keys), 0).otherwise(F.hash(*order) % 2**30))
+    rows = rows.withColumn(SLICE, F.when(~any_null(keys), 0).otherwise(F.hash(*order) % 2**30))
     if cuts is None:
         return rows
     rows = rows.join(F.broadcast(cuts.select(*keys, "_points")), keys, "left")
@@ -206,10 +216,6 @@ def _window(partition: list[str], order: list[str], span: Span) -> WindowSpec:
     return window.orderBy(*ordering).rowsBetween(Window.unboundedPreceding, last)
 
 
-def _has_key(keys: list[str]) -> Column:
-    return sum(F.col(key).isNull().cast("int") for key in keys) == 0
-
-
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 

@@ -18,16 +18,20 @@ MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 20
 
 
+def min_slice_rows(rows: DataFrame) -> int:
+    """The size up to which a group is left to one task, since splitting it would cost more."""
+    return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 def sample_for_slicing(rows: DataFrame, n_rows: int | None = None) -> tuple[DataFrame, int] | None:
     """A uniform sample, and how many of its rows stand for one slice of the table.
 
     Returns None if the whole table fits in one slice. `n_rows` saves a count if it is known.
     """
-    conf = rows.sparkSession.conf
     n_rows = rows.count() if n_rows is None else n_rows
-    smallest = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    fair_share = n_rows // (SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")))
-    slice_rows = max(smallest, min(fair_share, TARGET_SLICE_ROWS), n_rows // MAX_SLICES + 1)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = min(n_rows // (SLICES_PER_TASK * n_tasks), TARGET_SLICE_ROWS)
+    slice_rows = max(min_slice_rows(rows), fair_share, n_rows // MAX_SLICES + 1)
     if n_rows <= slice_rows:
         return None
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)

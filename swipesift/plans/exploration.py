@@ -14,10 +14,10 @@ from swipesift.analysis import (
     profile,
     time_series,
 )
-from swipesift.analysis.distributions import Series
 from swipesift.features.row_level import with_row_features, with_time
 from swipesift.functions.labels import LABEL
 from swipesift.operators.frames import local_table, pin
+from swipesift.operators.series import Series
 from swipesift.session import gather
 from swipesift.sources.versions import Version
 from swipesift.sources.workspace import materialize
@@ -28,8 +28,7 @@ _ANALYSED_COLUMNS = (
     "state",
     "idade",
     "first_significant_digit",
-    *information.RANKED_CATEGORICAL_FEATURES,
-    *information.NUMERIC_FEATURES,
+    *information.RANKED_FEATURES,
 )
 
 
@@ -50,7 +49,7 @@ def _sections(raw: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]
     featured = materialize(with_row_features(train).select(*_ANALYSED_COLUMNS), "analysed")
     daily = pin(time_series.daily_counts(featured))
     numeric = Series.of(train, [*columns.NUMERIC_COLUMNS, LABEL], "column_name")
-    by_class = Series.by_class(featured, columns.COMPARED_FEATURES)
+    by_class = distributions.by_class(featured, columns.COMPARED_FEATURES)
     timed = {split: with_time(rows) for split, rows in raw.items()} | {"train": featured}
     return {
         "mi_ranking": partial(information.feature_ranking, featured),

@@ -40,13 +40,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     records = lookup(data, sound_files, ["file_name"], spread_by="line_no")
 
     fields = F.col("fields")
-    records = records.withColumn("fields", text.csv_fields(F.col("line")))
-    records = records.withColumns(
-        {f"{name}_text": text.unquote(F.get(fields, i)) for i, name in enumerate(TRANSACTIONS.names)}
-    )
-    records = records.withColumns(
-        {each.name: text.strict_cast(F.col(f"{each.name}_text"), each.dataType) for each in TRANSACTIONS}
-    )
+    texts = {name: F.get(fields, place) for place, name in enumerate(TRANSACTIONS.names)}
+    typed = {each.name: text.strict_cast(texts[each.name], each.dataType) for each in TRANSACTIONS}
+    records = records.withColumn("fields", text.csv_fields(F.col("line"))).withColumns(typed)
 
     reason = (
         F.when(F.isnull("has_header"), "the file's header is missing or different")
@@ -54,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(fields) != len(TRANSACTIONS), f"there are not {len(TRANSACTIONS)} fields")
     )
     for name in (each.name for each in TRANSACTIONS if each.dataType != StringType()):
-        reason = reason.when(F.isnotnull(f"{name}_text") & F.isnull(name), f"{name} is not valid")
+        reason = reason.when(texts[name].isNotNull() & F.isnull(name), f"{name} is not valid")
     is_ok = F.isnull("reason")
     status = F.when(is_ok, "ok").when(F.col("has_header"), "bad_line").otherwise("bad_file")
     return records.withColumn("reason", reason).select(

@@ -42,14 +42,13 @@ def prepare(
     """
 
     def write_split(split: str) -> DataFrame:
-        kept = F.lit(True)
-        if split == "train" and ratio is not None:
-            sample = Undersample.of(raw[split], ratio, seed)
-            run.report("undersampling", sample.summary(run.spark))
-            kept = sample.kept
         featured = with_all_features(raw[split])
-        run.write(split, featured.where(kept))
-        return featured.withColumn("kept", kept)
+        if split != "train" or ratio is None:
+            return run.write(split, featured).withColumn("kept", F.lit(True))
+        sample = Undersample.of(raw[split], ratio, seed)
+        run.report("undersampling", sample.summary(run.spark))
+        run.write(split, featured.where(sample.kept))
+        return featured.withColumn("kept", sample.kept)
 
     train, test, *_ = gather(
         run.spark,
@@ -77,14 +76,16 @@ def train(
     """Train and save the classifiers, judge them on the hold-out rows, and name the best.
 
     The hold-out rows are scored once; all metrics and curves derive from one tally of those
-    scores. Returns the table `metrics`.
+    scores. The best model is also saved as `model`. Returns the table `metrics`.
     """
     models = {model.name: model for model in train_models(inputs, classifiers, seed)}
     counts = curves.threshold_counts(holdout_scores(inputs, models, "model"), _PER_MODEL)
     measured = metrics.holdout_report(counts, "model", list(models))
     table = run.report("metrics", metrics.with_best_marked(measured, F.col("f1")))
+    best = models[table.where("is_best").first().model]
     gather(
         run.spark,
+        partial(best.save, run.path("model")),
         *(partial(model.save, run.path(f"models/{name}")) for name, model in models.items()),
         partial(run.write, "roc_points", curves.roc_points(counts, _PER_MODEL)),
         partial(run.write, "pr_points", curves.precision_recall_points(counts, _PER_MODEL)),

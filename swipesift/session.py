@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # HotSpot only interprets longer methods, which is slower than Spark's fallback.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -38,6 +38,7 @@ _PAYMENT_FIELDS = {
 }
 
 TRANSACTIONS = _schema(row_id=_LONG, **_PAYMENT_FIELDS, is_fraud=_INT)
+UNLABELLED_TRANSACTIONS = _schema(row_id=_LONG, **_PAYMENT_FIELDS)
 FEED = _schema(txn_id=_LONG, received_at=_TIME, **_PAYMENT_FIELDS)
 CSV_LINES = _schema(file_name=_TEXT, line_no=_LONG, line=_TEXT)
 REVIEWS = _schema(

@@ -28,8 +28,7 @@ def split_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a Parquet or CSV file or folder under `schema`; further columns are ignored."""
-    if not files.exists(spark, path):
-        raise InputError(f"Input {path} does not exist.")
+    _require(spark, path)
     is_csv = path.rstrip("/").endswith(_CSV_ENDINGS)
     try:
         present = csv_header(spark, path) if is_csv else spark.read.parquet(path).columns
@@ -71,12 +70,17 @@ def read_splits(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_transactions(spark, split_paths(spark, data_dir))
 
 
+def read_feature_list(spark: SparkSession, path: str) -> DataFrame:
+    """The names in a text file, one per line, as the column `feature`."""
+    _require(spark, path)
+    return spark.read.text(path).toDF("feature").where("feature != ''")
+
+
 def stream_input(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """Follow a folder into which Parquet files are delivered, or replay a single file."""
-    if not files.exists(spark, path):
-        raise InputError(f"Input {path} does not exist.")
+    _require(spark, path)
     if files.is_file(spark, path):
         # The file source accepts a folder or a pattern, but not the plain name of a file.
         folder, name = posixpath.split(path)
@@ -88,3 +92,8 @@ def stream_input(
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow one of the tables in `schemas.TABLES` as a stream."""
     return stream_input(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name])
+
+
+def _require(spark: SparkSession, path: str) -> None:
+    if not files.exists(spark, path):
+        raise InputError(f"Input {path} does not exist.")
