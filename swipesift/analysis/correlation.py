@@ -39,8 +39,9 @@ def correlations(rows: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -
     complete = paired.select("pair", a.alias("a"), b.alias("b")).dropna()
 
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    measured = complete.groupBy("pair").agg(F.count("*").alias("n"), F.when(both_vary, r).alias("r"))
+    spreads = F.when(both_vary, F.stddev_pop("a") * F.stddev_pop("b"))
+    r = F.try_divide(F.covar_pop("a", "b"), spreads)
+    measured = complete.groupBy("pair").agg(F.count("*").alias("n"), r.alias("r"))
 
     cells = {
         (columns[row], columns[column], code)

@@ -114,12 +114,11 @@ def pair_grids(rows: DataFrame, features: Sequence[str], bins: int = GRID_BINS)
     series = Series.of(labelled, features)
     axes = _shared_axes(series, series.measure())
     pairs = list(combinations(sorted(axes), 2))
-    binned = labelled.select(
-        LABEL,
-        *(_bin_of(F.col(features[i]), **axis, bins=bins).alias(f"bin_{i}") for i, axis in axes.items()),
+    binned = labelled.withColumns(
+        {f"bin_{i}": _bin_of(F.col(features[i]), **axis, bins=bins) for i, axis in axes.items()}
     )
-    cell_numbers = F.array(*(F.col(f"bin_{x}") * bins + F.col(f"bin_{y}") for x, y in pairs))
-    placed = binned.select(LABEL, F.posexplode(cell_numbers.cast("array<int>")).alias("pair", "cell"))
+    cells = F.array(*(F.col(f"bin_{x}") * bins + F.col(f"bin_{y}") for x, y in pairs))
+    placed = binned.select(LABEL, F.posexplode(cells.cast("array<int>")).alias("pair", "cell"))
     counts = placed.dropna().groupBy("pair", "cell").agg(*class_counts())
 
     def scale(number: int) -> tuple[str, float, float]:

@@ -131,7 +131,8 @@ WITH levels AS (
     SELECT column_name,
         CASE WHEN value IS NULL THEN 'missing' WHEN n_levels > 10 AND place > 5 THEN 'others'
             ELSE 'level' END AS kind,
-        CASE kind WHEN 'missing' THEN 'Faltante' WHEN 'others' THEN 'Outros' ELSE value END AS label,
+        CASE kind WHEN 'missing' THEN 'Faltante' WHEN 'others' THEN 'Outros'
+            ELSE value END AS label,
         size, place
     FROM levels
 )
@@ -280,7 +281,8 @@ LEFT JOIN measured USING (column_a, column_b)
 MI_CATEGORICAL = f"""
 WITH cells AS (
     SELECT feature, value, {_CLASS_COUNTS}, count(*) AS size,
-        sum(n_frauds) OVER whole AS frauds, sum(n_legit) OVER whole AS legit, frauds + legit AS total
+        sum(n_frauds) OVER whole AS frauds, sum(n_legit) OVER whole AS legit,
+        frauds + legit AS total
     FROM {long_form(_LABELLED, _CATEGORIES, "feature", "VARCHAR")}
     GROUP BY feature, value
     WINDOW whole AS (PARTITION BY feature)

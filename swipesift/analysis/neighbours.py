@@ -105,8 +105,8 @@ def _with_rows_inside(intervals: DataFrame) -> DataFrame:
     """
     kept = [*_CLASS, "value", "n", "n_total", "n_same"]
     marks = F.posexplode(F.array("low", "value", "high")).alias("mark", "at")
-    order, side = [F.col("at"), F.col("mark")], F.col("mark") - 1
-    line = Sequences.of(intervals.select(*kept, marks), ["series"], order, n_rows=3 * intervals.count())
+    order, side, n_marks = [F.col("at"), F.col("mark")], F.col("mark") - 1, 3 * intervals.count()
+    line = Sequences.of(intervals.select(*kept, marks), ["series"], order, n_rows=n_marks)
     passed = sum_of(F.when(side == 0, F.col("n")), Span.THROUGH)
     ends = line.with_measures(passed=passed).rows().where(side != 0)
     return ends.groupBy(kept).agg((F.sum(side * F.col("passed")) - 1).alias("n_any"))

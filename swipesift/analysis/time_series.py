@@ -143,8 +143,8 @@ def _dickey_fuller(counts: np.ndarray) -> DickeyFuller:
     if final is None:
         return DickeyFuller()
     _, statistic = final
-    is_stationary = statistic < STATIONARY_BELOW
-    return DickeyFuller(lags, n - 1 - lags, statistic, is_stationary, dickey_fuller_p_value(statistic))
+    p_value = dickey_fuller_p_value(statistic)
+    return DickeyFuller(lags, n - 1 - lags, statistic, statistic < STATIONARY_BELOW, p_value)
 
 
 def _regress_changes(counts: np.ndarray, lags: int, n_obs: int) -> tuple[float, float] | None:

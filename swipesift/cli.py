@@ -253,7 +253,8 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=summary, description=summary)
         own.set_defaults(command=command)
         for each in list(inspect.signature(command).parameters.values())[1:]:
-            presence = {"required": True} if each.default is each.empty else {"default": each.default}
+            is_required = each.default is each.empty
+            presence = {"required": True} if is_required else {"default": each.default}
             own.add_argument(f"--{each.name}", **presence, **_OPTIONS[each.name])
     listing = commands.add_parser("list-queries", help="List the ready-made queries.")
     listing.set_defaults(command=None)

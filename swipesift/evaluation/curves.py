@@ -117,7 +117,8 @@ def estimate_roc_area(
     buckets = usable(scored).groupBy(*keys, bucket).agg(*class_counts("label"), is_mixed)
     from_top = Window.partitionBy(*keys).orderBy(F.desc("bucket"))
 
-    areas = [F.sum(frauds).alias("n_frauds"), F.sum(legit).alias("n_legit"), roc_area().alias("auc")]
+    sizes = [F.sum(frauds).alias("n_frauds"), F.sum(legit).alias("n_legit")]
+    areas = [*sizes, roc_area().alias("auc")]
     in_doubt = F.sum(F.when(F.col("is_mixed"), frauds / 2 * legit).otherwise(0))
     too_coarse = (in_doubt > tolerance * _n_pairs()).alias("too_coarse")
     ranked = buckets.withColumn("tp", F.sum(frauds).over(from_top))
@@ -133,9 +134,9 @@ def estimate_roc_area(
 
 def _curve(counts: DataFrame, keys: Sequence[str], **axes: Column) -> DataFrame:
     """The counts with `axes`, each key's first point bringing a start point along."""
-    is_start = F.explode(F.when(F.col("point") == 1, F.lit([True, False])).otherwise(F.lit([False])))
+    copies = F.when(F.col("point") == 1, F.lit([True, False])).otherwise(F.lit([False]))
     start = {"point": 0, "threshold": None, "tp": 0, "fp": 0}
-    points = counts.withColumn("is_start", is_start).withColumns(
+    points = counts.withColumn("is_start", F.explode(copies)).withColumns(
         {name: F.when(F.col("is_start"), at).otherwise(F.col(name)) for name, at in start.items()}
     )
     return points.select(*keys, *start, *(axis.alias(name) for name, axis in axes.items()))

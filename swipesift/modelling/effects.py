@@ -28,7 +28,9 @@ EXPLAINED_FEATURES = (
 _CONVERGED = Logistic(tolerance=1e-9)
 
 
-def standardised_effects(rows: DataFrame, features: Sequence[str] = EXPLAINED_FEATURES) -> DataFrame:
+def standardised_effects(
+    rows: DataFrame, features: Sequence[str] = EXPLAINED_FEATURES
+) -> DataFrame:
     """(term, coefficient): the change in log-odds per standard deviation, and the intercept.
 
     A missing value counts as the feature's mean. All coefficients are null if a class is absent.

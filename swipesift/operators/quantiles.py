@@ -101,7 +101,9 @@ def _into_cells(values: DataFrame, ranges: list[_Search]) -> DataFrame:
     return inside.select((F.col("first_cell") + cell).alias("range_id"), "value")
 
 
-def _narrow(in_cells: DataFrame, ranges: list[_Search], searches: Iterable[_Search]) -> list[_Search]:
+def _narrow(
+    in_cells: DataFrame, ranges: list[_Search], searches: Iterable[_Search]
+) -> list[_Search]:
     """Each search, moved on to the cell that holds its rank."""
     counted = in_cells.groupBy("range_id").agg(F.count("*"), F.min("value"), F.max("value"))
     cells = [column.to_numpy() for column in counted.toArrow().sort_by("range_id").columns]

@@ -70,6 +70,7 @@ class Sequences:
     """
 
     sliced: DataFrame
+    original_columns: list[str]
     keys: list[str]
     order: list[str]
     remembered: list[str]
@@ -90,13 +91,14 @@ class Sequences:
         the whole table is one sequence.
         """
         ordering = {f"_order_{index}": column for index, column in enumerate(order)}
-        rows, keys, names = rows.withColumns(ordering), list(keys), list(ordering)
+        columns, keys, names = rows.columns, list(keys), list(ordering)
+        rows = rows.withColumns(ordering)
         if not keys:
             # Always 0, but not a literal, which would turn the hash joins into nested loops.
             rows, keys = rows.withColumn(_ONLY_KEY, F.pmod(F.hash(names[-1]), 1)), [_ONLY_KEY]
         cuts, most_cuts = _choose_cuts(rows, keys, names, remember, n_rows)
         sliced = _assign_slices(rows, keys, names, cuts, most_cuts)
-        return cls(sliced, keys, names, list(remember), cuts)
+        return cls(sliced, columns, keys, names, list(remember), cuts)
 
     @property
     def slice_keys(self) -> list[str]:
@@ -105,7 +107,9 @@ class Sequences:
 
     def rows(self) -> DataFrame:
         """The rows with everything added so far, without the working columns."""
-        return self.sliced.drop(SLICE, _ONLY_KEY, *self.order)
+        known = {*self.original_columns, SLICE, _ONLY_KEY, *self.order}
+        added = (name for name in self.sliced.columns if name not in known)
+        return self.sliced.select(*self.original_columns, *added)
 
     def with_previous(self, name: str) -> "Sequences":
         """Add the remembered columns of the row just before, as a struct.

@@ -28,7 +28,11 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, columns: Sequence[str], name: str = "feature", keep: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        name: str = "feature",
+        keep: Sequence[str] = (),
     ) -> "Series":
         """One series per column. The columns in `keep` stay beside each value."""
         numbers = F.array(*columns).cast("array<double>")

@@ -12,5 +12,5 @@ def score_file(raw: DataFrame, model_folder: str, run: Version) -> DataFrame:
     """Write and return a fraud score for every row; card histories are those within the file."""
     model = FraudModel.load(run.spark, model_folder)
     scored = model.score(with_all_features(raw, model.encoder.layout.age_as_of))
-    name = F.lit(model.name).alias("model")
-    return run.write("scores", scored.select("row_id", "cc_num", "amt", name, "score", "prediction"))
+    columns = ["row_id", "cc_num", "amt", F.lit(model.name).alias("model"), "score", "prediction"]
+    return run.write("scores", scored.select(*columns))

@@ -90,9 +90,10 @@ def train(
         partial(run.write, "roc_points", curves.roc_points(counts, _PER_MODEL)),
         partial(run.write, "pr_points", curves.precision_recall_points(counts, _PER_MODEL)),
         partial(run.report, "pr_areas", curves.precision_recall_areas(counts, _PER_MODEL)),
-        partial(run.write, "importances", ranked_importances(models.values())),
         partial(run.report, "best_model", metrics.best_model(table.drop("is_best"))),
     )
+    if any(model.has_trees for model in models.values()):
+        run.write("importances", ranked_importances(models.values()))
     return table
 
 
@@ -110,9 +111,10 @@ class FinishedStages(NamedTuple):
             for each in self.processed.read("row_counts").collect()
         }
         n_rows["fit"] = self.processed.read("train").count()
+        sizes = {f"{part}_rows": n_rows[part] for part in ("train", "test", "fit")}
         return self.trained.read("best_model").select(
             "model",
-            *(F.lit(n_rows[of]).cast("long").alias(f"{of}_rows") for of in ("train", "test", "fit")),
+            *(F.lit(size).cast("long").alias(name) for name, size in sizes.items()),
             "n_test",
             "n_frauds",
             *metrics.CONFUSION,

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # HotSpot only interprets longer methods, which is slower than Spark's fallback.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job repeats more distinct plans than the default cache of generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -55,9 +55,9 @@ class StreamJob(ABC):
         return KeyedTable(self.output(name), keys)
 
 
-def each_once(feed: DataFrame) -> DataFrame:
+def each_once(feed: DataFrame, id_column: str = "txn_id") -> DataFrame:
     """Drop redelivered transactions. A copy may come any time later, so all ids are remembered."""
-    return feed.dropDuplicates(["txn_id"])
+    return feed.dropDuplicates([id_column])
 
 
 @contextmanager

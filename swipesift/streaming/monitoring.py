@@ -24,10 +24,9 @@ class ModelMonitor(StreamJob):
         self._weeks = self.output("weeks")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        is_unusable = F.isnull("score") | F.isnull("label")
-        weeks = stream.groupBy("model", week_start(F.col("scored_at")).alias("week_start")).agg(
-            F.count("*").alias("n"), F.count_if(is_unusable).alias("n_unusable"), *confusion_counts()
-        )
+        n_unusable = F.count_if(F.isnull("score") | F.isnull("label")).alias("n_unusable")
+        per_week = stream.groupBy("model", week_start(F.col("scored_at")).alias("week_start"))
+        weeks = per_week.agg(F.count("*").alias("n"), n_unusable, *confusion_counts())
         return weeks.writeStream.outputMode("complete").foreachBatch(self._publish)
 
     def result(self) -> DataFrame:

@@ -21,8 +21,9 @@ def stream_land_transactions(
 ) -> DataFrame:
     """Land the feed exactly once, and list each transaction with its status."""
     job = Landing(spark, output_dir or scratch_folder(spark, "landing"))
-    landed = job.catch_up(stream_table(spark, data_dir, "txn_feed"))
-    return landed.select("txn_id", "received_at", "transaction_timestamp", "cc_num", "amt", "status")
+    return job.catch_up(stream_table(spark, data_dir, "txn_feed")).select(
+        "txn_id", "received_at", "transaction_timestamp", "cc_num", "amt", "status"
+    )
 
 
 def stream_velocity_alerts(

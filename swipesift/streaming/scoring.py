@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from swipesift.features import spending
-from swipesift.features.card_history import with_past_zscore
+from swipesift.features.card_history import HOLDER_POSITION, SHOP_POSITION, with_past_zscore
 from swipesift.features.encoder import FeatureEncoder
 from swipesift.features.layouts import LIVE
 from swipesift.features.row_level import with_row_features, with_time
@@ -15,11 +15,18 @@ from swipesift.modelling.fraud_model import FraudModel
 from swipesift.modelling.inputs import ModelInputs
 from swipesift.modelling.training import train_models
 from swipesift.sources.workspace import materialize
+from swipesift.streaming.job import each_once
 from swipesift.streaming.spending import ProfiledJob
 
 # A small forest, since it is shipped to the executors again for every batch.
 LIVE_CLASSIFIER = Forest(trees=50, max_depth=10)
 
+_SCORED_FIELDS = (
+    *("trans_date_trans_time", "cc_num", "category", "amt", "dob"),
+    *HOLDER_POSITION,
+    *SHOP_POSITION,
+)
+
 
 class LiveScoring(ProfiledJob):
     """Scores each transaction from its own fields and its card's stored profile alone.
@@ -67,11 +74,14 @@ class LiveScoring(ProfiledJob):
         model = self.model()
 
         def append(batch: DataFrame, batch_id: int) -> None:
+            # Scoring may scan its input twice, which must not run the stateful step twice.
+            scores = self.score(model, materialize(batch, "arrivals"))
             # A replayed batch is written again, and readers take only one version per number.
             with self._scores.new_version(number=batch_id) as version:
-                version.write("scores", self.score(model, batch))
+                version.write("scores", scores)
 
-        return stream.drop(LABEL).writeStream.foreachBatch(append)
+        arrivals = each_once(stream.select(self._id_column, *_SCORED_FIELDS), self._id_column)
+        return arrivals.writeStream.foreachBatch(append)
 
     def result(self) -> DataFrame:
         """Every transaction's score and prediction."""

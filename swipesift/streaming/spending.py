@@ -70,7 +70,8 @@ class OutlierAlerts(ProfiledJob):
         self._alerts = self.table("alerts", "txn_id")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("txn_id", "cc_num", "amt").dropna().writeStream.foreachBatch(self._raise)
+        payments = stream.select("txn_id", "cc_num", "amt").dropna()
+        return payments.writeStream.foreachBatch(self._raise)
 
     def result(self) -> DataFrame:
         """The alerts with the card's mean and deviation and the amount's z-score."""

@@ -1,0 +1,5 @@
+"""Tests of the library. The sample tables are taken from the folder in TEST_DATA_DIR."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -5,12 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from swipesift.operators.lookup import BROADCAST_BYTES_SETTING
-from swipesift.operators.slicing import MIN_SLICE_ROWS_SETTING
 from swipesift.session import build_session
 from swipesift.sources.versions import OutputFolder
 from tests import made_up
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -32,8 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: many slices, and no broadcast lookups."""
-    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "5", BROADCAST_BYTES_SETTING: "0"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

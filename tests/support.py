@@ -6,8 +6,22 @@ from contextlib import contextmanager
 import duckdb
 import numpy as np
 
+from swipesift.operators.lookup import BROADCAST_BYTES_SETTING
+from swipesift.operators.slicing import MIN_SLICE_ROWS_SETTING
 from swipesift.sources import schemas
 
+# Settings under which small tables take the paths of large ones: many slices, and no broadcasts.
+AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "5", BROADCAST_BYTES_SETTING: "0"}
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_arguments):
+    """A stand-in for any step, at which the job is killed."""
+    raise Stop
+
 
 @contextmanager
 def session_settings(spark, settings):
@@ -33,11 +47,6 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
-def records(frame):
-    """A DataFrame's rows as dictionaries."""
-    return frame.toArrow().to_pylist()
-
-
 def by_key(frame, *keys):
     """A DataFrame's rows by their key, which must not repeat."""
     rows = frame.collect()

@@ -1,43 +1,42 @@
 """Every query whose result SQL can state returns exactly that, whatever the tables hold."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from swipesift.catalogue import QUERIES
 from swipesift.errors import InputError
-from tests.support import assert_same_table, run_sql
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql, session_settings
 
 
-def _sql_of(query):
-    beside_it = import_module(query.__module__.replace(".queries", ".duckdb_sql"))
-    return getattr(beside_it, query.__name__.upper(), None)
+def _sql_of(name):
+    beside_it = import_module(QUERIES[name].__module__.replace(".queries", ".duckdb_sql"))
+    return getattr(beside_it, name.upper(), None)
 
 
-pytestmark = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in QUERIES.items() if _sql_of(query)]
-)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "uniform_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-def _check(spark, query, data_dir):
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(_sql_of(query), data_dir))
+@pytest.fixture(scope="module")
+def outcomes(spark, request, data_dir, awkward_dir):
+    """The selected queries' results. They run side by side, as each is mostly waiting."""
+    selected = (item for item in request.session.items if item.path == request.path)
+    names = {item.callspec.params["name"] for item in selected}
+    settings = AS_IF_LARGE if data_dir == awkward_dir else {}
 
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-def test_sample_tables(spark, query, sample_dir):
-    _check(spark, query, sample_dir)
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
 
 
-def test_awkward_tables_in_many_slices(spark, query, awkward_dir, as_if_large):
-    _check(spark, query, awkward_dir)
-
-
-def test_uniform_tables(spark, query, uniform_dir):
-    _check(spark, query, uniform_dir)
-
-
-def test_empty_tables(spark, query, empty_dir):
-    if query is QUERIES["ingest_csv_files"]:
-        with pytest.raises(InputError, match="no lines"):
-            query(spark, empty_dir)
+@pytest.mark.parametrize("name", list(filter(_sql_of, QUERIES)))
+def test_query_equals_its_sql(name, outcomes, data_dir, empty_dir):
+    if name == "ingest_csv_files" and data_dir == empty_dir:
+        assert isinstance(outcomes[name].exception(), InputError)
     else:
-        _check(spark, query, empty_dir)
+        assert_same_table(outcomes[name].result(), run_sql(_sql_of(name), data_dir))
