@@ -1,6 +1,7 @@
 """Mutual information, in nats, between features and the fraud label."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from swipesift.functions import labels
 from swipesift.operators.frames import local_table, stack, top_rows
 from swipesift.operators.quantiles import values_at_ranks
 from swipesift.operators.series import Series
+from swipesift.session import gather
 
 NUMERIC_FEATURES = (
     "amt",
@@ -91,9 +93,13 @@ def binned_information(
 
 def feature_ranking(rows: DataFrame) -> DataFrame:
     """Numeric and categorical features in one order, with the best numeric ones marked."""
-    categorical = categorical_information(rows, RANKED_CATEGORICAL_FEATURES)
+    numeric, categorical = gather(
+        rows.sparkSession,
+        partial(binned_information, rows),
+        partial(categorical_information, rows, RANKED_CATEGORICAL_FEATURES),
+    )
     scores = {
-        "numeric": binned_information(rows).select("feature", F.col("mi").alias("score")),
+        "numeric": numeric.select("feature", F.col("mi").alias("score")),
         "categorical": categorical.select("feature", F.col("mi_level_mean").alias("score")),
     }
     ranked = top_rows(stack(scores, "kind"), _best_first("score"), len(RANKED_FEATURES))

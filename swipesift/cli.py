@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from swipesift.sources import schemas
 from swipesift.sources.csv_files import write_csv
 from swipesift.sources.tables import read_feature_list, read_input, read_transactions, stream_input
 from swipesift.sources.versions import OutputFolder
+from swipesift.sources.workspace import temporary_scratch
 from swipesift.streaming.landing import Landing
 from swipesift.streaming.monitoring import ModelMonitor
 from swipesift.streaming.scoring import LiveScoring
@@ -197,13 +199,18 @@ def export(spark: SparkSession, results: str, item: str, output: str) -> None:
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
-    """Run a ready-made query; show its first rows, or write it as the table `result`."""
-    result = QUERIES[name](spark, data)
+    """Run a ready-made query; show its first rows, or write it as the table `result`.
+
+    The models and reports of a query that is written go to a subfolder of its name.
+    """
+    function = QUERIES[name]
     if output is None:
-        result.show(truncate=40)
+        function(spark, data).show(truncate=40)
         return
+    if "output_dir" in inspect.signature(function).parameters:
+        function = partial(function, output_dir=f"{output}/{name}")
     with OutputFolder(spark, output).new_version() as version:
-        version.report("result", result)
+        version.report("result", function(spark, data))
 
 
 COMMANDS = (
@@ -229,15 +236,17 @@ COMMANDS = (
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(_parser().parse_args(arguments))
-    command, master = options.pop("command"), options.pop("master")
+    command, master, log_level = map(options.pop, ("command", "master", "log_level"))
     if command is None:
         for name, function in QUERIES.items():
             print(f"{name:28}{_summary(function)}")
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("swipesift").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(master, {"spark.log.level": log_level})
     try:
-        command(SparkSession.getActiveSession() or build_session(master), **options)
+        with temporary_scratch(spark):
+            command(spark, **options)
     except SwipesiftError as error:
         print(f"swipesift: {error}", file=sys.stderr)
         return 1
@@ -247,6 +256,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("swipesift", description="Card-fraud analytics on Spark.")
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
+    parser.add_argument("--log-level", default="WARN", help="level of Spark's own log")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         name, summary = command.__name__.replace("_", "-"), _summary(command)

@@ -1,6 +1,7 @@
 """Encoded rows, together with the encoder that says what their columns mean."""
 
-from collections.abc import Mapping
+import datetime
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,11 +12,12 @@ from swipesift.features.encoder import FEATURE_LIST, FeatureEncoder
 from swipesift.features.layouts import STANDARD, InputLayout
 from swipesift.functions.labels import LABEL, is_labelled
 from swipesift.modelling.balancing import SEED, Undersample
-from swipesift.session import run_concurrently
+from swipesift.session import gather, run_concurrently
 from swipesift.sources.versions import Version
 from swipesift.sources.workspace import materialize
 
 _ENCODER = "encoder"
+_CARRIED_ALONG = ("row_id", LABEL, "unix_time")
 
 
 @dataclass(frozen=True)
@@ -32,19 +34,26 @@ class ModelInputs:
     @classmethod
     def encode(cls, encoder: FeatureEncoder, featured: Mapping[str, DataFrame]) -> "ModelInputs":
         """Reduce featured splits to their ids, labels, times and model inputs."""
-        columns = dict.fromkeys(["row_id", LABEL, "unix_time", *encoder.input_columns])
-        encoded = {name: encoder.transform(rows).select(*columns) for name, rows in featured.items()}
-        return cls(encoder, encoded)
+        columns = dict.fromkeys([*_CARRIED_ALONG, *encoder.input_columns])
+        splits = {name: encoder.transform(rows).select(*columns) for name, rows in featured.items()}
+        return cls(encoder, splits)
 
     @classmethod
     def of_undersample(
-        cls, raw_train: DataFrame, layout: InputLayout = STANDARD, seed: int = SEED
+        cls,
+        raw_train: DataFrame,
+        layout: InputLayout = STANDARD,
+        seed: int = SEED,
+        derive: Callable[[DataFrame, datetime.date], DataFrame] = with_all_features,
     ) -> "ModelInputs":
         """Go from raw training rows to a balanced `train` split, without the staged reports."""
-        featured = with_all_features(raw_train, layout.age_as_of)
-        kept = featured.where(Undersample.of(raw_train, seed=seed).kept)
-        columns = dict.fromkeys(["row_id", LABEL, "unix_time", *layout.source_columns])
-        train = materialize(kept.select(*columns), "undersample")
+        featured, sample = gather(
+            raw_train.sparkSession,
+            partial(derive, raw_train, layout.age_as_of),
+            partial(Undersample.of, raw_train, seed=seed),
+        )
+        columns = dict.fromkeys([*_CARRIED_ALONG, *layout.source_columns])
+        train = materialize(featured.where(sample.kept).select(*columns), "undersample")
         return cls.encode(FeatureEncoder.fit(train, layout, raw_train), {"train": train})
 
     def vectors(self, split: str) -> DataFrame:

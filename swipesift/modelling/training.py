@@ -30,6 +30,9 @@ _MOST_CELLS_PER_TASK = 64_000_000
 # A pass over this many cells takes about as long as starting a task and merging its result.
 _CELLS_PER_TASK_START = 1_000_000
 
+# A fit spends much of its time between passes, so the cores are overbooked.
+_TASKS_PER_CORE = 4
+
 # Declaring both classes saves MLlib a pass to find them.
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -49,10 +52,16 @@ class TrainingSet:
         the same samples on any cluster, also when a lost partition is read again.
         """
         counts = ClassCounts.of(vectors)
-        n_tasks = _tasks_per_pass(counts.total * vector_length(vectors))
+        n_tasks = _tasks_per_pass(vectors, counts)
         spread = vectors.select("row_id", LABEL, FEATURES).repartition(n_tasks, "row_id")
         return cls(checkpoint(spread.sortWithinPartitions("row_id").drop("row_id")), counts)
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits keep the cluster busy. Each caches the rows, so more only cost memory."""
+        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(_TASKS_PER_CORE * cores / _tasks_per_pass(self.vectors, self.counts))
+
     def fit(self, classifier: Classifier, seed: int = SEED) -> Model:
         """Train one classifier on all the rows."""
         if not self.counts.has_both:
@@ -77,7 +86,7 @@ def train_models(
     """Train classifiers side by side on the `train` split."""
     rows = TrainingSet.of(inputs.vectors("train"))
     fits = {classifier: partial(rows.fit, classifier, seed) for classifier in classifiers}
-    fitted = run_concurrently(inputs.encoder.spark, fits)
+    fitted = run_concurrently(inputs.encoder.spark, fits, rows.fits_at_once)
     return [FraudModel(each, inputs.encoder, fitted[each]) for each in classifiers]
 
 
@@ -98,7 +107,8 @@ def as_score_log(scored: DataFrame) -> DataFrame:
     return scored.select("row_id", F.col(LABEL).alias("label"), "score", "prediction")
 
 
-def _tasks_per_pass(n_cells: int) -> int:
+def _tasks_per_pass(vectors: DataFrame, counts: ClassCounts) -> int:
     """A pass costs its slowest task plus the start of every task; the root balances the two."""
+    n_cells = counts.total * vector_length(vectors)
     quickest = math.sqrt(n_cells / _CELLS_PER_TASK_START)
     return math.ceil(max(1, quickest, n_cells / _MOST_CELLS_PER_TASK))

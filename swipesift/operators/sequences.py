@@ -144,7 +144,9 @@ class Sequences:
         if self.cuts is None:
             rows = rows.withColumns({_outside(name): F.lit(None) for name in measures})
         else:
-            rows = rows.join(F.broadcast(self._other_slices(measures)), self.slice_keys, "left")
+            others = self._other_slices(measures)
+            shared = [name for name in self.slice_keys if name in others.columns]
+            rows = rows.join(F.broadcast(others), shared, "left")
         has_key, merged = ~any_null(self.keys), {}
         for name, each in measures.items():
             outside = F.col(_outside(name))
@@ -156,17 +158,20 @@ class Sequences:
         return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
 
     def _other_slices(self, measures: dict[str, Measure]) -> DataFrame:
-        """Per slice of a heavy key, each measure over the earlier, the later or all slices."""
+        """Per slice of a heavy key, each measure over the earlier, the later or all slices.
+
+        Measures of whole keys need neither the order nor the slices, and get a row per key.
+        """
         heavy = self.sliced.join(F.broadcast(self.cuts.select(self.keys)), self.keys, "left_semi")
-        per_slice = heavy.groupBy(self.slice_keys).agg(
-            *(each.aggregate(each.value).alias(name) for name, each in measures.items())
-        )
-        across = []
-        for name, each in measures.items():
+        named = {_outside(name): each for name, each in measures.items()}
+        totals = [each.aggregate(each.value).alias(name) for name, each in named.items()]
+        if all(each.span is Span.WHOLE for each in named.values()):
+            return pin(heavy.groupBy(self.keys).agg(*totals))
+        across = {}
+        for name, each in named.items():
             span = Span.BEFORE if each.span is Span.THROUGH else each.span
-            total = each.aggregate(F.col(name)).over(_window(self.keys, [SLICE], span))
-            across.append(total.alias(_outside(name)))
-        return pin(per_slice.select(*self.slice_keys, *across))
+            across[name] = each.aggregate(F.col(name)).over(_window(self.keys, [SLICE], span))
+        return pin(heavy.groupBy(self.slice_keys).agg(*totals).withColumns(across))
 
 
 def _choose_cuts(

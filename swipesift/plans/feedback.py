@@ -44,25 +44,19 @@ class ReviewedTable:
 
     def merge(self, reviews: DataFrame) -> None:
         """Rewrite the rows that have a newer verdict, and set aside reviews that match no row."""
-        decided = F.when(F.isnotnull("verdict"), F.struct("reviewed_at", "review_id", "verdict"))
-        latest = reviews.groupBy("row_id").agg(F.max(decided).alias("latest"))
+        latest = materialize(_latest_verdicts(reviews), "latest-verdicts")
         stored = self.transactions.read()
-        met = latest.join(stored.withColumn("is_stored", F.lit(True)), "row_id", "left")
+        met = lookup(stored, latest, ["row_id"], spread_by="row_id").where("is_reviewed")
         met = materialize(met, "reviewed-rows")
 
-        offered = F.struct("latest.reviewed_at", "latest.review_id")
-        is_newer = F.isnull("review_id") | (offered > F.struct("reviewed_at", "review_id"))
-        updated = met.where(F.col("is_stored") & F.isnotnull("latest") & is_newer).withColumns(
-            {
-                LABEL: F.col("latest.verdict"),
-                "reviewed_at": F.col("latest.reviewed_at"),
-                "review_id": F.col("latest.review_id"),
-            }
-        )
-        self.transactions.upsert(updated.select(stored.columns))
+        offered, held = F.struct("latest_at", "latest_id"), F.struct("reviewed_at", "review_id")
+        is_newer = F.isnotnull("verdict") & (F.isnull("review_id") | (offered > held))
+        taken_from = {LABEL: "verdict", "reviewed_at": "latest_at", "review_id": "latest_id"}
+        columns = (F.col(taken_from.get(name, name)).alias(name) for name in stored.columns)
+        self.transactions.upsert(met.where(is_newer).select(*columns))
 
-        unknown = met.where(F.isnull("is_stored")).select("row_id", F.lit(True).alias("is_unknown"))
-        strays = lookup(reviews, unknown, ["row_id"], spread_by="review_id").where("is_unknown")
+        unknown = latest.select("row_id", "is_reviewed").join(met, "row_id", "left_anti")
+        strays = lookup(reviews, unknown, ["row_id"], spread_by="review_id").where("is_reviewed")
         self.unmatched.upsert(strays.select(reviews.columns).distinct())
 
     def labels(self) -> DataFrame:
@@ -100,3 +94,15 @@ def retrain(
     counts = curves.threshold_counts(scores, ["variant"])
     measured = metrics.holdout_report(counts, "variant", list(variants)).drop("accuracy")
     return run.report("comparison", table.join(measured, "variant"))
+
+
+def _latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """Per reviewed row, its latest decided review; nulls if all its reviews are undecided."""
+    decided = F.when(F.isnotnull("verdict"), F.struct("reviewed_at", "review_id", "verdict"))
+    latest = F.max(decided)
+    return reviews.groupBy("row_id").agg(
+        latest["reviewed_at"].alias("latest_at"),
+        latest["review_id"].alias("latest_id"),
+        latest["verdict"].alias("verdict"),
+        F.lit(True).alias("is_reviewed"),
+    )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,16 +12,15 @@ K = TypeVar("K", bound=Hashable)
 V = TypeVar("V")
 
 PARALLEL_JOBS_SETTING = "spark.swipesift.parallelJobs"
-DEFAULT_PARALLEL_JOBS = 8
+DEFAULT_PARALLEL_JOBS = 16
 
 # Results never depend on these settings; any Spark 4 session can run the library.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # HotSpot only interprets longer methods, which is slower than Spark's fallback.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job repeats more distinct plans than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -36,17 +36,19 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def run_concurrently(spark: SparkSession, tasks: Mapping[K, Callable[[], V]]) -> dict[K, V]:
+def run_concurrently(
+    spark: SparkSession, tasks: Mapping[K, Callable[[], V]], at_most: int | None = None
+) -> dict[K, V]:
     """Submit independent Spark work side by side, in the order given, and gather the results.
 
     A model fit is a long chain of short jobs that leaves most executors idle between them,
     so overlapping several chains is what keeps a cluster busy.
     """
     workers = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
-    pool = ThreadPoolExecutor(workers)
+    pool = ThreadPoolExecutor(min(workers, at_most or workers))
     try:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(task))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
             for name, task in tasks.items()
         }
         return {name: future.result() for name, future in futures.items()}

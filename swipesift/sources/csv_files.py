@@ -1,6 +1,6 @@
 """CSV files with RFC 4180 quoting: as typed tables, and as numbered raw lines."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,13 +9,13 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from swipesift.errors import InputError
 from swipesift.operators.lookup import lookup
 from swipesift.sources import files
-from swipesift.sources.workspace import checkpoint
+from swipesift.sources.workspace import checkpoint, materialize
 
 # A file whose fields may hold line breaks cannot be split between tasks, so files stay small.
 ROWS_PER_FILE = 1_000_000
 
-# Headings that the unnamed row-number column gets from Spark and from pandas.
-ROW_NUMBER_HEADINGS = ("_c0", "Unnamed: 0")
+# Headings of the row-number column: none, or the one it gets after passing through pandas.
+ROW_NUMBER_HEADINGS = ("", "Unnamed: 0")
 
 _DIALECT = {
     "header": True,
@@ -24,6 +24,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False}
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
@@ -34,44 +35,42 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """
     writer = rows.write.options(**_DIALECT, lineSep="\n", emptyValue="")
     writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(folder)
-    return read_csv(rows.sparkSession, folder, rows.schema, line_end="\n")
+    reader = rows.sparkSession.read.schema(rows.schema).options(**_DIALECT, **_STRICT)
+    return reader.csv(folder, multiLine=True, lineSep="\n")
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names of a CSV file or folder; an unnamed first column is `row_id`."""
+def csv_columns(spark: SparkSession, path: str) -> dict[str, str]:
+    """The headings of a CSV file or folder by column name; an unnamed first one is `row_id`."""
     names = spark.read.options(**_DIALECT).csv(path).columns
-    if names and names[0] in ROW_NUMBER_HEADINGS and "row_id" not in names:
-        return ["row_id", *names[1:]]
-    return names
+    # Spark calls a column without a heading _c0, _c1 and so on.
+    headings = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
+    if names and headings[0] in ROW_NUMBER_HEADINGS and "row_id" not in names:
+        names = ["row_id", *names[1:]]
+    return dict(zip(names, headings))
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    header: Sequence[str] | None = None,
-    line_end: str | None = None,
+    spark: SparkSession, path: str, columns: Mapping[str, str], schema: StructType
 ) -> DataFrame:
-    """Scan trusted CSV files under `schema`; a malformed record fails the job.
+    """Parse trusted CSV files with the given `csv_columns` once, into a stored table of `schema`.
 
-    `header` lists the files' columns where they differ from the schema's. NaN is read as
-    null, because Spark would rank it above every number.
+    A malformed record or a file with another header fails the job. NaN is read as null, because
+    Spark would rank it above every number.
     """
-    fields = [
-        schema[name] if name in schema.names else StructField(name, StringType())
-        for name in header or schema.names
-    ]
-    reader = spark.read.schema(StructType(fields)).options(**_DIALECT, mode="FAILFAST")
-    rows = reader.csv(path, multiLine=True, lineSep=line_end).select(schema.names)
-    doubles = [field.name for field in schema if field.dataType == DoubleType()]
-    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in doubles})
+    types = {field.name: field.dataType for field in schema}
+    fields = [StructField(columns[name], types.get(name, StringType())) for name in columns]
+    reader = spark.read.schema(StructType(fields)).options(**_DIALECT, **_STRICT)
+    rows = reader.csv(path, multiLine=_has_line_breaks_in_fields(spark, path)).toDF(*columns)
+    doubles = [name for name in types if types[name] == DoubleType()]
+    rows = rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in doubles})
+    return materialize(rows.select(schema.names), "parsed-csv")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a folder's text files as (file_name, line_no, line), numbered from 1.
 
-    Large files are read in blocks by many tasks. A first scan counts each block's lines, which
-    turns a line's place in its block into its number in the file without sorting any text.
+    Large files are read in blocks by many tasks. Counting each block's lines turns a line's
+    place in its block into its number in the file, without sorting any text.
     """
     if not files.list_names(spark, folder):
         raise InputError(f"There are no files in {folder}.")
@@ -82,9 +81,17 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("scan_id"),
         F.col("value").alias("line"),
     )
+    # The blocks depend on the number of executors, so a second scan might not find the same ones.
+    lines = materialize(lines, "lines")
     sizes = lines.groupBy(block).agg(F.count("*").alias("n"), F.max("scan_id").alias("last_id"))
     last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = checkpoint(sizes.select(*block, (last_line_no - F.col("last_id")).alias("shift")))
     return lookup(lines, shifts, block, spread_by="scan_id").select(
         "file_name", (F.col("scan_id") + F.col("shift")).alias("line_no"), "line"
     )
+
+
+def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes. Without such lines, many tasks can share one file."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()

@@ -3,6 +3,8 @@
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,6 +48,18 @@ def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
     }
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name, and remove just that folder when the block ends."""
+    path = f"{parent}/swipesift-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all."""
     file_system, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from swipesift.errors import InputError
 from swipesift.sources import files, schemas
-from swipesift.sources.csv_files import csv_header, read_csv
+from swipesift.sources.csv_files import csv_columns, read_csv
 
 SPLIT_TABLES = {"train": "txn_train", "test": "txn_test"}
 _CSV_ENDINGS = (".csv", ".csv.gz")
@@ -31,14 +31,14 @@ def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     _require(spark, path)
     is_csv = path.rstrip("/").endswith(_CSV_ENDINGS)
     try:
-        present = csv_header(spark, path) if is_csv else spark.read.parquet(path).columns
+        present = csv_columns(spark, path) if is_csv else spark.read.parquet(path).columns
     except AnalysisException as error:
         raise InputError(f"Input {path} holds no readable files.") from error
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise InputError(f"Input {path} lacks the columns {', '.join(missing)}.")
     if is_csv:
-        return read_csv(spark, path, schema, present)
+        return read_csv(spark, path, present, schema)
     return spark.read.schema(schema).parquet(path)
 
 

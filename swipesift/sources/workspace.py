@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swipesift.errors import ConfigurationError
+from swipesift.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`, made ready for checkpoints.
@@ -29,7 +35,19 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, grouped by application so that it is easy to expire."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/swipesift-{application}/{purpose}-{uuid.uuid4().hex}"
+    parent = _temporary_folder.get() or f"{shared_folder(spark)}/swipesift-{application}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders of a block when it ends. No DataFrame of it may be used later."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder for their tables and progress, and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swipesift.sources.keyed_tables import KeyedTable
 from swipesift.sources.versions import OutputFolder
+from swipesift.sources.workspace import temporary_scratch
 
 # Without a watermark state only grows, so it is kept on disk and checkpointed as changes.
 _STATE_DEFAULTS = {
@@ -60,6 +61,18 @@ def each_once(feed: DataFrame, id_column: str = "txn_id") -> DataFrame:
     return feed.dropDuplicates([id_column])
 
 
+def in_batches(
+    rows: DataFrame, take: Callable[[DataFrame, int], None], mode: str = "append"
+) -> DataStreamWriter:
+    """A sink that hands each batch and its number to `take`, and leaves no scratch data behind."""
+
+    def take_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            take(batch, batch_id)
+
+    return rows.writeStream.outputMode(mode).foreachBatch(take_and_tidy)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session has not overridden, for a query that starts now."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from swipesift.evaluation.metrics import confusion_counts, with_rates
 from swipesift.functions.clock import week_start
-from swipesift.streaming.job import StreamJob
+from swipesift.streaming.job import StreamJob, in_batches
 
 # A week raises an alert if its F1 falls below this share of the week before.
 ALERT_BELOW_SHARE = 0.5
@@ -27,7 +27,7 @@ class ModelMonitor(StreamJob):
         n_unusable = F.count_if(F.isnull("score") | F.isnull("label")).alias("n_unusable")
         per_week = stream.groupBy("model", week_start(F.col("scored_at")).alias("week_start"))
         weeks = per_week.agg(F.count("*").alias("n"), n_unusable, *confusion_counts())
-        return weeks.writeStream.outputMode("complete").foreachBatch(self._publish)
+        return in_batches(weeks, self._publish, "complete")
 
     def result(self) -> DataFrame:
         """Per model and week: its rows, confusion counts, rates and `alert`."""

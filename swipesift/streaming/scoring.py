@@ -1,21 +1,21 @@
 """Scoring transactions as they arrive."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from swipesift.features import spending
 from swipesift.features.card_history import HOLDER_POSITION, SHOP_POSITION, with_past_zscore
-from swipesift.features.encoder import FeatureEncoder
 from swipesift.features.layouts import LIVE
 from swipesift.features.row_level import with_row_features, with_time
-from swipesift.functions.labels import LABEL
-from swipesift.modelling.balancing import SEED, Undersample
+from swipesift.modelling.balancing import SEED
 from swipesift.modelling.classifiers import Classifier, Forest
 from swipesift.modelling.fraud_model import FraudModel
 from swipesift.modelling.inputs import ModelInputs
 from swipesift.modelling.training import train_models
 from swipesift.sources.workspace import materialize
-from swipesift.streaming.job import each_once
+from swipesift.streaming.job import each_once, in_batches
 from swipesift.streaming.spending import ProfiledJob
 
 # A small forest, since it is shipped to the executors again for every batch.
@@ -48,14 +48,8 @@ class LiveScoring(ProfiledJob):
     def train(
         self, history: DataFrame, classifier: Classifier = LIVE_CLASSIFIER, seed: int = SEED
     ) -> None:
-        """Save a new model, which the stream uses from its next start on.
-
-        A training row is compared only with what its card had spent before it, as a live one is.
-        """
-        featured = with_row_features(with_past_zscore(with_time(history)), LIVE.age_as_of)
-        kept = featured.where(Undersample.of(history, seed=seed).kept)
-        train = materialize(kept.select("row_id", LABEL, "unix_time", *LIVE.source_columns), "live")
-        inputs = ModelInputs.encode(FeatureEncoder.fit(train, LIVE), {"train": train})
+        """Save a new model, which the stream uses from its next start on."""
+        inputs = ModelInputs.of_undersample(history, LIVE, seed, derive=_as_if_live)
         [model] = train_models(inputs, [classifier], seed)
         with self.output("model").new_version() as version:
             model.save(version.path("model"))
@@ -81,8 +75,13 @@ class LiveScoring(ProfiledJob):
                 version.write("scores", scores)
 
         arrivals = each_once(stream.select(self._id_column, *_SCORED_FIELDS), self._id_column)
-        return arrivals.writeStream.foreachBatch(append)
+        return in_batches(arrivals, append)
 
     def result(self) -> DataFrame:
         """Every transaction's score and prediction."""
         return self._scores.read_all("scores")
+
+
+def _as_if_live(history: DataFrame, age_as_of: datetime.date) -> DataFrame:
+    """Compare each training row only with what its card had spent before it, as a live one is."""
+    return with_row_features(with_past_zscore(with_time(history)), age_as_of)

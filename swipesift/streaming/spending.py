@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from swipesift.features import spending
-from swipesift.streaming.job import StreamJob, each_once
+from swipesift.streaming.job import StreamJob, each_once, in_batches
 
 
 class ProfiledJob(StreamJob):
@@ -42,7 +42,7 @@ class CardStatistics(ProfiledJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         payments = each_once(stream.select("txn_id", "cc_num", "amt").dropna(subset="cc_num"))
         fed = payments.groupBy("cc_num").agg(*spending.summed_moments())
-        return fed.writeStream.outputMode("update").foreachBatch(self._update)
+        return in_batches(fed, self._update, "update")
 
     def result(self) -> DataFrame:
         """Per card: all its amounts, those from the feed, and their mean and deviation."""
@@ -70,8 +70,7 @@ class OutlierAlerts(ProfiledJob):
         self._alerts = self.table("alerts", "txn_id")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        payments = stream.select("txn_id", "cc_num", "amt").dropna()
-        return payments.writeStream.foreachBatch(self._raise)
+        return in_batches(stream.select("txn_id", "cc_num", "amt").dropna(), self._raise)
 
     def result(self) -> DataFrame:
         """The alerts with the card's mean and deviation and the amount's z-score."""

@@ -13,7 +13,7 @@ from swipesift.features.row_level import with_time
 from swipesift.operators.lookup import lookup
 from swipesift.sources.keyed_tables import WITHDRAWN
 from swipesift.sources.workspace import materialize
-from swipesift.streaming.job import StreamJob
+from swipesift.streaming.job import StreamJob, in_batches
 
 # A transaction as a point on its card's track, in the order by which points are sorted.
 _POINT = ("unix_time", "txn_id", *HOLDER_POSITION)
@@ -34,14 +34,13 @@ class VelocityAlerts(StreamJob):
         self._newest = self.table("newest_points", "cc_num")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        points = with_time(stream).select("cc_num", *_POINT)
-        return points.writeStream.foreachBatch(lambda batch, _: self.take(batch))
+        return in_batches(with_time(stream).select("cc_num", *_POINT), self._take)
 
     def result(self) -> DataFrame:
         """The standing alerts, each under the later transaction of its pair."""
         return self._alerts.read()
 
-    def take(self, points: DataFrame) -> None:
+    def _take(self, points: DataFrame, _batch_id: int) -> None:
         """Put points into their cards' tracks, and add, change or withdraw alerts to match.
 
         Points that are stored already change nothing. The alerts are written first and the

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from swipesift.features.row_level import with_time
 from swipesift.functions.clock import hour_start
 from swipesift.functions.money import from_cents, to_cents
-from swipesift.streaming.job import StreamJob, each_once
+from swipesift.streaming.job import StreamJob, each_once, in_batches
 
 
 class HourlyVolume(StreamJob):
@@ -25,8 +25,8 @@ class HourlyVolume(StreamJob):
         timed = with_time(stream).dropna(subset="transaction_timestamp")
         total = from_cents(F.coalesce(F.sum(to_cents(F.col("amt"))), F.lit(0)))
         hours = each_once(timed.select("txn_id", hour, "amt")).groupBy("hour_start")
-        changes = hours.agg(F.count("*").alias("n"), total.alias("total_amt")).writeStream
-        return changes.outputMode("update").foreachBatch(lambda batch, _: self._hours.upsert(batch))
+        totals = hours.agg(F.count("*").alias("n"), total.alias("total_amt"))
+        return in_batches(totals, lambda batch, _: self._hours.upsert(batch), "update")
 
     def result(self) -> DataFrame:
         """(hour_start, n, total_amt) for every hour that has transactions."""

@@ -3,15 +3,17 @@
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from swipesift.errors import ConfigurationError, InputError
 from swipesift.operators.frames import local_table
 from swipesift.plans.ingestion import EXPECTED_HEADER
-from swipesift.sources import schemas
+from swipesift.session import gather
+from swipesift.sources import files, schemas
 from swipesift.sources.csv_files import read_lines
 from swipesift.sources.keyed_tables import KeyedTable
 from swipesift.sources.tables import read_input, read_train, read_transactions
-from swipesift.sources.workspace import materialize, shared_folder
+from swipesift.sources.workspace import materialize, shared_folder, temporary_scratch
 from tests.made_up import SOUND_LINE, frame, transaction
 from tests.support import session_settings
 
@@ -38,6 +40,25 @@ def test_raw_csv_with_an_unnamed_row_number_and_extra_columns(spark, tmp_path, r
     assert table.select("row_id", "amt", "job", "merch_lat").collect() == [(7, None, "Cook", -3.5)]
 
 
+def test_a_csv_file_without_line_breaks_in_fields_is_parsed_by_several_tasks(spark, tmp_path):
+    line = SOUND_LINE.replace("Cook", '"Cook, ""chief"""')
+    (tmp_path / "txn_train.csv").write_text("\n".join([EXPECTED_HEADER, *[line] * 100]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        table = read_train(spark, str(tmp_path))
+    assert len(table.inputFiles()) > 1
+    assert table.groupBy("row_id", "job").count().collect() == [(7, 'Cook, "chief"', 100)]
+
+
+def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    folder = tmp_path / "txn_train.csv"
+    folder.mkdir()
+    swapped = EXPECTED_HEADER.replace("zip,city_pop", "city_pop,zip")
+    for name, header in {"a.csv": EXPECTED_HEADER, "b.csv": swapped}.items():
+        (folder / name).write_text(f"{header}\n{SOUND_LINE}\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_train(spark, str(tmp_path))
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     files = {"a b+c.csv": [f"line {n}" * (n % 3) for n in range(300)], "d.csv": ["only"]}
     for name, lines in files.items():
@@ -78,6 +99,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_temporary_scratch_removes_only_what_its_block_made(spark):
+    earlier = materialize(spark.range(3), "numbers")
+    with temporary_scratch(spark):
+        [inside] = gather(spark, lambda: materialize(earlier, "copy"))
+        made_inside = inside.inputFiles()
+    assert made_inside
+    assert not any(files.exists(spark, path) for path in made_inside)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
