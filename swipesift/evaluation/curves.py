@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from swipesift.functions.labels import class_counts, is_labelled
 from swipesift.operators.frames import records
-from swipesift.operators.lookup import lookup
+from swipesift.operators.lookup import matching
 from swipesift.operators.tallies import running_tally
 from swipesift.sources.workspace import checkpoint
 
@@ -125,10 +125,10 @@ def estimate_roc_area(
     estimates = checkpoint(ranked.groupBy(*keys).agg(*areas, too_coarse))
 
     settled = estimates.where(~F.col("too_coarse")).drop("too_coarse")
-    unsettled = estimates.where("too_coarse").select(*keys, "too_coarse")
+    unsettled = estimates.where("too_coarse").select(*keys)
     if unsettled.isEmpty():
         return settled
-    crowded = lookup(scored, unsettled, keys, F.struct(*scored.columns)).where("too_coarse")
+    crowded = matching(scored, unsettled, spread_by=F.struct(*scored.columns))
     return settled.unionByName(threshold_counts(crowded, keys).groupBy(*keys).agg(*areas))
 
 

@@ -60,7 +60,7 @@ def _in_card_order(transactions: DataFrame, columns: Sequence[str]) -> DataFrame
     return history.rows().select(
         "row_id",
         card.alias("cc_num"),
-        "place",
+        if_timed(F.col("place")).alias("place"),
         *columns,
         gap_hours.alias("time_diff_hours"),
         is_near_gap.alias("is_near_gap"),

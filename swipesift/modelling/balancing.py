@@ -80,18 +80,16 @@ class Undersample:
     kept: Column
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, ratio: int = LEGIT_PER_FRAUD, seed: int = SEED, label: str = LABEL
-    ) -> "Undersample":
+    def of(cls, rows: DataFrame, ratio: int = LEGIT_PER_FRAUD, seed: int = SEED) -> "Undersample":
         """Plan the sample from ids and labels alone; `kept` applies to any table that has them."""
-        before = ClassCounts.of(rows, label)
+        before = ClassCounts.of(rows)
         after = before.undersampled(ratio)
         if after.legit in (0, before.legit):
             is_drawn = F.lit(after.legit > 0)
         else:
-            draws = rows.where(is_legit(label)).select(draw(seed).alias("draw"))
+            draws = rows.where(is_legit()).select(draw(seed).alias("draw"))
             is_drawn = draw(seed) <= _cut_off(draws, after.legit)
-        return cls(before, after, _frauds_and(is_drawn, label))
+        return cls(before, after, _frauds_and(is_drawn))
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """The class counts and their ratio, before and after."""
@@ -110,12 +108,12 @@ def kept_by_chance(rows: DataFrame, ratio: int = LEGIT_PER_FRAUD, seed: int = SE
     counts = ClassCounts.of(rows)
     n_winning_draws = 2**64 * counts.undersampled(ratio).legit // max(counts.legit, 1)
     if n_winning_draws == 0:
-        return _frauds_and(F.lit(False), LABEL)
-    return _frauds_and(draw(seed) <= _LOWEST_DRAW + n_winning_draws - 1, LABEL)
+        return _frauds_and(F.lit(False))
+    return _frauds_and(draw(seed) <= _LOWEST_DRAW + n_winning_draws - 1)
 
 
-def _frauds_and(is_drawn: Column, label: str) -> Column:
-    return F.when(is_fraud(label), True).when(is_legit(label), is_drawn).otherwise(False)
+def _frauds_and(is_drawn: Column) -> Column:
+    return F.when(is_fraud(), True).when(is_legit(), is_drawn).otherwise(False)
 
 
 def _cut_off(draws: DataFrame, wanted: int) -> int:

@@ -1,4 +1,4 @@
-"""A many-to-one join that is safe for a lookup table of any size and for heavy keys."""
+"""Many-to-one joins that are safe for a lookup table of any size and for heavy keys."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from swipesift.operators.frames import any_null, pin
 from swipesift.operators.slicing import sample_for_slicing
+from swipesift.sources.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.swipesift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -36,6 +37,15 @@ def lookup(
     return _salted_join(rows, table, list(keys), F.xxhash64(spread_by))
 
 
+def matching(rows: DataFrame, keys: DataFrame, spread_by: Column | str) -> DataFrame:
+    """The rows whose key is among `keys`, a table of key columns in which keys may repeat.
+
+    With few keys, as when a small change meets a large stored table, `rows` is only scanned.
+    """
+    wanted = materialize(keys.dropna().distinct(), "keys").withColumn("_is_wanted", F.lit(True))
+    return lookup(rows, wanted, keys.columns, spread_by).where("_is_wanted").select(rows.columns)
+
+
 def total_bytes(table: DataFrame) -> Column:
     """Aggregate: the memory that rows of a table with flat columns take when broadcast."""
     row_bytes = F.lit(BYTES_PER_FIELD * len(table.columns)).cast("long")

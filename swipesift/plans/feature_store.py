@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipesift.features.card_history import HOLDER_POSITION, with_card_features
 from swipesift.features.row_level import with_time
-from swipesift.operators.lookup import lookup
+from swipesift.operators.lookup import matching
 from swipesift.sources.keyed_tables import KeyedTable
 from swipesift.sources.versions import OutputFolder
 from swipesift.sources.workspace import materialize
@@ -49,10 +49,7 @@ class CardFeatureTable:
             F.lit(name).alias("split"), F.lit(len(merged)).alias("delivery_no"), *_FACTS
         )
         if merged:
-            cards = transactions.select("cc_num", F.lit(True).alias("is_touched")).dropna()
-            cards = materialize(cards.distinct(), "touched-cards")
-            older = lookup(self.read().select(rows.columns), cards, ["cc_num"], spread_by="row_id")
-            affected = rows.unionByName(older.where("is_touched").drop("is_touched"))
-            rows = materialize(affected, "affected-rows")
+            older = matching(self.read().select(rows.columns), rows.select("cc_num"), "row_id")
+            rows = materialize(rows.unionByName(older), "affected-rows")
         featured = with_card_features(rows, tie_break=["delivery_no", "row_id"])
         self._table.upsert(featured, delivery=name)

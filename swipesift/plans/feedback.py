@@ -14,7 +14,7 @@ from swipesift.modelling.classifiers import Classifier, WeightedBoosting
 from swipesift.modelling.inputs import ModelInputs
 from swipesift.modelling.training import as_score_log, train_models
 from swipesift.operators.frames import local_table, stack
-from swipesift.operators.lookup import lookup
+from swipesift.operators.lookup import lookup, matching
 from swipesift.session import run_concurrently
 from swipesift.sources.keyed_tables import KeyedTable
 from swipesift.sources.versions import OutputFolder, Version
@@ -55,9 +55,8 @@ class ReviewedTable:
         columns = (F.col(taken_from.get(name, name)).alias(name) for name in stored.columns)
         self.transactions.upsert(met.where(is_newer).select(*columns))
 
-        unknown = latest.select("row_id", "is_reviewed").join(met, "row_id", "left_anti")
-        strays = lookup(reviews, unknown, ["row_id"], spread_by="review_id").where("is_reviewed")
-        self.unmatched.upsert(strays.select(reviews.columns).distinct())
+        unknown = latest.select("row_id").join(met, "row_id", "left_anti")
+        self.unmatched.upsert(matching(reviews, unknown, spread_by="review_id").distinct())
 
     def labels(self) -> DataFrame:
         """Each row's old and current label, the deciding review, and whether the two differ."""

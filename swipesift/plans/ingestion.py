@@ -15,6 +15,7 @@ from swipesift.sources.csv_files import read_lines
 from swipesift.sources.schemas import CSV_LINES, TRANSACTIONS
 from swipesift.sources.tables import read_input
 from swipesift.sources.versions import OutputFolder
+from swipesift.sources.workspace import materialize
 
 # The first, unnamed field of a delivery is the file's own row number.
 EXPECTED_HEADER = ",".join(["", *TRANSACTIONS.names[1:]])
@@ -35,7 +36,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its `status`, and its typed fields or else the `reason` against it."""
     headers = lines.where((F.col("line_no") == 1) & (F.col("line") == EXPECTED_HEADER))
-    sound_files = headers.select("file_name", F.lit(True).alias("has_header"))
+    sound_files = materialize(headers.select("file_name", F.lit(True).alias("has_header")), "files")
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     records = lookup(data, sound_files, ["file_name"], spread_by="line_no")
 

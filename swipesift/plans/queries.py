@@ -51,15 +51,10 @@ def prepare_data(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Write the processed tables; lists every row's features and whether it was kept."""
     with new_run(spark, output_dir, "processed") as run:
         rows = stages.prepare(read_splits(spark, data_dir), run)
-    return rows.select(
-        *("split", "row_id", "cc_num", "amt", LABEL),
-        *("transaction_timestamp", "hour_of_day", "day_of_week", "month", "unix_time"),
-        *("distance_km", "amt_str", "first_digit", "last_digit"),
-        *VELOCITY_COLUMNS,
-        *ZSCORE_COLUMNS,
-        "idade",
-        "kept",
-    )
+    times = ["transaction_timestamp", "hour_of_day", "day_of_week", "month", "unix_time"]
+    digits = ["amt_str", "first_digit", "last_digit"]
+    features = [*times, "distance_km", *digits, *VELOCITY_COLUMNS, *ZSCORE_COLUMNS, "idade"]
+    return rows.select("split", "row_id", "cc_num", "amt", LABEL, *features, "kept")
 
 
 def transform_features(

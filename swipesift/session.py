@@ -15,7 +15,7 @@ PARALLEL_JOBS_SETTING = "spark.swipesift.parallelJobs"
 DEFAULT_PARALLEL_JOBS = 16
 
 # Results never depend on these settings; any Spark 4 session can run the library.
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -33,7 +33,7 @@ def build_session(
     builder = SparkSession.builder.appName("swipesift")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_concurrently(

@@ -22,7 +22,11 @@ from swipesift.streaming.spending import ProfiledJob
 LIVE_CLASSIFIER = Forest(trees=50, max_depth=10)
 
 _SCORED_FIELDS = (
-    *("trans_date_trans_time", "cc_num", "category", "amt", "dob"),
+    "trans_date_trans_time",
+    "cc_num",
+    "category",
+    "amt",
+    "dob",
     *HOLDER_POSITION,
     *SHOP_POSITION,
 )
@@ -60,7 +64,8 @@ class LiveScoring(ProfiledJob):
 
     def score(self, model: FraudModel, transactions: DataFrame) -> DataFrame:
         """Score a batch of raw transactions, from the stream or not."""
-        known = spending.with_known_spending(transactions, self.known_cards(), self._id_column)
+        profiles = self.profiles_for(transactions)
+        known = spending.with_known_spending(transactions, profiles, self._id_column)
         scored = model.score(with_row_features(known, LIVE.age_as_of), self._id_column)
         return scored.select(self._id_column, "cc_num", "amt", "score", "prediction")
 

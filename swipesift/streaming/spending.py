@@ -5,21 +5,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from swipesift.features import spending
+from swipesift.operators.lookup import matching
+from swipesift.sources.workspace import materialize
 from swipesift.streaming.job import StreamJob, each_once, in_batches
 
 
 class ProfiledJob(StreamJob):
     """A job that knows each card's spending from before the feed began."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._profiles = self.table("profiles", "cc_num")
+
     def start_from(self, history: DataFrame) -> None:
         """Store the cards' profiles, unless an earlier run has done so."""
-        known = self.table("known_cards", "cc_num")
-        if not known.exists():
-            known.upsert(spending.card_profiles(history))
+        if not self._profiles.exists():
+            self._profiles.upsert(spending.card_profiles(history))
 
-    def known_cards(self) -> DataFrame:
-        """The stored `spending.card_profiles`, which the feed never changes."""
-        return self.table("known_cards", "cc_num").read()
+    def profiles_for(self, batch: DataFrame) -> DataFrame:
+        """The stored profiles of a batch's cards, picked out without shuffling all the others."""
+        own = matching(self._profiles.read(), batch.select("cc_num"), spread_by="cc_num")
+        return materialize(own, "profiles")
 
 
 class CardStatistics(ProfiledJob):
@@ -36,7 +42,7 @@ class CardStatistics(ProfiledJob):
     def start_from(self, history: DataFrame) -> None:
         super().start_from(history)
         if not self._cards.exists():
-            untouched = self.known_cards().withColumn("n_new", F.lit(0).cast("long"))
+            untouched = self._profiles.read().withColumn("n_new", F.lit(0).cast("long"))
             self._cards.upsert(_statistics(untouched))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -48,8 +54,9 @@ class CardStatistics(ProfiledJob):
         """Per card: all its amounts, those from the feed, and their mean and deviation."""
         return self._cards.read()
 
-    def _update(self, fed: DataFrame, _batch_id: int) -> None:
-        both = fed.alias("fed").join(self.known_cards().alias("known"), "cc_num", "left")
+    def _update(self, batch: DataFrame, _batch_id: int) -> None:
+        fed = materialize(batch, "fed-cards")
+        both = fed.alias("fed").join(self.profiles_for(fed).alias("known"), "cc_num", "left")
         sums = (
             (F.col(f"fed.{name}") + F.coalesce(f"known.{name}", F.lit(0))).alias(name)
             for name in spending.MOMENTS
@@ -77,7 +84,7 @@ class OutlierAlerts(ProfiledJob):
         return self._alerts.read()
 
     def _raise(self, batch: DataFrame, _batch_id: int) -> None:
-        measured = spending.with_known_spending(batch, self.known_cards(), "txn_id")
+        measured = spending.with_known_spending(batch, self.profiles_for(batch), "txn_id")
         outliers = measured.where(F.col("amt_is_outlier") == 1)
         alerts = outliers.select(*batch.columns, "avg_amt", "stddev_amt", "amt_zscore").distinct()
         self._alerts.insert_new(alerts)

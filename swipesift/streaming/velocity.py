@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from swipesift.features.card_history import HOLDER_POSITION, with_velocity
 from swipesift.features.row_level import with_time
-from swipesift.operators.lookup import lookup
+from swipesift.operators.lookup import lookup, matching
 from swipesift.sources.keyed_tables import WITHDRAWN
 from swipesift.sources.workspace import materialize
 from swipesift.streaming.job import StreamJob, in_batches
@@ -83,5 +83,5 @@ class VelocityAlerts(StreamJob):
         ends = hops.where(F.col("unix_time") >= F.col("earliest")).select(
             "cc_num", F.inline(F.array(F.struct(*_POINT), "start"))
         )
-        newest = self._newest.read().join(earliest, "cc_num", "left_semi")
+        newest = matching(self._newest.read(), earliest.select("cc_num"), spread_by="cc_num")
         return ends.dropna(subset="txn_id").unionByName(newest).withColumn("is_new", F.lit(False))
