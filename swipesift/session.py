@@ -12,7 +12,10 @@ K = TypeVar("K", bound=Hashable)
 V = TypeVar("V")
 
 PARALLEL_JOBS_SETTING = "spark.swipesift.parallelJobs"
-DEFAULT_PARALLEL_JOBS = 16
+
+# About this many small fits saturate the scheduler. More are no faster, and leave broadcasts
+# behind more quickly than Spark cleans them up, which slows the whole session down.
+DEFAULT_PARALLEL_JOBS = 6
 
 # Results never depend on these settings; any Spark 4 session can run the library.
 SESSION_SETTINGS = {
