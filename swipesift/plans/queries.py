@@ -166,7 +166,8 @@ def _saved_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
     with new_run(spark, None, "processed") as processed:
         stages.prepare(read_splits(spark, data_dir), processed)
     with new_run(spark, None, "transformed") as run:
-        return stages.transform(processed, run)
+        stages.transform(processed, run)
+    return ModelInputs.load(run)
 
 
 def _unscaled_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:

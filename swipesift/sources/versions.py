@@ -106,9 +106,9 @@ class OutputFolder:
         return versions[-1].number + 1 if versions else 0
 
     def read_all(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """The whole of a table to which versions add rows; with a `schema`, possibly none."""
-        paths = [each.path(table) for each in self.required_versions() if each.has(table)]
-        return self.spark.read.load(paths, "parquet", schema)
+        """The whole of a table to which versions add rows. With a `schema`, some may lack it."""
+        holders = (each for each in self.required_versions() if not schema or each.has(table))
+        return self.spark.read.load([each.path(table) for each in holders], "parquet", schema)
 
     @contextmanager
     def new_version(self, note: Any = None, number: int | None = None) -> Iterator[Version]:

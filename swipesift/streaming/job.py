@@ -4,6 +4,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -57,8 +59,18 @@ class StreamJob(ABC):
 
 
 def each_once(feed: DataFrame, id_column: str = "txn_id") -> DataFrame:
-    """Drop redelivered transactions. A copy may come any time later, so all ids are remembered."""
-    return feed.dropDuplicates([id_column])
+    """Drop redelivered transactions. A copy may come any time later, so all ids are remembered.
+
+    On a stream Spark shuffles every copy to the task that holds its id. Thinning them out where
+    they are read keeps a flood of copies of one transaction from all landing in that task.
+    """
+
+    def first_of_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, firsts = np.unique(chunk[id_column], return_index=True)
+            yield chunk.take(firsts)
+
+    return feed.mapInArrow(first_of_each, feed.schema).dropDuplicates([id_column])
 
 
 def in_batches(

@@ -109,6 +109,15 @@ def test_late_rows_add_change_and_withdraw_velocity_alerts(spark, tmp_path):
     assert alerts_after(5, minutes=40, lat=None) == {}
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "inbox"), Landing(spark, str(tmp_path / "job"))
+    inbox.deliver(arrow_table([feed_row(1), feed_row(2)] * 15_000, schemas.FEED))
+    query = job.start(inbox.stream)
+    query.awaitTermination()
+    assert job.result().count() == 2
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_landing_separates_usable_rows_from_the_rest(spark, awkward_dir, tmp_path):
     landed = queries.stream_land_transactions(spark, awkward_dir, str(tmp_path))
     job = Landing(spark, str(tmp_path))
