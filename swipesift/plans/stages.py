@@ -137,7 +137,6 @@ def run_all(
     A finished stage records what it was made from. It is reused if that is still the same, and
     otherwise run again together with everything after it.
     """
-    raw = read_transactions(spark, paths)
 
     def stage(name: str, fill: Callable[[Version], Any], **made_from: Any) -> Version:
         folder = OutputFolder(spark, f"{output_dir}/{name}")
@@ -150,7 +149,7 @@ def run_all(
 
     processed = stage(
         "processed",
-        lambda run: prepare(raw, run, ratio, seed),
+        lambda run: prepare(read_transactions(spark, paths), run, ratio, seed),
         inputs={split: files.fingerprint(spark, path) for split, path in paths.items()},
         ratio=ratio,
         seed=seed,

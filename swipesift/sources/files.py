@@ -36,9 +36,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Place, size and age of an input, for telling whether it changed between two runs."""
+def fingerprint(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """Place, size and age of an input, if it exists, for telling whether it has changed."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
     status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
     return {
         "path": status.getPath().toString(),

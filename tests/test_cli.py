@@ -6,7 +6,8 @@ import pytest
 from swipesift.catalogue import QUERIES
 from swipesift.cli import COMMANDS, main
 from swipesift.modelling.inputs import ModelInputs
-from swipesift.plans import stages
+from swipesift.plans import feedback, ingestion, stages, studies
+from swipesift.plans.feature_store import CardFeatureTable
 from swipesift.sources.versions import OutputFolder
 from swipesift.streaming.spending import OutlierAlerts
 from tests import quick_models
@@ -16,6 +17,10 @@ def _run(command, **options):
     return main([command, *(f"--{name}={value}" for name, value in options.items())])
 
 
+def _raw_files(data_dir):
+    return {split: f"{data_dir}/txn_{split}.parquet" for split in ("train", "test")}
+
+
 @pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.__name__)
 def test_every_command_explains_its_options(command, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -38,7 +43,7 @@ def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
 
 
 def test_stages_hand_on_their_results_by_folder(spark, small_dir, tmp_path, capsys):
-    raw = {"train": f"{small_dir}/txn_train.parquet", "test": f"{small_dir}/txn_test.parquet"}
+    raw = _raw_files(small_dir)
     assert _run("prepare", **raw, output=tmp_path / "processed", ratio=5) == 0
     assert _run("transform", processed=tmp_path / "processed", output=tmp_path / "inputs") == 0
     inputs = ModelInputs.load(OutputFolder(spark, str(tmp_path / "inputs")).latest())
@@ -52,6 +57,27 @@ def test_stages_hand_on_their_results_by_folder(spark, small_dir, tmp_path, caps
     assert scores.count() == pq.read_metadata(raw["test"]).num_rows
 
 
+def test_a_study_takes_its_inputs_from_a_feature_list(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setitem(studies.STUDY_SPACES, "random_forest", quick_models.SPACES[1])
+    (tmp_path / "features.txt").write_text("amt\n\ngender_F\n")
+    chosen = {"model": "random_forest", "features": tmp_path / "features.txt"}
+    assert _run("unscaled-matrix", **_raw_files(small_dir), output=tmp_path / "inputs") == 0
+    assert _run("study", inputs=tmp_path / "inputs", **chosen, output=tmp_path / "study") == 0
+    ranking = OutputFolder(spark, str(tmp_path / "study")).latest().read("top_features")
+    assert [row.feature for row in ranking.orderBy("rank").collect()] == ["amt", "gender_F"]
+
+
+def test_stored_tables_are_maintained(spark, awkward_dir, tmp_path):
+    train, reviews = _raw_files(awkward_dir)["train"], f"{awkward_dir}/fraud_reviews.parquet"
+    lines, labels, cards = (str(tmp_path / name) for name in ("lines", "labels", "cards"))
+    assert _run("ingest", source=f"{awkward_dir}/csv_lines.parquet", output=lines) == 0
+    assert _run("merge-verdicts", train=train, reviews=reviews, output=labels) == 0
+    assert _run("refresh-features", source=train, delivery="first", output=cards) == 0
+    assert not ingestion.quarantined(OutputFolder(spark, lines)).isEmpty()
+    assert not feedback.ReviewedTable(spark, labels).labels().where("changed").isEmpty()
+    assert CardFeatureTable(OutputFolder(spark, cards)).deliveries() == ["first"]
+
+
 def test_a_stream_is_started_with_the_cards_history(spark, awkward_dir, tmp_path):
     job = {"job": "outlier-alerts", "source": f"{awkward_dir}/txn_feed.parquet", "output": tmp_path}
     assert _run("stream", **job) == 1

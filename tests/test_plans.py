@@ -44,7 +44,7 @@ def _assert_undersampled(rows, label):
 
 
 def test_a_folder_is_ingested_once_and_new_files_are_added(spark, tmp_path, output):
-    # The second and third files are corrupted on purpose.
+    # The corrupted lines and the wrong header are made up for the test.
     delivery, header = tmp_path / "delivery", ingestion.EXPECTED_HEADER
     delivery.mkdir()
     with pytest.raises(InputError, match="no files"):
@@ -167,6 +167,12 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(
         stages.run_all(spark, split_paths(spark, sample_dir), str(tmp_path), seed=7)
 
 
+def test_a_run_without_its_inputs_stops_before_writing_anything(spark, tmp_path):
+    with pytest.raises(InputError, match="txn_train.* does not exist.*txn_test.* does not exist"):
+        queries.run_end_to_end(spark, str(tmp_path), str(tmp_path / "output"))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_training_can_be_limited_to_a_feature_list(spark, finished, output):
     chosen = local_table(spark, zip(["amt", "hour_of_day"]), "feature string")
     with output.new_version() as run:
