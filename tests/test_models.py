@@ -205,6 +205,14 @@ def test_walk_forward_leaves_folds_without_training_frauds_empty(late_frauds):
     assert [results[fold].auc for fold in range(1, 6)] == [None] * 5
 
 
+def test_walk_forward_with_too_few_rows_for_a_test_block_counts_nothing(late_frauds):
+    few = late_frauds[0].withColumn("position", F.col("position") - 11).where("position > 0")
+    results = validation.walk_forward(few, 9, [quick_models.LOGISTIC]).collect()
+    assert [(row.n_train, row.n_test, row.tp, row.f1, row.auc) for row in results] == [
+        (9, 0, 0, 0.0, None)
+    ] * 5
+
+
 def test_block_validation_trains_a_repaired_fold(late_frauds):
     blocks = BlockFolds.of(*late_frauds)
     results = by_key(validation.validate_blocks(blocks, quick_models.GRADIENT_BOOSTING), "fold")

@@ -39,7 +39,10 @@ class Inbox:
         self.stream = stream_input(spark, str(folder), schema)
 
     def deliver(self, table):
-        pq.write_table(table, next(self._names))
+        path = next(self._names)
+        hidden = path.with_name(f"_{path.name}")
+        pq.write_table(table, hidden)
+        hidden.rename(path)
 
 
 def _shuffled_parts(data_dir, name, n_parts=3):
@@ -109,6 +112,20 @@ def test_late_rows_add_change_and_withdraw_velocity_alerts(spark, tmp_path):
     assert alerts_after(5, minutes=40, lat=None) == {}
 
 
+def test_a_running_job_picks_up_later_deliveries(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "inbox"), HourlyVolume(spark, str(tmp_path / "job"))
+    query = job.start(inbox.stream, every="100 milliseconds")
+    try:
+        for n_hours in (1, 2):
+            inbox.deliver(arrow_table(map(feed_row, range(n_hours)), schemas.FEED))
+            # The first call may be answered by a check for files that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert [row.n for row in job.result().collect()] == [1] * n_hours
+    finally:
+        query.stop()
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path / "inbox"), Landing(spark, str(tmp_path / "job"))
     inbox.deliver(arrow_table([feed_row(1), feed_row(2)] * 15_000, schemas.FEED))
