@@ -15,6 +15,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and root spelt out, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -64,11 +70,16 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
