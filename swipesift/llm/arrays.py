@@ -1,0 +1,115 @@
+"""NumPy helpers for many short sequences that lie end to end in one array."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each sequence starts, followed by where the last one ends."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return offsets
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges `start, ..., start + length - 1`, one range after the other."""
+    offsets = offsets_of(lengths)
+    numbers = np.repeat(starts - offsets[:-1], lengths)
+    numbers += np.arange(offsets[-1])
+    return numbers
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """True for the first row and for each row that differs from the one before it."""
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for column in columns:
+        changed[1:] |= column[1:] != column[:-1]
+    return changed
+
+
+def runs(is_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs whose first rows are marked."""
+    starts = np.flatnonzero(is_start)
+    return starts, np.diff(starts, append=len(is_start))
+
+
+def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices of items that total at most `limit`; a larger item is its own slice."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of 64-bit integers after which every bit depends on all others."""
+    # The multipliers and shifts of the SplitMix64 generator.
+    mixed = numbers.astype(np.uint64)
+    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
+    return (mixed ^ (mixed >> 31)).view(np.int64)
+
+
+@dataclass(frozen=True)
+class Ragged:
+    """Sequences of different lengths: number `i` is `values[offsets[i]:offsets[i + 1]]`."""
+
+    values: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def from_binary(cls, items: pa.Array, dtype: np.dtype | type = np.uint8) -> "Ragged":
+        """View Arrow strings or binaries, without nulls, as sequences of `dtype`."""
+        items = items.cast(pa.large_binary())
+        if not len(items):
+            return cls(np.empty(0, dtype), np.zeros(1, np.int64))
+        _, offsets, content = items.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(items) + 1, 8 * items.offset)
+        values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+        return cls(values, (offsets - offsets[0]) // values.itemsize)
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        return self.values[self.offsets[number] : self.offsets[number + 1]]
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """The length of each sequence."""
+        return np.diff(self.offsets)
+
+    @property
+    def owners(self) -> np.ndarray:
+        """For each value, the number of its sequence."""
+        return np.repeat(np.arange(len(self)), self.lengths)
+
+    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> "Ragged":
+        """New sequences copied from the given places of `values`."""
+        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
+
+    def take(self, numbers: np.ndarray) -> "Ragged":
+        """The sequences with the given numbers, which may repeat."""
+        return self.excerpts(self.offsets[numbers], self.lengths[numbers])
+
+    def joined(self, group_offsets: np.ndarray) -> "Ragged":
+        """One sequence per group of consecutive sequences."""
+        return Ragged(self.values, self.offsets[group_offsets])
+
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        """The sequences of both."""
+        offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
+        return Ragged(np.concatenate([self.values, other.values]), offsets)
+
+    def to_binary(self) -> pa.Array:
+        """The bytes of each sequence."""
+        buffers = [self.offsets * self.values.itemsize, np.ascontiguousarray(self.values)]
+        wide = pa.Array.from_buffers(
+            pa.large_binary(), len(self), [None, *map(pa.py_buffer, buffers)]
+        )
+        return wide.cast(pa.binary())
