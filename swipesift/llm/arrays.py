@@ -46,6 +46,14 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def group_slices(groups: np.ndarray, sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Like `slices`, but neighbours that belong to one group stay together."""
+    starts, lengths = runs(changes(groups))
+    offsets = offsets_of(lengths)
+    for part in slices(np.add.reduceat(sizes, starts), limit):
+        yield slice(offsets[part.start], offsets[part.stop])
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit integers after which every bit depends on all others."""
     # The multipliers and shifts of the SplitMix64 generator.
