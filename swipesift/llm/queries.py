@@ -1,10 +1,12 @@
 """The corpus operators on the tables of a data folder. Each query takes a session and its path."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipesift.llm import bpe, packing, warc
-from swipesift.llm.tables import read_corpus_table, read_documents
+from swipesift.llm import bpe, neighbours, packing, simhash, substring_dedup, warc
+from swipesift.llm.quality import QualityModel
+from swipesift.llm.tables import labelled_sample, read_corpus_table, read_documents
+from swipesift.llm.toxicity import ToxicityModel
 from swipesift.llm.url_filter import ALLOW, BLOCK, GlobRule, SiteRule, judge_urls
 from swipesift.sources.workspace import scratch_folder
 
@@ -19,6 +21,12 @@ SITE_RULES = (
 SPAM_HOSTS = ("*casino*", "*poker*", "*-bets.*", "*-pills.*")
 SPAM_RULES = tuple(GlobRule(BLOCK, host + path) for host in SPAM_HOSTS for path in ("", "/*"))
 
+# The most documents labelled as good that stand for trusted text.
+MAX_TRUSTED_DOCUMENTS = 20_000
+
+# Every vector whose id is a multiple of this is a query.
+QUERY_ID_STEP = 100
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
@@ -49,3 +57,52 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl policy allows each page, and by which rule."""
     judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), SITE_RULES, SPAM_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "glob")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier strings of 100 bytes, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeats(read_documents(spark, data_dir))
+    digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the first document of its group."""
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, its likeness to trusted text, and whether it is kept."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return QualityModel.fit(docs, trusted_documents(spark, data_dir)).judge(docs).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it is among those whose labels were not learnt from."""
+    scored = toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def trusted_documents(
+    spark: SparkSession, data_dir: str, max_rows: int = MAX_TRUSTED_DOCUMENTS
+) -> DataFrame:
+    """Documents of a data folder whose label says that they are of good quality."""
+    good = read_corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1)
+    return labelled_sample(read_documents(spark, data_dir), good, "quality", max_rows)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of a data folder's documents. A quarter of the labels is held out for testing."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return ToxicityModel.fit(read_documents(spark, data_dir), labels)
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
