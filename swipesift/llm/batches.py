@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from swipesift.llm import arrays
 from swipesift.llm.tables import unused_name
+from swipesift.operators import arrays
 from swipesift.shipping import ship_library
 
 # The text that a task works on at once. Its working arrays are some tens of times as large.

@@ -14,10 +14,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from swipesift.errors import ConfigurationError
-from swipesift.llm.arrays import Ragged
 from swipesift.llm.batches import Columns, with_computed_columns
 from swipesift.llm.codec import TOKEN_ID, Codec
 from swipesift.llm.tables import bytes_of, text_of
+from swipesift.operators.arrays import Ragged
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 

@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.llm import arrays
-from swipesift.llm.arrays import Ragged
 from swipesift.llm.batches import Batches, Columns, by_size, map_batches
 from swipesift.llm.tables import text_of
+from swipesift.operators import arrays
+from swipesift.operators.arrays import Ragged
 
 ORDER = 5
 BOUNDARY = 1

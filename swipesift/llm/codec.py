@@ -15,9 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from swipesift.errors import InputError
-from swipesift.llm import arrays
-from swipesift.llm.arrays import Ragged
 from swipesift.llm.pretokens import BYTE_OF_CHARACTER, PreTokenizer, token_bytes
+from swipesift.operators import arrays
+from swipesift.operators.arrays import Ragged
 
 TOKEN_ID = np.dtype("<u4")
 

@@ -14,8 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from swipesift.llm import arrays
-from swipesift.llm.arrays import Ragged
 from swipesift.llm.batches import Columns, with_computed_columns
 from swipesift.llm.character_model import (
     BOUNDARY,
@@ -25,6 +23,8 @@ from swipesift.llm.character_model import (
     symbols_of,
 )
 from swipesift.llm.tables import text_of
+from swipesift.operators import arrays
+from swipesift.operators.arrays import Ragged
 
 # Characters that are written in place of letters: digits, signs, and Cyrillic look-alikes.
 LOOK_ALIKES = {

@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipesift.llm import arrays
 from swipesift.llm.batches import Batches, Columns, map_batches
 from swipesift.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
+from swipesift.operators import arrays
 from swipesift.operators.frames import local_table
 from swipesift.sources.workspace import materialize
 

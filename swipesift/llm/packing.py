@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.llm import arrays
-from swipesift.llm.arrays import Ragged
 from swipesift.llm.batches import Batches, Columns, by_size, map_batches
 from swipesift.llm.bpe import SharedTokenizer
 from swipesift.llm.codec import Codec
 from swipesift.llm.ranges import RANGE, sort_into_ranges
 from swipesift.llm.tables import document_order, text_of
+from swipesift.operators import arrays
+from swipesift.operators.arrays import Ragged
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "

@@ -11,9 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from swipesift.llm import arrays
-from swipesift.llm.arrays import Ragged
 from swipesift.llm.suffix_sort import PrefixHashes, Suffixes
+from swipesift.operators import arrays
+from swipesift.operators.arrays import Ragged
 
 # Long passages are cut into overlapping ones of so many windows, and worked on in slices.
 _SEGMENT_WINDOWS = 1 << 16

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.llm import arrays
 from swipesift.llm.batches import Batches, Columns, exchange, map_batches
+from swipesift.operators import arrays
 
 _ENTRIES_AT_ONCE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 18

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from swipesift.llm import arrays
+from swipesift.operators import arrays
 
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and the rest from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -20,8 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.llm import arrays
-from swipesift.llm.arrays import Ragged
 from swipesift.llm.batches import (
     Batches,
     Columns,
@@ -33,6 +31,8 @@ from swipesift.llm.batches import (
 from swipesift.llm.passages import Passages, Runs
 from swipesift.llm.suffix_sort import PrefixHashes
 from swipesift.llm.tables import bytes_of, document_order, unused_name
+from swipesift.operators import arrays
+from swipesift.operators.arrays import Ragged
 
 _ANCHORS = "tag int, place long, version int, start int, n_windows int, kind byte"
 _CANDIDATES = "place long, version int, start int, n_windows int, owner long"

@@ -12,7 +12,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from swipesift.errors import SwipesiftError
-from swipesift.llm import arrays
+from swipesift.operators import arrays
 
 # Odd, so that they have inverses modulo 2**64.
 BASES = tuple(int(base) | 1 for base in arrays.scramble(np.arange(1, 9)).view(np.uint64))

@@ -12,12 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.llm import arrays
-from swipesift.llm.arrays import Ragged
 from swipesift.llm.batches import Columns, with_computed_columns
 from swipesift.llm.character_model import CharacterModel
 from swipesift.llm.deobfuscation import Restored, restore
 from swipesift.llm.tables import labelled_sample, text_of
+from swipesift.operators import arrays
+from swipesift.operators.arrays import Ragged
 from swipesift.sources.workspace import materialize
 
 _STEM_LENGTHS = (4, 5, 6, 7)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipesift.errors import InputError
-from swipesift.llm.arrays import Ragged
 from swipesift.llm.batches import Columns, with_computed_columns
 from swipesift.llm.tables import text_of
+from swipesift.operators.arrays import Ragged
 
 ALLOW, BLOCK = "allow", "block"
 

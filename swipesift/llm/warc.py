@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.errors import InputError
-from swipesift.llm import arrays, warc_records
+from swipesift.llm import warc_records
 from swipesift.llm.batches import SLICE_BYTES, Batches, Columns, map_batches
 from swipesift.llm.ranges import RANGE, sort_into_ranges
 from swipesift.llm.tables import bytes_of
+from swipesift.operators import arrays
 from swipesift.operators.lookup import lookup
 from swipesift.sources import files
 from swipesift.sources.workspace import materialize, write_table

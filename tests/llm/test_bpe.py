@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from swipesift.errors import InputError
 from swipesift.llm import bpe
-from swipesift.llm.arrays import Ragged
 from swipesift.llm.codec import Codec
+from swipesift.operators.arrays import Ragged
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, tokenizer_path, with_clutter
 
 BOTH = pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from swipesift.llm import arrays, ranges
+from swipesift.llm import ranges
 from swipesift.llm.batches import whole_groups
+from swipesift.operators import arrays
 
 
 def test_slices_respect_the_limit_and_keep_large_items():

@@ -5,9 +5,9 @@ import re
 
 import pyarrow as pa
 
-from swipesift.llm.arrays import Ragged
 from swipesift.llm.queries import SITE_RULES, SPAM_RULES
 from swipesift.llm.url_filter import BLOCK, Automaton, SiteRule, judge_urls
+from swipesift.operators.arrays import Ragged
 from tests.llm.corpus import table, with_clutter
 
 PAGES = "page_id long, url string"
