@@ -6,6 +6,7 @@ the later stages treat them, like null ids and repeated rows, as their operators
 stages but the last return the columns that they were given, whatever these are named.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from swipesift.llm import packing, simhash, substring_dedup
 from swipesift.llm.quality import QualityModel
 from swipesift.llm.queries import toxicity_model, trusted_documents
 from swipesift.llm.tables import read_documents
-from swipesift.sources.workspace import scratch_folder, write_table
+from swipesift.session import build_session
+from swipesift.sources.workspace import scratch_folder, temporary_scratch, write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -80,3 +82,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put the given columns out of reach of those that an operator adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
+    parser.add_argument("--output", required=True, help="new folder for the table of each stage")
+    options, spark = parser.parse_args(), build_session()
+    with temporary_scratch(spark):
+        run(spark, options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()

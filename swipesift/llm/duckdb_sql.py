@@ -1,6 +1,6 @@
 """DuckDB SQL that states the results of the corpus queries, where SQL can."""
 
-URL_SITE_RULES = """
+URL_VERDICTS = """
 WITH parts AS (
     SELECT page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', 1),

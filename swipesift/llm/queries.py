@@ -56,7 +56,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl policy allows each page, and by which rule."""
     judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), SITE_RULES, SPAM_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "glob")
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def ids(texts, library):
 @pytest.mark.parametrize(
     "query, table, sql",
     [
-        (queries.url_verdicts, "pages", duckdb_sql.URL_SITE_RULES),
+        (queries.url_verdicts, "pages", duckdb_sql.URL_VERDICTS),
         (queries.quality_verdicts, "documents", duckdb_sql.QUALITY_BASE_RULES),
     ],
     ids=["urls", "quality"],
