@@ -1,28 +1,26 @@
-"""The four kinds of classifier: their settings, and the MLlib estimators that these stand for."""
+"""The four kinds of classifier: their settings, and how many of one kind are trained together."""
 
-import math
 from abc import ABC, abstractmethod
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Self
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassifier
 
-from swipesift.modelling.balancing import ClassCounts, ClassWeights
+from swipesift.modelling.balancing import ClassCounts
+from swipesift.modelling.boosting import Recipe, fit_boosted
+from swipesift.modelling.fitted import BoostedTrees, Fitted, FittedForest, LinearModel
+from swipesift.modelling.forest import fit_forest
+from swipesift.modelling.logistic import Penalised, fit_logistic
+from swipesift.modelling.training_set import TrainingSet
 
-# Trees choose among this many quantiles of a numeric input.
-SPLIT_CANDIDATES = 64
+# By default, trees choose among this many quantiles of a numeric input.
+SPLIT_POINTS = 64
 
-# MLlib's limits on a tree's depth and on the share of all weight that a leaf can be made to hold.
+# MLlib's limit on a tree's depth.
 _DEEPEST_TREE = 30
-_LARGEST_LEAF_SHARE = 0.499
+
+Fits = dict[tuple[int, int], Fitted]
 
 
 @dataclass(frozen=True)
@@ -30,20 +28,17 @@ class Classifier(ABC):
     """The settings of a classifier that has not been trained yet."""
 
     name: ClassVar[str]
-    model_type: ClassVar[type[Model]]
-
-    @abstractmethod
-    def weights(self, counts: ClassCounts) -> ClassWeights:
-        """What the rows of each class weigh."""
-
-    @abstractmethod
-    def estimator(self, total_weight: float, seed: int) -> Estimator:
-        """The estimator for training rows of the given total weight."""
+    model_type: ClassVar[type[Fitted]]
 
     @property
+    def cohort(self) -> Hashable | None:
+        """Classifiers of one cohort share their passes over the rows; None needs its own."""
+        return self.name
+
+    @classmethod
     @abstractmethod
-    def passes(self) -> int:
-        """The most passes over the rows that training makes; long fits are started first."""
+    def fit_together(cls, sets: Sequence[TrainingSet], cohort: Sequence[Self], seed: int) -> Fits:
+        """Train each classifier on each set, keyed by their places in the two lists."""
 
 
 @dataclass(frozen=True)
@@ -51,29 +46,20 @@ class Logistic(Classifier):
     """Class-balanced logistic regression; `c` is the penalty's inverse strength."""
 
     name = "logistic_regression"
-    model_type = LogisticRegressionModel
+    model_type = LinearModel
 
     c: float = 1.0
     penalty: str = "l2"
     max_iterations: int = 1000
-    tolerance: float = 1e-4
-
-    def weights(self, counts: ClassCounts) -> ClassWeights:
-        return counts.balanced_weights()
-
-    def estimator(self, total_weight: float, seed: int) -> Estimator:
-        # `c` weighs the penalty against the summed loss, while MLlib averages the loss.
-        return LogisticRegression(
-            regParam=1 / (self.c * total_weight),
-            elasticNetParam={"l1": 1.0, "l2": 0.0}[self.penalty],
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        )
+    tolerance: float = 1e-6
 
-    @property
-    def passes(self) -> int:
-        return self.max_iterations
+    @classmethod
+    def fit_together(cls, sets: Sequence[TrainingSet], cohort: Sequence[Self], seed: int) -> Fits:
+        return fit_logistic(sets, [each._problem() for each in cohort])
+
+    def _problem(self) -> Penalised:
+        l1, l2 = {"l1": (1 / self.c, 0.0), "l2": (0.0, 1 / self.c)}[self.penalty]
+        return Penalised(l1, l2, self.max_iterations, self.tolerance)
 
 
 @dataclass(frozen=True)
@@ -85,73 +71,76 @@ class Forest(Classifier):
     """
 
     name = "random_forest"
-    model_type = RandomForestClassificationModel
+    model_type = FittedForest
 
     trees: int = 100
     max_depth: int | None = 15
     min_split: int = 2
     min_leaf: int = 1
     max_features: str = "sqrt"
+    split_points: int = SPLIT_POINTS
 
-    def weights(self, counts: ClassCounts) -> ClassWeights:
-        # Only the ratio matters to a forest, and whole weights add up exactly in any order.
-        return counts.positive_weights()
-
-    def estimator(self, total_weight: float, seed: int) -> Estimator:
+    @property
+    def cohort(self) -> None:
+        return None
+
+    @classmethod
+    def fit_together(cls, sets: Sequence[TrainingSet], cohort: Sequence[Self], seed: int) -> Fits:
+        return {
+            (number, place): fit_forest(rows, each._estimator(seed), each.min_split)
+            for number, rows in enumerate(sets)
+            for place, each in enumerate(cohort)
+        }
+
+    def _estimator(self, seed: int) -> RandomForestClassifier:
         return RandomForestClassifier(
             numTrees=self.trees,
-            maxDepth=self.passes,
-            minInstancesPerNode=_rows_per_leaf(self.min_split, self.min_leaf),
+            maxDepth=self.max_depth or _DEEPEST_TREE,
+            minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=self.max_features,
-            maxBins=SPLIT_CANDIDATES,
+            maxBins=self.split_points,
             cacheNodeIds=True,
             seed=seed,
         )
 
-    @property
-    def passes(self) -> int:
-        return self.max_depth or _DEEPEST_TREE
-
 
 @dataclass(frozen=True)
 class _Boosting(Classifier):
-    model_type = GBTClassificationModel
+    model_type = BoostedTrees
 
     trees: int = 100
     learning_rate: float = 0.1
     max_depth: int = 3
     row_share: float = 1.0
-
-    def estimator(self, total_weight: float, seed: int) -> GBTClassifier:
-        return GBTClassifier(
-            maxIter=self.trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            subsamplingRate=self.row_share,
-            maxBins=SPLIT_CANDIDATES,
-            seed=seed,
-        )
+    split_points: int = SPLIT_POINTS
 
     @property
-    def passes(self) -> int:
-        return self.trees * self.max_depth
+    def cohort(self) -> Hashable:
+        return self.name, self.split_points
+
+    @classmethod
+    def fit_together(cls, sets: Sequence[TrainingSet], cohort: Sequence[Self], seed: int) -> Fits:
+        recipes = [[each._recipe(rows.counts) for each in cohort] for rows in sets]
+        return fit_boosted(sets, recipes, cohort[0].split_points, seed)
+
+    def _recipe(self, counts: ClassCounts) -> Recipe:
+        return Recipe(self.trees, self.learning_rate, self.max_depth, self.row_share)
 
 
 @dataclass(frozen=True)
 class GradientBoosting(_Boosting):
-    """Boosted trees under logistic loss, without class weights."""
+    """Boosted trees under logistic loss, without class weights.
+
+    A node needs `min_split` of its tree's sampled rows to be split, and a leaf `min_leaf`.
+    """
 
     name = "gradient_boosting"
 
     min_split: int = 2
     min_leaf: int = 1
 
-    def weights(self, counts: ClassCounts) -> ClassWeights:
-        return ClassWeights()
-
-    def estimator(self, total_weight: float, seed: int) -> GBTClassifier:
-        smallest_leaf = _rows_per_leaf(self.min_split, self.min_leaf)
-        return super().estimator(total_weight, seed).setMinInstancesPerNode(smallest_leaf)
+    def _recipe(self, counts: ClassCounts) -> Recipe:
+        return super()._recipe(counts)._replace(min_split=self.min_split, min_leaf=self.min_leaf)
 
 
 @dataclass(frozen=True)
@@ -159,7 +148,7 @@ class WeightedBoosting(_Boosting):
     """Boosted trees with up-weighted frauds, row and column sampling, and a price per split.
 
     `min_leaf_weight` is the least total weight of a leaf's rows, and `min_gain` the fall in
-    summed loss that a split has to promise. Inputs are sampled afresh at every split.
+    summed loss that a split has to promise. Rows and inputs are sampled afresh for every tree.
     """
 
     name = "weighted_boosting"
@@ -170,21 +159,13 @@ class WeightedBoosting(_Boosting):
     min_gain: float = 0.0
     weigh_frauds: bool = True
 
-    def weights(self, counts: ClassCounts) -> ClassWeights:
-        return counts.positive_weights() if self.weigh_frauds else ClassWeights()
-
-    def estimator(self, total_weight: float, seed: int) -> GBTClassifier:
-        # The margin keeps a leaf of exactly the least weight from being lost to a division error.
-        leaf_share = self.min_leaf_weight * (1 - 1e-9) / total_weight
-        # MLlib measures a split by the fall in the variance of 4(label - p) per unit of weight.
-        # Where the loss curves most, a fall of v lowers it by v/8 per unit of weight.
-        variance_gain = 8 * self.min_gain / total_weight
-        return (
-            super()
-            .estimator(total_weight, seed)
-            .setFeatureSubsetStrategy("all" if self.column_share == 1 else str(self.column_share))
-            .setMinWeightFractionPerNode(min(leaf_share, _LARGEST_LEAF_SHARE))
-            .setMinInfoGain(variance_gain)
+    def _recipe(self, counts: ClassCounts) -> Recipe:
+        plain = super()._recipe(counts)
+        return plain._replace(
+            column_share=self.column_share,
+            min_leaf=self.min_leaf_weight,
+            min_gain=self.min_gain,
+            fraud_weight=counts.positive_weights().fraud if self.weigh_frauds else 1.0,
         )
 
 
@@ -195,8 +176,3 @@ CLASSIFIER_TYPES = {classifier.name: type(classifier) for classifier in STANDARD
 # Boosted trees on all rows and inputs, with the frauds weighted and not.
 UNSAMPLED_BOOSTING = WeightedBoosting(row_share=1.0, column_share=1.0)
 PLAIN_BOOSTING = WeightedBoosting(row_share=1.0, column_share=1.0, weigh_frauds=False)
-
-
-def _rows_per_leaf(min_split: int, min_leaf: int) -> int:
-    """MLlib bounds only leaves. Two leaves of half `min_split` keep smaller nodes unsplit."""
-    return max(min_leaf, math.ceil(min_split / 2))

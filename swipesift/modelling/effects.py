@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
@@ -9,8 +10,6 @@ from swipesift.features.encoder import FEATURES
 from swipesift.features.scaler import Scaler, scaled_name
 from swipesift.functions.labels import LABEL, is_labelled
 from swipesift.modelling.balancing import ClassCounts
-from swipesift.modelling.classifiers import Logistic
-from swipesift.modelling.training import TrainingSet
 from swipesift.operators.frames import local_table
 
 EXPLAINED_FEATURES = (
@@ -25,7 +24,7 @@ EXPLAINED_FEATURES = (
 )
 
 # The coefficients are the result here, so the fit goes on long after its scores have settled.
-_CONVERGED = Logistic(tolerance=1e-9)
+_CONVERGED = {"tol": 1e-9, "maxIter": 1000}
 
 
 def standardised_effects(
@@ -42,7 +41,10 @@ def standardised_effects(
         inputs = list(map(scaled_name, features))
         scaled = Scaler.fit(labelled, features).transform(labelled).fillna(0.0, inputs)
         vectors = VectorAssembler(inputCols=inputs, outputCol=FEATURES).transform(scaled)
-        fitted = TrainingSet(vectors, counts).fit(_CONVERGED)
+        # A penalty of strength 1 against the summed loss, which MLlib averages.
+        estimator = LogisticRegression(regParam=1 / counts.total, standardization=False)
+        estimator.setParams(labelCol=LABEL, weightCol="weight", **_CONVERGED)
+        fitted = estimator.fit(vectors.withColumn("weight", counts.balanced_weights().column()))
         coefficients = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
     ddl = "term string, coefficient double"
     return local_table(rows.sparkSession, zip(terms, coefficients), ddl)

@@ -3,8 +3,6 @@
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from swipesift.errors import InputError
 from swipesift.evaluation.metrics import predicts_fraud
 from swipesift.features.encoder import FEATURES, FeatureEncoder
 from swipesift.modelling.classifiers import CLASSIFIER_TYPES, Classifier
+from swipesift.modelling.fitted import Fitted, FittedTrees
 from swipesift.operators.frames import local_table, stack
 from swipesift.sources import files
 
@@ -26,7 +25,7 @@ class FraudModel:
 
     classifier: Classifier
     encoder: FeatureEncoder
-    fitted: Model
+    fitted: Fitted
 
     @property
     def name(self) -> str:
@@ -36,7 +35,7 @@ class FraudModel:
     @property
     def has_trees(self) -> bool:
         """Whether the model has `importances`."""
-        return hasattr(type(self.fitted), "featureImportances")
+        return isinstance(self.fitted, FittedTrees)
 
     def score(self, featured: DataFrame, id_column: str = "row_id") -> DataFrame:
         """Add `score` and `prediction` to every row, whatever it lacks."""
@@ -45,7 +44,7 @@ class FraudModel:
 
     def importances(self) -> DataFrame:
         """(feature, importance) for every input: its share of the gain of all splits."""
-        shares = enumerate(self.fitted.featureImportances.toArray().tolist())
+        shares = enumerate(self.fitted.gain_shares().tolist())
         used = [(position, share) for position, share in shares if share > 0]
         gains = local_table(self.encoder.spark, used, "position int, importance double")
         named = self.encoder.feature_list().join(gains, "position", "left")
@@ -57,7 +56,7 @@ class FraudModel:
         The description is written last, so a half-saved model cannot be loaded.
         """
         self.encoder.save(f"{folder}/encoder")
-        self.fitted.save(f"{folder}/classifier")
+        self.fitted.save(self.encoder.spark, f"{folder}/classifier")
         description = {"name": self.name, "settings": asdict(self.classifier)}
         files.write_json(self.encoder.spark, f"{folder}/{_DESCRIPTION}", description)
 
@@ -69,13 +68,12 @@ class FraudModel:
         description = files.read_json(spark, f"{folder}/{_DESCRIPTION}")
         classifier = CLASSIFIER_TYPES[description["name"]](**description["settings"])
         encoder = FeatureEncoder.load(spark, f"{folder}/encoder")
-        return cls(classifier, encoder, classifier.model_type.load(f"{folder}/classifier"))
+        return cls(classifier, encoder, classifier.model_type.load(spark, f"{folder}/classifier"))
 
 
-def with_score(fitted: Model, vectors: DataFrame) -> DataFrame:
+def with_score(fitted: Fitted, vectors: DataFrame) -> DataFrame:
     """Replace the vector by `score`, the probability of fraud, and the `prediction` it gives."""
-    score = vector_to_array("probability")[1].alias("score")
-    scored = fitted.transform(vectors).select(*vectors.drop(FEATURES).columns, score)
+    scored = fitted.with_probability(vectors).drop(FEATURES)
     return scored.withColumn("prediction", predicts_fraud().cast("int"))
 
 

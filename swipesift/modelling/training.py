@@ -3,91 +3,84 @@
 import logging
 import math
 import time
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipesift.errors import TrainingDataError
-from swipesift.features.encoder import FEATURES, vector_length
 from swipesift.functions.labels import LABEL
-from swipesift.modelling.balancing import SEED, ClassCounts
+from swipesift.modelling.balancing import SEED
 from swipesift.modelling.classifiers import Classifier
+from swipesift.modelling.fitted import Fitted
 from swipesift.modelling.fraud_model import FraudModel, with_score
 from swipesift.modelling.inputs import ModelInputs
+from swipesift.modelling.training_set import TrainingSet
 from swipesift.operators.frames import stack
 from swipesift.session import run_concurrently
-from swipesift.sources.workspace import checkpoint, materialize
+from swipesift.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# MLlib's trees keep four bytes per row and input, so this is 256 MB per task.
-_MOST_CELLS_PER_TASK = 64_000_000
-
-# A pass over this many cells takes about as long as starting a task and merging its result.
-_CELLS_PER_TASK_START = 1_000_000
-
 # A fit spends much of its time between passes, so the cores are overbooked.
 _TASKS_PER_CORE = 4
 
-# Declaring both classes saves MLlib a pass to find them.
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled vectors, ready for the many passes of one or more fits."""
-
-    vectors: DataFrame
-    counts: ClassCounts
-
-    @classmethod
-    def of(cls, vectors: DataFrame) -> "TrainingSet":
-        """Lay the rows out by their ids and checkpoint them.
-
-        MLlib seeds its sampling per partition. A layout that follows from the rows alone gives
-        the same samples on any cluster, also when a lost partition is read again.
-        """
-        counts = ClassCounts.of(vectors)
-        n_tasks = _tasks_per_pass(vectors, counts)
-        spread = vectors.select("row_id", LABEL, FEATURES).repartition(n_tasks, "row_id")
-        return cls(checkpoint(spread.sortWithinPartitions("row_id").drop("row_id")), counts)
-
-    @property
-    def fits_at_once(self) -> int:
-        """How many fits keep the cluster busy. Each caches the rows, so more only cost memory."""
-        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
-        return math.ceil(_TASKS_PER_CORE * cores / _tasks_per_pass(self.vectors, self.counts))
-
-    def fit(self, classifier: Classifier, seed: int = SEED) -> Model:
-        """Train one classifier on all the rows."""
-        if not self.counts.has_both:
-            raise TrainingDataError(
-                f"Training needs both classes, but there are {self.counts.frauds} frauds and "
-                f"{self.counts.legit} legitimate rows."
-            )
-        weights = classifier.weights(self.counts)
-        label = F.col(LABEL).alias("label", metadata=_LABEL_METADATA)
-        rows = self.vectors.select(FEATURES, label, weights.column().alias("weight"))
-        estimator = classifier.estimator(self.counts.total_weight(weights), seed)
-        started = time.monotonic()
-        fitted = estimator.setWeightCol("weight").fit(rows)
+
+def fit_each(
+    sets: Sequence[TrainingSet],
+    classifiers: Sequence[Classifier],
+    use: Callable[[int, dict[int, Fitted]], None],
+    seed: int = SEED,
+) -> None:
+    """Train every classifier on every set, and call `use` with a set's place and models by theirs.
+
+    Each cohort is trained on all sets in the same passes. Forests are trained side by side, and
+    each is let go as soon as it has been used.
+    """
+    for frauds, legit in (rows.counts for rows in sets if not rows.counts.has_both):
+        raise TrainingDataError(
+            f"Training needs both classes, but there are {frauds} frauds and "
+            f"{legit} legitimate rows."
+        )
+    spark = sets[0].vectors.sparkSession
+
+    def fit(numbers: Sequence[int], places: Sequence[int]) -> None:
+        cohort, started = [classifiers[place] for place in places], time.monotonic()
+        fits = cohort[0].fit_together([sets[number] for number in numbers], cohort, seed)
         seconds = time.monotonic() - started
-        log.info("Trained %s on %d rows in %.1f s", classifier, self.counts.total, seconds)
-        return fitted
+        log.info("Trained %d times %s in %.1f s", len(fits), cohort[0].name, seconds)
+        for at, number in enumerate(numbers):
+            use(number, {place: fits[at, index] for index, place in enumerate(places)})
+
+    cohorts: dict[object, list[int]] = {}
+    for place, classifier in enumerate(classifiers):
+        cohorts.setdefault(classifier.cohort, []).append(place)
+    singles = {
+        (number, place): partial(fit, [number], [place])
+        for place in cohorts.pop(None, [])
+        for number in range(len(sets))
+    }
+    # Each single fit caches the rows, so more of them than keep the cluster busy only cost memory.
+    n_slots = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    at_once = math.ceil(n_slots / max(rows.n_tasks for rows in sets))
+    shared = {name: partial(fit, range(len(sets)), places) for name, places in cohorts.items()}
+    run_concurrently(spark, {**shared, None: partial(run_concurrently, spark, singles, at_once)})
+
+
+def fit_all(vectors: DataFrame, classifiers: Sequence[Classifier], seed: int = SEED) -> list[Fitted]:
+    """Train classifiers side by side on labelled vectors."""
+    fitted: dict[int, Fitted] = {}
+    fit_each([TrainingSet.of(vectors)], classifiers, lambda _, models: fitted.update(models), seed)
+    return [fitted[place] for place in range(len(classifiers))]
 
 
 def train_models(
     inputs: ModelInputs, classifiers: Sequence[Classifier], seed: int = SEED
 ) -> list[FraudModel]:
     """Train classifiers side by side on the `train` split."""
-    rows = TrainingSet.of(inputs.vectors("train"))
-    fits = {classifier: partial(rows.fit, classifier, seed) for classifier in classifiers}
-    fitted = run_concurrently(inputs.encoder.spark, fits, rows.fits_at_once)
-    return [FraudModel(each, inputs.encoder, fitted[each]) for each in classifiers]
+    fitted = fit_all(inputs.vectors("train"), classifiers, seed)
+    return [FraudModel(each, inputs.encoder, model) for each, model in zip(classifiers, fitted)]
 
 
 def holdout_scores(inputs: ModelInputs, models: Mapping[str, FraudModel], key: str) -> DataFrame:
@@ -97,7 +90,7 @@ def holdout_scores(inputs: ModelInputs, models: Mapping[str, FraudModel], key: s
     return stack(run_concurrently(inputs.encoder.spark, scorings), key)
 
 
-def stored_scores(fitted: Model, vectors: DataFrame) -> DataFrame:
+def stored_scores(fitted: Fitted, vectors: DataFrame) -> DataFrame:
     """Score labelled vectors now, so that no later plan has to carry the model along."""
     return materialize(as_score_log(with_score(fitted, vectors)), "scores")
 
@@ -105,10 +98,3 @@ def stored_scores(fitted: Model, vectors: DataFrame) -> DataFrame:
 def as_score_log(scored: DataFrame) -> DataFrame:
     """Scored rows in the form that evaluation takes."""
     return scored.select("row_id", F.col(LABEL).alias("label"), "score", "prediction")
-
-
-def _tasks_per_pass(vectors: DataFrame, counts: ClassCounts) -> int:
-    """A pass costs its slowest task plus the start of every task; the root balances the two."""
-    n_cells = counts.total * vector_length(vectors)
-    quickest = math.sqrt(n_cells / _CELLS_PER_TASK_START)
-    return math.ceil(max(1, quickest, n_cells / _MOST_CELLS_PER_TASK))

@@ -65,7 +65,22 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove_own_folder(spark, path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has named and made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise FileExistsError(new_path)
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
@@ -75,15 +90,14 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}"))
-    stream = file_system.create(draft, False)
+    draft = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -11,11 +11,12 @@ from swipesift.errors import InputError, TrainingDataError
 from swipesift.features.card_history import with_all_features
 from swipesift.features.duckdb_sql import FEATURED_TRAIN
 from swipesift.modelling import queries, search, validation
+from swipesift.modelling.classifiers import PLAIN_BOOSTING
 from swipesift.modelling.effects import EXPLAINED_FEATURES
 from swipesift.modelling.folds import SEARCH_FOLDS, BlockFolds
 from swipesift.modelling.fraud_model import FraudModel, ranked_importances, with_score
 from swipesift.modelling.inputs import ModelInputs
-from swipesift.modelling.training import TrainingSet, train_models
+from swipesift.modelling.training import fit_all, train_models
 from swipesift.plans.studies import STUDY_SPACES
 from swipesift.sources.tables import read_splits, read_train
 from swipesift.sources.workspace import materialize
@@ -61,7 +62,8 @@ def test_the_forest_finds_held_out_frauds_and_is_saved(spark, sample_dir, output
     assert sorted(row.row_id for row in scored) == sorted(labelled["row_id"].to_pylist())
     assert all(row.prediction == (row.score > 0.5) for row in scored)
     assert pairwise_roc_area([row.label for row in scored], [row.score for row in scored]) >= 0.9
-    assert FraudModel.load(spark, output.latest().path("model")).fitted.getNumTrees == 100
+    saved = FraudModel.load(spark, output.latest().path("model"))
+    assert saved.fitted.model.getNumTrees == 100
 
 
 def test_reloaded_models_score_every_awkward_row_alike(spark, models, awkward_rows, tmp_path):
@@ -107,15 +109,11 @@ def test_importances_cover_every_input_of_the_tree_models(inputs, models):
 
 
 def test_a_leaf_may_hold_exactly_the_least_weight(late_frauds):
-    rows = TrainingSet.of(late_frauds[0].where("position <= 16"))
-    stump = replace(quick_models.WEIGHTED_BOOSTING, trees=1, max_depth=1, row_share=1.0)
-    stump = replace(stump, column_share=1.0, weigh_frauds=False)
-
-    def n_flagged(least_weight):
-        fitted = rows.fit(replace(stump, min_leaf_weight=least_weight))
-        return with_score(fitted, rows.vectors).where("prediction = 1").count()
-
-    assert [n_flagged(weight) for weight in (2, 3, 50)] == [2, 3, 0]
+    rows = late_frauds[0].where("position <= 16")
+    stump = replace(PLAIN_BOOSTING, trees=1, max_depth=1, learning_rate=2.0)
+    fits = fit_all(rows, [replace(stump, min_leaf_weight=weight) for weight in (2, 3, 9)])
+    assert [with_score(fitted, rows).where("prediction = 1").count() for fitted in fits] == [2, 3, 0]
+    assert len(fits[-1].nodes) == 1
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -157,7 +155,7 @@ def test_search_scores_equal_those_of_separate_fits(spark, ordered):
 
     size, trial = n_rows // 4, results[2].trials[1]
     for f1, start in zip(trial.fold_f1, range(n_rows - 3 * size, n_rows, size), strict=True):
-        fitted = TrainingSet.of(vectors.where(F.col("position") <= start)).fit(trial.classifier)
+        [fitted] = fit_all(vectors.where(F.col("position") <= start), [trial.classifier])
         block = vectors.where(F.col("position").between(start + 1, start + size))
         rows = with_score(fitted, block).collect()
         hits = sum(row.prediction * row.is_fraud for row in rows)
