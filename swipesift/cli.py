@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipesift.catalogue import QUERIES
 from swipesift.errors import InputError, SwipesiftError
 from swipesift.modelling.balancing import LEGIT_PER_FRAUD, SEED
+from swipesift.modelling.folds import SEARCH_FOLDS, WALK_FORWARD_FOLDS, ExpandingFolds
 from swipesift.modelling.inputs import ModelInputs
 from swipesift.plans import exploration, feedback, ingestion, scoring, stages, studies, tuning
 from swipesift.plans.feature_store import CardFeatureTable
@@ -55,6 +57,9 @@ _OPTIONS = {
     "delivery": {"help": "name under which the rows are merged"},
     "ratio": {"help": "legitimate rows kept per fraud", "type": int},
     "seed": {"help": "seed of all sampling", "type": int},
+    "search_folds": {"help": "folds on which settings are compared", "type": int},
+    "folds": {"help": "folds of the walk-forward validation", "type": int},
+    "test_share": {"help": "share of the rows in each of its test blocks", "type": Fraction},
     "every": {"help": "keep running at this interval, such as '30 seconds'"},
     "model": {"help": "kind of model", "choices": list(studies.STUDY_SPACES)},
     "job": {"help": "streaming job", "choices": list(STREAM_JOBS)},
@@ -114,11 +119,22 @@ def run(
 
 
 def tune(
-    spark: SparkSession, inputs: str, output: str, features: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    inputs: str,
+    output: str,
+    features: str | None = None,
+    seed: int = SEED,
+    search_folds: int = SEARCH_FOLDS.n_folds,
+    folds: int = WALK_FORWARD_FOLDS.n_folds,
+    test_share: Fraction = WALK_FORWARD_FOLDS.test_share,
 ) -> None:
     """Search the settings of all four models, validate them over time and save the winner."""
+    plans = {
+        "search_plan": ExpandingFolds.even(search_folds),
+        "validation_plan": ExpandingFolds(folds, test_share),
+    }
     with OutputFolder(spark, output).new_version() as version:
-        tuning.tune(_model_inputs(spark, inputs, features), version, seed=seed)
+        tuning.tune(_model_inputs(spark, inputs, features), version, seed=seed, **plans)
 
 
 def unscaled_matrix(
@@ -192,10 +208,9 @@ def stream(
 
 def export(spark: SparkSession, results: str, item: str, output: str) -> None:
     """Hand on one table of an earlier command as CSV files with headers."""
-    table = OutputFolder(spark, results).latest().read(item)
-    with OutputFolder(spark, output).new_version() as version:
-        write_csv(table, version.path(f"{item}.csv"))
-    print(version.path(f"{item}.csv"))
+    folder = f"{output}/{item}.csv"
+    write_csv(OutputFolder(spark, results).latest().read(item), folder)
+    print(folder)
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
@@ -265,7 +280,7 @@ def _parser() -> argparse.ArgumentParser:
         for each in list(inspect.signature(command).parameters.values())[1:]:
             is_required = each.default is each.empty
             presence = {"required": True} if is_required else {"default": each.default}
-            own.add_argument(f"--{each.name}", **presence, **_OPTIONS[each.name])
+            own.add_argument(f"--{each.name.replace('_', '-')}", **presence, **_OPTIONS[each.name])
     listing = commands.add_parser("list-queries", help="List the ready-made queries.")
     listing.set_defaults(command=None)
     return parser

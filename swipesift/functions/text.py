@@ -1,5 +1,7 @@
 """Strict checks of hand-typed codes and of delivered CSV records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
@@ -20,14 +22,30 @@ def has_non_numeric(code: Column) -> Column:
     return F.coalesce(code.rlike(r"\P{N}"), F.lit(False))
 
 
+def is_csv_record(record: Column) -> Column:
+    """True if a text is one RFC 4180 record, without its line end."""
+    return record.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
+
+
+def csv_record(values: Sequence[Column]) -> Column:
+    """Values as an RFC 4180 record, without its line end. Null and empty text are empty fields."""
+
+    def as_field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+    record = F.concat_ws(",", *(as_field(value.cast("string")) for value in values))
+    # Readers skip an empty line, so a lone empty field is quoted.
+    return F.when(record == "", '""').otherwise(record) if len(values) == 1 else record
+
+
 def csv_fields(line: Column) -> Column:
     """The texts of a record's fields, null where empty; null as a whole if the quoting is broken.
 
     Spark's CSV reader repairs stray quotes silently, which a delivery check must not do.
     """
-    well_formed = line.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    quoted = F.when(~line.rlike(r'["\r\n]'), F.split(line, ",")).when(well_formed, fields)
+    quoted = F.when(~line.rlike(r'["\r\n]'), F.split(line, ",")).when(is_csv_record(line), fields)
     return F.transform(quoted, _unquote)
 
 

@@ -14,6 +14,7 @@ from swipesift.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_KEYS = ("split", "row_id")
 _FACTS = ("row_id", "cc_num", "unix_time", "amt", *HOLDER_POSITION)
 
 
@@ -25,11 +26,11 @@ class CardFeatureTable:
     """
 
     def __init__(self, folder: OutputFolder) -> None:
-        self._table = KeyedTable(folder, ["split", "row_id"])
+        self._table = KeyedTable(folder, _KEYS)
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries merged so far, in order."""
-        return [version.note()["delivery"] for version in self._table.folder.versions()]
+        return self._table.note().get("deliveries", [])
 
     def read(self) -> DataFrame:
         """The current features."""
@@ -39,17 +40,25 @@ class CardFeatureTable:
         """Insert a delivery and correct the stored rows of its cards, in a single commit.
 
         A new amount moves its card's mean, and so every z-score of that card. Other cards are
-        neither shuffled nor written. A delivery that has been merged before is left alone.
+        neither shuffled nor written. A delivery that comes again adds the rows that are new and
+        replaces those that differ; rows that it no longer holds stay.
         """
-        merged = self.deliveries()
-        if name in merged:
-            log.info("The delivery '%s' has been merged already", name)
-            return
+        known = self.deliveries()
+        deliveries = known if name in known else [*known, name]
         rows = with_time(transactions).select(
-            F.lit(name).alias("split"), F.lit(len(merged)).alias("delivery_no"), *_FACTS
+            F.lit(name).alias("split"), F.lit(deliveries.index(name)).alias("delivery_no"), *_FACTS
         )
-        if merged:
-            older = matching(self.read().select(rows.columns), rows.select("cc_num"), "row_id")
-            rows = materialize(rows.unionByName(older), "affected-rows")
+        if known:
+            stored, cards = self.read().select(rows.columns), rows.select("cc_num")
+            if name in known:
+                earlier = stored.where(F.col("split") == name)
+                rows = materialize(rows.subtract(earlier), "changed-rows")
+                if rows.isEmpty():
+                    log.info("All rows of the delivery '%s' have been merged already", name)
+                    return
+                # A corrected row may have left one card for another.
+                cards = rows.union(earlier.join(rows, "row_id", "left_semi")).select("cc_num")
+                stored = stored.join(rows, list(_KEYS), "left_anti")
+            rows = materialize(rows.unionByName(matching(stored, cards, "row_id")), "affected-rows")
         featured = with_card_features(rows, tie_break=["delivery_no", "row_id"])
-        self._table.upsert(featured, delivery=name)
+        self._table.upsert(featured, deliveries=deliveries)

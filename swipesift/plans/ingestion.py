@@ -1,7 +1,8 @@
 """Loading delivered CSV files into a typed table, with a quarantine for what does not fit.
 
 Every line is judged on its own, so a broken quote cannot swallow the lines after it and a large
-file is parsed by many tasks. A file name stands for one delivery and is loaded only once.
+file is parsed by many tasks. A line is known by its file's name and its own text, so a file may come
+again, corrected, grown or with other content, and only what is new in it is added.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from pyspark.sql.types import StringType, StructType
 
 from swipesift.errors import InputError
 from swipesift.functions import text
-from swipesift.operators.lookup import lookup
+from swipesift.operators.frames import union_all
+from swipesift.operators.lookup import lookup, matching
+from swipesift.operators.sequences import Sequences, position
 from swipesift.sources.csv_files import read_lines
 from swipesift.sources.schemas import CSV_LINES, TRANSACTIONS
 from swipesift.sources.tables import read_input
@@ -24,6 +27,9 @@ STATUSES = ("ok", "bad_line", "bad_file")
 _ORIGIN = StructType().add("file_name", "string").add("line_no", "long").add("status", "string")
 _ACCEPTED = StructType([*_ORIGIN, *TRANSACTIONS])
 _QUARANTINED = StructType([*_ORIGIN]).add("reason", "string").add("line", "string")
+_DIGESTS = StructType([*_ORIGIN]).add("digest", "binary")
+_AREAS = ("accepted", "quarantined")
+_IDENTITY = ("file_name", "status", "digest")
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
@@ -61,25 +67,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *(F.when(is_ok, F.col(name)).alias(name) for name in TRANSACTIONS.names),
         "reason",
         F.when(~is_ok, F.col("line")).alias("line"),
+        F.unhex(F.sha2("line", 256)).alias("digest"),
     )
 
 
-def ingest(lines: DataFrame, store: OutputFolder) -> None:
-    """Add the files that the store does not know yet, and report their lines by status."""
+def ingest(lines: DataFrame, store: OutputFolder) -> DataFrame:
+    """Add the lines that the store does not know yet, and report them by file and status.
+
+    Returns all lines of the delivery, new or not, with their status and fields.
+    """
     if lines.isEmpty():
         raise InputError("The delivery holds no lines.")
-    if store.versions():
-        known = store.read_all("files").select("file_name", F.lit(True).alias("is_known"))
-        lines = lookup(lines, known, ["file_name"], "line_no").where(F.isnull("is_known"))
+    parsed = new = parse_lines(lines)
+    new_files, is_first = lines.select("file_name").distinct(), not store.exists()
+    if not is_first:
+        parsed = materialize(parsed, "parsed-lines")
+        stored = union_all(store.read_all(f"lines/area={area}", _DIGESTS) for area in _AREAS)
+        new = _unknown(parsed, matching(stored, new_files, "line_no"))
+        new_files = new_files.join(store.read_all("files"), "file_name", "left_anti")
 
     area = F.when(F.col("status") == "ok", "accepted").otherwise("quarantined")
-    parsed = parse_lines(lines).withColumn("area", area)
     per_status = (F.count_if(F.col("status") == each).alias(f"n_{each}") for each in STATUSES)
     with store.new_version() as run:
         # One partitioned write fills both tables, so each line is parsed once.
-        parsed.write.partitionBy("area").parquet(run.path("lines"))
-        written = store.spark.read.schema(_ORIGIN).parquet(run.path("lines"))
-        run.report("files", written.groupBy("file_name").agg(*per_status))
+        new.withColumn("area", area).write.partitionBy("area").parquet(run.path("lines"))
+        written = store.spark.read.schema(_ACCEPTED).parquet(run.path("lines"))
+        named = written.unionByName(new_files, allowMissingColumns=True)
+        run.report("files", named.groupBy("file_name").agg(*per_status))
+    return (written if is_first else parsed).select(_ACCEPTED.names)
 
 
 def accepted(store: OutputFolder) -> DataFrame:
@@ -90,3 +105,11 @@ def accepted(store: OutputFolder) -> DataFrame:
 def quarantined(store: OutputFolder) -> DataFrame:
     """The rejected lines of all deliveries, with their raw text and the reason."""
     return store.read_all("lines/area=quarantined", _QUARANTINED)
+
+
+def _unknown(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines that a file now holds more often than the store does, wherever they have moved."""
+    known = materialize(stored.groupBy(*_IDENTITY).agg(F.count("*").alias("n_known")), "known")
+    numbered = Sequences.of(parsed, _IDENTITY, [F.col("line_no")]).with_measures(copy_no=position())
+    met = lookup(numbered.rows(), known, _IDENTITY, spread_by="line_no")
+    return met.where(F.col("copy_no") > F.coalesce("n_known", F.lit(0))).select(parsed.columns)

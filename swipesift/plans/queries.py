@@ -19,8 +19,10 @@ from swipesift.operators.frames import stack
 from swipesift.plans import exploration, feedback, ingestion, scoring, stages, studies, tuning
 from swipesift.plans.feature_store import CardFeatureTable
 from swipesift.sources.csv_files import write_csv
-from swipesift.sources.tables import read_splits, read_table, read_train, split_paths
+from swipesift.sources.schemas import TRANSACTIONS
+from swipesift.sources.tables import read_input, read_splits, read_table, read_train, split_paths
 from swipesift.sources.versions import new_run, output_folder
+from swipesift.sources.workspace import scratch_folder
 
 
 def ingest_csv_files(
@@ -28,15 +30,14 @@ def ingest_csv_files(
 ) -> DataFrame:
     """Load the delivered CSV lines; lists each with its status and, if it is sound, its fields."""
     store = output_folder(spark, output_dir, "ingested")
-    ingestion.ingest(read_table(spark, data_dir, "csv_lines"), store)
-    rejected = ingestion.quarantined(store).drop("reason", "line")
-    return ingestion.accepted(store).unionByName(rejected, allowMissingColumns=True)
+    return ingestion.ingest(read_table(spark, data_dir, "csv_lines"), store)
 
 
 def export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the training file as CSV files with headers, and read them back without loss."""
-    with new_run(spark, output_dir, "export") as run:
-        return write_csv(read_train(spark, data_dir), run.path("transactions.csv"))
+    folder = f"{output_dir or scratch_folder(spark, 'export')}/transactions.csv"
+    write_csv(read_train(spark, data_dir), folder)
+    return read_input(spark, folder, TRANSACTIONS)
 
 
 def exploratory_report(

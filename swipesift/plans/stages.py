@@ -140,7 +140,7 @@ def run_all(
 
     def stage(name: str, fill: Callable[[Version], Any], **made_from: Any) -> Version:
         folder = OutputFolder(spark, f"{output_dir}/{name}")
-        if folder.versions() and folder.latest().note() == made_from:
+        if folder.exists() and folder.latest().note() == made_from:
             log.info("The stage '%s' is up to date", name)
         else:
             with folder.new_version(made_from) as run:

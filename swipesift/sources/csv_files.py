@@ -1,17 +1,21 @@
 """CSV files with RFC 4180 quoting: as typed tables, and as numbered raw lines."""
 
-from collections.abc import Mapping
+import posixpath
+import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from swipesift.errors import InputError
+from swipesift.functions import text
 from swipesift.operators.lookup import lookup
+from swipesift.operators.sequences import Sequences, Span, position, sum_of
 from swipesift.sources import files
 from swipesift.sources.workspace import checkpoint, materialize
 
-# A file whose fields may hold line breaks cannot be split between tasks, so files stay small.
+# Most readers cannot split a file whose fields may hold line breaks, so files stay small.
 ROWS_PER_FILE = 1_000_000
 
 # Headings of the row-number column: none, or the one it gets after passing through pandas.
@@ -25,18 +29,31 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False}
+_IDS_PER_PARTITION = 2**33
 
 
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a new folder of CSV files, each with a header, and return a scan of it.
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Publish CSV files, each with a header, as the whole content of `folder`.
 
-    Null and empty text are both written as an empty field. Records end in a bare line feed,
-    because with CRLF Spark's writer would also rewrite the line feeds inside the values.
+    The files are written elsewhere and take the folder's place when they are complete. An earlier
+    export is not destroyed: it is set aside in `_replaced`, beside the folder.
     """
-    writer = rows.write.options(**_DIALECT, lineSep="\n", emptyValue="")
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(folder)
-    reader = rows.sparkSession.read.schema(rows.schema).options(**_DIALECT, **_STRICT)
-    return reader.csv(folder, multiLine=True, lineSep="\n")
+    spark, (parent, name) = rows.sparkSession, posixpath.split(folder.rstrip("/"))
+    header = text.csv_record(list(map(F.lit, rows.columns)))
+    record = text.csv_record([rows[place] for place in range(len(rows.columns))])
+    # Spark's CSV writer would also turn the line feeds inside values into CRLF, so this is text.
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION % ROWS_PER_FILE == 0
+    records = rows.select(F.concat_ws("\r\n", F.when(opens_file, header), record))
+    if rows.isEmpty():
+        records = spark.range(1).select(header)
+    with files.temporary_folder(spark, parent) as draft:
+        records.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(f"{draft}/text", lineSep="\r\n")
+        for number, part in enumerate(files.list_names(spark, f"{draft}/text")):
+            if files.fingerprint(spark, f"{draft}/text/{part}")["bytes"]:
+                files.rename(spark, f"{draft}/text/{part}", f"{draft}/csv/part-{number:05d}.csv")
+        if files.exists(spark, folder):
+            files.rename(spark, folder, f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:8]}")
+        files.rename(spark, f"{draft}/csv", folder)
 
 
 def csv_columns(spark: SparkSession, path: str) -> dict[str, str]:
@@ -59,14 +76,20 @@ def read_csv(
     """
     types = {field.name: field.dataType for field in schema}
     fields = [StructField(columns[name], types.get(name, StringType())) for name in columns]
-    reader = spark.read.schema(StructType(fields)).options(**_DIALECT, **_STRICT)
-    rows = reader.csv(path, multiLine=_has_line_breaks_in_fields(spark, path)).toDF(*columns)
+    if _has_line_breaks_in_fields(spark, path):
+        named = StructType([StructField(name, each.dataType) for name, each in zip(columns, fields)])
+        options = {name: str(value) for name, value in (_DIALECT | _STRICT).items()}
+        parsed = F.from_csv("record", named.toDDL(), options)
+        rows = _read_records(spark, path, list(columns.values())).select(F.inline(F.array(parsed)))
+    else:
+        reader = spark.read.schema(StructType(fields)).options(**_DIALECT, **_STRICT)
+        rows = reader.csv(path).toDF(*columns)
     doubles = [name for name in types if types[name] == DoubleType()]
     rows = rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in doubles})
     return materialize(rows.select(schema.names), "parsed-csv")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """Every line of a folder's text files as (file_name, line_no, line), numbered from 1.
 
     Large files are read in blocks by many tasks. Counting each block's lines turns a line's
@@ -75,7 +98,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     if not files.list_names(spark, folder):
         raise InputError(f"There are no files in {folder}.")
     block = ["file_name", "block_start"]
-    lines = spark.read.text(folder).select(
+    lines = spark.read.text(folder, lineSep=line_end).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("scan_id"),
@@ -92,6 +115,44 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
-    """Whether a line ends inside quotes. Without such lines, many tasks can share one file."""
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+    """Whether a line ends inside quotes. Spark's own reader would then need one task per file."""
+    return not spark.read.text(path).where(_has_odd_quotes("value")).isEmpty()
+
+
+def _has_odd_quotes(line: str) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def _read_records(spark: SparkSession, path: str, headings: Sequence[str]) -> DataFrame:
+    """The data records of files whose fields hold line breaks, found by many tasks per file.
+
+    Within a file, the lines with an odd number of quotes alternately open and close a record of
+    several lines. Only the lines of such records are shuffled.
+    """
+    lines, number, line_no = read_lines(spark, path, "\n"), F.col("number"), F.col("line_no")
+    odd = materialize(lines.where(_has_odd_quotes("line")).drop("line"), "odd-lines")
+    ordered = Sequences.of(odd, ["file_name"], [line_no], ["line_no"]).with_previous("opening")
+    ordered = ordered.with_measures(number=position(), n_odd=sum_of(F.lit(1), Span.WHOLE)).rows()
+    # A quote that is never closed makes a record of one line, which the check below rejects.
+    first = F.when(number % 2 == 0, F.col("opening.line_no")).when(number == F.col("n_odd"), line_no)
+    spanned = F.explode(F.sequence(first, line_no)).alias("line_no")
+    members = materialize(ordered.select("file_name", spanned, first.alias("first")), "spans")
+    marked = lookup(lines, members, ["file_name", "line_no"], spread_by="line_no")
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    broken = F.raise_error(F.format_string("Broken quoting in %s, line %d", "file_name", "first"))
+    joined = (
+        marked.where(F.isnotnull("first"))
+        .groupBy("file_name", "first")
+        .agg(F.array_join(in_order, "\n").alias("line"))
+    )
+    record = F.regexp_replace("line", r"\r\z", "")
+    records = marked.where(F.isnull("first")).select("file_name", "line_no", record.alias("record"))
+    checked = F.when(text.is_csv_record(record), record).otherwise(broken)
+    records = records.union(joined.select("file_name", "first", checked))
+
+    expected = F.array(*(F.lit(heading or None) for heading in headings))
+    is_as_expected = text.csv_fields(F.col("record")).eqNullSafe(expected)
+    if other := records.where(line_no == 1).where(~is_as_expected).first():
+        raise InputError(f"The header of {other.file_name} does not conform to the others.")
+    return records.where((line_no > 1) & (F.col("record") != ""))

@@ -2,70 +2,64 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipesift.operators.frames import stack
-from swipesift.sources.versions import OutputFolder
+from swipesift.operators.lookup import matching
+from swipesift.sources.parts import Part, PartedTable
+from swipesift.sources.workspace import materialize
 
 WITHDRAWN = "withdrawn"
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, stored as a snapshot plus the changes since.
+class KeyedTable(PartedTable):
+    """A table with one row per key. Its first part is a snapshot, and the others hold changes."""
 
-    Every `snapshot_every`-th version holds the whole table again, which bounds what a reader
-    has to merge and makes all older versions dispensable.
-    """
-
-    folder: OutputFolder
     keys: Sequence[str]
-    snapshot_every: int = 16
-
-    def exists(self) -> bool:
-        """Whether the first snapshot has been written."""
-        return bool(self.folder.versions())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self.folder.required_versions()
-        start = next(i for i in reversed(range(len(versions))) if versions[i].note()["snapshot"])
-        snapshot = versions[start].read("rows")
-        changes = {each.number: each.read("changes") for each in versions[start + 1 :]}
-        return self._apply(snapshot, self._newest(changes)) if changes else snapshot
+        return self._applied(self._parts())
 
-    def upsert(self, changes: DataFrame, **note: str) -> None:
+    def upsert(self, changes: DataFrame, **note: Any) -> None:
         """Insert or replace rows by key; a true `withdrawn` column takes the key out instead."""
-        number = self.folder.next_number()
         if WITHDRAWN not in changes.columns:
             changes = changes.withColumn(WITHDRAWN, F.lit(False))
-        is_snapshot = number % self.snapshot_every == 0
-        with self.folder.new_version({"snapshot": is_snapshot, **note}, number) as version:
-            if number == 0:
-                version.write("rows", _standing(changes))
-                return
-            changes = version.write("changes", changes)
-            if is_snapshot:
-                version.write("rows", self._apply(self.read(), changes))
+        self._add(changes if self.exists() else _standing(changes), note)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key the table does not have yet."""
+        """Add the rows whose key the table does not have yet. Other stored rows are only scanned."""
         if self.exists():
-            rows = rows.join(self.read(), list(self.keys), "left_anti")
+            rows, keys = materialize(rows, "offered-rows"), list(self.keys)
+            known = matching(self.read().select(keys), rows.select(keys), spread_by=keys[0])
+            rows = rows.join(known, keys, "left_anti")
         self.upsert(rows)
 
-    def _newest(self, changes: dict[int, DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return next(iter(changes.values()))
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        ranked = stack(changes, "_version").withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_version", "_age")
+    def _merge(self, parts: list[Part], path: str, is_whole: bool) -> Sequence[int]:
+        merged = self._applied(parts) if is_whole else self._newest(parts)
+        merged.hint("rebalance").write.parquet(path)
+        return ()
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return untouched.unionByName(_standing(changes)).select(rows.columns)
+    def _newest(self, parts: list[Part]) -> DataFrame:
+        changes = [self.folder.spark.read.parquet(self._path(part)) for part in parts]
+        if len(changes) == 1:
+            return changes[0]
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_part"))
+        stacked = stack(dict(enumerate(changes)), "_part")
+        ranked = stacked.withColumn("_age", F.row_number().over(newest_first))
+        return ranked.where(F.col("_age") == 1).drop("_part", "_age")
+
+    def _applied(self, parts: list[Part]) -> DataFrame:
+        snapshot = self._newest(parts[:1])
+        if len(parts) == 1:
+            return snapshot
+        changes = self._newest(parts[1:])
+        untouched = snapshot.join(changes.select(*self.keys), list(self.keys), "left_anti")
+        return untouched.unionByName(_standing(changes)).select(snapshot.columns)
 
 
 def _standing(changes: DataFrame) -> DataFrame:

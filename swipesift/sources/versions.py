@@ -1,17 +1,18 @@
 """Job outputs as numbered versions that are written once and then marked as finished.
 
-    output/00000000-3fa85f64/train/      tables of one run or one micro-batch
-    output/_finished/00000000-3fa85f64   written last; holds the run's note as JSON
+    output/00000000-3fa85f64/train/   tables of one run or one micro-batch
+    output/_finished/00000000         written last; names the folder and holds the run's note
 
 Readers follow the markers, so a run that stopped half way is invisible and a rerun takes the
-place of the previous output in one step. Nothing is ever overwritten or deleted.
+place of the previous output in one step. Markers are numbered without gaps, so the current one is
+found by probing, however many there are. Nothing that an earlier run wrote is changed or deleted.
 """
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,9 @@ class Version:
         """The version's place in its folder, from 0."""
         return int(self.name.partition("-")[0])
 
-    @property
-    def marker(self) -> str:
-        """The file whose presence says that the version is finished."""
-        return f"{self.root}/{_MARKERS}/{self.name}"
-
     def note(self) -> Any:
         """What the run recorded about itself when it finished."""
-        return files.read_json(self.spark, self.marker)
+        return files.read_json(self.spark, _marker(self.root, self.number))["note"]
 
     def path(self, item: str) -> str:
         """Where one table or model of this version lies."""
@@ -76,47 +72,61 @@ class Version:
         return self.spark.read.parquet(self.path(table))
 
 
-@dataclass(frozen=True)
+@dataclass
 class OutputFolder:
     """All versions of one job's output. It expects one writer at a time."""
 
     spark: SparkSession
     root: str
+    _n_seen: int = field(default=0, init=False, compare=False)
+    _made_here: list[Version] = field(default_factory=list, init=False, compare=False)
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first. A number that was finished twice counts once."""
-        names = files.list_names(self.spark, f"{self.root}/{_MARKERS}")
-        finished = (Version(self.spark, self.root, name) for name in names)
-        return list({version.number: version for version in finished}.values())
-
-    def required_versions(self) -> list[Version]:
-        """The finished versions, of which there must be one at least."""
-        versions = self.versions()
-        if not versions:
-            raise InputError(f"{self.root} holds no finished output; run the job that writes it.")
-        return versions
+    def next_number(self) -> int:
+        """The number that the next finished version will have, searched from the last one seen."""
+        step = 1
+        while step:
+            if files.exists(self.spark, _marker(self.root, self._n_seen + step - 1)):
+                self._n_seen, step = self._n_seen + step, 2 * step
+            else:
+                step //= 2
+        return self._n_seen
+
+    def exists(self) -> bool:
+        """Whether any version is finished."""
+        return self.next_number() > 0
+
+    def version(self, number: int) -> Version:
+        """One of the finished versions."""
+        name = files.read_json(self.spark, _marker(self.root, number))["name"]
+        return Version(self.spark, self.root, name)
 
     def latest(self) -> Version:
         """The current output of a job that replaces its results on every run."""
-        return self.required_versions()[-1]
-
-    def next_number(self) -> int:
-        """The number that the next finished version will have."""
-        versions = self.versions()
-        return versions[-1].number + 1 if versions else 0
+        if not self.exists():
+            raise InputError(f"{self.root} holds no finished output; run the job that writes it.")
+        return self.version(self._n_seen - 1)
 
     def read_all(self, table: str, schema: StructType | None = None) -> DataFrame:
         """The whole of a table to which versions add rows. With a `schema`, some may lack it."""
-        holders = (each for each in self.required_versions() if not schema or each.has(table))
+        versions = map(self.version, range(self.latest().number + 1))
+        holders = (each for each in versions if not schema or each.has(table))
         return self.spark.read.load([each.path(table) for each in holders], "parquet", schema)
 
     @contextmanager
-    def new_version(self, note: Any = None, number: int | None = None) -> Iterator[Version]:
+    def new_version(self, note: Any = None) -> Iterator[Version]:
         """Yield a version to fill; it becomes visible only if the block ends without an error."""
-        number = self.next_number() if number is None else number
-        version = Version(self.spark, self.root, f"{number:08d}-{uuid.uuid4().hex[:8]}")
+        version = Version(self.spark, self.root, f"{self.next_number():08d}-{uuid.uuid4().hex[:8]}")
         yield version
-        files.write_json(self.spark, version.marker, note)
+        marker = _marker(self.root, version.number)
+        files.write_json(self.spark, marker, {"name": version.name, "note": note})
+        self._made_here.append(version)
+
+    def expire(self, before: int, still_used: Collection[str]) -> None:
+        """Remove superseded versions, but only those that this very object made."""
+        for version in [each for each in self._made_here if each.number < before]:
+            if version.name not in still_used:
+                files.remove_own_folder(self.spark, f"{self.root}/{version.name}")
+                self._made_here.remove(version)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> OutputFolder:
@@ -129,3 +139,7 @@ def new_run(
 ) -> AbstractContextManager[Version]:
     """Start the next version of a job's output."""
     return output_folder(spark, output_dir, purpose).new_version(note)
+
+
+def _marker(root: str, number: int) -> str:
+    return f"{root}/{_MARKERS}/{number:08d}"

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder for their tables and progress, and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from swipesift.sources import files
 from swipesift.sources.keyed_tables import KeyedTable
 from swipesift.sources.versions import OutputFolder
 from swipesift.sources.workspace import temporary_scratch
@@ -58,6 +59,35 @@ class StreamJob(ABC):
         return KeyedTable(self.output(name), keys)
 
 
+class BatchedJob(StreamJob):
+    """A job that writes its tables itself, a batch at a time, and leaves no scratch data behind."""
+
+    output_mode = "append"
+
+    @abstractmethod
+    def rows(self, stream: DataFrame) -> DataFrame:
+        """The streaming query whose batches the job takes."""
+
+    @abstractmethod
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date. After a stop, the last batch may come again."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = self.rows(stream).writeStream.outputMode(self.output_mode)
+        return writer.foreachBatch(self._take_and_tidy)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """If nothing has ever arrived, an empty batch gives the tables their columns."""
+        self.start(stream).awaitTermination()
+        if not files.list_names(self.spark, f"{self.folder}/progress/commits"):
+            self._take_and_tidy(self.spark.createDataFrame([], self.rows(stream).schema), -1)
+        return self.result()
+
+    def _take_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            self.take(batch, batch_id)
+
+
 def each_once(feed: DataFrame, id_column: str = "txn_id") -> DataFrame:
     """Drop redelivered transactions. A copy may come any time later, so all ids are remembered.
 
@@ -73,18 +103,6 @@ def each_once(feed: DataFrame, id_column: str = "txn_id") -> DataFrame:
     return feed.mapInArrow(first_of_each, feed.schema).dropDuplicates([id_column])
 
 
-def in_batches(
-    rows: DataFrame, take: Callable[[DataFrame, int], None], mode: str = "append"
-) -> DataStreamWriter:
-    """A sink that hands each batch and its number to `take`, and leaves no scratch data behind."""
-
-    def take_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with temporary_scratch(batch.sparkSession):
-            take(batch, batch_id)
-
-    return rows.writeStream.outputMode(mode).foreachBatch(take_and_tidy)
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session has not overridden, for a query that starts now."""

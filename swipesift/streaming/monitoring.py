@@ -2,41 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from swipesift.evaluation.metrics import confusion_counts, with_rates
 from swipesift.functions.clock import week_start
-from swipesift.streaming.job import StreamJob, in_batches
+from swipesift.streaming.job import BatchedJob
 
 # A week raises an alert if its F1 falls below this share of the week before.
 ALERT_BELOW_SHARE = 0.5
 
 
-class ModelMonitor(StreamJob):
+class ModelMonitor(BatchedJob):
     """Keeps each model's weekly precision, recall and F1, and flags sudden drops.
 
     A late row can change the alert of the week after its own too. The table has only one row
     per model and week, so every batch publishes it whole.
     """
 
+    output_mode = "complete"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._weeks = self.output("weeks")
+        self._weeks = self.table("weeks", "model", "week_start")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def rows(self, stream: DataFrame) -> DataFrame:
         n_unusable = F.count_if(F.isnull("score") | F.isnull("label")).alias("n_unusable")
         per_week = stream.groupBy("model", week_start(F.col("scored_at")).alias("week_start"))
-        weeks = per_week.agg(F.count("*").alias("n"), n_unusable, *confusion_counts())
-        return in_batches(weeks, self._publish, "complete")
+        return per_week.agg(F.count("*").alias("n"), n_unusable, *confusion_counts())
 
     def result(self) -> DataFrame:
         """Per model and week: its rows, confusion counts, rates and `alert`."""
-        return self._weeks.latest().read("weeks")
+        return self._weeks.read()
 
-    def _publish(self, weeks: DataFrame, _batch_id: int) -> None:
+    def take(self, batch: DataFrame, batch_id: int) -> None:
         by_day = Window.partitionBy("model").orderBy(F.unix_date("week_start"))
         f1_before = F.max("f1").over(by_day.rangeBetween(-7, -7))
         has_dropped = F.coalesce(F.col("f1") < ALERT_BELOW_SHARE * f1_before, F.lit(False))
         alert = has_dropped & (F.col("tp") + F.col("fn") > 0)
-        with self._weeks.new_version() as version:
-            version.write("weeks", with_rates(weeks).drop("accuracy").withColumn("alert", alert))
+        self._weeks.upsert(with_rates(batch).drop("accuracy").withColumn("alert", alert))

@@ -3,7 +3,7 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from swipesift.features import spending
 from swipesift.features.card_history import HOLDER_POSITION, SHOP_POSITION, with_past_zscore
@@ -14,8 +14,9 @@ from swipesift.modelling.classifiers import Classifier, Forest
 from swipesift.modelling.fraud_model import FraudModel
 from swipesift.modelling.inputs import ModelInputs
 from swipesift.modelling.training import train_models
+from swipesift.sources.parts import RowLog
 from swipesift.sources.workspace import materialize
-from swipesift.streaming.job import each_once, in_batches
+from swipesift.streaming.job import each_once
 from swipesift.streaming.spending import ProfiledJob
 
 # A small forest, since it is shipped to the executors again for every batch.
@@ -41,12 +42,13 @@ class LiveScoring(ProfiledJob):
     def __init__(self, spark: SparkSession, folder: str, id_column: str = "txn_id") -> None:
         super().__init__(spark, folder)
         self._id_column = id_column
-        self._scores = self.output("scores")
+        self._scores = RowLog(self.output("scores"))
+        self._model_in_use: FraudModel | None = None
 
     def start_from(self, history: DataFrame) -> None:
         """Store the cards' profiles and train a model, unless an earlier run has done so."""
         super().start_from(history)
-        if not self.output("model").versions():
+        if not self.output("model").exists():
             self.train(history)
 
     def train(
@@ -69,22 +71,22 @@ class LiveScoring(ProfiledJob):
         scored = model.score(with_row_features(known, LIVE.age_as_of), self._id_column)
         return scored.select(self._id_column, "cc_num", "amt", "score", "prediction")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        model = self.model()
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._model_in_use = self.model()
+        return super().start(stream, every)
 
-        def append(batch: DataFrame, batch_id: int) -> None:
-            # Scoring may scan its input twice, which must not run the stateful step twice.
-            scores = self.score(model, materialize(batch, "arrivals"))
-            # A replayed batch is written again, and readers take only one version per number.
-            with self._scores.new_version(number=batch_id) as version:
-                version.write("scores", scores)
+    def rows(self, stream: DataFrame) -> DataFrame:
+        return each_once(stream.select(self._id_column, *_SCORED_FIELDS), self._id_column)
 
-        arrivals = each_once(stream.select(self._id_column, *_SCORED_FIELDS), self._id_column)
-        return in_batches(arrivals, append)
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        # The stateful step has to run exactly once, also for a replayed batch that is then skipped.
+        arrivals = materialize(batch, "arrivals")
+        if self._scores.note().get("batch_id") != batch_id:
+            self._scores.append(self.score(self._model_in_use, arrivals), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Every transaction's score and prediction."""
-        return self._scores.read_all("scores")
+        return self._scores.read()
 
 
 def _as_if_live(history: DataFrame, age_as_of: datetime.date) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from swipesift.features import spending
 from swipesift.operators.lookup import matching
 from swipesift.sources.workspace import materialize
-from swipesift.streaming.job import StreamJob, each_once, in_batches
+from swipesift.streaming.job import BatchedJob, each_once
 
 
-class ProfiledJob(StreamJob):
+class ProfiledJob(BatchedJob):
     """A job that knows each card's spending from before the feed began."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -35,6 +34,8 @@ class CardStatistics(ProfiledJob):
     whose sums moved. It writes whole totals, so replaying it changes nothing.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._cards = self.table("cards", "cc_num")
@@ -45,16 +46,15 @@ class CardStatistics(ProfiledJob):
             untouched = self._profiles.read().withColumn("n_new", F.lit(0).cast("long"))
             self._cards.upsert(_statistics(untouched))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def rows(self, stream: DataFrame) -> DataFrame:
         payments = each_once(stream.select("txn_id", "cc_num", "amt").dropna(subset="cc_num"))
-        fed = payments.groupBy("cc_num").agg(*spending.summed_moments())
-        return in_batches(fed, self._update, "update")
+        return payments.groupBy("cc_num").agg(*spending.summed_moments())
 
     def result(self) -> DataFrame:
         """Per card: all its amounts, those from the feed, and their mean and deviation."""
         return self._cards.read()
 
-    def _update(self, batch: DataFrame, _batch_id: int) -> None:
+    def take(self, batch: DataFrame, batch_id: int) -> None:
         fed = materialize(batch, "fed-cards")
         both = fed.alias("fed").join(self.profiles_for(fed).alias("known"), "cc_num", "left")
         sums = (
@@ -76,14 +76,14 @@ class OutlierAlerts(ProfiledJob):
         super().__init__(spark, folder)
         self._alerts = self.table("alerts", "txn_id")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return in_batches(stream.select("txn_id", "cc_num", "amt").dropna(), self._raise)
+    def rows(self, stream: DataFrame) -> DataFrame:
+        return stream.select("txn_id", "cc_num", "amt").dropna()
 
     def result(self) -> DataFrame:
         """The alerts with the card's mean and deviation and the amount's z-score."""
         return self._alerts.read()
 
-    def _raise(self, batch: DataFrame, _batch_id: int) -> None:
+    def take(self, batch: DataFrame, batch_id: int) -> None:
         measured = spending.with_known_spending(batch, self.profiles_for(batch), "txn_id")
         outliers = measured.where(F.col("amt_is_outlier") == 1)
         alerts = outliers.select(*batch.columns, "avg_amt", "stddev_amt", "amt_zscore").distinct()

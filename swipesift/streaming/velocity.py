@@ -6,20 +6,20 @@ and each batch is a small run of the same sliced window that the batch feature u
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from swipesift.features.card_history import HOLDER_POSITION, with_velocity
 from swipesift.features.row_level import with_time
 from swipesift.operators.lookup import lookup, matching
 from swipesift.sources.keyed_tables import WITHDRAWN
+from swipesift.sources.parts import RowLog
 from swipesift.sources.workspace import materialize
-from swipesift.streaming.job import StreamJob, in_batches
+from swipesift.streaming.job import BatchedJob
 
 # A transaction as a point on its card's track, in the order by which points are sorted.
 _POINT = ("unix_time", "txn_id", *HOLDER_POSITION)
 
 
-class VelocityAlerts(StreamJob):
+class VelocityAlerts(BatchedJob):
     """Keeps one alert per pair of consecutive transactions that are too far apart.
 
     Besides the alerts, the job logs each point with the one before it as a hop, and stores each
@@ -30,23 +30,23 @@ class VelocityAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._alerts = self.table("alerts", "txn_id")
-        self._hops = self.output("hops")
+        self._hops = RowLog(self.output("hops"), "unix_time")
         self._newest = self.table("newest_points", "cc_num")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return in_batches(with_time(stream).select("cc_num", *_POINT), self._take)
+    def rows(self, stream: DataFrame) -> DataFrame:
+        return with_time(stream).select("cc_num", *_POINT)
 
     def result(self) -> DataFrame:
         """The standing alerts, each under the later transaction of its pair."""
         return self._alerts.read()
 
-    def _take(self, points: DataFrame, _batch_id: int) -> None:
+    def take(self, batch: DataFrame, batch_id: int) -> None:
         """Put points into their cards' tracks, and add, change or withdraw alerts to match.
 
         Points that are stored already change nothing. The alerts are written first and the
         newest points last, so a batch that stops between the writes can simply be run again.
         """
-        placed = points.dropna(subset=["cc_num", "unix_time"]).distinct()
+        placed = batch.dropna(subset=["cc_num", "unix_time"]).distinct()
         track = materialize(placed.withColumn("is_new", F.lit(True)), "new-points")
         if self._newest.exists():
             both = track.unionByName(self._stored_around(track)).groupBy("cc_num", *_POINT)
@@ -66,9 +66,8 @@ class VelocityAlerts(StreamJob):
                 (~is_alert).alias(WITHDRAWN),
             )
         )
-        with self._hops.new_version() as version:
-            start = F.struct(*(F.col("previous")[name].alias(name) for name in _POINT))
-            version.write("hops", changed.select("cc_num", *_POINT, start.alias("start")))
+        start = F.struct(*(F.col("previous")[name].alias(name) for name in _POINT))
+        self._hops.append(changed.select("cc_num", *_POINT, start.alias("start")))
         newest = track.groupBy("cc_num").agg(F.max(F.struct(*_POINT)).alias("point"))
         self._newest.upsert(newest.select("cc_num", "point.*"))
 
@@ -76,10 +75,10 @@ class VelocityAlerts(StreamJob):
         """Per card, the stored points from the one just before its earliest new point onwards."""
         earliest = new.groupBy("cc_num").agg(F.min("unix_time").alias("earliest"))
         earliest = materialize(earliest, "earliest-points")
-        # A literal bound lets the scan skip all older files by their statistics.
         overall = earliest.agg(F.min("earliest")).first()[0]
-        recent = self._hops.read_all("hops").where(F.col("unix_time") >= F.lit(overall))
-        hops = lookup(recent, earliest, ["cc_num"], spread_by="txn_id")
+        if overall is None:
+            return new
+        hops = lookup(self._hops.since(overall), earliest, ["cc_num"], spread_by="txn_id")
         ends = hops.where(F.col("unix_time") >= F.col("earliest")).select(
             "cc_num", F.inline(F.array(F.struct(*_POINT), "start"))
         )

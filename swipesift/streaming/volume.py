@@ -2,31 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from swipesift.features.row_level import with_time
 from swipesift.functions.clock import hour_start
 from swipesift.functions.money import from_cents, to_cents
-from swipesift.streaming.job import StreamJob, each_once, in_batches
+from swipesift.streaming.job import BatchedJob, each_once
 
 
-class HourlyVolume(StreamJob):
+class HourlyVolume(BatchedJob):
     """Keeps one row per hour, and corrects it whenever a late transaction falls into that hour.
 
     A batch writes whole totals instead of increments, so replaying it changes nothing.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._hours = self.table("hours", "hour_start")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def rows(self, stream: DataFrame) -> DataFrame:
         hour = hour_start(F.col("transaction_timestamp")).alias("hour_start")
         timed = with_time(stream).dropna(subset="transaction_timestamp")
         total = from_cents(F.coalesce(F.sum(to_cents(F.col("amt"))), F.lit(0)))
         hours = each_once(timed.select("txn_id", hour, "amt")).groupBy("hour_start")
-        totals = hours.agg(F.count("*").alias("n"), total.alias("total_amt"))
-        return in_batches(totals, lambda batch, _: self._hours.upsert(batch), "update")
+        return hours.agg(F.count("*").alias("n"), total.alias("total_amt"))
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        self._hours.upsert(batch)
 
     def result(self) -> DataFrame:
         """(hour_start, n, total_amt) for every hour that has transactions."""

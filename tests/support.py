@@ -39,10 +39,10 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, *further_tables):
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
+        for name in (*schemas.TABLES, *further_tables):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 

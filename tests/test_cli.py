@@ -1,12 +1,14 @@
 """The command line."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from swipesift.catalogue import QUERIES
 from swipesift.cli import COMMANDS, main
 from swipesift.modelling.inputs import ModelInputs
-from swipesift.plans import feedback, ingestion, stages, studies
+from swipesift.plans import feedback, ingestion, stages, studies, tuning
 from swipesift.plans.feature_store import CardFeatureTable
 from swipesift.sources.versions import OutputFolder
 from swipesift.streaming.spending import OutlierAlerts
@@ -67,6 +69,20 @@ def test_a_study_takes_its_inputs_from_a_feature_list(spark, small_dir, tmp_path
     assert [row.feature for row in ranking.orderBy("rank").collect()] == ["amt", "gender_F"]
 
 
+def test_tuning_takes_its_folds_from_the_options(spark, small_dir, tmp_path, monkeypatch):
+    quick = {"spaces": quick_models.SPACES[2:3], "validated": [quick_models.GRADIENT_BOOSTING]}
+    monkeypatch.setattr(tuning, "tune", partial(tuning.tune, **quick))
+    options = {"inputs": tmp_path / "inputs", "output": tmp_path / "tuned", "search-folds": 2}
+    assert _run("unscaled-matrix", **_raw_files(small_dir), output=tmp_path / "inputs") == 0
+    assert _run("tune", **options, **{"folds": 5, "test-share": 0.2}) == 1
+    assert _run("tune", **options, **{"folds": 3, "test-share": 0.2}) == 0
+    run = OutputFolder(spark, str(tmp_path / "tuned")).latest()
+    n_rows = run.read("best_settings").first().n_rows
+    assert [row.n_test for row in run.read("walk_forward").collect()] == [n_rows // 5] * 3
+    columns = run.read("trials/gradient_boosting").columns
+    assert [name for name in columns if "fold" in name] == ["f1_fold1", "f1_fold2"]
+
+
 def test_stored_tables_are_maintained(spark, awkward_dir, tmp_path):
     train, reviews = _raw_files(awkward_dir)["train"], f"{awkward_dir}/fraud_reviews.parquet"
     lines, labels, cards = (str(tmp_path / name) for name in ("lines", "labels", "cards"))

@@ -70,6 +70,26 @@ def test_a_folder_is_ingested_once_and_new_files_are_added(spark, tmp_path, outp
     assert sorted(output.read_all("files").collect()) == counts
 
 
+def test_a_file_may_come_again_corrected_grown_or_with_other_rows(spark, tmp_path, output):
+    def accepted_after(header, *amounts):
+        lines = [header, *(SOUND_LINE.replace("1.5", amount) for amount in amounts)]
+        (tmp_path / "delivery" / "a.csv").write_text("\n".join(lines))
+        judged = ingestion.ingest(ingestion.read_delivery(spark, f"{tmp_path}/delivery"), output)
+        assert judged.count() == len(amounts)
+        return sorted(row.amt for row in ingestion.accepted(output).collect())
+
+    # The wrong header and the corrupted amount are made up for the test.
+    (tmp_path / "delivery").mkdir()
+    header = ingestion.EXPECTED_HEADER
+    assert accepted_after(header) == []
+    assert output.latest().read("files").collect() == [("a.csv", 0, 0, 0)]
+    assert accepted_after("id,time", "1", "2") == []
+    assert accepted_after(header, "$", "1", "2") == [1, 2]
+    assert accepted_after(header, "1", "2", "2", "3") == [1, 2, 2, 3]
+    assert accepted_after(header, "1", "2", "2", "3") == [1, 2, 2, 3]
+    assert accepted_after(header, "4") == [1, 2, 2, 3, 4]
+
+
 def test_the_report_holds_what_the_single_queries_return(spark, awkward_dir, output):
     sections = by_key(queries.exploratory_report(spark, awkward_dir, output.root), "section")
     assert len(sections) == 21
@@ -257,3 +277,14 @@ def test_a_delivery_is_merged_whole_or_not_at_all_and_only_once(
     again = queries.refresh_card_features(spark, awkward_dir, output.root)
     assert table.deliveries() == ["train", "test"]
     assert_same_table(again.toArrow(), run_sql(duckdb_sql.REFRESH_CARD_FEATURES, awkward_dir))
+
+
+def test_a_delivery_may_come_again_grown_and_corrected(spark, awkward_dir, output):
+    raw, table = read_splits(spark, awkward_dir), CardFeatureTable(output)
+    busiest = raw["train"].groupBy("cc_num").count().orderBy(F.desc("count")).first().cc_num
+    mistaken = F.when(F.col("row_id") % 10 == 0, busiest).otherwise(F.col("cc_num"))
+    table.merge("train", raw["train"].where("row_id % 2 = 0").withColumn("cc_num", mistaken))
+    table.merge("test", raw["test"])
+    whole = queries.refresh_card_features(spark, awkward_dir, output.root)
+    assert_same_table(whole.toArrow(), run_sql(duckdb_sql.REFRESH_CARD_FEATURES, awkward_dir))
+    assert output.next_number() == 3

@@ -1,21 +1,24 @@
 """Reading checked inputs, and writing outputs that are never seen half done."""
 
+import csv
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from swipesift.errors import ConfigurationError, InputError
 from swipesift.operators.frames import local_table
 from swipesift.plans.ingestion import EXPECTED_HEADER
 from swipesift.session import gather
-from swipesift.sources import files, schemas
-from swipesift.sources.csv_files import read_lines
+from swipesift.sources import csv_files, files, parts, schemas
+from swipesift.sources.csv_files import read_lines, write_csv
 from swipesift.sources.keyed_tables import KeyedTable
 from swipesift.sources.tables import read_input, read_train, read_transactions
+from swipesift.sources.versions import OutputFolder
 from swipesift.sources.workspace import materialize, shared_folder, temporary_scratch
 from tests.made_up import SOUND_LINE, frame, transaction
-from tests.support import session_settings
+from tests.support import assert_same_table, session_settings
 
 
 def test_one_error_names_all_missing_inputs_and_columns(spark, tmp_path):
@@ -49,6 +52,43 @@ def test_a_csv_file_without_line_breaks_in_fields_is_parsed_by_several_tasks(spa
     assert table.groupBy("row_id", "job").count().collect() == [(7, 'Cook, "chief"', 100)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_csv_file_with_line_breaks_in_fields_is_parsed_by_several_tasks(
+    spark, sample_dir, tmp_path, as_if_large, line_end
+):
+    jobs = ["a\n\nb", '"\n"', "\n", 'one\r\n"two",\nthree\r', EXPECTED_HEADER + "\n"] * 200
+    rows = read_train(spark, sample_dir).union(frame(spark, [transaction(0, job=job) for job in jobs]))
+    with open(tmp_path / "txn_train.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([["", *rows.columns[1:]], *rows.collect()])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        table = read_train(spark, str(tmp_path))
+    assert len(table.inputFiles()) > 1
+    assert_same_table(table.toArrow(), rows.replace("", None).toArrow())
+
+
+@pytest.mark.parametrize("n_lines", [1, 2])
+def test_stray_quotes_stop_the_read_instead_of_swallowing_rows(spark, tmp_path, n_lines):
+    # The corrupted lines are made up for the test.
+    lines = [EXPECTED_HEADER, *[SOUND_LINE.replace("Cook", 'Co"ok'), SOUND_LINE] * n_lines]
+    (tmp_path / "txn_train.csv").write_text("\n".join(lines))
+    with pytest.raises(SparkRuntimeException, match="Broken quoting in txn_train.csv, line 2"):
+        read_train(spark, str(tmp_path))
+
+
+def test_an_export_replaces_the_one_before_and_ends_records_in_crlf(spark, tmp_path, monkeypatch):
+    def export(rows):
+        write_csv(local_table(spark, rows, "n int, note string").coalesce(1), f"{tmp_path}/out.csv")
+        return [path.read_bytes() for path in sorted(tmp_path.glob("out.csv/*.csv"))]
+
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 2)
+    assert len(export([(n, "old") for n in range(9)])) == 5
+    assert export([(1, "a\nb"), (2, None), (3, ' "c", ')]) == [
+        b'n,note\r\n1,"a\nb"\r\n2,\r\n',
+        b'n,note\r\n3," ""c"", "\r\n',
+    ]
+    assert export([]) == [b"n,note\r\n"]
+
+
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     folder = tmp_path / "txn_train.csv"
     folder.mkdir()
@@ -82,8 +122,8 @@ def test_a_rerun_replaces_the_output_and_a_failed_run_does_not(spark, output):
 
 
 def test_a_keyed_table_follows_upserts_and_withdrawals_across_snapshots(spark, output):
-    table, expected = KeyedTable(output, ["key"], snapshot_every=3), {}
-    for step in range(6):
+    table, expected = KeyedTable(output, ["key"], max_parts=3), {}
+    for step in range(8):
         changes = [(step, step, False), (100, step, False), (step - 2, 0, step % 2 == 0)]
         table.upsert(local_table(spark, changes, "key int, value int, withdrawn boolean"))
         for key, value, withdrawn in changes:
@@ -94,6 +134,43 @@ def test_a_keyed_table_follows_upserts_and_withdrawals_across_snapshots(spark, o
     assert dict(table.read().collect()) == expected | {200: -1}
 
 
+def test_small_changes_leave_a_large_snapshot_alone(spark, output):
+    table = KeyedTable(output, ["id"], max_parts=3)
+    table.upsert(spark.range(200_000))
+    snapshot = set(table.read().inputFiles())
+    for step in range(1, 7):
+        table.upsert(spark.range(-step, 1 - step))
+    assert snapshot < set(table.read().inputFiles())
+    assert table.read().count() == 200_006
+
+
+def test_the_current_version_is_found_without_listing_all(spark, tmp_path, monkeypatch):
+    (tmp_path / "_finished").mkdir()
+    for number in range(3_000):
+        (tmp_path / "_finished" / f"{number:08d}").write_text(f'{{"name": "{number:08d}-x"}}')
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *given: probes.append(given) or exists(*given))
+    folder = OutputFolder(spark, str(tmp_path))
+    assert folder.latest().number == 2_999 and len(probes) < 50
+    probes.clear()
+    assert folder.next_number() == 3_000 and len(probes) == 1
+
+
+def test_a_log_reads_few_files_at_any_age_and_expires_only_its_own(spark, tmp_path, monkeypatch):
+    def day(number):
+        return spark.range(number, number + 1, numPartitions=1).selectExpr("id * 86400 AS time")
+
+    monkeypatch.setattr(parts, "GRACE_VERSIONS", 2)
+    earlier, log = (parts.RowLog(OutputFolder(spark, str(tmp_path)), "time", max_parts=4) for _ in "12")
+    earlier.append(day(0))
+    for number in range(1, 30):
+        log.append(day(number))
+        assert len(log.since((number - 1) * 86_400).inputFiles()) <= 5
+    assert (log.read().count(), log.since(10 * 86_400).count()) == (30, 20)
+    assert len(list(tmp_path.glob("0*"))) <= 8
+    assert earlier.folder.version(0).read("added").count() == 1
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

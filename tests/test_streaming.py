@@ -112,6 +112,29 @@ def test_late_rows_add_change_and_withdraw_velocity_alerts(spark, tmp_path):
     assert alerts_after(5, minutes=40, lat=None) == {}
 
 
+@pytest.mark.parametrize("job_type", [*JOBS, LiveScoring], ids=lambda job_type: job_type.__name__)
+def test_an_empty_inbox_gives_an_empty_table(spark, awkward_dir, tmp_path, job_type):
+    source = "score_log" if job_type is ModelMonitor else "txn_feed"
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.TABLES[source])
+    job = job_type(spark, str(tmp_path / "job"))
+    if isinstance(job, ProfiledJob):
+        job.start_from(read_train(spark, awkward_dir))
+    before = job.catch_up(inbox.stream)
+    assert (before.where("n_new > 0") if job_type is CardStatistics else before).isEmpty()
+    inbox.deliver(pq.read_table(f"{awkward_dir}/{source}.parquet"))
+    after = job.catch_up(inbox.stream)
+    assert after.dtypes == before.dtypes and not after.isEmpty()
+
+
+def test_velocity_alerts_stay_right_over_many_batches(spark, awkward_dir, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "inbox"), VelocityAlerts(spark, str(tmp_path / "job"))
+    for part in _shuffled_parts(awkward_dir, "txn_feed", 15):
+        inbox.deliver(part)
+    alerts = job.catch_up(stream_input(spark, str(tmp_path / "inbox"), schemas.FEED, 1))
+    assert_same_table(alerts.toArrow(), run_sql(duckdb_sql.STREAM_VELOCITY_ALERTS, awkward_dir))
+    assert len(job.output("hops").latest().note()["parts"]) < 5
+
+
 def test_a_running_job_picks_up_later_deliveries(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path / "inbox"), HourlyVolume(spark, str(tmp_path / "job"))
     query = job.start(inbox.stream, every="100 milliseconds")
