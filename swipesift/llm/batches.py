@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside tasks, on slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -21,6 +23,9 @@ SLICE_BYTES = 4 * 1024 * 1024
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
+# Records to be shuffled, each with its bucket.
+Parcels = Iterator[tuple[np.ndarray, Columns]]
+
 
 def with_computed_columns(
     rows: DataFrame,
@@ -75,56 +80,48 @@ def by_size(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Batches:
             yield batch[part]
 
 
-def whole_groups(batches: Batches, key: str) -> Batches:
-    """Re-cut batches that are sorted by `key` so that no group is split. Groups must be bounded."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group or (waiting and waiting[-1][key][0].as_py() != keys[0]):
-            yield pa.concat_batches([*waiting, batch[:last_group]])
-            waiting = []
-        waiting.append(batch[last_group:])
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def exchange(
     rows: DataFrame,
-    send: Callable[[Batches], Iterable[tuple[np.ndarray, Columns]]],
+    senders: Sequence[Callable[[Batches], Parcels]],
     record_ddl: str,
-    receive: Callable[[pa.RecordBatch], Iterable[Columns]],
+    receive: Callable[[Batches], Iterable[Columns]],
     result_ddl: str,
 ) -> DataFrame:
-    """Shuffle small records in bulk, as one Spark row per batch and bucket.
+    """Shuffle small records in bulk, as one Spark row per batch and bucket, once per sender.
 
-    `send` yields records with the bucket of each. `receive` gets all records of one bucket at a
-    time, so the caller must choose enough buckets.
+    The first sender reads the partitions of `rows`. Each later one, and at last `receive`, is
+    called once per bucket, with the records that were sent there.
     """
     record = StructType.fromDDL(record_ddl)
     arrow_record = to_arrow_schema(record)
-    parcel = StructType([StructField(each.name, ArrayType(each.dataType)) for each in record])
+    lists = [StructField(each.name, ArrayType(each.dataType)) for each in record]
 
-    def pack(batches: Batches) -> Iterator[Columns]:
+    def packed(send: Callable[[Batches], Parcels], batches: Batches) -> Iterator[Columns]:
         for buckets, columns in send(batches):
             order = np.argsort(buckets, kind="stable")
             starts, lengths = arrays.runs(arrays.changes(buckets[order]))
             offsets = arrays.offsets_of(lengths).astype(np.int32)
-            records = _as_batch(columns, arrow_record).take(order)
-            lists = {name: pa.ListArray.from_arrays(offsets, records[name]) for name in record.names}
-            yield {"bucket": buckets[order[starts]], **lists}
-
-    def unpack(batches: Batches) -> Iterator[Columns]:
-        for batch in whole_groups(batches, "bucket"):
-            for start, length in zip(*arrays.runs(arrays.changes(batch["bucket"].to_numpy()))):
-                parcels = batch.slice(start, length)
-                yield from receive(
-                    pa.record_batch({name: parcels[name].flatten() for name in record.names})
-                )
-
-    parcels = map_batches(rows, pack, parcel.add("bucket", "long"))
-    delivered = parcels.repartition("bucket").sortWithinPartitions("bucket")
-    return map_batches(delivered, unpack, result_ddl)
+            sent = _as_batch(columns, arrow_record).take(order)
+            fields = {name: pa.ListArray.from_arrays(offsets, sent[name]) for name in record.names}
+            yield fields | {"bucket": buckets[order[starts]]}
+
+    for hop, send in enumerate(senders):
+        work = partial(packed, partial(_per_bucket, send) if hop else send)
+        parcels = map_batches(rows, work, StructType([*lists]).add("bucket", "long"))
+        rows = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    return map_batches(rows, partial(_per_bucket, receive), result_ddl)
+
+
+def _per_bucket(work: Callable[[Batches], Iterable], batches: Batches) -> Iterator:
+    def unpacked() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            buckets, parcels = batch["bucket"].to_numpy(), batch.drop_columns(["bucket"])
+            for start, length in zip(*arrays.runs(arrays.changes(buckets))):
+                fields = [column.flatten() for column in parcels.slice(start, length).columns]
+                yield buckets[start], pa.record_batch(fields, parcels.schema.names)
+
+    for _, in_bucket in groupby(unpacked(), lambda entry: entry[0]):
+        yield from work(records for _, records in in_bucket)
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

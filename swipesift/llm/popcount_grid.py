@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.llm.batches import Batches, Columns, exchange, map_batches
+from swipesift.llm.batches import Batches, Columns, Parcels, exchange, map_batches
 from swipesift.operators import arrays
 
 _ENTRIES_AT_ONCE = 1 << 20
@@ -89,13 +89,13 @@ class GridJoin:
         n_buckets = max(4 * n_tasks, 2 * n_entries // _ENTRIES_AT_ONCE)
         crowded = spark.sparkContext.broadcast(self._crowded_cells(points, grids))
 
-        def send(batches: Batches) -> Iterator[tuple[np.ndarray, Columns]]:
+        def send(batches: Batches) -> Parcels:
             for entries in self._entries(batches, grids):
                 for tiled in _tiled(entries, *crowded.value):
                     yield tiled["cell"] % n_buckets, tiled
 
         record = "cell long, fingerprint long, is_visitor boolean"
-        return exchange(points, send, record, self._link, "a long, b long")
+        return exchange(points, [send], record, self._link, "a long, b long")
 
     def _entries(self, batches: Batches, grids: list[np.ndarray]) -> Iterator[Columns]:
         step = _ENTRIES_AT_ONCE // 64
@@ -124,7 +124,8 @@ class GridJoin:
         table = crowded.orderBy(F.desc("n_parts")).limit(_MAX_CROWDED_CELLS).toArrow().sort_by("cell")
         return table["cell"].to_numpy(), table["n_parts"].to_numpy()
 
-    def _link(self, bucket: pa.RecordBatch) -> Iterator[Columns]:
+    def _link(self, records: Batches) -> Iterator[Columns]:
+        bucket = pa.concat_batches(list(records))
         cells, is_visitor = bucket["cell"].to_numpy(), np.asarray(bucket["is_visitor"])
         order = np.argsort(cells & ~1 | is_visitor)
         fingerprints = bucket["fingerprint"].to_numpy()[order]

@@ -8,14 +8,15 @@ The suffix array of the corpus is never built in one piece. Equal windows have e
    it. The stretches of a long copy mostly have one owner, so they travel as one passage.
 3. Each task sorts the suffixes of its passages and reports the windows that are not the first.
 
-An anchor with too many windows for one task has no owner. Its windows are sorted where they are
-read, and only the locally first ones travel on, each to the task that its own hash names.
+An anchor with too many windows for one task is split between several owners. What is first at
+each of them travels once more, window by window, to the task that the window's own hash names.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from swipesift.llm.batches import (
     Batches,
     Columns,
+    Parcels,
     by_size,
     exchange,
     map_batches,
@@ -43,10 +45,9 @@ _RESULT = (
     "kept_bytes binary, kept_text string"
 )
 
-_PLAIN, _PERIODIC, _FLOODING = range(3)
-_NO_OWNER = 0
+_PLAIN, _PERIODIC, _SPLIT = range(3)
 _OWNED_BYTES = 1024
-_SORTED_BYTES = 1 << 20
+_SORTED_BYTES = 1 << 18
 
 # A sample finds the anchors that are too frequent even to be counted in one task. It only
 # decides where work is done. The list is broadcast, and so has a bound.
@@ -54,16 +55,15 @@ _SAMPLE_SHARE = 1 / 256
 _FLOOD_IN_SAMPLE = 16
 _MAX_FLOODING_ANCHORS = 1_000_000
 
-Parcels = Iterator[tuple[np.ndarray, Columns]]
-
 
 @dataclass(frozen=True)
 class DedupSettings:
-    """`min_bytes` is the length of a window. The other two only decide how work is divided."""
+    """`min_bytes` is the length of a window. The others only decide how work is divided."""
 
     min_bytes: int = 100
     max_windows_per_anchor: int = 1 << 15
     corpus_bytes_per_bucket: int = 4 * 1024 * 1024
+    max_unsorted_bytes: int = 16 * 1024 * 1024
 
     def __post_init__(self) -> None:
         # From about a kilobyte on there are strings whose hashes collide under every base.
@@ -130,23 +130,39 @@ class _Search:
 
         def send(batches: Batches) -> Parcels:
             for found in self._anchors(batches):
-                anchors, floods = found["anchor"], np.isin(found["anchor"], flooding.value)
-                anywhere = arrays.scramble(anchors ^ found["place"] ^ found["version"])
-                kinds = np.where(floods, _FLOODING, found["is_periodic"]).astype(np.int8)
-                buckets = (np.where(floods, anywhere, anchors) >> 32) % self.n_buckets
-                yield buckets, found | {"tag": anchors.astype(np.int32), "kind": kinds}
+                n_windows = flooding.value.reindex(found["anchor"], fill_value=0).to_numpy()
+                part, is_split = self._split(found, n_windows)
+                anchors = arrays.scramble(found["anchor"] + part)
+                kinds = np.where(is_split, _SPLIT, found["is_periodic"]).astype(np.int8)
+                counted = found | {"tag": anchors.astype(np.int32), "kind": kinds}
+                yield (anchors >> 32) % self.n_buckets, counted
 
-        return exchange(texts, send, _ANCHORS, self._name_owners, _CANDIDATES)
+        return exchange(texts, [send], _ANCHORS, self._name_owners, _CANDIDATES)
 
     def repeats(self, suspects: DataFrame) -> DataFrame:
-        """The runs of windows that also start earlier, among the candidates `found` per document."""
-        return exchange(suspects, self._send_passages, _PASSAGES, self._sort_passages, _REPEATS)
-
-    def _flooding_anchors(self, texts: DataFrame) -> np.ndarray:
-        sampled = map_batches(texts.sample(_SAMPLE_SHARE, seed=0), self._anchors, "anchor long")
-        frequent = sampled.groupBy("anchor").count().where(F.col("count") >= _FLOOD_IN_SAMPLE)
-        most_frequent = frequent.orderBy(F.desc("count")).limit(_MAX_FLOODING_ANCHORS)
-        return most_frequent.toArrow()["anchor"].to_numpy()
+        """The runs of windows that also start earlier, among the candidates `found` per row."""
+        senders = [self._send_passages, self._sort_at_owners]
+        return exchange(suspects, senders, _PASSAGES, self._sort_last_windows, _REPEATS)
+
+    def _flooding_anchors(self, texts: DataFrame) -> pd.Series:
+        """The estimated number of windows, by anchor."""
+        sample = texts.sample(_SAMPLE_SHARE, seed=0)
+        anchors = map_batches(sample, self._anchors, "anchor long, n_windows long")
+        estimate = (F.sum("n_windows") / _SAMPLE_SHARE).cast("long").alias("estimate")
+        counts = anchors.groupBy("anchor").agg(F.count("*").alias("n"), estimate)
+        frequent = counts.where(F.col("n") >= _FLOOD_IN_SAMPLE).orderBy(F.desc("estimate"))
+        table = frequent.limit(_MAX_FLOODING_ANCHORS).toArrow()
+        return pd.Series(table["estimate"].to_numpy(), table["anchor"].to_numpy())
+
+    def _split(self, stretches: Columns, n_windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each stretch's part of an anchor with so many windows, and whether there are several.
+
+        The number of parts is a power of two, so neighbouring anchors mostly split alike.
+        """
+        excess = np.maximum(n_windows / max(1, self.settings.max_windows_per_anchor), 1)
+        n_parts = 1 << np.ceil(np.log2(excess)).astype(np.int64)
+        section = _document_hashes(stretches) + (stretches["start"] >> 16)
+        return arrays.scramble(section) & (n_parts - 1), n_parts > 1
 
     def _documents(self, batch: pa.RecordBatch) -> Passages:
         zeros, content = np.zeros(len(batch), np.int64), Ragged.from_binary(batch["content"])
@@ -163,64 +179,96 @@ class _Search:
                 found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
                 yield found | {"version": found["version"] >> 32}
 
-    def _name_owners(self, bucket: pa.RecordBatch) -> Iterator[Columns]:
-        records = {name: bucket[name].to_numpy() for name in bucket.schema.names}
-        order = np.argsort(records["tag"])
-        order = order[records["kind"][order] != _FLOODING]
-        starts, lengths = arrays.runs(arrays.changes(records["tag"][order]))
+    def _name_owners(self, batches: Batches) -> Iterator[Columns]:
+        """The owners of a split anchor are odd, and all others even."""
+        bucket = pa.concat_batches(list(batches))
+        order = np.argsort(bucket["tag"].to_numpy())
+        found = {name: bucket[name].to_numpy()[order] for name in bucket.schema.names}
+        _, lengths = arrays.runs(arrays.changes(found["tag"]))
+        is_wanted = np.repeat(lengths > 1, lengths) | (found["kind"] != _PLAIN)
+        found = {name: values[is_wanted] for name, values in found.items()}
+        starts, lengths = arrays.runs(arrays.changes(found["tag"]))
 
         def per_anchor(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-            return np.repeat(combine.reduceat(values[order], starts, dtype=np.int64), lengths)
+            return np.repeat(combine.reduceat(values, starts, dtype=np.int64), lengths)
 
         # The document ranks first, so that neighbouring anchors of a copy choose the same one.
-        documents = arrays.scramble(records["place"] ^ records["version"].astype(np.int64) << 32)
-        sites = documents << 24 | records["start"] // _OWNED_BYTES
-        is_hot = per_anchor(np.add, records["n_windows"]) > self.settings.max_windows_per_anchor
-        owners, is_wanted = np.full(len(bucket), _NO_OWNER), np.ones(len(bucket), bool)
-        owners[order] = np.where(is_hot, _NO_OWNER, arrays.scramble(per_anchor(np.minimum, sites)))
-        is_wanted[order] = per_anchor(np.add, 1 + (records["kind"] == _PERIODIC)) > 1
-        yield {name: values[is_wanted] for name, values in (records | {"owner": owners}).items()}
+        site = per_anchor(np.minimum, _document_hashes(found) << 24 | found["start"] // _OWNED_BYTES)
+        part, is_split = self._split(found, per_anchor(np.add, found["n_windows"]))
+        owners = arrays.scramble(arrays.scramble(site) + part) << 1
+        yield found | {"owner": owners | (is_split | (found["kind"] == _SPLIT))}
 
     def _send_passages(self, batches: Batches) -> Parcels:
         for batch in by_size(batches, "content"):
             documents = self._documents(batch)
             runs, owners = _join_neighbours(batch["found"], documents.whole().n_windows)
-            is_owned = owners != _NO_OWNER
-            owned = documents.excerpts(Runs(*(column[is_owned] for column in runs)))
-            yield self._parcels(replace(owned, owner=owners[is_owned]))
-            ownerless = Runs(*(column[~is_owned] for column in runs))
-            for passages in documents.in_slices(ownerless, _SORTED_BYTES):
-                yield from self._send_first_windows(passages)
-
-    def _send_first_windows(self, passages: Passages) -> Parcels:
-        """Local repeats are settled, and travel without their text. Each other window goes alone."""
-        repeats, firsts = passages.find_repeats()
-        settled = _locate(passages, repeats)
-        anywhere, no_text = settled["version"] ^ settled["place"], pa.nulls(len(repeats.start))
-        yield anywhere % self.n_buckets, settled | {"owner": anywhere, "content": no_text}
-
-        hashes = PrefixHashes(passages.content.values).sliding(passages.window)
-        own = np.repeat(firsts.passage, firsts.n_windows)
-        starts = arrays.ranges(firsts.start, firsts.n_windows)
-        owners = arrays.scramble(hashes[passages.content.offsets[own] + starts])
-        for part in arrays.slices(np.full(len(own), passages.window), 4 * _SORTED_BYTES):
-            windows = passages.excerpts(Runs(own[part], starts[part], np.ones_like(own[part])))
-            yield self._parcels(replace(windows, owner=owners[part]))
-
-    def _parcels(self, passages: Passages) -> tuple[np.ndarray, Columns]:
-        travelling = {"owner": passages.owner, "content": passages.content.to_binary()}
-        return passages.owner % self.n_buckets, _locate(passages, passages.whole()) | travelling
-
-    def _sort_passages(self, bucket: pa.RecordBatch) -> Iterator[Columns]:
-        yield bucket.filter(bucket["content"].is_null())
-        bucket = bucket.drop_null().sort_by("owner")
-        window = self.settings.min_bytes
-        sizes = bucket["n_windows"].to_numpy() + window
-        for part in arrays.group_slices(bucket["owner"].to_numpy(), sizes, _SORTED_BYTES // 4):
-            rows = bucket[part]
-            columns = (rows[name].to_numpy() for name in ("owner", "place", "version", "start"))
-            passages = Passages(window, *columns, Ragged.from_binary(rows["content"]))
-            yield _locate(passages, passages.find_repeats()[0])
+            yield self._addressed(_records(replace(documents.excerpts(runs), owner=owners)))
+
+    def _sort_at_owners(self, batches: Batches) -> Parcels:
+        """Repeats are settled, and go on without their text. So are the firsts of whole anchors."""
+        for settled, firsts in self._sorted(batches):
+            documents, no_text = _document_hashes(settled), pa.nulls(len(settled["start"]))
+            yield self._addressed(settled | {"owner": documents, "content": no_text})
+            unsettled = Runs(*(column[firsts.owner % 2 == 1] for column in firsts.whole()))
+            for passages in firsts.in_slices(unsettled, _SORTED_BYTES // 2):
+                yield self._addressed(_records(_single_windows(passages)))
+
+    def _sort_last_windows(self, batches: Batches) -> Iterator[Columns]:
+        return (settled for settled, _ in self._sorted(batches))
+
+    def _sorted(self, batches: Batches) -> Iterator[tuple[Columns, Passages]]:
+        """The repeats of a bucket and, with the last of them, its first windows.
+
+        A bucket that outgrows memory is sorted as it arrives, and only its firsts are held on to.
+        """
+        held, room = [], self.settings.max_unsorted_bytes
+        for batch in batches:
+            held.append(batch)
+            room -= batch.nbytes
+            if room < 0:
+                settled, firsts = self._sort(pa.concat_batches(held))
+                yield settled, self._passages(firsts[:0])
+                held, room = [firsts], max(self.settings.max_unsorted_bytes, firsts.nbytes)
+        settled, firsts = self._sort(pa.concat_batches(held))
+        yield settled, self._passages(firsts)
+
+    def _sort(self, records: pa.RecordBatch) -> tuple[Columns, pa.RecordBatch]:
+        settled, firsts = [records.filter(records["content"].is_null())], [records[:0]]
+        records = records.drop_null().sort_by("owner")
+        sizes = records["n_windows"].to_numpy() + self.settings.min_bytes
+        for part in arrays.group_slices(records["owner"].to_numpy(), sizes, _SORTED_BYTES):
+            passages = self._passages(records[part])
+            repeats, first_runs = passages.find_repeats()
+            settled.append(_locate(passages, repeats))
+            firsts.append(pa.record_batch(_records(passages.excerpts(first_runs)), schema=records.schema))
+        names = ("place", "version", "start", "n_windows")
+        runs = {name: np.concatenate([part[name] for part in settled]) for name in names}
+        return runs, pa.concat_batches(firsts)
+
+    def _passages(self, records: pa.RecordBatch) -> Passages:
+        columns = (records[name].to_numpy() for name in ("owner", "place", "version", "start"))
+        return Passages(self.settings.min_bytes, *columns, Ragged.from_binary(records["content"]))
+
+    def _addressed(self, records: Columns) -> tuple[np.ndarray, Columns]:
+        return (records["owner"] >> 1) % self.n_buckets, records
+
+
+def _document_hashes(records: Columns) -> np.ndarray:
+    return arrays.scramble(arrays.scramble(records["version"]) ^ records["place"])
+
+
+def _single_windows(passages: Passages) -> Passages:
+    """Every window as a passage of its own, which its hash owns."""
+    every = passages.whole()
+    own, starts = every.passage.repeat(every.n_windows), arrays.ranges(*every[1:])
+    hashes = PrefixHashes(passages.content.values).sliding(passages.window)
+    owners = arrays.scramble(hashes[passages.content.offsets[own] + starts])
+    return replace(passages.excerpts(Runs(own, starts, np.ones_like(own))), owner=owners)
+
+
+def _records(passages: Passages) -> Columns:
+    travelling = {"owner": passages.owner, "content": passages.content.to_binary()}
+    return _locate(passages, passages.whole()) | travelling
 
 
 def _locate(passages: Passages, runs: Runs) -> dict[str, np.ndarray]:

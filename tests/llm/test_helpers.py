@@ -1,12 +1,12 @@
 """Slicing, regrouping and the deterministic range sort."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from swipesift.llm import ranges
-from swipesift.llm.batches import whole_groups
+from swipesift.llm.batches import exchange
 from swipesift.operators import arrays
+from tests.support import session_settings
 
 
 def test_slices_respect_the_limit_and_keep_large_items():
@@ -14,10 +14,18 @@ def test_slices_respect_the_limit_and_keep_large_items():
     assert [(part.start, part.stop) for part in parts] == [(0, 2), (2, 3), (3, 6), (6, 7)]
 
 
-def test_no_group_is_split_between_batches():
-    batches = (pa.record_batch({"key": keys}) for keys in ([1, 1], [1], [2], [2, 3, 4], [4, 4], [5]))
-    regrouped = [batch["key"].to_pylist() for batch in whole_groups(batches, "key")]
-    assert regrouped == [[1, 1, 1], [2, 2, 3], [4, 4, 4], [5]]
+def test_an_exchange_delivers_each_bucket_whole_at_every_hop(spark):
+    def by_remainder(modulus):
+        return lambda batches: ((each["id"].to_numpy() % modulus, each) for each in batches)
+
+    def totals(batches):
+        ids = np.concatenate([each["id"] for each in batches])
+        yield {"least": [ids.min()], "n": [len(ids)]}
+
+    senders = [by_remainder(7), by_remainder(3)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = exchange(spark.range(300), senders, "id long", totals, "least long, n long").collect()
+    assert sorted(found) == [(0, 100), (1, 100), (2, 100)]
 
 
 def test_ranges_are_ordered_even_and_independent_of_the_layout(spark):

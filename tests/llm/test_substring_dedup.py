@@ -11,6 +11,7 @@ from swipesift.llm.substring_dedup import DedupSettings, remove_repeats
 from swipesift.llm.suffix_sort import BASES, Suffixes
 from tests.llm.brute_force import removed_bytes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clutter
+from tests.support import session_settings
 
 
 def random_suffixes(seed):
@@ -71,7 +72,13 @@ def test_copies_passages_and_periods(spark, max_windows):
 
 def test_anchors_that_flood_the_sample(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_SAMPLE_SHARE", 0.5)
-    assert_exact(spark, patchwork(), DedupSettings())
+    assert_exact(spark, patchwork(), DedupSettings(max_windows_per_anchor=300))
+
+
+def test_buckets_that_are_sorted_as_they_arrive(spark):
+    settings = DedupSettings(max_windows_per_anchor=300, max_unsorted_bytes=1_000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert_exact(spark, patchwork(), settings)
 
 
 @pytest.mark.parametrize("min_bytes", [4, 13, 20])
