@@ -62,7 +62,9 @@ def fit_boosted(
         steps: list[list[Step]] = [[] for _ in sets]
         while max(map(len, steps)) < _STEPS_PER_UPDATE and any(each.is_growing for each in growers):
             steps = grow_level(passes, steps)
-        passes.update(lambda number, state: state.after(steps[number]))
+        # As part of the lineage, the steps would otherwise travel with every later task.
+        taken = context.broadcast(steps)
+        passes.update(lambda number, state: state.after(taken.value[number]))
 
     with Passes(sets, lambda n, rows: BoostedBlock.at_roots(rows, points.value[n], priors[n])) as passes:
         while any(grower.is_growing for grower in growers):

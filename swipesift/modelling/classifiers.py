@@ -5,12 +5,10 @@ from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.ml.classification import RandomForestClassifier
-
 from swipesift.modelling.balancing import ClassCounts
 from swipesift.modelling.boosting import Recipe, fit_boosted
 from swipesift.modelling.fitted import BoostedTrees, Fitted, FittedForest, LinearModel
-from swipesift.modelling.forest import fit_forest
+from swipesift.modelling.forest import ForestEstimator, fit_forest
 from swipesift.modelling.logistic import Penalised, fit_logistic
 from swipesift.modelling.training_set import TrainingSet
 
@@ -92,8 +90,8 @@ class Forest(Classifier):
             for place, each in enumerate(cohort)
         }
 
-    def _estimator(self, seed: int) -> RandomForestClassifier:
-        return RandomForestClassifier(
+    def _estimator(self, seed: int) -> ForestEstimator:
+        return ForestEstimator(
             numTrees=self.trees,
             maxDepth=self.max_depth or _DEEPEST_TREE,
             minInstancesPerNode=self.min_leaf,
@@ -116,7 +114,7 @@ class _Boosting(Classifier):
 
     @property
     def cohort(self) -> Hashable:
-        return self.name, self.split_points
+        return "boosting", self.split_points
 
     @classmethod
     def fit_together(cls, sets: Sequence[TrainingSet], cohort: Sequence[Self], seed: int) -> Fits:

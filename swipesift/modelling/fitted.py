@@ -7,7 +7,10 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,11 +68,19 @@ class FittedTrees(Fitted):
         """Each input's share of the gain of all splits; unused ones at the end may be left out."""
 
 
+class ForestModel(RandomForestClassificationModel):
+    """MLlib's forest. As a cached property, `trees` takes seconds whenever a model is wrapped."""
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return list(map(DecisionTreeClassificationModel, self._call_java("trees")))
+
+
 @dataclass(frozen=True)
 class FittedForest(FittedTrees):
     """A random forest, which MLlib scores and stores."""
 
-    model: RandomForestClassificationModel
+    model: ForestModel
 
     def with_probability(self, vectors: DataFrame) -> DataFrame:
         score = vector_to_array("probability")[1].alias("score")
@@ -83,7 +94,8 @@ class FittedForest(FittedTrees):
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FittedForest":
-        return cls(RandomForestClassificationModel.load(folder))
+        stored = spark._jvm.org.apache.spark.ml.classification.RandomForestClassificationModel
+        return cls(ForestModel(stored.load(folder)))
 
 
 class _LogOddsModel(Fitted):

@@ -1,12 +1,12 @@
 """Random forests by MLlib, with a bound on the rows that a node needs to be split."""
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.features.encoder import FEATURES
 from swipesift.functions.labels import LABEL
-from swipesift.modelling.fitted import FittedForest
+from swipesift.modelling.fitted import FittedForest, ForestModel
 from swipesift.modelling.training_set import TrainingSet
 from swipesift.sources import files
 from swipesift.sources.workspace import shared_folder
@@ -15,20 +15,25 @@ from swipesift.sources.workspace import shared_folder
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def fit_forest(rows: TrainingSet, estimator: RandomForestClassifier, min_split: int) -> FittedForest:
+class ForestEstimator(RandomForestClassifier):
+    """MLlib's estimator, giving a `ForestModel`."""
+
+    def _create_model(self, java_model: object) -> ForestModel:
+        return ForestModel(java_model)
+
+
+def fit_forest(rows: TrainingSet, estimator: ForestEstimator, min_split: int) -> FittedForest:
     """Train with balanced classes. A row counts as often as its tree's bootstrap sample holds it."""
     # Only the ratio matters to a forest, and whole weights add up exactly in any order.
     weight = rows.counts.positive_weights().column().alias("weight")
     label = F.col(LABEL).alias("label", metadata=_LABEL_METADATA)
     model = estimator.setWeightCol("weight").fit(rows.vectors.select(FEATURES, label, weight))
     if min_split > 2 * estimator.getMinInstancesPerNode():
-        model = _without_small_splits(rows.vectors.sparkSession, model, min_split)
+        return _without_small_splits(rows.vectors.sparkSession, model, min_split)
     return FittedForest(model)
 
 
-def _without_small_splits(
-    spark: SparkSession, model: RandomForestClassificationModel, min_split: int
-) -> RandomForestClassificationModel:
+def _without_small_splits(spark: SparkSession, model: ForestModel, min_split: int) -> FittedForest:
     """Turn the nodes with too few rows into leaves, by editing the stored table of nodes.
 
     MLlib bounds only leaves. No split depends on those below it, so cutting afterwards gives the
@@ -43,4 +48,4 @@ def _without_small_splits(
         spark.read.parquet(f"{full}/data").withColumn("nodeData", edited).write.parquet(f"{cut}/data")
         for unchanged in ("metadata", "treesMetadata"):
             files.rename(spark, f"{full}/{unchanged}", f"{cut}/{unchanged}")
-        return RandomForestClassificationModel.load(cut)
+        return FittedForest.load(spark, cut)

@@ -62,8 +62,9 @@ def fit_each(
         for number in range(len(sets))
     }
     # Each single fit caches the rows, so more of them than keep the cluster busy only cost memory.
-    n_slots = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    at_once = math.ceil(n_slots / max(rows.n_tasks for rows in sets))
+    # On a small one, their long tasks must also leave room for the short ones of shared passes.
+    cores, n_tasks = spark.sparkContext.defaultParallelism, max(rows.n_tasks for rows in sets)
+    at_once = math.ceil(min(_TASKS_PER_CORE * cores / n_tasks, cores / 2))
     shared = {name: partial(fit, range(len(sets)), places) for name, places in cohorts.items()}
     run_concurrently(spark, {**shared, None: partial(run_concurrently, spark, singles, at_once)})
 

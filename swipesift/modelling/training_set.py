@@ -39,6 +39,10 @@ _SPARSE_ROWS_PER_TASK = 50_000
 _BLOCK_ROWS = 4096
 _UPDATES_PER_CHECKPOINT = 8
 
+# Spark ends a task's input with a small packet, which TCP holds back for 40 ms unless the worker
+# has sent something. That would double the time of a short pass, so a buffer of zeros is sent first.
+_FILLER_BYTES = 1 << 16
+
 
 class Block(NamedTuple):
     """Some training rows inside a task."""
@@ -124,19 +128,25 @@ class Passes:
     ) -> dict[tuple[int, Any], Any]:
         """Add up each set's arrays by their keys, and fetch what `finish` makes of each total."""
 
-        def add_up(states: Iterable[tuple[int, Any]]) -> Iterable[tuple[tuple, np.ndarray]]:
+        def add_up(states: Iterable[tuple[int, Any]]) -> Iterator[tuple[tuple, Any]]:
             _freeze_imports()
             totals: dict[tuple, np.ndarray] = {}
             for number, state in states:
+                if not needs_merging:
+                    yield (), bytes(_FILLER_BYTES)
                 for key, sums in summarize(number, state):
                     if totals.setdefault((number, key), sums) is not sums:
                         totals[number, key] += sums
-            return totals.items()
+            yield from totals.items()
+
+        def finished(totals: Iterable[tuple[tuple, Any]]) -> Iterator[tuple[tuple, Any]]:
+            return ((key, finish(*key, sums) if key else sums) for key, sums in totals)
 
+        needs_merging = self._needs_merging
         totals = self._states.mapPartitions(add_up)
-        if self._needs_merging:
+        if needs_merging:
             totals = totals.reduceByKey(add, partitionFunc=hash)
-        return dict(totals.map(lambda entry: (entry[0], finish(*entry[0], entry[1]))).collect())
+        return {key: result for key, result in totals.mapPartitions(finished).collect() if key}
 
 
 @cache

@@ -1,5 +1,6 @@
 """The searches and validations with their real settings, held to the quality they should reach."""
 
+from functools import partial
 from statistics import fmean
 
 import pytest
@@ -8,7 +9,9 @@ from swipesift.modelling import queries as modelling
 from swipesift.modelling.balancing import ClassCounts
 from swipesift.modelling.fraud_model import FraudModel
 from swipesift.plans import queries as plans
+from swipesift.session import run_concurrently
 from swipesift.sources.tables import read_table
+from swipesift.sources.versions import OutputFolder
 from tests.support import by_key
 
 MODELS = ("logistic_regression", "random_forest", "gradient_boosting", "weighted_boosting")
@@ -24,15 +27,23 @@ def held_out(spark, sample_dir):
     return ClassCounts.of(read_table(spark, sample_dir, "txn_test"))
 
 
+@pytest.fixture(scope="module")
+def searches(spark, sample_dir, tmp_path_factory):
+    """The outputs of the four searches, which run side by side to save time."""
+    folders = {model: str(tmp_path_factory.mktemp(model)) for model in MODELS}
+    queries = {model: getattr(modelling, f"tune_{model}") for model in MODELS}
+    runs = {model: partial(queries[model], spark, sample_dir, folders[model]) for model in MODELS}
+    tables = run_concurrently(spark, runs)
+    return {name: (tables[name].collect(), OutputFolder(spark, folders[name])) for name in MODELS}
+
+
 def _counts(row):
     return row.tp + row.fn, row.fp + row.tn
 
 
 @pytest.mark.parametrize("model, n_candidates", list(zip(MODELS, (12, 20, 20, 20))))
-def test_a_search_finds_a_good_candidate_and_saves_it(
-    spark, sample_dir, output, n_rows, model, n_candidates
-):
-    table = getattr(modelling, f"tune_{model}")(spark, sample_dir, output.root).collect()
+def test_a_search_finds_a_good_candidate_and_saves_it(spark, searches, n_rows, model, n_candidates):
+    table, output = searches[model]
     assert [(row.n_rows, row.fold_size) for row in table] == [(n_rows, n_rows // 4)] * n_candidates
     best = [row.asDict() for row in table if row.rank == 1]
     assert best[0]["mean_f1"] >= 0.4
