@@ -30,7 +30,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are not toxic once their disguises are undone."""
-    return toxicity_model(spark, sf_dir).score(_wrapped(docs)).where("predicted = 0").select("row.*")
+    model = toxicity_model(spark, sf_dir)
+    return model.score(_wrapped(docs)).where("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -80,6 +80,11 @@ def by_size(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Batches:
             yield batch[part]
 
 
+def by_rows(batches: Batches, limit: int) -> Batches:
+    """Slice batches so that each holds at most `limit` rows."""
+    return (batch[at : at + limit] for batch in batches for at in range(0, len(batch), limit))
+
+
 def exchange(
     rows: DataFrame,
     senders: Sequence[Callable[[Batches], Parcels]],

@@ -63,7 +63,7 @@ class CentroidGraph:
         return cls(centroids, np.concatenate(rows))
 
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `width` nearest centroids that a best-first walk finds per vector, and how far they are."""
+        """Per vector, the `width` nearest centroids of a best-first walk, and their distances."""
         width = min(width, len(self.centroids))
         cells = len(self.centroids) // 8 + 4 * width + self.centroids[self.neighbours[0]].size
         blocks = np.array_split(vectors, 1 + len(vectors) * cells // _CELLS_AT_ONCE)

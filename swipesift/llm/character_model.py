@@ -33,7 +33,9 @@ _BACKOFF_WEIGHT = 5.0
 def code_points(texts: pa.Array) -> Ragged:
     """The code points of each text."""
     content = Ragged.from_binary(texts).values.tobytes().decode().encode("utf-32-le")
-    return Ragged(np.frombuffer(content, "<u4"), arrays.offsets_of(pc.utf8_length(texts).to_numpy()))
+    return Ragged(
+        np.frombuffer(content, "<u4"), arrays.offsets_of(pc.utf8_length(texts).to_numpy())
+    )
 
 
 def symbols_of(codes: np.ndarray) -> np.ndarray:

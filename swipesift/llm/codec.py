@@ -106,7 +106,9 @@ class Codec:
         offsets = arrays.offsets_of(remains)[pretokens.offsets]
         return Ragged(symbols[remains].astype(TOKEN_ID), offsets)
 
-    def _merge_fragments(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+    def _merge_fragments(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> None:
         """Merge in place. In each step every fragment merges its best pair, the leftmost first."""
         places = np.arange(len(symbols))
         before, after = places - 1, places + 1

@@ -13,7 +13,8 @@ WITH parts AS (
 )
 SELECT page_id, host, path, longest.rule,
        coalesce(longest.verdict,
-                if(regexp_matches(host, 'casino|poker|-bets[.]|-pills[.]'), 'block', 'allow')) AS verdict
+                if(regexp_matches(host, 'casino|poker|-bets[.]|-pills[.]'), 'block', 'allow')
+       ) AS verdict
 FROM parts LEFT JOIN LATERAL (
     SELECT site || prefix AS rule, verdict
     FROM rules

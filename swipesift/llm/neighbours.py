@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipesift.llm.batches import Batches, Columns, map_batches
+from swipesift.llm.batches import Batches, Columns, by_rows, map_batches
 from swipesift.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
 from swipesift.operators import arrays
 from swipesift.operators.frames import local_table
@@ -101,7 +101,7 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """The centroid graph, a stored table of all vectors with their `lists`, and the lists' sizes."""
+    """The centroid graph, all vectors stored with their `lists`, and the lists' sizes."""
 
     settings: IndexSettings
     graph: CentroidGraph
@@ -147,7 +147,7 @@ class PostingIndex:
 
         def route(batches: Batches) -> Iterator[Columns]:
             step = max(1, _CELLS_AT_ONCE // (4 * probing.n_lists))
-            for part in (each[at : at + step] for each in batches for at in range(0, len(each), step)):
+            for part in by_rows(batches, step):
                 lists, distances = shared.value.search(_Vectors.of(part).matrix, probing.n_lists)
                 yield _with_lists(part, lists, _pruned(distances, sizes[lists], probing.ratio, k))
 
@@ -262,7 +262,7 @@ def _nearest(queries: _Vectors, candidates: _Vectors, k: int) -> Iterator[Column
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    """A dense rank gives a replica its original's rank, and lets each task pass on only its best."""
+    """A dense rank gives a replica its original's rank, and tasks pass on only their best."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()

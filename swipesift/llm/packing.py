@@ -1,4 +1,4 @@
-"""Packing documents into training sequences in their order, with cuts chosen by dynamic programming.
+"""Packing documents in order into training sequences, with cuts chosen by dynamic programming.
 
 The corpus is range-sorted once. Each task streams through its range, tokenizes it, and solves
 the cuts exactly for one block of some million tokens at a time. A block ends its last sequence,
@@ -62,7 +62,7 @@ def pack_sequences(
 
     A document is its ids followed by the separator, `doc_tokens` in all. A piece holds the
     `length` ids from `start` as `token_ids`, and lies at `offset` in sequence `sequence_id`.
-    Sequence ids rise with doc_id but are not consecutive. The same rows always give the same result.
+    Sequence ids rise with doc_id but are not consecutive. The same rows give the same result.
 
     A null or empty text is the separator alone. Every row is packed, also repeated ones; null ids
     come last, and equal ids are ordered by a hash of the text. Other columns are ignored.

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.llm.batches import Batches, Columns, Parcels, exchange, map_batches
+from swipesift.llm.batches import Batches, Columns, Parcels, by_rows, exchange, map_batches
 from swipesift.operators import arrays
 
 _ENTRIES_AT_ONCE = 1 << 20
@@ -41,7 +41,7 @@ def embed(fingerprints: np.ndarray, segment_bits: int) -> np.ndarray:
 
 
 def plan_grids(n_points: int, max_distance: int, segment_bits: int) -> list[np.ndarray]:
-    """The axes of each grid. More points get more and finer grids, which keeps cells nearly empty."""
+    """The axes of each grid. More points get more and finer grids, to keep cells nearly empty."""
     n_axes = 64 // segment_bits
     same_count = math.comb(2 * segment_bits, segment_bits) / 4**segment_bits
 
@@ -98,8 +98,7 @@ class GridJoin:
         return exchange(points, [send], record, self._link, "a long, b long")
 
     def _entries(self, batches: Batches, grids: list[np.ndarray]) -> Iterator[Columns]:
-        step = _ENTRIES_AT_ONCE // 64
-        for batch in (each[at : at + step] for each in batches for at in range(0, len(each), step)):
+        for batch in by_rows(batches, _ENTRIES_AT_ONCE // 64):
             fingerprints = batch["fingerprint"].to_numpy()
             counts = embed(fingerprints, self.segment_bits)
             for number, axes in enumerate(grids, start=1):
@@ -121,7 +120,8 @@ class GridJoin:
         cells = map_batches(sample, lambda batches: self._entries(batches, grids), "cell long")
         n_parts = F.ceil(F.count("*") / (share * self.tile_points)).alias("n_parts")
         crowded = cells.groupBy("cell").agg(n_parts).where("n_parts > 2")
-        table = crowded.orderBy(F.desc("n_parts")).limit(_MAX_CROWDED_CELLS).toArrow().sort_by("cell")
+        fullest = crowded.orderBy(F.desc("n_parts")).limit(_MAX_CROWDED_CELLS)
+        table = fullest.toArrow().sort_by("cell")
         return table["cell"].to_numpy(), table["n_parts"].to_numpy()
 
     def _link(self, records: Batches) -> Iterator[Columns]:
@@ -131,7 +131,8 @@ class GridJoin:
         fingerprints = bucket["fingerprint"].to_numpy()[order]
         starts, lengths = arrays.runs(arrays.changes(cells[order] & ~1))
         following = np.arange(len(order)) + 1
-        n_partners = np.where(is_visitor[order], 0, np.repeat(starts + lengths, lengths) - following)
+        cell_ends = np.repeat(starts + lengths, lengths)
+        n_partners = np.where(is_visitor[order], 0, cell_ends - following)
 
         distinct, node = np.unique(fingerprints, return_inverse=True)
         roots = np.arange(len(distinct))
@@ -158,7 +159,9 @@ def _tiled(entries: Columns, crowded_cells: np.ndarray, n_parts: np.ndarray) ->
     n_others = n_parts[np.searchsorted(crowded_cells, entries["cell"][crowd])] - 1
     for part in arrays.slices(n_others, _ENTRIES_AT_ONCE):
         n_copies = n_others[part]
-        copies = {name: np.repeat(values[crowd[part]], n_copies) for name, values in entries.items()}
+        copies = {
+            name: np.repeat(values[crowd[part]], n_copies) for name, values in entries.items()
+        }
         n_in_all = np.repeat(n_copies + 1, n_copies)
         own = arrays.scramble(copies["fingerprint"]) % n_in_all
         other = (own + arrays.ranges(np.ones_like(n_copies), n_copies)) % n_in_all

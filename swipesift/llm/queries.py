@@ -32,7 +32,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = packing.pack_sequences(read_corpus_table(spark, data_dir, "documents"))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +77,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+    return neighbours.nearest_neighbours(
+        vectors, vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def near_duplicate_groups(
     """(doc_id, fingerprint, component_id) per row: the smallest doc_id that links lead to.
 
     Null and empty texts have the fingerprint 0, which links like any other. Repeated rows each
-    get their result. `component_id` is null only if all ids of a group are. Other columns are ignored.
+    get their result. `component_id` is null only if all ids of a group are. Other columns are
+    ignored.
     """
     prints = _fingerprints(docs, shingle_words)
     members = _members(prints, join)

@@ -112,7 +112,8 @@ def remove_repeats(docs: DataFrame, settings: DedupSettings = DedupSettings()) -
         "kept_bytes": F.when(is_untouched, bytes_of()).otherwise(F.col("kept_bytes")),
         "kept_text": F.when(is_untouched, bytes_of().cast("string")).otherwise(F.col("kept_text")),
     }
-    return with_computed_columns(marked, inputs, cut, _RESULT).withColumns(unchanged).drop(key, found)
+    shortened = with_computed_columns(marked, inputs, cut, _RESULT)
+    return shortened.withColumns(unchanged).drop(key, found)
 
 
 @dataclass(frozen=True)
@@ -193,7 +194,9 @@ class _Search:
             return np.repeat(combine.reduceat(values, starts, dtype=np.int64), lengths)
 
         # The document ranks first, so that neighbouring anchors of a copy choose the same one.
-        site = per_anchor(np.minimum, _document_hashes(found) << 24 | found["start"] // _OWNED_BYTES)
+        site = per_anchor(
+            np.minimum, _document_hashes(found) << 24 | found["start"] // _OWNED_BYTES
+        )
         part, is_split = self._split(found, per_anchor(np.add, found["n_windows"]))
         owners = arrays.scramble(arrays.scramble(site) + part) << 1
         yield found | {"owner": owners | (is_split | (found["kind"] == _SPLIT))}
@@ -240,7 +243,8 @@ class _Search:
             passages = self._passages(records[part])
             repeats, first_runs = passages.find_repeats()
             settled.append(_locate(passages, repeats))
-            firsts.append(pa.record_batch(_records(passages.excerpts(first_runs)), schema=records.schema))
+            remaining = _records(passages.excerpts(first_runs))
+            firsts.append(pa.record_batch(remaining, schema=records.schema))
         names = ("place", "version", "start", "n_windows")
         runs = {name: np.concatenate([part[name] for part in settled]) for name in names}
         return runs, pa.concat_batches(firsts)

@@ -122,7 +122,7 @@ class Suffixes(NamedTuple):
                 overtakes = precedes(right[unsure], middle[unsure] - tried)
                 fewest[unsure[overtakes]] = tried[overtakes]
                 most[unsure[~overtakes]] = tried[~overtakes] - 1
-            # Collisions can make the answers contradict each other; the merge must still lose nothing.
+            # Collisions can give contradictory answers; the merge must still lose nothing.
             fewest = np.minimum.accumulate(fewest - middle) + middle
 
             left = arrays.ranges(middles - width, np.full(len(middles), width))

@@ -132,7 +132,8 @@ class _Draft:
 def index_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add `n_tokens` and the `token_tree` to store for later edits, replacing such columns.
 
-    A null or empty text has 0 tokens. Every row is kept, also repeated ones, and only `text` is read.
+    A null or empty text has 0 tokens. Every row is kept, also repeated ones, and only `text` is
+    read.
     """
     tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_path)
 
@@ -153,7 +154,7 @@ def apply_edits(
     clipped. A null list, edit or start changes nothing; a null length is 0, and a null
     replacement or text is empty. A row whose tree is null is indexed first.
 
-    Also adds or replaces `n_tokens_before`, and `n_recounted_chars`, the text that was encoded again.
+    Also adds or replaces `n_tokens_before`, and `n_recounted_chars`, the text encoded again.
     """
     tokenizer = SharedTokenizer.load(indexed.sparkSession, tokenizer_path)
 

@@ -22,7 +22,7 @@ from swipesift.sources.workspace import materialize
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 
-# Stopping early regularises: at convergence, an insult that never came alone would count for nothing.
+# Stopping early regularises: at convergence, an insult that never came alone would not count.
 _FITTING_STEPS = 15
 
 # Each cue is taken to have been seen in so many more harmless texts. This makes the cues fade
@@ -68,7 +68,9 @@ class ToxicityModel:
             return {"cues": pa.ListArray.from_arrays(offsets, names.take(cues.values))}
 
         sample = labelled_sample(docs, labels, "toxic", settings.max_labelled_rows)
-        cued = with_computed_columns(sample, [text_of()], compute, "cues array<string>", _SLICE_BYTES)
+        cued = with_computed_columns(
+            sample, [text_of()], compute, "cues array<string>", _SLICE_BYTES
+        )
         examples = materialize(cued.drop("text"), "toxicity-examples")
         return cls(settings, characters, *_fit_noisy_or(examples, settings.max_cues))
 
@@ -88,11 +90,13 @@ class ToxicityModel:
             return {"score": 1 - (1 - base_rate) * np.exp(log_harmless)}
 
         scored = with_computed_columns(docs, [text_of()], compute, "score double", _SLICE_BYTES)
-        return scored.withColumn("predicted", (F.col("score") >= self.settings.threshold).cast("int"))
+        return scored.withColumn(
+            "predicted", (F.col("score") >= self.settings.threshold).cast("int")
+        )
 
 
 def _cues(restored: Restored, known: pa.Array | None = None) -> tuple[pa.Array, Ragged]:
-    """The names of the `known` cues, or else of all, and the distinct ones of each text by number."""
+    """The names of the `known` cues, or else of all, and each text's distinct ones by number."""
     parts = pc.ascii_split_whitespace(pc.replace_substring_regex(restored.words, r"\PL+", " "))
     words, origins = parts.values, pc.list_parent_indices(parts).to_numpy()
     lengths = pc.utf8_length(words).to_numpy()

@@ -118,7 +118,8 @@ def judge_urls(
     Without one, the first glob rule that fits decides, or else `default`. `glob` is what matched.
 
     The host follows the first `://` and has A-Z lower-cased; query and fragment are ignored. A
-    null URL, or one without `://`, has an empty host and path. Every row is kept, also repeated ones.
+    null URL, or one without `://`, has an empty host and path. Every row is kept, also repeated
+    ones.
     """
     longest_first = sorted(site_rules, key=lambda rule: -len(rule.name))
     outcomes = [(rule.name, glob, rule.verdict) for rule in longest_first for glob in rule.globs]

@@ -160,7 +160,9 @@ def _members(pages: Iterable[dict[str, Any]], settings: ArchiveSettings) -> Iter
 
     for range_no, in_range in groupby(pages, lambda page: page[RANGE]):
         n_files, room = 0, 0
-        for _, repeats in groupby(in_range, lambda row: (row["page_id"], row["url"], row["digest"])):
+        for _, repeats in groupby(
+            in_range, lambda row: (row["page_id"], row["url"], row["digest"])
+        ):
             for n_earlier, page in enumerate(repeats):
                 member = compressed(warc_records.page_record(page, settings.date, n_earlier))
                 if len(member) > room:

@@ -24,7 +24,9 @@ def test_an_exchange_delivers_each_bucket_whole_at_every_hop(spark):
 
     senders = [by_remainder(7), by_remainder(3)]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
-        found = exchange(spark.range(300), senders, "id long", totals, "least long, n long").collect()
+        found = exchange(
+            spark.range(300), senders, "id long", totals, "least long, n long"
+        ).collect()
     assert sorted(found) == [(0, 100), (1, 100), (2, 100)]
 
 
@@ -32,7 +34,9 @@ def test_ranges_are_ordered_even_and_independent_of_the_layout(spark):
     rows = spark.range(20_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
 
     def ranged(n_partitions):
-        dealt = ranges.sort_into_ranges(rows.repartition(n_partitions), ["key", "id"], F.lit(8), 16_000)
+        dealt = ranges.sort_into_ranges(
+            rows.repartition(n_partitions), ["key", "id"], F.lit(8), 16_000
+        )
         return dealt.withColumn("task", F.spark_partition_id()).collect()
 
     found = ranged(2)

@@ -46,7 +46,9 @@ def test_recall_beyond_the_calibration_sample(spark, spread):
     truth = {(q, v) for q in range(0, 4_000, 10) for _, v in brute_force.nearest(vectors, q)}
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
     for row in found:
-        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-13)
+        assert row.score == pytest.approx(
+            math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-13
+        )
     assert [(row.vec_id, row.score) for row in found[:10]] == [(3 * n, 0) for n in range(1, 11)]
 
 

@@ -50,12 +50,16 @@ def test_each_stage_catches_its_own_cases(spark, sample_dir, clean, tmp_path):
     assert {row.doc_id: (row.text, row.n_chars, row.kept) for row in docs.collect()} == {
         key: (text, len(text), "x") for key, text in remains.items()
     }
-    assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, sample_dir).collect()} == set(remains)
+    assert {
+        row.doc_id for row in corpus_pipeline.pack(spark, docs, sample_dir).collect()
+    } == set(remains)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_no_rows(spark, small_dir, name, stage):
-    odd = with_clutter(table(spark, [(None, text, None, None, None) for text in ODD_TEXTS * 2], COLUMNS))
+    odd = with_clutter(
+        table(spark, [(None, text, None, None, None) for text in ODD_TEXTS * 2], COLUMNS)
+    )
     assert bool(stage(spark, odd, small_dir).collect()) == (name != "quality_rules")
     assert stage(spark, odd.limit(0), small_dir).collect() == []
 
@@ -63,5 +67,7 @@ def test_stages_take_odd_rows_and_no_rows(spark, small_dir, name, stage):
 def test_a_run_stores_every_stage(spark, small_dir, tmp_path):
     pieces = corpus_pipeline.run(spark, small_dir, str(tmp_path))
     stored = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
-    ids = [{row.doc_id for row in each.collect()} for each in (read_documents(spark, small_dir), *stored)]
+    ids = [{row.doc_id for row in each.collect()} for each in (
+        read_documents(spark, small_dir), *stored
+    )]
     assert ids[0] > ids[1] > ids[2] > ids[3] >= ids[4] == {row.doc_id for row in pieces.collect()}

@@ -12,7 +12,9 @@ def base_measures(text):
     words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    covered = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(3)}
+    covered = {
+        at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(3)
+    }
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

@@ -64,7 +64,9 @@ def test_packing_is_whole_and_pads_little(spark, sample_dir, ids):
 
 def test_encoding_digests(spark, sample_dir, ids, library):
     def digests(own):
-        packed, decoded = np.array(own, "<u4"), library.decode(own, skip_special_tokens=False).encode()
+        packed, decoded = np.array(own, "<u4"), library.decode(
+            own, skip_special_tokens=False
+        ).encode()
         return len(own), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
     found = queries.encoded_documents(spark, sample_dir).collect()
@@ -75,7 +77,9 @@ def test_kept_bytes(spark, sample_dir, texts):
     found = queries.deduplicated_passages(spark, sample_dir).orderBy("doc_id").collect()
     for row, is_removed in zip(found, brute_force.removed_bytes(texts.values()), strict=True):
         kept = np.frombuffer(texts[row.doc_id].encode(), np.uint8)[~is_removed]
-        assert (row.n_removed, row.kept_sha256) == (is_removed.sum(), hashlib.sha256(kept).hexdigest())
+        assert (row.n_removed, row.kept_sha256) == (
+            is_removed.sum(), hashlib.sha256(kept).hexdigest()
+        )
 
 
 def test_simhash_groups(spark, sample_dir, texts):
@@ -88,7 +92,9 @@ def test_simhash_groups(spark, sample_dir, texts):
 def test_archived_pages(spark, sample_dir):
     pages = column_by_id(sample_dir, "pages", "html")
     found = queries.archived_pages(spark, sample_dir).select("page_id", "payload_digest").collect()
-    assert sorted(found) == [(key, hashlib.sha1(html.encode()).hexdigest()) for key, html in pages.items()]
+    assert sorted(found) == [
+        (key, hashlib.sha1(html.encode()).hexdigest()) for key, html in pages.items()
+    ]
 
 
 def test_neighbour_recall(spark, sample_dir):

@@ -18,7 +18,9 @@ def wandering_points():
     points = [0, 2**64 - 1, 2**63, *(draw.getrandbits(64) for _ in range(150))]
     for _ in range(1500):
         flips = draw.sample(range(64), draw.randint(1, 6))
-        points.append(draw.choice([points[5], draw.choice(points)]) ^ sum(1 << bit for bit in flips))
+        points.append(
+            draw.choice([points[5], draw.choice(points)]) ^ sum(1 << bit for bit in flips)
+        )
     return np.array(sorted(set(points)), np.uint64).view(np.int64)
 
 
@@ -59,7 +61,9 @@ def test_groups_of_copies_near_copies_and_odd_texts(spark, as_if_large):
     firsts = brute_force.first_reachable(prints)
 
     found = near_duplicate_groups(docs).orderBy("doc_id").collect()
-    assert [(row.fingerprint % 2**64, row.component_id) for row in found] == list(zip(prints, firsts))
+    assert [
+        (row.fingerprint % 2**64, row.component_id) for row in found
+    ] == list(zip(prints, firsts))
     assert len(set(firsts)) < len(set(prints))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -41,7 +41,9 @@ def test_hash_collisions_are_noticed_and_sorted_out():
 
 
 def assert_exact(spark, texts, settings):
-    found = remove_repeats(with_clutter(documents(spark, texts)), settings).orderBy("doc_id").collect()
+    found = remove_repeats(
+        with_clutter(documents(spark, texts)), settings
+    ).orderBy("doc_id").collect()
     for row, is_removed in zip(found, removed_bytes(texts, settings.min_bytes), strict=True):
         content = np.frombuffer((row.text or "").encode(), np.uint8)
         edges = np.flatnonzero(np.diff(is_removed, prepend=False, append=False)).tolist()
@@ -56,7 +58,9 @@ def patchwork():
     for seed in range(100, 260):
         source = draw.choice(texts)
         start, length = draw.randrange(len(source)), draw.choice([80, 90, 99, 100, 101, 150, 900])
-        texts.append(prose(seed, draw.randint(0, 30)) + source[start : start + length] + prose(-seed, 9))
+        texts.append(
+            prose(seed, draw.randint(0, 30)) + source[start : start + length] + prose(-seed, 9)
+        )
     shared, long_text = prose(999, 60), prose(7, 30_000)
     texts += [f"{prose(seed, 8)} {shared} {prose(-seed, 5)}" for seed in range(300, 400)]
     texts += [long_text, long_text[60_000:140_000], "x" * 100, "y" * 101, "z" * 150_000, "abc" * 35]
@@ -96,7 +100,9 @@ def test_matches_never_cross_documents(spark):
 
 def test_a_cut_character_leaves_no_broken_text(spark):
     shared = prose(1, 40)
-    found = remove_repeats(documents(spark, [f"{shared}é", f"{shared}è!"])).where("doc_id = 1").first()
+    found = remove_repeats(
+        documents(spark, [f"{shared}é", f"{shared}è!"])
+    ).where("doc_id = 1").first()
     assert (found.kept_bytes, found.kept_text) == (b"\xa8!", "!")
 
 

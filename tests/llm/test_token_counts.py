@@ -31,19 +31,25 @@ def random_edits(text, draw):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_stored_trees_follow_two_series_of_edits(spark, tmp_path, name):
     draw, path, rows, versions = random.Random(0), tokenizer_path(name), [], []
-    for number, text in enumerate([*ODD_TEXTS * 3, *(prose(seed, 5 * seed) for seed in range(120))]):
+    for number, text in enumerate(
+        [*ODD_TEXTS * 3, *(prose(seed, 5 * seed) for seed in range(120))]
+    ):
         first, middle = random_edits(text or "", draw)
         second, last = random_edits(middle, draw)
         rows.append((number, text, first, second))
         versions.append((middle, last))
     docs = with_clutter(table(spark, rows, f"{EDITED}, later {EDITS}"))
-    apply_edits(index_documents(docs, path), tokenizer_path=path).write.parquet(f"{tmp_path}/stored")
+    apply_edits(
+        index_documents(docs, path), tokenizer_path=path
+    ).write.parquet(f"{tmp_path}/stored")
     found = apply_edits(spark.read.parquet(f"{tmp_path}/stored"), "later", path).collect()
 
     library = Tokenizer.from_file(path)
     assert len(found) == len(rows)
     for row in found:
-        counts = [len(library.encode(text, add_special_tokens=False)) for text in versions[row.doc_id]]
+        counts = [
+            len(library.encode(text, add_special_tokens=False)) for text in versions[row.doc_id]
+        ]
         assert [row.n_tokens_before, row.n_tokens] == counts
         assert row.text == versions[row.doc_id][1]
         nodes = TokenTree.from_bytes(row.token_tree).nodes
@@ -67,7 +73,9 @@ def test_odd_edits_and_missing_trees(spark):
     docs = table(spark, rows, f"{EDITED}, expected string").withColumn("token_tree", F.lit(None))
     found = apply_edits(docs).collect()
     assert len(found) == len(rows)
-    assert all((row.text, row.n_tokens) == (row.expected, len(row.expected.split())) for row in found)
+    assert all(
+        (row.text, row.n_tokens) == (row.expected, len(row.expected.split())) for row in found
+    )
 
 
 def test_a_tree_of_another_text_is_refused(spark):

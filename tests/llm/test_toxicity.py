@@ -1,4 +1,4 @@
-"""Viterbi against all paths, and scores of disguised insults. All texts are made up for the tests."""
+"""Viterbi against all paths, and scores of disguised insults. All texts are made up."""
 
 import random
 from collections import Counter
@@ -52,7 +52,9 @@ def test_the_character_model_counts_every_text(spark):
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     draw, offsets = random.Random(0), np.array([0, 1, 7, 10, 17])
     outputs = np.array([draw.sample([-1, *map(ord, "idotan .")], 3) for _ in range(17)])
-    costs = np.array([[draw.random(), 4 * draw.random(), draw.choice([2, np.inf])] for _ in outputs])
+    costs = np.array(
+        [[draw.random(), 4 * draw.random(), draw.choice([2, np.inf])] for _ in outputs]
+    )
 
     def total(start, arcs):
         context, cost = np.array([BOUNDARY]), sum(costs[at] for at in enumerate(arcs, start))
@@ -80,7 +82,9 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
 def test_one_disguised_insult_is_enough_even_at_the_end_of_a_long_text(spark, model):
     toxic = [f"{prose(n, 200)} {each}" for n, each in enumerate(DISGUISES)]
     toxic.append(f"{prose(5, 100_000)} 1d10t")
-    clean = [*ODD_TEXTS, prose(5, 100_000), "a1" * 50_000, *(prose(n, 200) for n in range(500, 560))]
+    clean = [
+        *ODD_TEXTS, prose(5, 100_000), "a1" * 50_000, *(prose(n, 200) for n in range(500, 560))
+    ]
     rows = [*((1, text) for text in toxic), *((None, text) for text in clean * 2)]
     found = model.score(with_clutter(table(spark, rows))).collect()
     assert len(found) == len(rows)
@@ -91,4 +95,6 @@ def test_no_labels_and_no_rows(spark):
     none = documents(spark, [])
     untrained = ToxicityModel.fit(none, table(spark, [], LABELS))
     assert untrained.score(none).collect() == []
-    assert [row.score for row in untrained.score(documents(spark, ["1d10t", "", None])).collect()] == [0] * 3
+    assert [
+        row.score for row in untrained.score(documents(spark, ["1d10t", "", None])).collect()
+    ] == [0] * 3

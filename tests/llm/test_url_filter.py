@@ -27,14 +27,18 @@ def test_first_matching_glob_across_many_words():
     texts += ["a" * 149 + "cb", "a" * 150 + "cb"]
     for chosen in (globs, globs[-2:]):
         expressions = [*map(as_expression, chosen), re.compile(".*")]
-        expected = [next(n for n, each in enumerate(expressions) if each.fullmatch(t)) for t in texts]
-        assert Automaton(chosen).first_matches(Ragged.from_binary(pa.array(texts))).tolist() == expected
+        expected = [
+            next(n for n, each in enumerate(expressions) if each.fullmatch(t)) for t in texts
+        ]
+        assert Automaton(chosen).first_matches(
+            Ragged.from_binary(pa.array(texts))
+        ).tolist() == expected
 
 
 def test_the_longest_rule_decides(spark):
     # All addresses are made up.
     cases = [
-        ("https://WWW.Example.ORG/es/a?b#c", "www.example.org", "/es/a", "example.org/es/", "block"),
+        ("https://W.Example.ORG/es/a?b#c", "w.example.org", "/es/a", "example.org/es/", "block"),
         ("http://example.org/en/19", "example.org", "/en/19", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
@@ -51,7 +55,9 @@ def test_the_longest_rule_decides(spark):
         (None, "", "", None, "allow"),
     ] * 2
     pages = with_clutter(table(spark, [(None, case[0]) for case in cases], PAGES))
-    judged = judge_urls(pages, SITE_RULES, SPAM_RULES).select("url", "host", "path", "rule", "verdict")
+    judged = judge_urls(pages, SITE_RULES, SPAM_RULES).select(
+        "url", "host", "path", "rule", "verdict"
+    )
     assert sorted(map(tuple, judged.collect()), key=str) == sorted(cases, key=str)
 
 
@@ -62,5 +68,7 @@ def test_a_star_in_a_site_rule_is_literal(spark):
 
 
 def test_no_rules_and_no_rows(spark):
-    assert judge_urls(table(spark, [(1, "x://a/")], PAGES), [], default=BLOCK).first().verdict == BLOCK
+    assert judge_urls(
+        table(spark, [(1, "x://a/")], PAGES), [], default=BLOCK
+    ).first().verdict == BLOCK
     assert judge_urls(table(spark, [], PAGES), SITE_RULES).collect() == []

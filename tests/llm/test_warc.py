@@ -21,7 +21,9 @@ def crawl():
     payloads = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(0, 100_000)]
     payloads += ["x" * 999, "é" * 500] * 3 + [prose(1, 400)] * 60
     payloads += [prose(seed, 150) for seed in range(2, 120)]
-    urls = [None, "", "http://a.example/\r\nWARC-Type: x é", *[f"http://{n}.example/" for n in range(9)]]
+    urls = [
+        None, "", "http://a.example/\r\nWARC-Type: x é", *[f"http://{n}.example/" for n in range(9)]
+    ]
     return [(number, urls[number % len(urls)], html) for number, html in enumerate(payloads)]
 
 
@@ -42,7 +44,9 @@ def test_round_trip_with_revisits(spark, tmp_path, as_if_large):
             assert (record.record_type, record.refers_to) == ("revisit", last_with[html])
             assert record.refers_to_record == records[record.refers_to].record_id
         else:
-            assert (record.record_type, record.refers_to, record.payload) == ("response", None, payload)
+            assert (
+                record.record_type, record.refers_to, record.payload
+            ) == ("response", None, payload)
 
 
 def test_files_are_sorted_rolled_and_reproducible(spark, tmp_path):
@@ -51,7 +55,9 @@ def test_files_are_sorted_rolled_and_reproducible(spark, tmp_path):
     write_archive(pages.repartition(7), str(tmp_path / "two"), SMALL)
     written = contents(tmp_path / "one")
     assert written == contents(tmp_path / "two")
-    assert {row.file_name: row.n_bytes for row in manifest} == {n: len(c) for n, c in written.items()}
+    assert {
+        row.file_name: row.n_bytes for row in manifest
+    } == {n: len(c) for n, c in written.items()}
     assert all(row.n_bytes <= 8_000 or row.n_records == 1 for row in manifest)
     assert len(written) > len({name[:5] for name in written}) > 1
     urls = re.findall(rb"\nWARC-Target-URI: (http\S+)", gzip.decompress(b"".join(written.values())))
@@ -76,7 +82,9 @@ def test_a_changed_payload_is_noticed(spark, tmp_path):
     write_archive(table(spark, [(1, "x://a", "original")], PAGES), str(tmp_path))
     [path] = tmp_path.glob("*.warc.gz")
     # The damage is made up for the test.
-    path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"original", b"tampered")))
+    path.write_bytes(
+        gzip.compress(gzip.decompress(path.read_bytes()).replace(b"original", b"tampered"))
+    )
     with pytest.raises(PythonException, match="block digest"):
         read_archive(spark, str(tmp_path)).collect()
 
