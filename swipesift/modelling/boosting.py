@@ -12,9 +12,17 @@ import numpy as np
 
 from swipesift.modelling import histograms
 from swipesift.modelling.fitted import LEAF, NODE, BoostedTrees
-from swipesift.modelling.histograms import CURVATURE, RIDGE, SLOPE, WEIGHT, BoostedBlock, Level, Step
+from swipesift.modelling.histograms import (
+    CURVATURE,
+    RIDGE,
+    SLOPE,
+    WEIGHT,
+    BoostedBlock,
+    Level,
+    Step,
+)
 from swipesift.modelling.split_points import SplitPoints
-from swipesift.modelling.training_set import Passes, TrainingSet
+from swipesift.modelling.training_set import Block, Passes, TrainingSet
 from swipesift.operators import arrays
 
 # Tasks replay the steps since their cached state, which is brought up to date after so many.
@@ -22,7 +30,7 @@ _STEPS_PER_UPDATE = 10
 
 
 class Recipe(NamedTuple):
-    """The settings of one fit. `min_split` and `min_leaf` bound the weight of a node's drawn rows."""
+    """The settings of one fit. `min_split` and `min_leaf` bound the weight of drawn rows."""
 
     trees: int
     learning_rate: float
@@ -66,7 +74,10 @@ def fit_boosted(
         taken = context.broadcast(steps)
         passes.update(lambda number, state: state.after(taken.value[number]))
 
-    with Passes(sets, lambda n, rows: BoostedBlock.at_roots(rows, points.value[n], priors[n])) as passes:
+    def at_roots(number: int, block: Block) -> BoostedBlock:
+        return BoostedBlock.at_roots(block, points.value[number], priors[number])
+
+    with Passes(sets, at_roots) as passes:
         while any(grower.is_growing for grower in growers):
             grow_some_levels(passes)
     return {

@@ -46,9 +46,13 @@ class Fitted(ABC):
         """Add `score`, the probability of fraud."""
 
     @classmethod
-    def with_probabilities(cls, models: Mapping[int, Self], vectors: DataFrame, key: str) -> DataFrame:
-        """A row per vector and model of this kind, with its `score` and the model's number as `key`."""
-        return stack({number: each.with_probability(vectors) for number, each in models.items()}, key)
+    def with_probabilities(
+        cls, models: Mapping[int, Self], vectors: DataFrame, key: str
+    ) -> DataFrame:
+        """A row per vector and model of this kind, with `score` and the model's number as `key`."""
+        return stack(
+            {number: each.with_probability(vectors) for number, each in models.items()}, key
+        )
 
     @abstractmethod
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -107,7 +111,9 @@ class _LogOddsModel(Fitted):
         return vectors.withColumn("score", _probabilities(vectors.sparkSession, [self])[0])
 
     @classmethod
-    def with_probabilities(cls, models: Mapping[int, Self], vectors: DataFrame, key: str) -> DataFrame:
+    def with_probabilities(
+        cls, models: Mapping[int, Self], vectors: DataFrame, key: str
+    ) -> DataFrame:
         scores = _probabilities(vectors.sparkSession, list(models.values())).alias("score")
         return vectors.select("*", F.inline(F.arrays_zip(F.lit(list(models)).alias(key), scores)))
 
@@ -135,7 +141,9 @@ class LinearModel(_LogOddsModel):
     intercept: float
 
     def log_odds(self, rows: SparseRows) -> np.ndarray:
-        return np.einsum("ij,ij->i", self.coefficients[rows.positions], rows.values) + self.intercept
+        return np.einsum(
+            "ij,ij->i", self.coefficients[rows.positions], rows.values
+        ) + self.intercept
 
     def save(self, spark: SparkSession, folder: str) -> None:
         content = {"coefficients": self.coefficients.tolist(), "intercept": self.intercept}

@@ -23,7 +23,7 @@ class ForestEstimator(RandomForestClassifier):
 
 
 def fit_forest(rows: TrainingSet, estimator: ForestEstimator, min_split: int) -> FittedForest:
-    """Train with balanced classes. A row counts as often as its tree's bootstrap sample holds it."""
+    """Train with balanced classes. A row counts as often as its tree's sample holds it."""
     # Only the ratio matters to a forest, and whole weights add up exactly in any order.
     weight = rows.counts.positive_weights().column().alias("weight")
     label = F.col(LABEL).alias("label", metadata=_LABEL_METADATA)
@@ -45,7 +45,9 @@ def _without_small_splits(spark: SparkSession, model: ForestModel, min_split: in
         node = F.col("nodeData")
         leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
         edited = F.when(node["rawCount"] < min_split, leaf).otherwise(node)
-        spark.read.parquet(f"{full}/data").withColumn("nodeData", edited).write.parquet(f"{cut}/data")
+        spark.read.parquet(f"{full}/data").withColumn(
+            "nodeData", edited
+        ).write.parquet(f"{cut}/data")
         for unchanged in ("metadata", "treesMetadata"):
             files.rename(spark, f"{full}/{unchanged}", f"{cut}/{unchanged}")
         return FittedForest.load(spark, cut)

@@ -1,4 +1,4 @@
-"""The executors' part of boosting: moving rows down the trees, summing bins, and choosing splits."""
+"""The executors' part of boosting: routing rows, summing bins, and choosing splits."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,12 +18,8 @@ SLOPE, CURVATURE, WEIGHT = range(3)
 RIDGE = 1.0
 
 # What a fit demands of each node, and how it weighs and samples.
-RULES = np.dtype(
-    [
-        (name, float)
-        for name in ("min_split", "min_leaf", "min_gain", "fraud_weight", "row_share", "column_share")
-    ]
-)
+_RULE_NAMES = ("min_split", "min_leaf", "min_gain", "fraud_weight", "row_share", "column_share")
+RULES = np.dtype([(name, float) for name in _RULE_NAMES])
 
 # The best split of a node, if `gain` is positive, with the sums of the node and of its left side.
 SPLIT = np.dtype(
@@ -44,7 +40,7 @@ class Level(NamedTuple):
 
 
 class Step(NamedTuple):
-    """What became of a level. Per open node and side, the next open node or else -1 and a leaf value.
+    """What became of a level. Per open node and side, the next open node, or -1 and a leaf value.
 
     `roots` has, per fit, the open node at which its next tree starts, or -1.
     """
@@ -93,8 +89,8 @@ class BoostedBlock:
         """Sums by (kind, node, bin) for a few nodes at a time, keyed by the first of them."""
         places = np.flatnonzero(self.nodes >= 0)
         node, row = self.nodes.take(places), places % len(self.bins)
-        is_drawn = _draws(self.block.row_ids[row], level.seeds[node]) < level.rules["row_share"][node]
-        drawn = np.flatnonzero(is_drawn)
+        draws = _draws(self.block.row_ids[row], level.seeds[node])
+        drawn = np.flatnonzero(draws < level.rules["row_share"][node])
         drawn = drawn[np.argsort(node[drawn])]
         places, node, row = places[drawn], node[drawn], row[drawn]
 
@@ -112,14 +108,16 @@ class BoostedBlock:
             cells += width * (node[own, None] - first)
             sums = np.empty((len(terms), n_nodes * width))
             for kind, term in enumerate(terms[:, own]):
-                sums[kind] = np.bincount(cells.ravel(), term.repeat(cells.shape[1]), n_nodes * width)
+                sums[kind] = np.bincount(
+                    cells.ravel(), term.repeat(cells.shape[1]), n_nodes * width
+                )
                 # The spare last bin of each node carries its total.
                 sums[kind, width - 1 :: width] = np.bincount(node[own] - first, term, n_nodes)
             yield first, sums.reshape(len(terms), n_nodes, width)
 
 
 def best_splits(sums: np.ndarray, first: int, level: Level, points: SplitPoints) -> np.ndarray:
-    """For each node of a merged histogram, the allowed split that lowers its summed loss the most."""
+    """For each node of a merged histogram, the allowed split that most lowers its summed loss."""
     splits = np.zeros(sums.shape[1], SPLIT)
     totals, (rules, seeds) = sums[:, :, -1], (each[first : first + len(splits)] for each in level)
     splits["all"] = totals.T

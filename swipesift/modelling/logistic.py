@@ -38,7 +38,9 @@ def fit_logistic(
 ) -> dict[tuple[int, int], LinearModel]:
     """A class-balanced model for each set and problem, by their places in the two lists."""
     weights = [rows.counts.balanced_weights() for rows in sets]
-    with Passes(sets, lambda number, block: (block, _row_weights(block, weights[number]))) as passes:
+    with Passes(
+        sets, lambda number, block: (block, _row_weights(block, weights[number]))
+    ) as passes:
         moments = passes.run(partial(_moments, sets[0].n_inputs))
         fits = {
             (number, place): _fit(problem, rows.counts.total, *moments[number, 0])
@@ -122,7 +124,8 @@ def _minimise(
     for _ in range(problem.max_iterations):
         slope = gradient + np.where(point, l1 * np.sign(point), -np.clip(gradient, -l1, l1))
         least_gain = problem.tolerance * objective
-        if objectives[0] - objective <= least_gain or slope @ slope <= problem.tolerance * least_gain:
+        is_flat = slope @ slope <= problem.tolerance * least_gain
+        if is_flat or objectives[0] - objective <= least_gain:
             break
         objectives.append(objective)
         direction = -_times_inverse_curvature(slope, steps)

@@ -46,7 +46,7 @@ class SplitPoints:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
     def bins_of(self, rows: SparseRows) -> np.ndarray:
-        """The bin of each entry. The bin that holds 0 is not counted: it is what the others leave."""
+        """The bin of each entry. That of 0 is not counted: it is what the others leave."""
         low, high = self.offsets[rows.positions], self.offsets[rows.positions + 1] - 1
         while (low < high).any():
             middle = (low + high) // 2

@@ -69,7 +69,9 @@ def fit_each(
     run_concurrently(spark, {**shared, None: partial(run_concurrently, spark, singles, at_once)})
 
 
-def fit_all(vectors: DataFrame, classifiers: Sequence[Classifier], seed: int = SEED) -> list[Fitted]:
+def fit_all(
+    vectors: DataFrame, classifiers: Sequence[Classifier], seed: int = SEED
+) -> list[Fitted]:
     """Train classifiers side by side on labelled vectors."""
     fitted: dict[int, Fitted] = {}
     fit_each([TrainingSet.of(vectors)], classifiers, lambda _, models: fitted.update(models), seed)

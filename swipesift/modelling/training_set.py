@@ -40,7 +40,7 @@ _BLOCK_ROWS = 4096
 _UPDATES_PER_CHECKPOINT = 8
 
 # Spark ends a task's input with a small packet, which TCP holds back for 40 ms unless the worker
-# has sent something. That would double the time of a short pass, so a buffer of zeros is sent first.
+# has sent something. That would double the time of a short pass, so zeros are sent first.
 _FILLER_BYTES = 1 << 16
 
 
@@ -73,7 +73,9 @@ class TrainingSet:
         n_tasks = chosen or _tasks_for(counts.total * vector_length(vectors))
         n_sparse_tasks = chosen or min(n_tasks, 1 + counts.total // _SPARSE_ROWS_PER_TASK)
         spread = vectors.select("row_id", LABEL, FEATURES).repartition(n_tasks, "row_id")
-        return cls(checkpoint(spread.sortWithinPartitions("row_id")), counts, n_tasks, n_sparse_tasks)
+        return cls(
+            checkpoint(spread.sortWithinPartitions("row_id")), counts, n_tasks, n_sparse_tasks
+        )
 
     @property
     def n_inputs(self) -> int:

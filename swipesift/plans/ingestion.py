@@ -1,8 +1,8 @@
 """Loading delivered CSV files into a typed table, with a quarantine for what does not fit.
 
 Every line is judged on its own, so a broken quote cannot swallow the lines after it and a large
-file is parsed by many tasks. A line is known by its file's name and its own text, so a file may come
-again, corrected, grown or with other content, and only what is new in it is added.
+file is parsed by many tasks. A line is known by its file's name and its own text, so a file may
+come again, corrected, grown or with other content, and only what is new in it is added.
 """
 
 from pyspark.sql import DataFrame, SparkSession

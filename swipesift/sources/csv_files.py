@@ -47,7 +47,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     if rows.isEmpty():
         records = spark.range(1).select(header)
     with files.temporary_folder(spark, parent) as draft:
-        records.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(f"{draft}/text", lineSep="\r\n")
+        records.write.option(
+            "maxRecordsPerFile", ROWS_PER_FILE
+        ).text(f"{draft}/text", lineSep="\r\n")
         for number, part in enumerate(files.list_names(spark, f"{draft}/text")):
             if files.fingerprint(spark, f"{draft}/text/{part}")["bytes"]:
                 files.rename(spark, f"{draft}/text/{part}", f"{draft}/csv/part-{number:05d}.csv")
@@ -77,7 +79,9 @@ def read_csv(
     types = {field.name: field.dataType for field in schema}
     fields = [StructField(columns[name], types.get(name, StringType())) for name in columns]
     if _has_line_breaks_in_fields(spark, path):
-        named = StructType([StructField(name, each.dataType) for name, each in zip(columns, fields)])
+        named = StructType(
+            [StructField(name, each.dataType) for name, each in zip(columns, fields)]
+        )
         options = {name: str(value) for name, value in (_DIALECT | _STRICT).items()}
         parsed = F.from_csv("record", named.toDDL(), options)
         rows = _read_records(spark, path, list(columns.values())).select(F.inline(F.array(parsed)))
@@ -134,7 +138,8 @@ def _read_records(spark: SparkSession, path: str, headings: Sequence[str]) -> Da
     ordered = Sequences.of(odd, ["file_name"], [line_no], ["line_no"]).with_previous("opening")
     ordered = ordered.with_measures(number=position(), n_odd=sum_of(F.lit(1), Span.WHOLE)).rows()
     # A quote that is never closed makes a record of one line, which the check below rejects.
-    first = F.when(number % 2 == 0, F.col("opening.line_no")).when(number == F.col("n_odd"), line_no)
+    is_last = number == F.col("n_odd")
+    first = F.when(number % 2 == 0, F.col("opening.line_no")).when(is_last, line_no)
     spanned = F.explode(F.sequence(first, line_no)).alias("line_no")
     members = materialize(ordered.select("file_name", spanned, first.alias("first")), "spans")
     marked = lookup(lines, members, ["file_name", "line_no"], spread_by="line_no")

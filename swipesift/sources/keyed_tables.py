@@ -32,7 +32,7 @@ class KeyedTable(PartedTable):
         self._add(changes if self.exists() else _standing(changes), note)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key the table does not have yet. Other stored rows are only scanned."""
+        """Add the rows whose key the table does not have yet. Stored rows are only scanned."""
         if self.exists():
             rows, keys = materialize(rows, "offered-rows"), list(self.keys)
             known = matching(self.read().select(keys), rows.select(keys), spread_by=keys[0])

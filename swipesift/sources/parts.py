@@ -73,12 +73,14 @@ class PartedTable(ABC):
                 parts[first:] = [measured("merged", days)]
         if version.number >= GRACE_VERSIONS:
             oldest_read = self.folder.version(version.number - GRACE_VERSIONS)
-            self.folder.expire(oldest_read.number, {part.version for part in self._parts(oldest_read)})
+            self.folder.expire(
+                oldest_read.number, {part.version for part in self._parts(oldest_read)}
+            )
 
 
 @dataclass(frozen=True)
 class RowLog(PartedTable):
-    """Rows that are only ever added. With a `time_column` in Unix seconds, merges sort them by day."""
+    """Rows that are only ever added. With a `time_column` in Unix seconds, merges go by day."""
 
     time_column: str | None = None
 

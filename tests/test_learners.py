@@ -32,7 +32,9 @@ def vectors(spark, sample_dir):
 @pytest.fixture(scope="module")
 def matrix(vectors):
     rows = vectors.orderBy("row_id").collect()
-    return np.array([row.features.toArray() for row in rows]), np.array([row.is_fraud for row in rows])
+    return np.array(
+        [row.features.toArray() for row in rows]
+    ), np.array([row.is_fraud for row in rows])
 
 
 def balanced(labels):
@@ -113,7 +115,9 @@ def test_a_stump_takes_the_best_of_all_splits(vectors, matrix):
     p, best = labels.mean(), 0
     for column in x.T:
         sides = column <= np.unique(column)[:, None]
-        falls = ((side @ (p - labels)) ** 2 / (side.sum(1) * p * (1 - p) + 1) for side in (sides, ~sides))
+        falls = (
+            (side @ (p - labels)) ** 2 / (side.sum(1) * p * (1 - p) + 1) for side in (sides, ~sides)
+        )
         best = max(best, sum(falls).max() / 2)
     assert fitted.nodes["gain"][0] == pytest.approx(best, rel=1e-4)
 

@@ -112,7 +112,9 @@ def test_a_leaf_may_hold_exactly_the_least_weight(late_frauds):
     rows = late_frauds[0].where("position <= 16")
     stump = replace(PLAIN_BOOSTING, trees=1, max_depth=1, learning_rate=2.0)
     fits = fit_all(rows, [replace(stump, min_leaf_weight=weight) for weight in (2, 3, 9)])
-    assert [with_score(fitted, rows).where("prediction = 1").count() for fitted in fits] == [2, 3, 0]
+    assert [
+        with_score(fitted, rows).where("prediction = 1").count() for fitted in fits
+    ] == [2, 3, 0]
     assert len(fits[-1].nodes) == 1
 
 

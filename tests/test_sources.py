@@ -57,9 +57,13 @@ def test_one_csv_file_with_line_breaks_in_fields_is_parsed_by_several_tasks(
     spark, sample_dir, tmp_path, as_if_large, line_end
 ):
     jobs = ["a\n\nb", '"\n"', "\n", 'one\r\n"two",\nthree\r', EXPECTED_HEADER + "\n"] * 200
-    rows = read_train(spark, sample_dir).union(frame(spark, [transaction(0, job=job) for job in jobs]))
+    rows = read_train(spark, sample_dir).union(
+        frame(spark, [transaction(0, job=job) for job in jobs])
+    )
     with open(tmp_path / "txn_train.csv", "w", newline="") as file:
-        csv.writer(file, lineterminator=line_end).writerows([["", *rows.columns[1:]], *rows.collect()])
+        csv.writer(file, lineterminator=line_end).writerows(
+            [["", *rows.columns[1:]], *rows.collect()]
+        )
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
         table = read_train(spark, str(tmp_path))
     assert len(table.inputFiles()) > 1
@@ -161,7 +165,9 @@ def test_a_log_reads_few_files_at_any_age_and_expires_only_its_own(spark, tmp_pa
         return spark.range(number, number + 1, numPartitions=1).selectExpr("id * 86400 AS time")
 
     monkeypatch.setattr(parts, "GRACE_VERSIONS", 2)
-    earlier, log = (parts.RowLog(OutputFolder(spark, str(tmp_path)), "time", max_parts=4) for _ in "12")
+    earlier, log = (
+        parts.RowLog(OutputFolder(spark, str(tmp_path)), "time", max_parts=4) for _ in "12"
+    )
     earlier.append(day(0))
     for number in range(1, 30):
         log.append(day(number))
