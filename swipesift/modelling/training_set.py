@@ -148,7 +148,10 @@ class Passes:
         totals = self._states.mapPartitions(add_up)
         if needs_merging:
             totals = totals.reduceByKey(add, partitionFunc=hash)
-        return {key: result for key, result in totals.mapPartitions(finished).collect() if key}
+        results = totals.mapPartitions(finished).collect()
+        while self._outdated:
+            self._outdated.pop().unpersist()
+        return {key: result for key, result in results if key}
 
 
 @cache
