@@ -134,19 +134,31 @@ def _bucket(hashed: Column, settings: QualitySettings) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting the windows by a 64-bit hash brings repeats together in O(n log n)."""
+    """Sorting brings equal windows together: first as cheap hashes, and the few left as words."""
 
-    def window_at(word: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(word, words[at + 1], words[at + 2]).alias("hash"), at.alias("at"))
+    def hash_and_place(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32).bitwiseOR(at)
 
-    def n_covered(in_order: Column) -> Column:
-        def is_repeated(window: Column, rank: Column) -> Column:
-            before, after = (F.get(in_order, rank + step)["hash"] for step in (-1, 1))
-            return (window["hash"] == before) | (window["hash"] == after)
+    def window_of(key: Column) -> Column:
+        at = key.bitwiseAND(0x7FFFFFFF).cast("int")
+        spelt = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(spelt.alias("words"), at.alias("at"))
 
-        starts = F.filter(in_order, is_repeated)["at"]
-        covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(covered))
+    keys = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hash_and_place)
+    suspects = _with_twins(keys, lambda key: F.shiftright(key, 32))
+    starts = _with_twins(F.transform(suspects, window_of), lambda window: window["words"])["at"]
+    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.size(F.array_distinct(covered))
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return _let(F.sort_array(F.transform(first_words, window_at)), n_covered)
+
+def _with_twins(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items that share their leading part with another."""
+
+    def twins(in_order: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            before, after = (leading_part(F.get(in_order, rank + step)) for step in (-1, 1))
+            return (leading_part(item) == before) | (leading_part(item) == after)
+
+        return F.filter(in_order, has_twin)
+
+    return _let(F.sort_array(items), twins)
