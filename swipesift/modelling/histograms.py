@@ -54,7 +54,10 @@ class Step(NamedTuple):
 
 @dataclass
 class BoostedBlock:
-    """Rows with their log-odds so far and their open node, or -1, in each fit."""
+    """Rows with the bin of each entry, and their log-odds and open node, or -1, in each fit.
+
+    The rows are the last axis of all three arrays.
+    """
 
     block: Block
     bins: np.ndarray
@@ -67,28 +70,50 @@ class BoostedBlock:
         """Before the first tree, when fit number `i` has the open node `i`."""
         log_odds = np.repeat(priors[:, None], len(block.labels), axis=1)
         nodes = np.indices(log_odds.shape, np.int32)[0]
-        return cls(block, points.bins_of(block.inputs), points.n_bins, log_odds, nodes)
+        return cls(block, points.bins_of(block.inputs).T.copy(), points.n_bins, log_odds, nodes)
 
     def after(self, steps: list[Step]) -> "BoostedBlock":
         """Take the steps in place. A row that reaches a leaf has no further part in that tree."""
         if not steps:
             return self
         used = np.unique(np.concatenate([step.inputs for step in steps]))
-        values = self.block.inputs.columns(used)
+        values, rows = self.block.inputs.columns(used).T.ravel(), np.arange(len(self.block.labels))
+        is_starting = np.any([step.roots >= 0 for step in steps], axis=0)
+        fits = np.flatnonzero(is_starting | (self.nodes >= 0).any(axis=1))
+        nodes, log_odds = self.nodes[fits].astype(np.intp), self.log_odds[fits]
         for step in steps:
-            places = np.flatnonzero(self.nodes >= 0)
-            node, row = self.nodes.take(places), places % len(values)
-            column = np.searchsorted(used, step.inputs)[node]
-            outcome = 2 * node + (values[row, column] > step.thresholds[node])
-            self.nodes.put(places, step.targets.take(outcome))
-            self.log_odds.put(places, self.log_odds.take(places) + step.values.take(outcome))
-            self.nodes[step.roots >= 0] = step.roots[step.roots >= 0, None]
+            # Node -1 finds the last entry of each table, which leaves its rows as they are.
+            columns = np.append(np.searchsorted(used, step.inputs), 0) * len(rows)
+            thresholds = np.append(step.thresholds, np.inf)
+            outcomes = 2 * nodes + (values[columns[nodes] + rows] > thresholds[nodes])
+            log_odds += np.append(step.values, [0, 0])[outcomes]
+            nodes, roots = np.append(step.targets, [-1, -1])[outcomes], step.roots[fits]
+            nodes[roots >= 0] = roots[roots >= 0, None]
+        self.nodes[fits], self.log_odds[fits] = nodes, log_odds
         return self
 
     def histograms(self, level: Level) -> Iterator[tuple[int, np.ndarray]]:
         """Sums by (kind, node, bin) for a few nodes at a time, keyed by the first of them."""
+        node, row, terms = self._terms(level)
+        width = self.n_bins + 1
+        nodes_at_once = max(1, _BINS_AT_ONCE // width)
+        for first in range(0, len(level.seeds), nodes_at_once):
+            n_nodes = min(nodes_at_once, len(level.seeds) - first)
+            own = slice(*np.searchsorted(node, [first, first + n_nodes]))
+            cells = self.bins.take(row[own], axis=1)
+            cells += width * (node[own] - first)
+            sums, per_entry = np.zeros((len(terms), n_nodes * width)), np.empty(cells.shape)
+            for total, term in zip(sums, terms[:, own]):
+                per_entry[:] = term
+                np.add.at(total, cells.ravel(), per_entry.ravel())
+                # The spare last bin of each node carries its total.
+                total[width - 1 :: width] = np.bincount(node[own] - first, term, n_nodes)
+            yield first, sums.reshape(len(terms), n_nodes, width)
+
+    def _terms(self, level: Level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The drawn rows of all open nodes, in the nodes' order, and what each adds to the sums."""
         places = np.flatnonzero(self.nodes >= 0)
-        node, row = self.nodes.take(places), places % len(self.bins)
+        node, row = self.nodes.take(places).astype(np.intp), places % len(self.block.labels)
         draws = _draws(self.block.row_ids[row], level.seeds[node])
         drawn = np.flatnonzero(draws < level.rules["row_share"][node])
         drawn = drawn[np.argsort(node[drawn])]
@@ -97,23 +122,7 @@ class BoostedBlock:
         labels, chances = self.block.labels[row], sigmoid(self.log_odds.take(places))
         weights = np.where(labels, level.rules["fraud_weight"][node], 1)
         terms = np.array([weights * (chances - labels), weights * chances * (1 - chances), weights])
-        terms = np.rint(terms / _QUANTUM) * _QUANTUM
-
-        width = self.n_bins + 1
-        nodes_at_once = max(1, _BINS_AT_ONCE // width)
-        for first in range(0, len(level.seeds), nodes_at_once):
-            n_nodes = min(nodes_at_once, len(level.seeds) - first)
-            own = slice(*np.searchsorted(node, [first, first + n_nodes]))
-            cells = self.bins[row[own]]
-            cells += width * (node[own, None] - first)
-            sums = np.empty((len(terms), n_nodes * width))
-            for kind, term in enumerate(terms[:, own]):
-                sums[kind] = np.bincount(
-                    cells.ravel(), term.repeat(cells.shape[1]), n_nodes * width
-                )
-                # The spare last bin of each node carries its total.
-                sums[kind, width - 1 :: width] = np.bincount(node[own] - first, term, n_nodes)
-            yield first, sums.reshape(len(terms), n_nodes, width)
+        return node, row, np.rint(terms / _QUANTUM) * _QUANTUM
 
 
 def best_splits(sums: np.ndarray, first: int, level: Level, points: SplitPoints) -> np.ndarray:
@@ -121,31 +130,35 @@ def best_splits(sums: np.ndarray, first: int, level: Level, points: SplitPoints)
     splits = np.zeros(sums.shape[1], SPLIT)
     totals, (rules, seeds) = sums[:, :, -1], (each[first : first + len(splits)] for each in level)
     splits["all"] = totals.T
-    node, bin_no = np.nonzero(sums[WEIGHT, :, :-1] > 0)
+    is_filled = sums[WEIGHT] > 0
+    is_filled[:, -1] = False
+    cells, n_filled = np.flatnonzero(is_filled), np.count_nonzero(is_filled, axis=1)
+    node = np.arange(len(splits)).repeat(n_filled)
+    bin_no = cells - node * sums.shape[2]
     inputs = points.inputs[bin_no]
     starts, lengths = arrays.runs(arrays.changes(node, inputs))
 
     # Each filled bin offers one split: itself and all bins further from zero, against the rest.
-    is_negative, place = points.upper_edges[bin_no] < 0, np.arange(len(node))
+    is_negative, place = (points.upper_edges < 0)[bin_no], np.arange(len(node))
     low = np.where(is_negative, starts.repeat(lengths), place)
     high = np.where(is_negative, place + 1, (starts + lengths).repeat(lengths))
     running = np.zeros((len(sums), len(node) + 1))
-    filled = sums.reshape(len(sums), -1).take(node * sums.shape[2] + bin_no, axis=1)
-    np.cumsum(filled, axis=1, out=running[:, 1:])
+    np.cumsum(sums.reshape(len(sums), -1).take(cells, axis=1), axis=1, out=running[:, 1:])
     outer = running.take(high, axis=1) - running.take(low, axis=1)
-    inner = totals.take(node, axis=1) - outer
+    inner = totals.repeat(n_filled, axis=1) - outer
 
-    gains = _fall(outer) + _fall(inner) - _fall(totals)[node]
+    gains = _fall(outer) + _fall(inner) - _fall(totals).repeat(n_filled)
     own = node[starts]
     is_offered = _draws(~inputs[starts], seeds[own]) < rules["column_share"][own]
     is_offered &= (totals[WEIGHT] >= rules["min_split"])[own]
     is_allowed = is_offered.repeat(lengths)
-    is_allowed &= np.minimum(outer[WEIGHT], inner[WEIGHT]) >= rules["min_leaf"][node]
-    is_allowed &= gains >= np.maximum(rules["min_gain"], _SMALLEST_GAIN)[node]
+    is_allowed &= np.minimum(outer[WEIGHT], inner[WEIGHT]) >= rules["min_leaf"].repeat(n_filled)
+    is_allowed &= gains >= np.maximum(rules["min_gain"], _SMALLEST_GAIN).repeat(n_filled)
 
-    most = np.zeros(len(splits))
-    np.maximum.at(most, node, gains * is_allowed)
-    best = np.flatnonzero(is_allowed & (gains == most[node]))
+    most, has_bins = np.zeros(len(splits)), n_filled > 0
+    first_bins = arrays.offsets_of(n_filled[has_bins])[:-1]
+    most[has_bins] = np.maximum.reduceat(np.where(is_allowed, gains, 0), first_bins)
+    best = np.flatnonzero(is_allowed & (gains == most.repeat(n_filled)))
     best = best[arrays.changes(node[best])]
     splits["gain"] = most
     splits["input"][node[best]] = inputs[best]

@@ -1,7 +1,7 @@
 """Encoded rows, together with the encoder that says what their columns mean."""
 
 import datetime
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -68,13 +68,18 @@ class ModelInputs:
         return ModelInputs(self.encoder, {name: written[name] for name in self.splits})
 
     @classmethod
-    def load(cls, saved: Version, features: DataFrame | None = None) -> "ModelInputs":
-        """Read what `save` stored.
+    def load(
+        cls,
+        saved: Version,
+        features: DataFrame | None = None,
+        names: Sequence[str] = ("train", "test"),
+    ) -> "ModelInputs":
+        """Read the encoder that `save` stored, and the splits with the given `names`.
 
         Models get the inputs named in `features`, or else those in the stored feature list, or,
         without either, all of them. The label is never an input.
         """
-        splits = {name: saved.read(name) for name in ("train", "test")}
+        splits = {name: saved.read(name) for name in names}
         encoder = FeatureEncoder.load(saved.spark, saved.path(_ENCODER))
         stored_list = f"{_ENCODER}/{FEATURE_LIST}"
         if features is None and saved.has(stored_list):

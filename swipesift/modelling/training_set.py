@@ -9,8 +9,8 @@ import gc
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
-from itertools import batched
+from functools import cache, partial
+from itertools import batched, chain, islice
 from operator import add
 from typing import Any, NamedTuple
 
@@ -42,6 +42,11 @@ _UPDATES_PER_CHECKPOINT = 8
 # Spark ends a task's input with a small packet, which TCP holds back for 40 ms unless the worker
 # has sent something. That would double the time of a short pass, so zeros are sent first.
 _FILLER_BYTES = 1 << 16
+_KEPT_HEAP_BYTES = 30 << 20
+
+# Both take a set's place first: one makes keyed sums of a state, the other a result of a total.
+Summarize = Callable[[int, Any], Iterable[tuple[Hashable, np.ndarray]]]
+Finish = Callable[[int, Any, np.ndarray], Any]
 
 
 class Block(NamedTuple):
@@ -123,41 +128,52 @@ class Passes:
         if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
             self._states.checkpoint()
 
-    def run(
-        self,
-        summarize: Callable[[int, Any], Iterable[tuple[Hashable, np.ndarray]]],
-        finish: Callable[[int, Any, np.ndarray], Any] = lambda _number, _key, sums: sums,
-    ) -> dict[tuple[int, Any], Any]:
+    def run(self, summarize: Summarize, finish: Finish | None = None) -> dict[tuple[int, Any], Any]:
         """Add up each set's arrays by their keys, and fetch what `finish` makes of each total."""
-
-        def add_up(states: Iterable[tuple[int, Any]]) -> Iterator[tuple[tuple, Any]]:
-            _freeze_imports()
-            totals: dict[tuple, np.ndarray] = {}
-            for number, state in states:
-                if not needs_merging:
-                    yield (), bytes(_FILLER_BYTES)
-                for key, sums in summarize(number, state):
-                    if totals.setdefault((number, key), sums) is not sums:
-                        totals[number, key] += sums
-            yield from totals.items()
-
-        def finished(totals: Iterable[tuple[tuple, Any]]) -> Iterator[tuple[tuple, Any]]:
-            return ((key, finish(*key, sums) if key else sums) for key, sums in totals)
-
-        needs_merging = self._needs_merging
-        totals = self._states.mapPartitions(add_up)
-        if needs_merging:
-            totals = totals.reduceByKey(add, partitionFunc=hash)
-        results = totals.mapPartitions(finished).collect()
+        if self._needs_merging:
+            sums = self._states.mapPartitions(partial(_add_up, summarize))
+            totals = sums.reduceByKey(add, partitionFunc=hash)
+            results = totals.mapPartitions(partial(_finished, finish)).collect()
+        else:
+            results = self._states.mapPartitions(partial(_whole_pass, summarize, finish)).collect()
         while self._outdated:
             self._outdated.pop().unpersist()
         return {key: result for key, result in results if key}
 
 
+def _add_up(summarize: Summarize, states: Iterable[tuple[int, Any]]) -> Iterator[tuple[tuple, Any]]:
+    _prepare_worker()
+    totals: dict[tuple, np.ndarray] = {}
+    for number, state in states:
+        for key, sums in summarize(number, state):
+            if totals.setdefault((number, key), sums) is not sums:
+                totals[number, key] += sums
+    return iter(totals.items())
+
+
+def _finished(finish: Finish | None, totals: Iterable[tuple]) -> Iterator[tuple[tuple, Any]]:
+    return ((key, finish(*key, sums) if finish else sums) for key, sums in totals)
+
+
+def _whole_pass(
+    summarize: Summarize, finish: Finish | None, states: Iterable[tuple[int, Any]]
+) -> Iterator[tuple[tuple, Any]]:
+    """Both halves of a pass, for sets of one partition each, whose sums need no merging."""
+    states = iter(states)
+    first = list(islice(states, 1))
+    yield (), bytes(_FILLER_BYTES)
+    yield from _finished(finish, _add_up(summarize, chain(first, states)))
+
+
 @cache
-def _freeze_imports() -> None:
-    """A worker collects garbage after every task, which takes longer than a short task itself."""
+def _prepare_worker() -> None:
+    """Spare a worker two costs of every task that each rival the work of a short pass.
+
+    It collects garbage after a task, but not among frozen objects. And its allocator hands working
+    arrays back to the system, only to fault them in again, until it has seen a larger one.
+    """
     gc.freeze()
+    np.empty(_KEPT_HEAP_BYTES, np.uint8)
 
 
 def _as_blocks(rows: Iterable[tuple]) -> Iterator[Block]:

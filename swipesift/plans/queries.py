@@ -94,10 +94,14 @@ def run_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None =
 def tune_and_validate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tune all four models, validate them walk-forward, and save the winner."""
-    inputs = _saved_inputs(spark, data_dir)
+    """Tune all four models, validate them walk-forward, and save the winner.
+
+    The hold-out file has no part in tuning, so only the training inputs are prepared.
+    """
+    with new_run(spark, None, "transformed") as saved:
+        ModelInputs.of_undersample(read_train(spark, data_dir)).save(saved)
     with new_run(spark, output_dir, "tuned") as run:
-        return tuning.tune(inputs, run)
+        return tuning.tune(ModelInputs.load(saved, names=["train"]), run)
 
 
 def build_unscaled_matrix(
