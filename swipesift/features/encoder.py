@@ -1,4 +1,4 @@
-"""From featured transactions to the vectors that MLlib trains on."""
+"""From featured transactions to the vectors that models train on."""
 
 from dataclasses import dataclass, replace
 from functools import partial
@@ -29,7 +29,7 @@ def vector_length(vectors: DataFrame) -> int:
 class FeatureEncoder:
     """Everything learnt from the training rows that is needed to present a row to a model.
 
-    `fill_values` stand in for missing inputs, which MLlib rejects. `selected` lists the
+    `fill_values` stand in for missing inputs, which no model takes. `selected` lists the
     positions of the inputs in use, or is None for all of them.
     """
 

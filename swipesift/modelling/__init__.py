@@ -1 +1 @@
-"""Balancing, folds, training, settings search and validation of fraud classifiers on MLlib."""
+"""Balancing, folds, training, settings search and validation of fraud classifiers."""

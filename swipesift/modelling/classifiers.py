@@ -1,5 +1,6 @@
 """The four kinds of classifier: their settings, and how many of one kind are trained together."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
@@ -8,14 +9,14 @@ from typing import ClassVar, Self
 from swipesift.modelling.balancing import ClassCounts
 from swipesift.modelling.boosting import Recipe, fit_boosted
 from swipesift.modelling.fitted import BoostedTrees, Fitted, FittedForest, LinearModel
-from swipesift.modelling.forest import ForestEstimator, fit_forest
+from swipesift.modelling.forest import ForestRecipe, fit_forests
 from swipesift.modelling.logistic import Penalised, fit_logistic
 from swipesift.modelling.training_set import TrainingSet
 
 # By default, trees choose among this many quantiles of a numeric input.
 SPLIT_POINTS = 64
 
-# MLlib's limit on a tree's depth.
+# The depth of a forest that names none, as in MLlib.
 _DEEPEST_TREE = 30
 
 Fits = dict[tuple[int, int], Fitted]
@@ -29,10 +30,15 @@ class Classifier(ABC):
     model_type: ClassVar[type[Fitted]]
 
     @property
-    def cohort(self) -> Hashable | None:
-        """Classifiers of one cohort share their passes over the rows; None needs its own."""
+    def cohort(self) -> Hashable:
+        """Classifiers of one cohort share their passes over the rows."""
         return self.name
 
+    @property
+    def n_states(self) -> int:
+        """How many places a row has in the fit at any one time."""
+        return 1
+
     @classmethod
     @abstractmethod
     def fit_together(cls, sets: Sequence[TrainingSet], cohort: Sequence[Self], seed: int) -> Fits:
@@ -64,8 +70,7 @@ class Logistic(Classifier):
 class Forest(Classifier):
     """A class-balanced random forest.
 
-    The default depth bounds the model's size however many rows there are. None is as deep as
-    MLlib goes.
+    The default depth bounds the model's size however many rows there are. None stands for 30.
     """
 
     name = "random_forest"
@@ -79,27 +84,23 @@ class Forest(Classifier):
     split_points: int = SPLIT_POINTS
 
     @property
-    def cohort(self) -> None:
-        return None
+    def cohort(self) -> Hashable:
+        return self.name, self.split_points
+
+    @property
+    def n_states(self) -> int:
+        return self.trees
 
     @classmethod
     def fit_together(cls, sets: Sequence[TrainingSet], cohort: Sequence[Self], seed: int) -> Fits:
-        return {
-            (number, place): fit_forest(rows, each._estimator(seed), each.min_split)
-            for number, rows in enumerate(sets)
-            for place, each in enumerate(cohort)
-        }
-
-    def _estimator(self, seed: int) -> ForestEstimator:
-        return ForestEstimator(
-            numTrees=self.trees,
-            maxDepth=self.max_depth or _DEEPEST_TREE,
-            minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy=self.max_features,
-            maxBins=self.split_points,
-            cacheNodeIds=True,
-            seed=seed,
-        )
+        recipes = [each._recipe(sets[0].n_inputs) for each in cohort]
+        return fit_forests(sets, recipes, cohort[0].split_points, seed)
+
+    def _recipe(self, n_inputs: int) -> ForestRecipe:
+        shares = {"sqrt": math.sqrt(n_inputs), "log2": math.log2(n_inputs), "all": n_inputs}
+        n_offered = max(1, math.ceil(shares[self.max_features]))
+        depth = self.max_depth or _DEEPEST_TREE
+        return ForestRecipe(self.trees, depth, self.min_split, self.min_leaf, n_offered)
 
 
 @dataclass(frozen=True)

@@ -3,27 +3,22 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    RandomForestClassificationModel,
-)
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.modelling.sparse_rows import SparseRows, sigmoid, vector_parts
-from swipesift.operators.frames import stack
 from swipesift.shipping import ship_library
 from swipesift.sources import files
 
 LEAF = -1
 
 # A row goes to the node `left` if its input is at most the threshold, else to the node after it.
-# `gain` is the fall in loss that the split promised, and `weight` that of the rows it was given.
+# `gain` is the fall in loss that the split promised, in a forest as a share of its tree's, and
+# `weight` that of the rows it was given.
 NODE = np.dtype(
     [
         ("left", np.int32),
@@ -42,17 +37,12 @@ class Fitted(ABC):
     """A trained classifier."""
 
     @abstractmethod
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        """The probability of fraud of some rows inside a task."""
+
     def with_probability(self, vectors: DataFrame) -> DataFrame:
         """Add `score`, the probability of fraud."""
-
-    @classmethod
-    def with_probabilities(
-        cls, models: Mapping[int, Self], vectors: DataFrame, key: str
-    ) -> DataFrame:
-        """A row per vector and model of this kind, with `score` and the model's number as `key`."""
-        return stack(
-            {number: each.with_probability(vectors) for number, each in models.items()}, key
-        )
+        return vectors.withColumn("score", _probabilities(vectors.sparkSession, [self])[0])
 
     @abstractmethod
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -64,86 +54,95 @@ class Fitted(ABC):
         """Read a model stored by `save`."""
 
 
-class FittedTrees(Fitted):
-    """A trained classifier that consists of splits."""
+def with_probabilities(models: Mapping[int, Fitted], vectors: DataFrame, key: str) -> DataFrame:
+    """A row per vector and model, with `score` and the model's number as `key`."""
+    scores = _probabilities(vectors.sparkSession, list(models.values())).alias("score")
+    return vectors.select("*", F.inline(F.arrays_zip(F.lit(list(models)).alias(key), scores)))
 
-    @abstractmethod
-    def gain_shares(self) -> np.ndarray:
-        """Each input's share of the gain of all splits; unused ones at the end may be left out."""
 
+def _probabilities(spark: SparkSession, models: Sequence[Fitted]) -> Column:
+    ship_library(spark)
 
-class ForestModel(RandomForestClassificationModel):
-    """MLlib's forest. As a cached property, `trees` takes seconds whenever a model is wrapped."""
+    def probabilities(positions: pa.Array, values: pa.Array) -> pa.Array:
+        scores = np.empty((len(values), len(models)))
+        for start in range(0, len(values), _ROWS_SCORED_AT_ONCE):
+            part = slice(start, start + _ROWS_SCORED_AT_ONCE)
+            rows = SparseRows.of(positions[part], values[part])
+            scores[part] = np.column_stack([model.probabilities(rows) for model in models])
+        offsets = np.arange(len(values) + 1, dtype=np.int32) * len(models)
+        return pa.ListArray.from_arrays(offsets, scores.ravel())
 
-    @property
-    def trees(self) -> list[DecisionTreeClassificationModel]:
-        return list(map(DecisionTreeClassificationModel, self._call_java("trees")))
+    return F.arrow_udf(probabilities, "array<double>")(*vector_parts())
 
 
-@dataclass(frozen=True)
-class FittedForest(FittedTrees):
-    """A random forest, which MLlib scores and stores."""
-
-    model: ForestModel
+class FittedTrees(Fitted):
+    """A trained classifier that consists of splits: a table of `nodes`, and its trees' `roots`."""
 
-    def with_probability(self, vectors: DataFrame) -> DataFrame:
-        score = vector_to_array("probability")[1].alias("score")
-        return self.model.transform(vectors).select(*vectors.columns, score)
+    roots: np.ndarray
+    nodes: np.ndarray
 
     def gain_shares(self) -> np.ndarray:
-        return self.model.featureImportances.toArray()
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.save(folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FittedForest":
-        stored = spark._jvm.org.apache.spark.ml.classification.RandomForestClassificationModel
-        return cls(ForestModel(stored.load(folder)))
+        """Each input's share of the gain of all splits; unused ones at the end may be left out."""
+        gains = np.bincount(self.nodes["input"], self.nodes["gain"])
+        return gains / (gains.sum() or 1)
 
+    def leaf_values(self, rows: SparseRows) -> np.ndarray:
+        """Per row and tree, the value of the leaf that the row reaches."""
+        used, column, left, threshold, is_leaf = self._routes
+        values, at = rows.columns(used).ravel(), np.tile(self.roots, (len(rows.values), 1))
+        row_starts = len(used) * np.arange(len(at))[:, None]
+        while not is_leaf[at].all():
+            at = left[at] + (values[row_starts + column[at]] > threshold[at])
+        return self.nodes["value"][at]
 
-class _LogOddsModel(Fitted):
-    @abstractmethod
-    def log_odds(self, rows: SparseRows) -> np.ndarray:
-        """The log-odds of fraud."""
+    @cached_property
+    def _routes(self) -> tuple[np.ndarray, ...]:
+        """The splits by the inputs that are used at all. A leaf leads to itself."""
+        used, column = np.unique(self.nodes["input"], return_inverse=True)
+        is_leaf = self.nodes["left"] == LEAF
+        left = np.where(is_leaf, np.arange(len(is_leaf)), self.nodes["left"])
+        return used, column, left, np.where(is_leaf, np.inf, self.nodes["threshold"]), is_leaf
 
-    def with_probability(self, vectors: DataFrame) -> DataFrame:
-        return vectors.withColumn("score", _probabilities(vectors.sparkSession, [self])[0])
 
-    @classmethod
-    def with_probabilities(
-        cls, models: Mapping[int, Self], vectors: DataFrame, key: str
-    ) -> DataFrame:
-        scores = _probabilities(vectors.sparkSession, list(models.values())).alias("score")
-        return vectors.select("*", F.inline(F.arrays_zip(F.lit(list(models)).alias(key), scores)))
+@dataclass(frozen=True, eq=False)
+class FittedForest(FittedTrees):
+    """The probability is the mean value of one leaf per tree. The nodes are stored as a table."""
 
+    roots: np.ndarray
+    nodes: np.ndarray
 
-def _probabilities(spark: SparkSession, models: Sequence[_LogOddsModel]) -> Column:
-    ship_library(spark)
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        return self.leaf_values(rows).mean(axis=1)
 
-    def probabilities(positions: pa.Array, values: pa.Array) -> pa.Array:
-        log_odds = np.empty((len(values), len(models)))
-        for start in range(0, len(values), _ROWS_SCORED_AT_ONCE):
-            part = slice(start, start + _ROWS_SCORED_AT_ONCE)
-            rows = SparseRows.of(positions[part], values[part])
-            log_odds[part] = np.column_stack([model.log_odds(rows) for model in models])
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * len(models)
-        return pa.ListArray.from_arrays(offsets, sigmoid(log_odds).ravel())
+    def save(self, spark: SparkSession, folder: str) -> None:
+        numbers = np.arange(len(self.nodes))
+        columns = {name: self.nodes[name].copy() for name in NODE.names}
+        table = pa.table({"node": numbers, "is_root": np.isin(numbers, self.roots), **columns})
+        spark.createDataFrame(table).write.parquet(f"{folder}/nodes")
 
-    return F.arrow_udf(probabilities, "array<double>")(*vector_parts())
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FittedForest":
+        table = spark.read.parquet(f"{folder}/nodes").toArrow().sort_by("node")
+        nodes = np.zeros(len(table), NODE)
+        for name in NODE.names:
+            nodes[name] = table[name].to_numpy()
+        return cls(np.flatnonzero(table["is_root"].to_numpy()), nodes)
 
 
 @dataclass(frozen=True, eq=False)
-class LinearModel(_LogOddsModel):
+class LinearModel(Fitted):
     """A logistic regression."""
 
     coefficients: np.ndarray
     intercept: float
 
     def log_odds(self, rows: SparseRows) -> np.ndarray:
-        return np.einsum(
-            "ij,ij->i", self.coefficients[rows.positions], rows.values
-        ) + self.intercept
+        """The log-odds of fraud."""
+        coefficients = self.coefficients[rows.positions]
+        return np.einsum("ij,ij->i", coefficients, rows.values) + self.intercept
+
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        return sigmoid(self.log_odds(rows))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         content = {"coefficients": self.coefficients.tolist(), "intercept": self.intercept}
@@ -156,26 +155,15 @@ class LinearModel(_LogOddsModel):
 
 
 @dataclass(frozen=True, eq=False)
-class BoostedTrees(_LogOddsModel, FittedTrees):
+class BoostedTrees(FittedTrees):
     """The log-odds are the `prior` plus the value of one leaf below each of the `roots`."""
 
     prior: float
     roots: np.ndarray
     nodes: np.ndarray
 
-    def log_odds(self, rows: SparseRows) -> np.ndarray:
-        used, column = np.unique(self.nodes["input"], return_inverse=True)
-        is_leaf = self.nodes["left"] == LEAF
-        left = np.where(is_leaf, np.arange(len(is_leaf)), self.nodes["left"])
-        threshold = np.where(is_leaf, np.inf, self.nodes["threshold"])
-        values, at = rows.columns(used), np.tile(self.roots, (len(rows.values), 1))
-        while not is_leaf[at].all():
-            at = left[at] + (np.take_along_axis(values, column[at], axis=1) > threshold[at])
-        return self.prior + self.nodes["value"][at].sum(axis=1)
-
-    def gain_shares(self) -> np.ndarray:
-        gains = np.bincount(self.nodes["input"], self.nodes["gain"])
-        return gains / (gains.sum() or 1)
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        return sigmoid(self.prior + self.leaf_values(rows).sum(axis=1))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         content = {"prior": self.prior, "roots": self.roots.tolist(), "nodes": self.nodes.tolist()}

@@ -1,53 +1,142 @@
-"""Random forests by MLlib, with a bound on the rows that a node needs to be split."""
+"""Class-balanced random forests that share their passes over the rows.
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+MLlib runs its jobs per forest, holds every row densely although few inputs are non-zero, and
+cannot bound the rows of a node that it splits. Here one job grows a level of all trees of several
+forests on every fold, and only the best split of each open node leaves the executors.
+"""
 
-from swipesift.features.encoder import FEATURES
-from swipesift.functions.labels import LABEL
-from swipesift.modelling.fitted import FittedForest, ForestModel
-from swipesift.modelling.training_set import TrainingSet
-from swipesift.sources import files
-from swipesift.sources.workspace import shared_folder
+from collections.abc import Sequence
+from typing import NamedTuple
 
-# Declaring both classes saves MLlib a pass to find them.
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+import numpy as np
 
+from swipesift.modelling import class_tallies
+from swipesift.modelling.class_tallies import FRAUD, LEGIT, OPEN_NODE, SPLIT, Descent, DrawnBlock
+from swipesift.modelling.fitted import LEAF, NODE, FittedForest
+from swipesift.modelling.split_points import SplitPoints
+from swipesift.modelling.training_set import Block, Passes, TrainingSet
+from swipesift.operators import arrays
 
-class ForestEstimator(RandomForestClassifier):
-    """MLlib's estimator, giving a `ForestModel`."""
 
-    def _create_model(self, java_model: object) -> ForestModel:
-        return ForestModel(java_model)
+class ForestRecipe(NamedTuple):
+    """The settings of one fit. A row counts towards a bound as often as its tree has drawn it."""
 
+    trees: int
+    max_depth: int
+    min_split: int
+    min_leaf: int
+    n_offered: int
 
-def fit_forest(rows: TrainingSet, estimator: ForestEstimator, min_split: int) -> FittedForest:
-    """Train with balanced classes. A row counts as often as its tree's sample holds it."""
-    # Only the ratio matters to a forest, and whole weights add up exactly in any order.
-    weight = rows.counts.positive_weights().column().alias("weight")
-    label = F.col(LABEL).alias("label", metadata=_LABEL_METADATA)
-    model = estimator.setWeightCol("weight").fit(rows.vectors.select(FEATURES, label, weight))
-    if min_split > 2 * estimator.getMinInstancesPerNode():
-        return _without_small_splits(rows.vectors.sparkSession, model, min_split)
-    return FittedForest(model)
 
+def fit_forests(
+    sets: Sequence[TrainingSet], recipes: Sequence[ForestRecipe], split_points: int, seed: int
+) -> dict[tuple[int, int], FittedForest]:
+    """A forest for each set and recipe, by their places in the two lists.
 
-def _without_small_splits(spark: SparkSession, model: ForestModel, min_split: int) -> FittedForest:
-    """Turn the nodes with too few rows into leaves, by editing the stored table of nodes.
-
-    MLlib bounds only leaves. No split depends on those below it, so cutting afterwards gives the
-    forest that stopping in time would.
+    No forest depends on the partitioning, or on which others are grown with it.
     """
-    with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        full, cut = f"{folder}/full", f"{folder}/cut"
-        model.save(full)
-        node = F.col("nodeData")
-        leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
-        edited = F.when(node["rawCount"] < min_split, leaf).otherwise(node)
-        spark.read.parquet(f"{full}/data").withColumn(
-            "nodeData", edited
-        ).write.parquet(f"{cut}/data")
-        for unchanged in ("metadata", "treesMetadata"):
-            files.rename(spark, f"{full}/{unchanged}", f"{cut}/{unchanged}")
-        return FittedForest.load(spark, cut)
+    context = sets[0].vectors.sparkSession.sparkContext
+    points = context.broadcast([SplitPoints.of(rows, split_points) for rows in sets])
+    growers = [_Grower(rows, recipes, seed) for rows in sets]
+    tree_seeds, fraud_weights = growers[0].seeds, [grower.fraud_weight for grower in growers]
+
+    def at_roots(number: int, block: Block) -> DrawnBlock:
+        return DrawnBlock.at_roots(block, points.value[number], tree_seeds)
+
+    def grow_level(passes: Passes) -> None:
+        levels = [grower.level() for grower in growers]
+        found = passes.run(
+            lambda number, state: state.tallies(levels[number], points.value[number]),
+            lambda number, first, tally: class_tallies.best_splits(
+                tally, first, levels[number], points.value[number], fraud_weights[number]
+            ),
+        )
+        splits = [np.zeros(len(level), SPLIT) for level in levels]
+        for (number, first), some in found.items():
+            splits[number][first : first + len(some)] = some
+        descents = context.broadcast([grower.grow(own) for grower, own in zip(growers, splits)])
+        passes.update(lambda number, state: state.after(descents.value[number]))
+
+    with Passes(sets, at_roots) as passes:
+        while any(len(grower.seeds) for grower in growers):
+            grow_level(passes)
+    return {
+        (number, place): model
+        for number, grower in enumerate(growers)
+        for place, model in enumerate(grower.models())
+    }
+
+
+class _Grower:
+    """The trees of all fits on one training set, level by level. Each open node has a seed."""
+
+    def __init__(self, rows: TrainingSet, recipes: Sequence[ForestRecipe], seed: int) -> None:
+        self.fraud_weight, self._n_inputs = rows.counts.positive_weights().fraud, rows.n_inputs
+        self._multipliers = np.flatnonzero(np.gcd(np.arange(self._n_inputs), self._n_inputs) == 1)
+        self._recipes = ForestRecipe(*map(np.array, zip(*recipes)))
+        n_trees = self._recipes.trees
+        self._fit_of_tree = np.arange(len(recipes)).repeat(n_trees)
+        self.seeds = arrays.scramble(arrays.scramble(arrays.ranges(0 * n_trees, n_trees)) ^ seed)
+
+        self._levels: list[np.ndarray] = []
+        self._trees: list[np.ndarray] = []
+        self._open = np.arange(len(self.seeds))
+        self._add_level(self._open, np.zeros((len(self._open), 2)))
+
+    def level(self) -> np.ndarray:
+        level = np.zeros(len(self.seeds), OPEN_NODE)
+        level["multiplier"] = self._multipliers[(self.seeds >> 32) % len(self._multipliers)]
+        level["shift"] = (self.seeds & 0xFFFFFFFF) % self._n_inputs
+        fits = self._fit_of_tree[self._trees[-1][self._open]]
+        for name in ("n_offered", "min_split", "min_leaf"):
+            level[name] = getattr(self._recipes, name)[fits]
+        return level
+
+    def grow(self, splits: np.ndarray) -> Descent:
+        """Split the open nodes as found, and open those children that may be split in turn."""
+        parents, recipes, is_split = self._levels[-1], self._recipes, splits["gain"] > 0
+        chosen, at = splits[is_split], self._open[is_split]
+        self._weigh(parents, self._open, splits["all"])
+        parents["left"][at] = sum(map(len, self._levels)) + 2 * np.arange(len(at))
+        for name in ("input", "threshold", "gain"):
+            parents[name][at] = chosen[name]
+
+        sides = np.stack([chosen["left"], chosen["all"] - chosen["left"]], axis=1).reshape(-1, 2)
+        trees = self._trees[-1][at].repeat(2)
+        fits = self._fit_of_tree[trees]
+        is_open = sides.all(axis=1) & (len(self._levels) < recipes.max_depth[fits])
+        is_open &= sides.sum(axis=1) >= np.maximum(recipes.min_split, 2 * recipes.min_leaf)[fits]
+        self._add_level(trees, sides)
+        self._open = np.flatnonzero(is_open)
+        self.seeds = arrays.scramble((self.seeds[is_split, None] + [1, 2]).ravel()[is_open])
+
+        targets = np.full((len(splits), 2), -1, np.int32)
+        targets[is_split] = np.where(is_open, is_open.cumsum() - 1, -1).reshape(-1, 2)
+        return Descent(splits["input"], splits["threshold"], targets)
+
+    def models(self) -> list[FittedForest]:
+        every_node, trees, models = np.concatenate(self._levels), np.concatenate(self._trees), []
+        # Every tree has the same say in how much an input matters.
+        per_tree = np.bincount(trees, every_node["gain"])
+        every_node["gain"] /= np.where(per_tree, per_tree, 1)[trees]
+        for fit, n_trees in enumerate(self._recipes.trees):
+            places = np.flatnonzero(self._fit_of_tree[trees] == fit)
+            nodes = every_node[places]
+            is_split = nodes["left"] != LEAF
+            nodes["left"][is_split] = np.searchsorted(places, nodes["left"][is_split])
+            models.append(FittedForest(np.arange(n_trees), nodes))
+        return models
+
+    def _add_level(self, trees: np.ndarray, counts: np.ndarray) -> None:
+        leaves = np.zeros(len(trees), NODE)
+        leaves["left"] = LEAF
+        self._weigh(leaves, np.arange(len(trees)), counts)
+        self._levels.append(leaves)
+        self._trees.append(trees)
+
+    def _weigh(self, nodes: np.ndarray, places: np.ndarray, counts: np.ndarray) -> None:
+        """A node's value is the frauds' share of its weight; a half if its tree drew no row."""
+        frauds = self.fraud_weight * counts[:, FRAUD]
+        weight = nodes["weight"][places] = counts[:, LEGIT] + frauds
+        undecided = np.full(len(places), 0.5)
+        nodes["value"][places] = np.divide(frauds, weight, out=undecided, where=weight > 0)

@@ -138,13 +138,7 @@ def best_splits(sums: np.ndarray, first: int, level: Level, points: SplitPoints)
     inputs = points.inputs[bin_no]
     starts, lengths = arrays.runs(arrays.changes(node, inputs))
 
-    # Each filled bin offers one split: itself and all bins further from zero, against the rest.
-    is_negative, place = (points.upper_edges < 0)[bin_no], np.arange(len(node))
-    low = np.where(is_negative, starts.repeat(lengths), place)
-    high = np.where(is_negative, place + 1, (starts + lengths).repeat(lengths))
-    running = np.zeros((len(sums), len(node) + 1))
-    np.cumsum(sums.reshape(len(sums), -1).take(cells, axis=1), axis=1, out=running[:, 1:])
-    outer = running.take(high, axis=1) - running.take(low, axis=1)
+    outer = points.outer_sums(node, bin_no, sums.reshape(len(sums), -1).take(cells, axis=1))
     inner = totals.repeat(n_filled, axis=1) - outer
 
     gains = _fall(outer) + _fall(inner) - _fall(totals).repeat(n_filled)
@@ -155,15 +149,7 @@ def best_splits(sums: np.ndarray, first: int, level: Level, points: SplitPoints)
     is_allowed &= np.minimum(outer[WEIGHT], inner[WEIGHT]) >= rules["min_leaf"].repeat(n_filled)
     is_allowed &= gains >= np.maximum(rules["min_gain"], _SMALLEST_GAIN).repeat(n_filled)
 
-    most, has_bins = np.zeros(len(splits)), n_filled > 0
-    first_bins = arrays.offsets_of(n_filled[has_bins])[:-1]
-    most[has_bins] = np.maximum.reduceat(np.where(is_allowed, gains, 0), first_bins)
-    best = np.flatnonzero(is_allowed & (gains == most.repeat(n_filled)))
-    best = best[arrays.changes(node[best])]
-    splits["gain"] = most
-    splits["input"][node[best]] = inputs[best]
-    splits["threshold"][node[best]] = points.upper_edges[bin_no[best] - ~is_negative[best]]
-    splits["left"][node[best]] = np.where(is_negative[best], outer[:, best], inner[:, best]).T
+    points.fill_in_best(splits, node, bin_no, outer, np.where(is_allowed, gains, 0))
     return splits
 
 

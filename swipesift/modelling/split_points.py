@@ -1,4 +1,4 @@
-"""The thresholds that boosted trees choose from, and the bins between them."""
+"""The thresholds that trees choose from, and the bins between them."""
 
 from dataclasses import dataclass
 
@@ -40,10 +40,15 @@ class SplitPoints:
         """The number of bins, and also the number given to entries that need not be counted."""
         return len(self.upper_edges)
 
+    @property
+    def n_inputs(self) -> int:
+        """The number of inputs."""
+        return len(self.offsets) - 1
+
     @property
     def inputs(self) -> np.ndarray:
         """The input of each bin."""
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+        return np.repeat(np.arange(self.n_inputs), np.diff(self.offsets))
 
     def bins_of(self, rows: SparseRows) -> np.ndarray:
         """The bin of each entry. That of 0 is not counted: it is what the others leave."""
@@ -54,6 +59,38 @@ class SplitPoints:
             low, high = np.where(is_above, middle + 1, low), np.where(is_above, high, middle)
         return np.where(self.upper_edges[low], low, self.n_bins)
 
+    def outer_sums(self, node: np.ndarray, bin_no: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """One side of the split that each filled bin offers: itself and all bins further from zero.
+
+        The bins are sorted by node and number, and each has a column of `sums`.
+        """
+        starts, lengths = arrays.runs(arrays.changes(node, self.inputs[bin_no]))
+        is_negative, place = (self.upper_edges < 0)[bin_no], np.arange(len(node))
+        low = np.where(is_negative, starts.repeat(lengths), place)
+        high = np.where(is_negative, place + 1, (starts + lengths).repeat(lengths))
+        running = np.zeros((len(sums), len(node) + 1))
+        np.cumsum(sums, axis=1, out=running[:, 1:])
+        return running.take(high, axis=1) - running.take(low, axis=1)
+
+    def fill_in_best(
+        self,
+        splits: np.ndarray,
+        node: np.ndarray,
+        bin_no: np.ndarray,
+        outer: np.ndarray,
+        gains: np.ndarray,
+    ) -> None:
+        """Give each of `splits`, which hold their sums in `all`, its first offer of most gain."""
+        starts = np.flatnonzero(arrays.changes(node))
+        splits["gain"][node[starts]] = np.maximum.reduceat(gains, starts)
+        best = np.flatnonzero((gains > 0) & (gains == splits["gain"].take(node)))
+        best = best[arrays.changes(node[best])]
+        node, bin_no, outer = node[best], bin_no[best], outer[:, best].T
+        is_negative = self.upper_edges[bin_no] < 0
+        splits["input"][node] = self.inputs[bin_no]
+        splits["threshold"][node] = self.upper_edges[bin_no - ~is_negative]
+        splits["left"][node] = np.where(is_negative[:, None], outer, splits["all"][node] - outer)
+
 
 def _edges(sorted_values: np.ndarray, most_points: int) -> np.ndarray:
     distinct = np.unique(sorted_values)

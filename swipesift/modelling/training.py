@@ -1,7 +1,6 @@
 """Fitting classifiers to encoded rows."""
 
 import logging
-import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -17,14 +16,15 @@ from swipesift.modelling.fitted import Fitted
 from swipesift.modelling.fraud_model import FraudModel, with_score
 from swipesift.modelling.inputs import ModelInputs
 from swipesift.modelling.training_set import TrainingSet
+from swipesift.operators import arrays
 from swipesift.operators.frames import stack
 from swipesift.session import run_concurrently
 from swipesift.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A fit spends much of its time between passes, so the cores are overbooked.
-_TASKS_PER_CORE = 4
+# Fits that share their passes keep at most so many states per row, one for each growing tree.
+_MOST_STATES = 400
 
 
 def fit_each(
@@ -35,8 +35,8 @@ def fit_each(
 ) -> None:
     """Train every classifier on every set, and call `use` with a set's place and models by theirs.
 
-    Each cohort is trained on all sets in the same passes. Forests are trained side by side, and
-    each is let go as soon as it has been used.
+    Each cohort is trained on all sets in the same passes. Many forests are grown in waves, and each
+    wave is let go as soon as it has been used.
     """
     for frauds, legit in (rows.counts for rows in sets if not rows.counts.has_both):
         raise TrainingDataError(
@@ -45,28 +45,22 @@ def fit_each(
         )
     spark = sets[0].vectors.sparkSession
 
-    def fit(numbers: Sequence[int], places: Sequence[int]) -> None:
+    def fit(places: Sequence[int]) -> None:
         cohort, started = [classifiers[place] for place in places], time.monotonic()
-        fits = cohort[0].fit_together([sets[number] for number in numbers], cohort, seed)
+        fits = cohort[0].fit_together(sets, cohort, seed)
         seconds = time.monotonic() - started
         log.info("Trained %d times %s in %.1f s", len(fits), cohort[0].name, seconds)
-        for at, number in enumerate(numbers):
-            use(number, {place: fits[at, index] for index, place in enumerate(places)})
+        for number in range(len(sets)):
+            use(number, {place: fits[number, index] for index, place in enumerate(places)})
+
+    def fit_in_waves(places: Sequence[int]) -> None:
+        for wave in arrays.slices([classifiers[place].n_states for place in places], _MOST_STATES):
+            fit(places[wave])
 
     cohorts: dict[object, list[int]] = {}
     for place, classifier in enumerate(classifiers):
         cohorts.setdefault(classifier.cohort, []).append(place)
-    singles = {
-        (number, place): partial(fit, [number], [place])
-        for place in cohorts.pop(None, [])
-        for number in range(len(sets))
-    }
-    # Each single fit caches the rows, so more of them than keep the cluster busy only cost memory.
-    # On a small one, their long tasks must also leave room for the short ones of shared passes.
-    cores, n_tasks = spark.sparkContext.defaultParallelism, max(rows.n_tasks for rows in sets)
-    at_once = math.ceil(min(_TASKS_PER_CORE * cores / n_tasks, cores / 2))
-    shared = {name: partial(fit, range(len(sets)), places) for name, places in cohorts.items()}
-    run_concurrently(spark, {**shared, None: partial(run_concurrently, spark, singles, at_once)})
+    run_concurrently(spark, {name: partial(fit_in_waves, own) for name, own in cohorts.items()})
 
 
 def fit_all(

@@ -6,7 +6,6 @@ because there are thousands of them, and planning a query would take longer than
 """
 
 import gc
-import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
@@ -28,14 +27,8 @@ from swipesift.sources.workspace import checkpoint
 
 TRAINING_TASKS_SETTING = "spark.swipesift.trainingTasks"
 
-# MLlib's trees keep four bytes per row and input, so this is 256 MB per task.
-_MOST_CELLS_PER_TASK = 64_000_000
-
-# A pass over this many cells takes about as long as starting a task and merging its result.
-_CELLS_PER_TASK_START = 1_000_000
-
-# Shared passes visit only the non-zero inputs, so by default their tasks take this many rows.
-_SPARSE_ROWS_PER_TASK = 50_000
+# Passes visit only the non-zero inputs, so by default a task takes this many rows.
+_ROWS_PER_TASK = 50_000
 _BLOCK_ROWS = 4096
 _UPDATES_PER_CHECKPOINT = 8
 
@@ -64,23 +57,19 @@ class TrainingSet:
     vectors: DataFrame
     counts: ClassCounts
     n_tasks: int
-    n_sparse_tasks: int
 
     @classmethod
     def of(cls, vectors: DataFrame) -> "TrainingSet":
         """Lay the rows out by their ids and checkpoint them.
 
-        MLlib seeds its sampling per partition. The number of partitions is therefore either set
-        in `spark.swipesift.trainingTasks` or follows from the rows, never from the cluster.
+        The number of partitions follows from the rows, unless `spark.swipesift.trainingTasks`
+        sets it. Trees do not depend on it.
         """
         counts = ClassCounts.of(vectors)
         chosen = int(vectors.sparkSession.conf.get(TRAINING_TASKS_SETTING, "0"))
-        n_tasks = chosen or _tasks_for(counts.total * vector_length(vectors))
-        n_sparse_tasks = chosen or min(n_tasks, 1 + counts.total // _SPARSE_ROWS_PER_TASK)
+        n_tasks = chosen or 1 + counts.total // _ROWS_PER_TASK
         spread = vectors.select("row_id", LABEL, FEATURES).repartition(n_tasks, "row_id")
-        return cls(
-            checkpoint(spread.sortWithinPartitions("row_id")), counts, n_tasks, n_sparse_tasks
-        )
+        return cls(checkpoint(spread.sortWithinPartitions("row_id")), counts, n_tasks)
 
     @property
     def n_inputs(self) -> int:
@@ -90,7 +79,7 @@ class TrainingSet:
     def blocks(self) -> RDD:
         """The rows as `Block`s."""
         ship_library(self.vectors.sparkSession)
-        rows = self.vectors.select("row_id", LABEL, *vector_parts()).coalesce(self.n_sparse_tasks)
+        rows = self.vectors.select("row_id", LABEL, *vector_parts())
         return rows.rdd.mapPartitions(_as_blocks)
 
 
@@ -106,7 +95,7 @@ class Passes:
         def prepared(number: int) -> RDD:
             return sets[number].blocks().map(lambda block: (number, prepare(number, block)))
 
-        self._needs_merging = any(rows.n_sparse_tasks > 1 for rows in sets)
+        self._needs_merging = any(rows.n_tasks > 1 for rows in sets)
         self._states = spark.sparkContext.union(list(map(prepared, range(len(sets)))))
         self._states.persist(StorageLevel.MEMORY_AND_DISK)
         self._outdated: list[RDD] = []
@@ -181,9 +170,3 @@ def _as_blocks(rows: Iterable[tuple]) -> Iterator[Block]:
         row_ids, labels, positions, values = zip(*some)
         parts = pa.array(positions, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float64()))
         yield Block(np.array(row_ids), np.array(labels), SparseRows.of(*parts))
-
-
-def _tasks_for(n_cells: int) -> int:
-    """A pass costs its slowest task plus the start of every task; the root balances the two."""
-    quickest = math.sqrt(n_cells / _CELLS_PER_TASK_START)
-    return math.ceil(max(1, quickest, n_cells / _MOST_CELLS_PER_TASK))

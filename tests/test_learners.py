@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from swipesift.modelling.class_tallies import DrawnBlock
 from swipesift.modelling.classifiers import (
     PLAIN_BOOSTING,
     Forest,
@@ -12,12 +13,14 @@ from swipesift.modelling.classifiers import (
     Logistic,
     WeightedBoosting,
 )
-from swipesift.modelling.fitted import LEAF
+from swipesift.modelling.fitted import LEAF, FittedForest
 from swipesift.modelling.fraud_model import with_score
 from swipesift.modelling.inputs import ModelInputs
 from swipesift.modelling.sparse_rows import sigmoid
+from swipesift.modelling.split_points import SplitPoints
 from swipesift.modelling.training import fit_all
-from swipesift.modelling.training_set import TRAINING_TASKS_SETTING
+from swipesift.modelling.training_set import TRAINING_TASKS_SETTING, TrainingSet
+from swipesift.operators.arrays import scramble
 from swipesift.sources.tables import read_train
 from swipesift.sources.workspace import materialize
 from tests.support import session_settings
@@ -32,9 +35,8 @@ def vectors(spark, sample_dir):
 @pytest.fixture(scope="module")
 def matrix(vectors):
     rows = vectors.orderBy("row_id").collect()
-    return np.array(
-        [row.features.toArray() for row in rows]
-    ), np.array([row.is_fraud for row in rows])
+    inputs = np.array([row.features.toArray() for row in rows])
+    return inputs, np.array([row.is_fraud for row in rows])
 
 
 def balanced(labels):
@@ -136,9 +138,51 @@ def test_shared_fits_do_not_depend_on_the_number_of_tasks(spark, vectors):
     assert linear.coefficients == pytest.approx(linear_again.coefficients, abs=1e-9)
 
 
-def test_a_forest_splits_no_small_node_but_may_have_leaves_of_one_row(spark, vectors, tmp_path):
-    [fitted] = fit_all(vectors, [Forest(trees=10, min_split=10, min_leaf=1, max_features="all")])
-    fitted.save(spark, str(tmp_path / "forest"))
-    nodes = spark.read.parquet(str(tmp_path / "forest" / "data")).select("nodeData.*").collect()
-    assert min(node.rawCount for node in nodes if node.leftChild >= 0) == 10
-    assert min(node.rawCount for node in nodes) == 1
+def test_a_forest_splits_no_small_node_but_may_have_leaves_of_one_row(vectors):
+    # With classes of equal size all rows weigh 1, so a node's weight is its number of rows.
+    frauds = vectors.where("is_fraud = 1")
+    even = frauds.union(vectors.where("is_fraud = 0").orderBy("row_id").limit(frauds.count()))
+    by_node = Forest(trees=50, min_split=10, min_leaf=1, max_features="all")
+    small, large = fit_all(even, [by_node, replace(by_node, min_split=2, min_leaf=4)])
+    assert small.nodes["weight"][small.nodes["left"] != LEAF].min() == 10
+    assert (small.nodes["weight"].min(), large.nodes["weight"].min()) == (1, 4)
+
+
+def test_every_node_of_a_forest_takes_the_best_of_all_splits(vectors, matrix):
+    (x, labels), rows = matrix, TrainingSet.of(vectors)
+    settings = Forest(trees=1, max_depth=4, max_features="all", split_points=len(x))
+    [fitted], [block] = fit_all(vectors, [settings], seed=0), rows.blocks().collect()
+    seeds = scramble(scramble(np.arange(1)))
+    drawn = DrawnBlock.at_roots(block, SplitPoints.of(rows, len(x)), seeds)
+    times = np.bincount(drawn.rows, drawn.times, len(x))
+    assert (times.mean(), (times > 0).mean()) == pytest.approx((1, 0.632), abs=0.2)
+    by_class = np.column_stack([1 - labels, labels * rows.counts.positive_weights().fraud])
+
+    def impurity(weights):
+        return 2 * weights.prod(axis=-1) / np.maximum(weights.sum(axis=-1), 1e-9)
+
+    def left_over(sides, weights):
+        return impurity(sides @ weights) + impurity(~sides @ weights)
+
+    waiting = [(0, 0, times[:, None] * by_class)]
+    while waiting:
+        place, depth, weights = waiting.pop()
+        node = fitted.nodes[place]
+        assert node["value"] == pytest.approx(weights[:, 1].sum() / weights.sum())
+        least = min(left_over(each <= np.unique(each)[:, None], weights).min() for each in x.T)
+        if node["left"] == LEAF:
+            assert depth == 4 or least == pytest.approx(impurity(weights.sum(axis=0)))
+            continue
+        goes_left = x[:, node["input"]] <= node["threshold"]
+        assert depth < 4 and left_over(goes_left, weights) == pytest.approx(least)
+        for child, side in enumerate((goes_left, ~goes_left), start=node["left"]):
+            waiting.append((child, depth + 1, weights * side[:, None]))
+
+
+def test_a_forest_depends_neither_on_tasks_nor_on_its_company(spark, vectors, tmp_path):
+    [alone] = fit_all(vectors, [Forest(trees=8, max_depth=10)])
+    with session_settings(spark, {TRAINING_TASKS_SETTING: "3"}):
+        _, again = fit_all(vectors, [Forest(trees=3, max_depth=2), Forest(trees=8, max_depth=10)])
+    again.save(spark, str(tmp_path))
+    stored = FittedForest.load(spark, str(tmp_path))
+    assert stored.nodes.tolist() == alone.nodes.tolist() and stored.roots.tolist() == [*range(8)]

@@ -63,7 +63,7 @@ def test_the_forest_finds_held_out_frauds_and_is_saved(spark, sample_dir, output
     assert all(row.prediction == (row.score > 0.5) for row in scored)
     assert pairwise_roc_area([row.label for row in scored], [row.score for row in scored]) >= 0.9
     saved = FraudModel.load(spark, output.latest().path("model"))
-    assert saved.fitted.model.getNumTrees == 100
+    assert len(saved.fitted.roots) == 100
 
 
 def test_reloaded_models_score_every_awkward_row_alike(spark, models, awkward_rows, tmp_path):
