@@ -68,17 +68,18 @@ def fit_boosted(
 
     def grow_some_levels(passes: Passes) -> None:
         steps: list[list[Step]] = [[] for _ in sets]
-        while max(map(len, steps)) < _STEPS_PER_UPDATE and any(each.is_growing for each in growers):
+        while max(map(len, steps)) < _STEPS_PER_UPDATE and any(each.n_growing for each in growers):
             steps = grow_level(passes, steps)
         # As part of the lineage, the steps would otherwise travel with every later task.
         taken = context.broadcast(steps)
-        passes.update(lambda number, state: state.after(taken.value[number]))
+        n_left = max(grower.n_growing for grower in growers)
+        passes.update(lambda number, state: state.after(taken.value[number]), n_left)
 
     def at_roots(number: int, block: Block) -> BoostedBlock:
         return BoostedBlock.at_roots(block, points.value[number], priors[number])
 
-    with Passes(sets, at_roots) as passes:
-        while any(grower.is_growing for grower in growers):
+    with Passes(sets, at_roots, max(map(len, recipes))) as passes:
+        while any(grower.n_growing for grower in growers):
             grow_some_levels(passes)
     return {
         (number, place): model
@@ -105,8 +106,8 @@ class _Grower:
         self._open_nodes = self._add_leaves(self._open_fits)
 
     @property
-    def is_growing(self) -> bool:
-        return len(self._open_nodes) > 0
+    def n_growing(self) -> int:
+        return len(np.unique(self._open_fits))
 
     def level(self) -> Level:
         seeds = arrays.scramble(arrays.scramble(self._n_finished) ^ self._seed)

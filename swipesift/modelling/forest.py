@@ -55,9 +55,9 @@ def fit_forests(
         for (number, first), some in found.items():
             splits[number][first : first + len(some)] = some
         descents = context.broadcast([grower.grow(own) for grower, own in zip(growers, splits)])
-        passes.update(lambda number, state: state.after(descents.value[number]))
+        passes.update(lambda number, state: state.after(descents.value[number]), len(tree_seeds))
 
-    with Passes(sets, at_roots) as passes:
+    with Passes(sets, at_roots, len(tree_seeds)) as passes:
         while any(len(grower.seeds) for grower in growers):
             grow_level(passes)
     return {

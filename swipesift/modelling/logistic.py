@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from swipesift.modelling.balancing import ClassWeights
 from swipesift.modelling.fitted import LinearModel
 from swipesift.modelling.sparse_rows import sigmoid
 from swipesift.modelling.training_set import Block, Passes, TrainingSet
@@ -38,9 +37,11 @@ def fit_logistic(
 ) -> dict[tuple[int, int], LinearModel]:
     """A class-balanced model for each set and problem, by their places in the two lists."""
     weights = [rows.counts.balanced_weights() for rows in sets]
-    with Passes(
-        sets, lambda number, block: (block, _row_weights(block, weights[number]))
-    ) as passes:
+
+    def weighted(number: int, block: Block) -> tuple[Block, np.ndarray]:
+        return block, np.where(block.labels, weights[number].fraud, weights[number].legit)
+
+    with Passes(sets, weighted, len(problems)) as passes:
         moments = passes.run(partial(_moments, sets[0].n_inputs))
         fits = {
             (number, place): _fit(problem, rows.counts.total, *moments[number, 0])
@@ -58,10 +59,6 @@ def fit_logistic(
     return models
 
 
-def _row_weights(block: Block, weights: ClassWeights) -> np.ndarray:
-    return np.where(block.labels, weights.fraud, weights.legit)
-
-
 def _moments(
     n_inputs: int, _number: int, state: tuple[Block, np.ndarray]
 ) -> Iterator[tuple[int, np.ndarray]]:

@@ -9,7 +9,7 @@ import gc
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import batched, chain, islice
+from itertools import batched
 from operator import add
 from typing import Any, NamedTuple
 
@@ -29,17 +29,20 @@ TRAINING_TASKS_SETTING = "spark.swipesift.trainingTasks"
 
 # Passes visit only the non-zero inputs, so by default a task takes this many rows.
 _ROWS_PER_TASK = 50_000
+
+# Starting a task costs about as much as a pass over so many rows, counted once per fit.
+_VISITS_PER_TASK = 40_000
 _BLOCK_ROWS = 4096
 _UPDATES_PER_CHECKPOINT = 8
 
 # Spark ends a task's input with a small packet, which TCP holds back for 40 ms unless the worker
-# has sent something. That would double the time of a short pass, so zeros are sent first.
+# has sent something. That would double the time of a short pass, so zeros are sent, once.
 _FILLER_BYTES = 1 << 16
 _KEPT_HEAP_BYTES = 30 << 20
 
 # Both take a set's place first: one makes keyed sums of a state, the other a result of a total.
-Summarize = Callable[[int, Any], Iterable[tuple[Hashable, np.ndarray]]]
-Finish = Callable[[int, Any, np.ndarray], Any]
+Summarize = Callable[[int, Any], Iterable[tuple[Hashable, Any]]]
+Finish = Callable[[int, Any, Any], Any]
 
 
 class Block(NamedTuple):
@@ -86,18 +89,22 @@ class TrainingSet:
 class Passes:
     """Cached state for the blocks of several training sets, each known by its place in the list.
 
-    A lost partition is computed again from the last checkpoint. Use it as a context manager.
+    Small sets share tasks, according to the work that `n_fits` fits on each of them make. A lost
+    partition is computed again from the last checkpoint. Use it as a context manager.
     """
 
-    def __init__(self, sets: Sequence[TrainingSet], prepare: Callable[[int, Block], Any]) -> None:
+    def __init__(
+        self, sets: Sequence[TrainingSet], prepare: Callable[[int, Block], Any], n_fits: int
+    ) -> None:
         spark = sets[0].vectors.sparkSession
 
         def prepared(number: int) -> RDD:
             return sets[number].blocks().map(lambda block: (number, prepare(number, block)))
 
         self._needs_merging = any(rows.n_tasks > 1 for rows in sets)
-        self._states = spark.sparkContext.union(list(map(prepared, range(len(sets)))))
-        self._states.persist(StorageLevel.MEMORY_AND_DISK)
+        self._n_rows = sum(rows.counts.total for rows in sets)
+        states = spark.sparkContext.union(list(map(prepared, range(len(sets)))))
+        self._states = self._in_few_tasks(states, n_fits).persist(StorageLevel.MEMORY_AND_DISK)
         self._outdated: list[RDD] = []
         self._n_updates = 0
 
@@ -108,17 +115,18 @@ class Passes:
         for states in (*self._outdated, self._states):
             states.unpersist()
 
-    def update(self, change: Callable[[int, Any], Any]) -> None:
-        """Replace every state. The next pass does the work."""
+    def update(self, change: Callable[[int, Any], Any], n_fits: int) -> None:
+        """Replace every state, now that `n_fits` fits are left. The next pass does the work."""
         self._outdated.append(self._states)
-        self._states = self._states.map(lambda entry: (entry[0], change(*entry)))
+        states = self._in_few_tasks(self._states, n_fits)
+        self._states = states.map(lambda entry: (entry[0], change(*entry)))
         self._states.persist(StorageLevel.MEMORY_AND_DISK)
         self._n_updates += 1
         if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
             self._states.checkpoint()
 
     def run(self, summarize: Summarize, finish: Finish | None = None) -> dict[tuple[int, Any], Any]:
-        """Add up each set's arrays by their keys, and fetch what `finish` makes of each total."""
+        """Add up each set's sums by their keys, and fetch what `finish` makes of each total."""
         if self._needs_merging:
             sums = self._states.mapPartitions(partial(_add_up, summarize))
             totals = sums.reduceByKey(add, partitionFunc=hash)
@@ -129,14 +137,23 @@ class Passes:
             self._outdated.pop().unpersist()
         return {key: result for key, result in results if key}
 
+    def _in_few_tasks(self, states: RDD, n_fits: int) -> RDD:
+        n_tasks = 1 + self._n_rows * n_fits // _VISITS_PER_TASK
+        has_spare_tasks = not self._needs_merging and n_tasks < states.getNumPartitions()
+        return states.coalesce(n_tasks) if has_spare_tasks else states
 
-def _add_up(summarize: Summarize, states: Iterable[tuple[int, Any]]) -> Iterator[tuple[tuple, Any]]:
+
+def _add_to(totals: dict[tuple, Any], summarize: Summarize, number: int, state: Any) -> None:
     _prepare_worker()
-    totals: dict[tuple, np.ndarray] = {}
-    for number, state in states:
-        for key, sums in summarize(number, state):
-            if totals.setdefault((number, key), sums) is not sums:
-                totals[number, key] += sums
+    for key, sums in summarize(number, state):
+        if totals.setdefault((number, key), sums) is not sums:
+            totals[number, key] += sums
+
+
+def _add_up(summarize: Summarize, states: Iterable[tuple[int, Any]]) -> Iterator[tuple[tuple, Any]]:
+    totals: dict[tuple, Any] = {}
+    for state in states:
+        _add_to(totals, summarize, *state)
     return iter(totals.items())
 
 
@@ -148,10 +165,12 @@ def _whole_pass(
     summarize: Summarize, finish: Finish | None, states: Iterable[tuple[int, Any]]
 ) -> Iterator[tuple[tuple, Any]]:
     """Both halves of a pass, for sets of one partition each, whose sums need no merging."""
-    states = iter(states)
-    first = list(islice(states, 1))
-    yield (), bytes(_FILLER_BYTES)
-    yield from _finished(finish, _add_up(summarize, chain(first, states)))
+    totals: dict[tuple, Any] = {}
+    for place, state in enumerate(states):
+        if place == 0:
+            yield (), bytes(_FILLER_BYTES)
+        _add_to(totals, summarize, *state)
+    yield from _finished(finish, totals.items())
 
 
 @cache
