@@ -45,7 +45,7 @@ class QualityModel:
     def fit(
         cls, raw: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
     ) -> "QualityModel":
-        """Count the n-grams of every `text` of both tables. If either has none, all ratios are 0."""
+        """Count the n-grams of every `text` of both tables. If one has none, all ratios are 0."""
 
         def occurrences(docs: DataFrame, is_trusted: bool) -> DataFrame:
             hashes = F.explode(_let(_words(text_of()), _ngram_hashes)).alias("hash")
@@ -55,7 +55,10 @@ class QualityModel:
             occurrences(raw, False)
             .union(occurrences(trusted, True))
             .groupBy(_bucket(F.col("hash"), settings).alias("bucket"))
-            .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
+            .agg(
+                F.count_if("is_trusted").alias("trusted"),
+                F.count_if(~F.col("is_trusted")).alias("raw"),
+            )
         )
         # One row per bucket is left. Both sides are scaled to the smaller corpus before smoothing,
         # so that what a small corpus merely has not seen yet gets a ratio near 0.
@@ -76,7 +79,7 @@ class QualityModel:
         windows that occur twice or more. `base_failed` marks too few or too many repeated words.
         A document is `kept` unless it fails those, or its `log_ratio` is below the threshold.
 
-        A null or empty text has all measures 0 and is not kept. Every row stays, also repeated ones.
+        A null or empty text has all measures 0 and is not kept. Every row stays, repeats too.
         """
         text, settings = text_of(), self.settings
         ratios = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<int>")
@@ -84,7 +87,7 @@ class QualityModel:
 
         def mean_ratio(hashes: Column) -> Column:
             zero = F.lit(0).cast("long")
-            total = F.aggregate(hashes, zero, lambda so_far, h: so_far + ratios[_bucket(h, settings)])
+            total = F.aggregate(hashes, zero, lambda acc, h: acc + ratios[_bucket(h, settings)])
             return total / F.greatest(F.size(hashes), F.lit(1)) / _UNITS_PER_NAT
 
         def measures(words: Column) -> Column:
@@ -95,7 +98,8 @@ class QualityModel:
                 _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
                 _n_repeat_words(words),
             )
-            values = [*(each.cast("long") for each in counts), _let(_ngram_hashes(words), mean_ratio)]
+            log_ratio = _let(_ngram_hashes(words), mean_ratio)
+            values = [*(each.cast("long") for each in counts), log_ratio]
             return F.struct(*(value.alias(name) for name, value in zip(_RESULTS, values)))
 
         # A generator is evaluated once, whichever of its fields later filters and projections use.

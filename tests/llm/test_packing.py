@@ -41,9 +41,8 @@ def test_sequences_hold_every_id_once_and_in_order(spark):
     library = Tokenizer.from_file(tokenizer_path())
     ids = [[*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
 
-    assert b"".join(
-        piece.token_ids for piece in pieces
-    ) == np.concatenate(ids).astype("<u4").tobytes()
+    stream = b"".join(piece.token_ids for piece in pieces)
+    assert stream == np.concatenate(ids).astype("<u4").tobytes()
     for piece in pieces:
         own = ids[piece.doc_id]
         assert np.frombuffer(piece.token_ids, "<u4").tolist() == own[piece.start :][: piece.length]
@@ -68,9 +67,8 @@ def test_a_little_padding_is_preferred_to_a_cut(spark):
 
 def test_repeated_and_null_ids_are_all_packed(spark):
     pieces = in_order(pack_sequences(table(spark, [(None, "a"), (2, "b"), (2, "b"), (-1, None)])))
-    assert [
-        (piece.doc_id, piece.length) for piece in pieces
-    ] == [(-1, 1), (2, 2), (2, 2), (None, 2)]
+    lengths = [(piece.doc_id, piece.length) for piece in pieces]
+    assert lengths == [(-1, 1), (2, 2), (2, 2), (None, 2)]
 
 
 def test_no_rows(spark):

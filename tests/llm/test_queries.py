@@ -64,9 +64,8 @@ def test_packing_is_whole_and_pads_little(spark, sample_dir, ids):
 
 def test_encoding_digests(spark, sample_dir, ids, library):
     def digests(own):
-        packed, decoded = np.array(own, "<u4"), library.decode(
-            own, skip_special_tokens=False
-        ).encode()
+        packed = np.array(own, "<u4")
+        decoded = library.decode(own, skip_special_tokens=False).encode()
         return len(own), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
     found = queries.encoded_documents(spark, sample_dir).collect()
