@@ -57,7 +57,8 @@ def fit_forests(
         descents = context.broadcast([grower.grow(own) for grower, own in zip(growers, splits)])
         passes.update(lambda number, state: state.after(descents.value[number]), len(tree_seeds))
 
-    with Passes(sets, at_roots, len(tree_seeds)) as passes:
+    spread = [rows.spread_over(context.defaultParallelism // len(sets)) for rows in sets]
+    with Passes(spread, at_roots, len(tree_seeds)) as passes:
         while any(len(grower.seeds) for grower in growers):
             grow_level(passes)
     return {

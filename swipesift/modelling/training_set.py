@@ -7,7 +7,7 @@ because there are thousands of them, and planning a query would take longer than
 
 import gc
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import batched
 from operator import add
@@ -29,6 +29,7 @@ TRAINING_TASKS_SETTING = "spark.swipesift.trainingTasks"
 
 # Passes visit only the non-zero inputs, so by default a task takes this many rows.
 _ROWS_PER_TASK = 50_000
+_FEWEST_ROWS_PER_TASK = 2_000
 
 # Starting a task costs about as much as a pass over so many rows, counted once per fit.
 _VISITS_PER_TASK = 40_000
@@ -79,6 +80,14 @@ class TrainingSet:
         """The length of the vectors."""
         return vector_length(self.vectors)
 
+    def spread_over(self, n_cores: int) -> "TrainingSet":
+        """The rows in smaller tasks, for passes that are costly per row, unless a number is set."""
+        n_tasks = min(n_cores, self.counts.total // _FEWEST_ROWS_PER_TASK)
+        is_set = int(self.vectors.sparkSession.conf.get(TRAINING_TASKS_SETTING, "0")) > 0
+        if is_set or n_tasks <= self.n_tasks:
+            return self
+        return replace(self, vectors=self.vectors.repartition(n_tasks, "row_id"), n_tasks=n_tasks)
+
     def blocks(self) -> RDD:
         """The rows as `Block`s."""
         ship_library(self.vectors.sparkSession)
