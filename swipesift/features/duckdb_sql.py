@@ -89,6 +89,7 @@ def card_features(featured: str, tie_break: str = "row_id", within: str = "cc_nu
 FEATURED_TRAIN = row_features("txn_train")
 TRAIN_WITH_HISTORY = card_features(FEATURED_TRAIN)
 _PLACED = f"(SELECT * FROM {FEATURED_TRAIN} WHERE cc_num IS NOT NULL AND unix_time IS NOT NULL)"
+_EARLIER = "ORDER BY unix_time RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 TEMPORAL_FEATURES = f"""
 SELECT row_id, transaction_timestamp, hour_of_day, day_of_week, day_of_month, month, unix_time,
@@ -209,6 +210,24 @@ WITH activity AS (
 SELECT row_id, n_24h, amt_24h, n_7d, amt_7d FROM txn_train LEFT JOIN activity USING (row_id)
 """
 
+CATEGORY_SPEND_PATTERNS = f"""
+WITH of_card AS (
+    SELECT row_id, count(*) OVER there AS n_prior,
+        avg(amt::DECIMAL(18, 2)) OVER there AS card_category_avg,
+        (unix_time - max(unix_time) OVER there) / 3600 AS hours_since,
+        count(*) OVER there / nullif(count(*) OVER anywhere, 0) AS category_share
+    FROM {_PLACED}
+    WINDOW there AS (PARTITION BY cc_num, category {_EARLIER}),
+        anywhere AS (PARTITION BY cc_num {_EARLIER})
+), of_all AS (
+    SELECT row_id, avg(amt::DECIMAL(18, 2)) OVER (PARTITION BY category {_EARLIER}) AS category_avg
+    FROM {FEATURED_TRAIN}
+    WHERE unix_time IS NOT NULL
+)
+SELECT row_id, n_prior, card_category_avg, hours_since, category_share, category_avg
+FROM txn_train LEFT JOIN of_card USING (row_id) LEFT JOIN of_all USING (row_id)
+"""
+
 SCALER_STATISTICS = f"""
 SELECT column_name, count(value) AS n, avg(value) AS mean,
     if(min(value) = max(value), 1, stddev_pop(value)) AS scale

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipesift.features import card_history, gaps, layouts, row_level, spending
+from swipesift.features import card_history, categories, gaps, layouts, row_level, spending
 from swipesift.features.scaler import Scaler
 from swipesift.features.vocabulary import Vocabulary
 from swipesift.operators.frames import stack
@@ -102,6 +102,11 @@ def card_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_history.recent_activity(_timed_train(spark, data_dir))
 
 
+def category_spend_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual each row's category is for its card, and what was spent there before."""
+    return categories.spend_patterns(_timed_train(spark, data_dir))
+
+
 def scaler_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
+# The `level_key` of null, and of nothing else.
+NULL_LEVEL = ""
+
 # One RFC 4180 field. Possessive quantifiers keep matching linear on fields of any length.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _INTEGER = r"\A-?\d+\z"
@@ -22,6 +25,11 @@ def has_non_numeric(code: Column) -> Column:
     return F.coalesce(code.rlike(r"\P{N}"), F.lit(False))
 
 
+def level_key(value: Column) -> Column:
+    """A text to group or join by, under which null is a value like any other."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(NULL_LEVEL))
+
+
 def is_csv_record(record: Column) -> Column:
     """True if a text is one RFC 4180 record, without its line end."""
     return record.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")

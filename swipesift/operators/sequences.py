@@ -20,12 +20,14 @@ from swipesift.operators.slicing import sample_for_slicing
 
 SLICE = "_slice"
 _ONLY_KEY = "_only_key"
+_SALT = "_salt_of_tie"
 
 
 class Span(Enum):
     """Which rows of its sequence a row's measure covers."""
 
     BEFORE = "the rows before it"
+    EARLIER = "the rows before it that do not tie with it, in an order of one whole number"
     THROUGH = "the rows before it, and itself"
     AFTER = "the rows after it"
     WHOLE = "all rows"
@@ -107,7 +109,7 @@ class Sequences:
 
     def rows(self) -> DataFrame:
         """The rows with everything added so far, without the working columns."""
-        known = {*self.original_columns, SLICE, _ONLY_KEY, *self.order}
+        known = {*self.original_columns, SLICE, _ONLY_KEY, _SALT, *self.order}
         added = (name for name in self.sliced.columns if name not in known)
         return self.sliced.select(*self.original_columns, *added)
 
@@ -134,10 +136,28 @@ class Sequences:
         before, after = (F.lead(condition, step, True).over(self._in_slice()) for step in (-1, 1))
         return replace(self, sliced=self.sliced.withColumn(name, condition | before | after))
 
+    def scattering_ties(self, spread_by: str) -> "Sequences":
+        """Prepare for measures over `Span.EARLIER` alone, however many rows tie.
+
+        A value that many rows share is among the cuts. The rows on a cut get a slice of their own,
+        in which none needs another, so that they can go to any task.
+        """
+        if self.cuts is None:
+            return self
+        points = F.broadcast(self.cuts.select(*self.keys, "_points"))
+        is_on_cut = F.get("_points", F.col(SLICE)).eqNullSafe(F.struct(*self.order))
+        finer = {
+            SLICE: 2 * F.col(SLICE) + is_on_cut.cast("int"),
+            _SALT: F.when(is_on_cut | any_null(self.keys), F.hash(spread_by)),
+        }
+        rows = self.sliced.join(points, self.keys, "left").withColumns(finer)
+        return replace(self, sliced=rows.drop("_points"))
+
     def with_measures(self, **measures: Measure) -> "Sequences":
         """Add one column per measure."""
+        together = [name for name in (*self.slice_keys, _SALT) if name in self.sliced.columns]
         inside = {
-            name: each.aggregate(each.value).over(_window(self.slice_keys, self.order, each.span))
+            name: each.aggregate(each.value).over(_window(together, self.order, each.span))
             for name, each in measures.items()
         }
         rows = self.sliced.withColumns(inside)
@@ -219,6 +239,8 @@ def _window(partition: list[str], order: list[str], span: Span) -> WindowSpec:
     window = Window.partitionBy(*partition)
     if span is Span.WHOLE:
         return window
+    if span is Span.EARLIER:
+        return window.orderBy(*order).rangeBetween(Window.unboundedPreceding, -1)
     # Spark recomputes a shrinking frame for every row, so "after" is "before" in reverse.
     ordering = [F.desc(name) for name in order] if span is Span.AFTER else order
     last = Window.currentRow if span is Span.THROUGH else -1
