@@ -420,3 +420,55 @@ SELECT *, count(*) OVER ring AS group_cards, sum(n_frauds) OVER ring::BIGINT AS
 FROM cards
 WINDOW ring AS (PARTITION BY group_id)
 """
+
+_DRIFTING_NUMBERS = [name for name in _BINNED if name != "month"]
+_DRIFTING_LEVELS = [*_CATEGORIES, "is_fraud"]
+
+FEATURE_DRIFT_REPORT = f"""
+WITH dated AS (
+    SELECT *,
+        if(split = 'train', split, coalesce(strftime(transaction_timestamp, '%Y-%m'), 'unknown'))
+            AS period
+    FROM {row_features(BOTH_SPLITS)}
+), numbers AS (
+    FROM (SELECT period, COLUMNS({_DRIFTING_NUMBERS})::DOUBLE FROM dated)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE period)))
+), levels AS (
+    FROM (SELECT period, COLUMNS({_DRIFTING_LEVELS})::VARCHAR FROM dated)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE period)))
+), ranked AS (
+    SELECT *,
+        count(value) FILTER (period = 'train') OVER (PARTITION BY feature) AS n_train,
+        count(value) FILTER (period = 'train') OVER (PARTITION BY feature ORDER BY value)
+            - count(value) FILTER (period = 'train') OVER (PARTITION BY feature, value) AS n_below
+    FROM numbers
+), binned AS (
+    SELECT period, feature,
+        if(value IS NULL, 'null', least(9, 10 * n_below // greatest(n_train, 1))::VARCHAR) AS bin
+    FROM ranked
+    UNION ALL
+    SELECT period, feature, CASE
+        WHEN value IS NULL THEN 'null'
+        WHEN bool_or(period = 'train') OVER (PARTITION BY feature, value) THEN '=' || value
+        ELSE 'unseen' END
+    FROM levels
+), shares AS (
+    SELECT period, feature, bin, count(*) AS size,
+        size / sum(size) OVER (PARTITION BY period, feature) AS share
+    FROM binned
+    GROUP BY period, feature, bin
+), paired AS (
+    SELECT period, feature, bin, size, greatest(expected, 0.0001) AS p, greatest(share, 0.0001) AS q
+    FROM (SELECT DISTINCT period, feature FROM shares WHERE period != 'train')
+    JOIN (
+        SELECT feature, bin, max(share) FILTER (period = 'train') AS expected
+        FROM shares GROUP BY ALL
+    ) USING (feature)
+    LEFT JOIN shares USING (period, feature, bin)
+)
+SELECT period, feature, sum(size)::BIGINT AS n,
+    coalesce(sum(size) FILTER (bin = 'null'), 0)::BIGINT AS n_null,
+    if(EXISTS (FROM txn_train), sum((q - p) * ln(q / p)), NULL) AS psi
+FROM paired
+GROUP BY period, feature
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from swipesift.analysis.fraud_rates import highest_rates
 from swipesift.functions import labels
 from swipesift.operators.frames import local_table, stack, top_rows
-from swipesift.operators.quantiles import values_at_ranks
+from swipesift.operators.quantiles import equal_frequency_edges
 from swipesift.operators.series import Series
 from swipesift.session import gather
 
@@ -71,18 +71,11 @@ def binned_information(
 
     A value's bin follows from the number of smaller values, so equal values share one.
     """
-
-    def last_ranks(n: int) -> list[int]:
-        return [(step * n - 1) // bins for step in range(1, bins)]
-
     series = Series.of(rows.where(labels.is_labelled()), features, keep=[labels.LABEL])
     extents = series.measure()
-    found = values_at_ranks(series, extents, last_ranks)
+    found = equal_frequency_edges(series, extents, bins)
     names = [f"edge_{step}" for step in range(1, bins)]
-    edges = {
-        number: {name: found[number, rank] for name, rank in zip(names, last_ranks(own["n"]))}
-        for number, own in extents.items()
-    }
+    edges = {number: dict(zip(names, own)) for number, own in found.items()}
     edges_passed = sum((F.col("value") > F.col(name)).cast("int") for name in names)
     cells = series.beside(edges, names).values.groupBy("series", edges_passed)
     per_feature = cells.agg(*labels.class_counts()).groupBy("series")

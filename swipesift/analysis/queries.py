@@ -9,6 +9,7 @@ from swipesift.analysis import (
     columns,
     correlation,
     distributions,
+    drift,
     fraud_rates,
     information,
     neighbours,
@@ -256,3 +257,12 @@ def daily_stationarity_p_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of defrauded cards, connected directly or through others by shared shops."""
     return rings.linked_cards(read_train(spark, data_dir))
+
+
+def feature_drift_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How far each feature has moved from the training file in each month of the hold-out file."""
+    splits = {name: with_row_features(rows) for name, rows in read_splits(spark, data_dir).items()}
+    with new_run(spark, output_dir, "drift") as run:
+        return run.report("drift", drift.monthly_drift(splits["train"], splits["test"]))

@@ -89,6 +89,22 @@ def with_quantiles(
     }
 
 
+def equal_frequency_edges(series: Series, extents: Figures, bins: int) -> dict[int, list[float]]:
+    """Per series with values, the rising edges of its bins; `extents` comes from `Series.measure`.
+
+    A value that exceeds c of the n values exceeds floor(bins * c / n) of the edges, or all.
+    """
+
+    def last_ranks(n: int) -> list[int]:
+        return [(step * n - 1) // bins for step in range(1, bins)]
+
+    found = values_at_ranks(series, extents, last_ranks)
+    return {
+        number: [found[number, rank] for rank in last_ranks(own["n"])]
+        for number, own in extents.items()
+    }
+
+
 def _into_cells(values: DataFrame, ranges: list[_Search]) -> DataFrame:
     """The values of the open ranges, with the id of their cell as the new `range_id`."""
     entries = (
