@@ -30,6 +30,7 @@ _DIALECT = {
 }
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False}
 _IDS_PER_PARTITION = 2**33
+_FIRST_LINE = "_first_line"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -76,21 +77,25 @@ def read_csv(
     A malformed record or a file with another header fails the job. NaN is read as null, because
     Spark would rank it above every number.
     """
-    types = {field.name: field.dataType for field in schema}
-    fields = [StructField(columns[name], types.get(name, StringType())) for name in columns]
     if _has_line_breaks_in_fields(spark, path):
-        named = StructType(
-            [StructField(name, each.dataType) for name, each in zip(columns, fields)]
-        )
-        options = {name: str(value) for name, value in (_DIALECT | _STRICT).items()}
-        parsed = F.from_csv("record", named.toDDL(), options)
-        rows = _read_records(spark, path, list(columns.values())).select(F.inline(F.array(parsed)))
+        rows = _parse_records(spark, path, columns, schema)
     else:
+        typed = _typed(columns, schema)
+        fields = [StructField(columns[each.name], each.dataType) for each in typed]
         reader = spark.read.schema(StructType(fields)).options(**_DIALECT, **_STRICT)
         rows = reader.csv(path).toDF(*columns)
-    doubles = [name for name in types if types[name] == DoubleType()]
-    rows = rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in doubles})
-    return materialize(rows.select(schema.names), "parsed-csv")
+    return materialize(rows.select(*_without_nan(schema)), "parsed-csv")
+
+
+def read_numbered_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str], schema: StructType
+) -> DataFrame:
+    """Like `read_csv` for one file, with each record's place in it as `record_no`, from 0."""
+    parsed = _parse_records(spark, path, columns, schema)
+    rows = materialize(parsed.select(_FIRST_LINE, *_without_nan(schema)), "parsed-csv")
+    in_order = Sequences.of(rows, [], [F.col(_FIRST_LINE)])
+    numbered = in_order.with_measures(record_no=sum_of(F.lit(1), Span.BEFORE)).rows()
+    return numbered.select("record_no", *schema.names)
 
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -118,6 +123,31 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     )
 
 
+def _typed(columns: Mapping[str, str], schema: StructType) -> StructType:
+    """A file's columns with their declared types; further ones are text."""
+    types = {field.name: field.dataType for field in schema}
+    return StructType([StructField(name, types.get(name, StringType())) for name in columns])
+
+
+def _without_nan(schema: StructType) -> list[Column]:
+    return [
+        F.nanvl(each.name, F.lit(None)).alias(each.name)
+        if each.dataType == DoubleType()
+        else F.col(each.name)
+        for each in schema
+    ]
+
+
+def _parse_records(
+    spark: SparkSession, path: str, columns: Mapping[str, str], schema: StructType
+) -> DataFrame:
+    """The fields of every record, and the number of the line on which it starts."""
+    options = {name: str(value) for name, value in (_DIALECT | _STRICT).items()}
+    parsed = F.from_csv("record", _typed(columns, schema).toDDL(), options)
+    records = _read_records(spark, path, list(columns.values()))
+    return records.select(F.col("line_no").alias(_FIRST_LINE), F.inline(F.array(parsed)))
+
+
 def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
     """Whether a line ends inside quotes. Spark's own reader would then need one task per file."""
     return not spark.read.text(path).where(_has_odd_quotes("value")).isEmpty()

@@ -1,15 +1,20 @@
 """Batch and streaming scans of the input tables, checked before any work starts."""
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from swipesift.errors import InputError
+from swipesift.session import run_concurrently
 from swipesift.sources import files, schemas
-from swipesift.sources.csv_files import csv_columns, read_csv
+from swipesift.sources.csv_files import csv_columns, read_csv, read_numbered_csv
+
+V = TypeVar("V")
 
 SPLIT_TABLES = {"train": "txn_train", "test": "txn_test"}
 _CSV_ENDINGS = (".csv", ".csv.gz")
@@ -28,31 +33,29 @@ def split_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a Parquet or CSV file or folder under `schema`; further columns are ignored."""
-    _require(spark, path)
-    is_csv = path.rstrip("/").endswith(_CSV_ENDINGS)
-    try:
-        present = csv_columns(spark, path) if is_csv else spark.read.parquet(path).columns
-    except AnalysisException as error:
-        raise InputError(f"Input {path} holds no readable files.") from error
-    missing = [name for name in schema.names if name not in present]
-    if missing:
-        raise InputError(f"Input {path} lacks the columns {', '.join(missing)}.")
-    if is_csv:
-        return read_csv(spark, path, present, schema)
+    if _is_csv(path):
+        return read_csv(spark, path, _checked_columns(spark, path, schema, as_csv=True), schema)
+    _checked_columns(spark, path, schema, as_csv=False)
     return spark.read.schema(schema).parquet(path)
 
 
 def read_transactions(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Scan several transaction files; a single error names everything that is wrong."""
-    tables, problems = {}, []
-    for split, path in paths.items():
-        try:
-            tables[split] = read_input(spark, path, schemas.TRANSACTIONS)
-        except InputError as error:
-            problems.append(str(error))
-    if problems:
-        raise InputError(" ".join(problems))
-    return tables
+    return _for_all(paths, partial(read_input, spark, schema=schemas.TRANSACTIONS))
+
+
+def read_raw_files(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Parse one CSV file of transactions per split, whatever it is called, adding `record_no`.
+
+    All headers are checked before any record is read.
+    """
+    schema = schemas.TRANSACTIONS
+    columns = _for_all(paths, partial(_checked_columns, spark, schema=schema, as_csv=True))
+    loads = {
+        split: partial(read_numbered_csv, spark, path, columns[split], schema)
+        for split, path in paths.items()
+    }
+    return run_concurrently(spark, loads)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,6 +97,40 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_input(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name])
 
 
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").endswith(_CSV_ENDINGS)
+
+
+def _checked_columns(
+    spark: SparkSession, path: str, schema: StructType, as_csv: bool
+) -> dict[str, str]:
+    """An input's headings by column name, once it is known to have all columns of `schema`."""
+    _require(spark, path)
+    try:
+        if as_csv:
+            present = csv_columns(spark, path)
+        else:
+            present = {name: name for name in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        raise InputError(f"Input {path} holds no readable files.") from error
+    missing = [name for name in schema.names if name not in present]
+    if missing:
+        raise InputError(f"Input {path} lacks the columns {', '.join(missing)}.")
+    return present
+
+
+def _for_all(paths: Mapping[str, str], read: Callable[[str], V]) -> dict[str, V]:
+    results, problems = {}, []
+    for split, path in paths.items():
+        try:
+            results[split] = read(path)
+        except InputError as error:
+            problems.append(str(error))
+    if problems:
+        raise InputError(" ".join(problems))
+    return results
+
+
 def _require(spark: SparkSession, path: str) -> None:
     if not files.exists(spark, path):
         raise InputError(f"Input {path} does not exist.")
