@@ -10,12 +10,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipesift.analysis.drift import monthly_drift
 from swipesift.catalogue import QUERIES
 from swipesift.errors import InputError, SwipesiftError
+from swipesift.features.row_level import with_row_features
 from swipesift.modelling.balancing import LEGIT_PER_FRAUD, SEED
+from swipesift.modelling.cascade import CascadeSettings
 from swipesift.modelling.folds import SEARCH_FOLDS, WALK_FORWARD_FOLDS, ExpandingFolds
 from swipesift.modelling.inputs import ModelInputs
-from swipesift.plans import exploration, feedback, ingestion, scoring, stages, studies, tuning
+from swipesift.plans import (
+    exploration,
+    feedback,
+    ingestion,
+    publishing,
+    raw_files,
+    scoring,
+    screening,
+    stages,
+    studies,
+    tuning,
+)
 from swipesift.plans.feature_store import CardFeatureTable
 from swipesift.session import build_session
 from swipesift.sources import schemas
@@ -60,6 +74,7 @@ _OPTIONS = {
     "search_folds": {"help": "folds on which settings are compared", "type": int},
     "folds": {"help": "folds of the walk-forward validation", "type": int},
     "test_share": {"help": "share of the rows in each of its test blocks", "type": Fraction},
+    "recall": {"help": "share of the training frauds that the screen flags", "type": Fraction},
     "every": {"help": "keep running at this interval, such as '30 seconds'"},
     "model": {"help": "kind of model", "choices": list(studies.STUDY_SPACES)},
     "job": {"help": "streaming job", "choices": list(STREAM_JOBS)},
@@ -67,6 +82,12 @@ _OPTIONS = {
 }
 
 
+def load(spark: SparkSession, train: str, test: str, output: str) -> None:
+    """Load one large CSV file per split into a typed table, numbering each file's records."""
+    with OutputFolder(spark, output).new_version() as version:
+        raw_files.load({"train": train, "test": test}, version)
+
+
 def ingest(spark: SparkSession, source: str, output: str) -> None:
     """Load a folder of delivered CSV files, or a table of their lines, with a quarantine."""
     ingestion.ingest(ingestion.read_delivery(spark, source), OutputFolder(spark, output))
@@ -166,6 +187,40 @@ def score(spark: SparkSession, source: str, results: str, output: str, item: str
         scoring.score_file(raw, OutputFolder(spark, results).latest().path(item), version)
 
 
+def train_screening(
+    spark: SparkSession,
+    train: str,
+    test: str,
+    output: str,
+    recall: Fraction = CascadeSettings.recall,
+    seed: int = SEED,
+) -> None:
+    """Train a screen and a model that clears its false alarms; judge both on the hold-out file."""
+    settings = CascadeSettings(recall=recall)
+    with OutputFolder(spark, output).new_version() as version:
+        screening.train_and_screen(_raw(spark, train, test), version, settings, seed)
+
+
+def screen(spark: SparkSession, source: str, results: str, output: str) -> None:
+    """Decide every row of a raw file with the models of `train-screening`, and list the alerts."""
+    raw = read_input(spark, source, schemas.UNLABELLED_TRANSACTIONS)
+    with OutputFolder(spark, output).new_version() as version:
+        screening.screen_file(raw, OutputFolder(spark, results).latest().path("cascade"), version)
+
+
+def publish_trees(spark: SparkSession, train: str, output: str, seed: int = SEED) -> None:
+    """Fit the study's tuned boosted model, and write its rules as a table of nodes."""
+    with OutputFolder(spark, output).new_version() as version:
+        publishing.publish_trees(read_input(spark, train, schemas.TRANSACTIONS), version, seed=seed)
+
+
+def drift(spark: SparkSession, train: str, test: str, output: str) -> None:
+    """Report how far each feature has moved from the training file in each later month."""
+    featured = map(with_row_features, _raw(spark, train, test).values())
+    with OutputFolder(spark, output).new_version() as version:
+        version.report("drift", monthly_drift(*featured))
+
+
 def merge_verdicts(spark: SparkSession, train: str, reviews: str, output: str) -> None:
     """Merge analysts' verdicts into a stored copy of the training table."""
     verdicts = read_input(spark, reviews, schemas.REVIEWS)
@@ -229,6 +284,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 
 COMMANDS = (
+    load,
     ingest,
     explore,
     prepare,
@@ -239,6 +295,10 @@ COMMANDS = (
     unscaled_matrix,
     study,
     score,
+    train_screening,
+    screen,
+    publish_trees,
+    drift,
     merge_verdicts,
     retrain,
     refresh_features,

@@ -94,3 +94,11 @@ LIVE = InputLayout(
     unscaled=("amt", "hour_of_day", "day_of_week", "is_night", "distance_km", "idade")
     + ZSCORE_COLUMNS,
 )
+
+# The inputs of screening in two stages. Its threshold has to hold in later months and for new
+# cards, so neither dates nor the holder's job and home are among them.
+SCREENING = InputLayout(
+    one_hot=LIVE.one_hot,
+    scaled=(),
+    unscaled=(*LIVE.unscaled, "time_diff_hours", "transaction_velocity_kmh"),
+)

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipesift.errors import TrainingDataError
 from swipesift.functions.labels import LABEL, class_counts, is_fraud, is_legit
 from swipesift.operators.frames import local_table
 
@@ -54,6 +55,14 @@ class ClassCounts(NamedTuple):
         """Whether a classifier can be trained on the rows."""
         return self.frauds > 0 and self.legit > 0
 
+    def require_both(self) -> None:
+        """Stop a job that is about to train on the rows, unless it can."""
+        if not self.has_both:
+            raise TrainingDataError(
+                f"Training needs both classes, but there are {self.frauds} frauds and "
+                f"{self.legit} legitimate rows."
+            )
+
     def undersampled(self, ratio: int) -> "ClassCounts":
         """The counts once at most `ratio` legitimate rows are left per fraud."""
         return ClassCounts(self.frauds, min(ratio * self.frauds, self.legit))

@@ -41,6 +41,8 @@ class Recipe(NamedTuple):
     min_leaf: float = 1.0
     min_gain: float = 0.0
     fraud_weight: float = 1.0
+    min_curvature: float = 0.0
+    quantum: float = histograms.QUANTUM
 
 
 def fit_boosted(
@@ -111,7 +113,8 @@ class _Grower:
 
     def level(self) -> Level:
         seeds = arrays.scramble(arrays.scramble(self._n_finished) ^ self._seed)
-        return Level(self._rules[self._open_fits], seeds[self._open_fits])
+        quantum = self._recipes.quantum.min()
+        return Level(self._rules[self._open_fits], seeds[self._open_fits], quantum)
 
     def grow(self, splits: np.ndarray) -> Step:
         """Split the open nodes as found, and start the next tree of each fit that finishes one."""
@@ -133,6 +136,7 @@ class _Grower:
         least_weight = np.maximum(recipes.min_split, 2 * recipes.min_leaf)[fits, None]
         may_go_on = is_split & (self._depths < recipes.max_depth)[fits]
         is_open = may_go_on[:, None] & (sides[..., WEIGHT] >= least_weight)
+        is_open &= sides[..., CURVATURE] >= 2 * recipes.min_curvature[fits, None]
         growing = fits[np.nonzero(is_open)[0]]
         finishing = np.setdiff1d(fits, growing)
         self._n_finished[finishing] += 1

@@ -168,9 +168,37 @@ class WeightedBoosting(_Boosting):
         )
 
 
+@dataclass(frozen=True)
+class ReviewableBoosting(_Boosting):
+    """Unweighted boosted trees whose every figure can be worked out again from the training rows.
+
+    With g and h for the summed slope and curvature of the loss, each side of a split needs an h of
+    `min_curvature`, and the split has to raise the summed g**2 / (h + 1) by `min_score_gain`.
+    The defaults are the tuned settings of the model study.
+    """
+
+    name = "reviewable_boosting"
+
+    trees: int = 50
+    learning_rate: float = 0.2
+    max_depth: int = 7
+    min_curvature: float = 5.0
+    min_score_gain: float = 0.2
+
+    @property
+    def cohort(self) -> Hashable:
+        return self.name, self.split_points
+
+    def _recipe(self, counts: ClassCounts) -> Recipe:
+        # The finest unit in which the terms of all rows still add up without rounding.
+        quantum = math.ulp(counts.total)
+        bounds = {"min_curvature": self.min_curvature, "min_gain": self.min_score_gain / 2}
+        return super()._recipe(counts)._replace(quantum=quantum, **bounds)
+
+
 STANDARD_CLASSIFIERS = (Logistic(), Forest(), GradientBoosting(), WeightedBoosting())
 TREE_CLASSIFIERS = STANDARD_CLASSIFIERS[1:]
-CLASSIFIER_TYPES = {classifier.name: type(classifier) for classifier in STANDARD_CLASSIFIERS}
+CLASSIFIER_TYPES = {each.name: type(each) for each in (*STANDARD_CLASSIFIERS, ReviewableBoosting())}
 
 # Boosted trees on all rows and inputs, with the frauds weighted and not.
 UNSAMPLED_BOOSTING = WeightedBoosting(row_share=1.0, column_share=1.0)

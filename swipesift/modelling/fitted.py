@@ -88,12 +88,16 @@ class FittedTrees(Fitted):
 
     def leaf_values(self, rows: SparseRows) -> np.ndarray:
         """Per row and tree, the value of the leaf that the row reaches."""
+        return self.nodes["value"][self.leaves(rows)]
+
+    def leaves(self, rows: SparseRows) -> np.ndarray:
+        """Per row and tree, the place in `nodes` of the leaf that the row reaches."""
         used, column, left, threshold, is_leaf = self._routes
         values, at = rows.columns(used).ravel(), np.tile(self.roots, (len(rows.values), 1))
         row_starts = len(used) * np.arange(len(at))[:, None]
         while not is_leaf[at].all():
             at = left[at] + (values[row_starts + column[at]] > threshold[at])
-        return self.nodes["value"][at]
+        return at
 
     @cached_property
     def _routes(self) -> tuple[np.ndarray, ...]:

@@ -18,8 +18,9 @@ SLOPE, CURVATURE, WEIGHT = range(3)
 RIDGE = 1.0
 
 # What a fit demands of each node, and how it weighs and samples.
-_RULE_NAMES = ("min_split", "min_leaf", "min_gain", "fraud_weight", "row_share", "column_share")
-RULES = np.dtype([(name, float) for name in _RULE_NAMES])
+_DEMANDS = ("min_split", "min_leaf", "min_curvature", "min_gain")
+_SAMPLING = ("fraud_weight", "row_share", "column_share")
+RULES = np.dtype([(name, float) for name in (*_DEMANDS, *_SAMPLING)])
 
 # The best split of a node, if `gain` is positive, with the sums of the node and of its left side.
 SPLIT = np.dtype(
@@ -27,7 +28,7 @@ SPLIT = np.dtype(
 )
 
 # Multiples of this add up exactly, so no tree depends on how the rows are partitioned.
-_QUANTUM = 2.0**-20
+QUANTUM = 2.0**-20
 _SMALLEST_GAIN = 1e-6
 _BINS_AT_ONCE = 1 << 16
 
@@ -37,6 +38,7 @@ class Level(NamedTuple):
 
     rules: np.ndarray
     seeds: np.ndarray
+    quantum: float
 
 
 class Step(NamedTuple):
@@ -122,13 +124,14 @@ class BoostedBlock:
         labels, chances = self.block.labels[row], sigmoid(self.log_odds.take(places))
         weights = np.where(labels, level.rules["fraud_weight"][node], 1)
         terms = np.array([weights * (chances - labels), weights * chances * (1 - chances), weights])
-        return node, row, np.rint(terms / _QUANTUM) * _QUANTUM
+        return node, row, np.rint(terms / level.quantum) * level.quantum
 
 
 def best_splits(sums: np.ndarray, first: int, level: Level, points: SplitPoints) -> np.ndarray:
     """For each node of a merged histogram, the allowed split that most lowers its summed loss."""
     splits = np.zeros(sums.shape[1], SPLIT)
-    totals, (rules, seeds) = sums[:, :, -1], (each[first : first + len(splits)] for each in level)
+    nodes = slice(first, first + len(splits))
+    totals, rules, seeds = sums[:, :, -1], level.rules[nodes], level.seeds[nodes]
     splits["all"] = totals.T
     is_filled = sums[WEIGHT] > 0
     is_filled[:, -1] = False
@@ -147,6 +150,9 @@ def best_splits(sums: np.ndarray, first: int, level: Level, points: SplitPoints)
     is_offered &= (totals[WEIGHT] >= rules["min_split"])[own]
     is_allowed = is_offered.repeat(lengths)
     is_allowed &= np.minimum(outer[WEIGHT], inner[WEIGHT]) >= rules["min_leaf"].repeat(n_filled)
+    if rules["min_curvature"].any():
+        flattest = np.minimum(outer[CURVATURE], inner[CURVATURE])
+        is_allowed &= flattest >= rules["min_curvature"].repeat(n_filled)
     is_allowed &= gains >= np.maximum(rules["min_gain"], _SMALLEST_GAIN).repeat(n_filled)
 
     points.fill_in_best(splits, node, bin_no, outer, np.where(is_allowed, gains, 0))

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.errors import TrainingDataError
 from swipesift.functions.labels import LABEL
 from swipesift.modelling.balancing import SEED
 from swipesift.modelling.classifiers import Classifier
@@ -38,11 +37,8 @@ def fit_each(
     Each cohort is trained on all sets in the same passes. Many forests are grown in waves, and each
     wave is let go as soon as it has been used.
     """
-    for frauds, legit in (rows.counts for rows in sets if not rows.counts.has_both):
-        raise TrainingDataError(
-            f"Training needs both classes, but there are {frauds} frauds and "
-            f"{legit} legitimate rows."
-        )
+    for rows in sets:
+        rows.counts.require_both()
     spark = sets[0].vectors.sparkSession
 
     def fit(places: Sequence[int]) -> None:

@@ -16,7 +16,17 @@ from swipesift.modelling.classifiers import Forest
 from swipesift.modelling.inputs import ModelInputs
 from swipesift.modelling.training import train_models
 from swipesift.operators.frames import stack
-from swipesift.plans import exploration, feedback, ingestion, scoring, stages, studies, tuning
+from swipesift.plans import (
+    exploration,
+    feedback,
+    ingestion,
+    publishing,
+    scoring,
+    screening,
+    stages,
+    studies,
+    tuning,
+)
 from swipesift.plans.feature_store import CardFeatureTable
 from swipesift.sources.csv_files import write_csv
 from swipesift.sources.schemas import TRANSACTIONS
@@ -140,6 +150,24 @@ def score_transactions(
         return scoring.score_file(raw["test"].drop(LABEL), run.path("model"), run)
 
 
+def two_stage_screening(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Screen the hold-out file for high recall, and let a second model clear false alarms."""
+    with new_run(spark, output_dir, "screened") as run:
+        decisions = screening.train_and_screen(read_splits(spark, data_dir), run)
+    outcome = ["screen_score", "threshold", "second_score", "decision"]
+    return decisions.select("row_id", F.col(LABEL).alias("label"), *outcome)
+
+
+def export_boosted_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit the study's tuned boosted model, and publish it as a table of its trees' nodes."""
+    with new_run(spark, output_dir, "trees") as run:
+        return publishing.publish_trees(read_train(spark, data_dir), run)
+
+
 def merge_review_verdicts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
