@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.llm.batches import Batches, Columns, by_size, map_batches
@@ -70,8 +70,18 @@ class CharacterModel:
         table = repeated.orderBy(F.desc("n"), "ngram").limit(max_ngrams).toArrow()
         # The texts to restore are part of the corpus. Leaving one occurrence out of every count
         # keeps a disguised word from vouching for itself.
-        ngrams, counts = table["ngram"].to_numpy(), table["n"].to_numpy() - 1.0
-        return cls(pd.Index(ngrams), np.append(counts, 0), counts[ngrams <= _MASKS[0]].sum())
+        return cls._of_counts(table["ngram"].to_numpy(), table["n"].to_numpy() - 1.0)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the counts as a new table."""
+        table = pa.table({"ngram": self.ngrams.to_numpy(), "n": self.counts[:-1]})
+        spark.createDataFrame(table).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CharacterModel":
+        """Read a model stored by `save`."""
+        table = spark.read.parquet(path).toArrow()
+        return cls._of_counts(table["ngram"].to_numpy(), table["n"].to_numpy())
 
     def surprise(self, ngrams: np.ndarray) -> np.ndarray:
         """Minus the log probability of each n-gram's last symbol, interpolated over all lengths."""
@@ -84,6 +94,10 @@ class CharacterModel:
         is_between_words = ngrams == BOUNDARY << _BITS | BOUNDARY
         return np.where(is_between_words, 0, -np.log(chance))[numbers]
 
+    @classmethod
+    def _of_counts(cls, ngrams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
+        return cls(pd.Index(ngrams), np.append(counts, 0), counts[ngrams <= _MASKS[0]].sum())
+
     def _count_of(self, ngrams: np.ndarray) -> np.ndarray:
         return self.counts[self.ngrams.get_indexer(ngrams)]
 

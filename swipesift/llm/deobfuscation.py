@@ -7,6 +7,7 @@ together, and each distinct word is decoded once.
 """
 
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,10 @@ LOOK_ALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "ѕ": "s", "і": "i",
 }
 
+# Unicode's full-width and mathematical alphabets, whose letters are plain ones in another style.
+_STYLED = map(chr, [*range(0xFF21, 0xFF5B), *range(0x1D400, 0x1D6A4)])
+STYLED_LETTERS = {each: normalize("NFKC", each).lower() for each in _STYLED if each.isalpha()}
+
 # Characters that are put between letters to break up a word; the last three are invisible.
 SEPARATORS = " *-./_~\u00ad\u200b\u200d"
 
@@ -58,7 +63,7 @@ def _by_code_point(entries: dict[str, str]) -> np.ndarray:
     return table
 
 
-_READINGS = _by_code_point(LOOK_ALIKES)
+_READINGS = _by_code_point(LOOK_ALIKES | STYLED_LETTERS)
 
 
 class Restored(NamedTuple):

@@ -8,12 +8,13 @@ the counts per bucket are, and the ratios return as a constant of the plan.
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swipesift.llm.tables import text_of, unused_name
+from swipesift.llm.tables import read_description, text_of, unused_name
+from swipesift.sources import files
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
@@ -112,6 +113,16 @@ class QualityModel:
         kept = ~base_failed & (F.col("log_ratio") >= settings.min_log_ratio)
         return measured.withColumns({"base_failed": base_failed, "kept": kept})
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, so that later deliveries are judged by the same standard."""
+        files.write_json(spark, f"{folder}/quality.json", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """Read a model stored by `save`."""
+        content = read_description(spark, f"{folder}/quality.json")
+        return cls(QualitySettings(**content["settings"]), content["log_ratios"])
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once. Spark would otherwise compute it anew for each element of a loop."""

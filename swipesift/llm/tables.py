@@ -1,5 +1,7 @@
 """The corpus tables of a data folder, and the conventions that all operators share."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores) if is_small else docs
 
 
+def read_description(spark: SparkSession, path: str) -> Any:
+    """The JSON file that a saved model or index writes last, and without which it is unfinished."""
+    if not files.exists(spark, path):
+        raise InputError(f"Nothing finished is saved there: {path} does not exist.")
+    return files.read_json(spark, path)
+
+
 def text_of(column: str = "text") -> Column:
     """A text as operators read it: null is empty, and invalid UTF-8 is U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

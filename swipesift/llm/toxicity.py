@@ -4,20 +4,21 @@ A restored text is reduced to its cues: its words and their stems. Any one cue m
 toxic, however long the rest of it is, so the classifier is a noisy OR of the cues present.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.llm.batches import Columns, with_computed_columns
 from swipesift.llm.character_model import CharacterModel
 from swipesift.llm.deobfuscation import Restored, restore
-from swipesift.llm.tables import labelled_sample, text_of
+from swipesift.llm.tables import labelled_sample, read_description, text_of
 from swipesift.operators import arrays
 from swipesift.operators.arrays import Ragged
+from swipesift.sources import files
 from swipesift.sources.workspace import materialize
 
 _STEM_LENGTHS = (4, 5, 6, 7)
@@ -94,6 +95,20 @@ class ToxicityModel:
             "predicted", (F.col("score") >= self.settings.threshold).cast("int")
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, so that later deliveries need no new fit."""
+        self.characters.save(spark, f"{folder}/characters")
+        learnt = {"strengths": self.strengths, "base_rate": self.base_rate}
+        description = {"settings": asdict(self.settings), **learnt}
+        files.write_json(spark, f"{folder}/toxicity.json", description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """Read a model stored by `save`."""
+        content = read_description(spark, f"{folder}/toxicity.json")
+        characters = CharacterModel.load(spark, f"{folder}/characters")
+        return cls(ToxicitySettings(**content.pop("settings")), characters, **content)
+
 
 def _cues(restored: Restored, known: pa.Array | None = None) -> tuple[pa.Array, Ragged]:
     """The names of the `known` cues, or else of all, and each text's distinct ones by number."""

@@ -3,7 +3,10 @@
 import re
 from collections import Counter
 
-from swipesift.llm.quality import QualityModel
+import pytest
+
+from swipesift.errors import InputError
+from swipesift.llm.quality import QualityModel, QualitySettings
 from tests.llm.brute_force import words_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clutter
 
@@ -53,6 +56,15 @@ def test_judging_needs_no_python_and_no_shuffle(spark, small_dir, capsys):
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
 
 
+def test_a_saved_model_comes_back_with_its_settings(spark, tmp_path):
+    docs = documents(spark, [prose(seed, 80) for seed in range(10)])
+    model = QualityModel.fit(docs, docs.where("doc_id < 3"), QualitySettings(bucket_bits=8))
+    with pytest.raises(InputError, match="Nothing finished"):
+        QualityModel.load(spark, str(tmp_path))
+    model.save(spark, str(tmp_path))
+    assert QualityModel.load(spark, str(tmp_path)) == model and any(model.log_ratios)
+
+
 def test_no_rows(spark):
     none = documents(spark, [])
     assert QualityModel.fit(none, none).judge(none).collect() == []

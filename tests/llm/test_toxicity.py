@@ -29,6 +29,8 @@ DISGUISES = {
     "lo\u200bs\u0435rrrr": "loser",
     "w0rthle$$": "worthless",
     "worthlessssss": "worthless",
+    "Ｉｄ1ｏｔ": "idiot",
+    "𝐋 𝐨 𝐬 𝐞 𝐫": "loser",
 }
 
 
@@ -91,6 +93,12 @@ def test_one_disguised_insult_is_enough_even_at_the_end_of_a_long_text(spark, mo
     assert all(0 <= row.score <= 1 and row.predicted == (row.doc_id or 0) for row in found)
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    docs, loaded = documents(spark, [*DISGUISES, None]), ToxicityModel.load(spark, str(tmp_path))
+    assert sorted(loaded.score(docs).collect()) == sorted(model.score(docs).collect())
+
+
 def test_no_labels_and_no_rows(spark):
     none = documents(spark, [])
     untrained = ToxicityModel.fit(none, table(spark, [], LABELS))
