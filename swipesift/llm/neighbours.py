@@ -12,19 +12,21 @@ neighbor search" (2021).
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipesift.llm.batches import Batches, Columns, by_rows, map_batches
 from swipesift.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
+from swipesift.llm.tables import read_description
 from swipesift.operators import arrays
 from swipesift.operators.frames import local_table
+from swipesift.sources import files
 from swipesift.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -124,20 +126,40 @@ class PostingIndex:
         sample = _Vectors.of(drawn.orderBy("vec_id").limit(settings.max_sample_rows).toArrow())
         n_lists = max(1, min(usual["count"] // settings.list_rows, len(sample.ids) // 8))
         graph = CentroidGraph.of(balanced_centroids(sample.matrix, n_lists), settings.graph_degree)
-        shared = rows.sparkSession.sparkContext.broadcast(graph)
-
-        def post(batches: Batches) -> Iterator[Columns]:
-            for batch in batches:
-                found = shared.value.search(_Vectors.of(batch).matrix, 3 * settings.max_replicas)
-                lists, distances = (each[:, : settings.max_replicas] for each in found)
-                is_posted = distances <= settings.replica_ratio * distances[:, :1]
-                yield _with_lists(batch, lists, is_posted)
+        posted = _post(vectors, graph, settings)
+        return cls(settings, graph, posted, _list_sizes(posted, graph))
+
+    def extended(self, rows: DataFrame) -> "PostingIndex":
+        """The index with further usable vectors of its length, which replace those of equal ids.
+
+        The centroids stay, so only the new vectors are routed through the graph.
+        """
+        added = _post(self._fitting(rows), self.graph, self.settings)
+        remaining = self.posted.join(added.select("vec_id"), "vec_id", "left_anti")
+        posted = materialize(remaining.unionByName(added), "postings")
+        return replace(self, posted=posted, list_sizes=_list_sizes(posted, self.graph))
+
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder, so that it is built once for many searches."""
+        spark, graph = self.posted.sparkSession, self.graph
+        self.posted.write.parquet(f"{folder}/postings")
+        lists = {
+            "list": np.arange(len(self.list_sizes)),
+            "size": self.list_sizes,
+            "centroid": list(graph.centroids),
+            "neighbours": list(graph.neighbours),
+        }
+        spark.createDataFrame(pa.table(lists)).write.parquet(f"{folder}/lists")
+        files.write_json(spark, f"{folder}/index.json", asdict(self.settings))
 
-        posted = materialize(map_batches(vectors, post, _listed_schema(vectors)), "postings")
-        counts = posted.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
-        sizes = np.zeros(len(graph.centroids), np.int64)
-        sizes[counts["list"].to_numpy()] = counts["count"].to_numpy()
-        return cls(settings, graph, posted, sizes)
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PostingIndex":
+        """Read an index stored by `save`; the vectors stay where they are."""
+        settings = IndexSettings(**read_description(spark, f"{folder}/index.json"))
+        lists = spark.read.parquet(f"{folder}/lists").toArrow().sort_by("list")
+        matrices = (np.stack(lists[name].to_numpy()) for name in ("centroid", "neighbours"))
+        posted = spark.read.parquet(f"{folder}/postings")
+        return cls(settings, CentroidGraph(*matrices), posted, lists["size"].to_numpy())
 
     def search(self, queries: DataFrame, k: int, probing: Probing | None = None) -> DataFrame:
         """Send each query to the blocks of its lists, and merge the best of each block."""
@@ -208,6 +230,27 @@ class PostingIndex:
         return _ranked(map_batches(self.posted.drop("lists"), scan, _MATCHES), k)
 
 
+def _post(vectors: DataFrame, graph: CentroidGraph, settings: IndexSettings) -> DataFrame:
+    """Store each vector with its nearest list, and with those that are nearly as close."""
+    shared = vectors.sparkSession.sparkContext.broadcast(graph)
+
+    def post(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            found = shared.value.search(_Vectors.of(batch).matrix, 3 * settings.max_replicas)
+            lists, distances = (each[:, : settings.max_replicas] for each in found)
+            is_posted = distances <= settings.replica_ratio * distances[:, :1]
+            yield _with_lists(batch, lists, is_posted)
+
+    return materialize(map_batches(vectors, post, _listed_schema(vectors)), "postings")
+
+
+def _list_sizes(posted: DataFrame, graph: CentroidGraph) -> np.ndarray:
+    counts = posted.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
+    sizes = np.zeros(len(graph.centroids), np.int64)
+    sizes[counts["list"].to_numpy()] = counts["count"].to_numpy()
+    return sizes
+
+
 def _listed_schema(vectors: DataFrame) -> str:
     return f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, lists array<int>"
 

@@ -64,3 +64,20 @@ def test_no_vectors_no_queries_and_no_other_vector(spark):
     none, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
     for vectors, queries in ((none, one), (one, none), (one, one)):
         assert nearest_neighbours(vectors, queries).collect() == []
+
+
+def test_a_saved_index_is_extended_without_being_built_again(spark, tmp_path):
+    vectors = dict(enumerate(clustered(1_500, 2).tolist()))
+    rows = table(spark, vectors.items(), VECTORS)
+    outdated = table(spark, [(1_400, [50.0] * 16)], VECTORS)
+    built = PostingIndex.build(rows.where("vec_id < 1000").union(outdated), IndexSettings(32))
+    built.save(str(tmp_path))
+    loaded = PostingIndex.load(spark, str(tmp_path))
+    assert loaded.settings == built.settings and (loaded.list_sizes == built.list_sizes).all()
+
+    index = loaded.extended(rows.where("vec_id >= 900"))
+    assert (index.graph.centroids == built.graph.centroids).all()
+    assert sorted(map(tuple, index.posted.drop("lists").collect())) == [*vectors.items()]
+    found = index.search(rows.where("vec_id % 20 = 0"), 10).collect()
+    truth = {(q, v) for q in range(0, 1_500, 20) for _, v in brute_force.nearest(vectors, q)}
+    assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
