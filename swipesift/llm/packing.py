@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from swipesift.llm.batches import Batches, Columns, by_size, map_batches
 from swipesift.llm.bpe import SharedTokenizer
-from swipesift.llm.codec import Codec
+from swipesift.llm.codec import TOKEN_ID, Codec
 from swipesift.llm.ranges import RANGE, sort_into_ranges
 from swipesift.llm.tables import document_order, text_of
 from swipesift.operators import arrays
@@ -91,6 +91,32 @@ def pack_sequences(
     return map_batches(ordered.select(RANGE, "doc_id", "text"), pack, _PIECES)
 
 
+def padded_sequences(
+    pieces: DataFrame, max_tokens: int = PackingSettings.max_tokens, pad_id: int = 0
+) -> DataFrame:
+    """The rows that a trainer reads: one per sequence of `pack_sequences`, all of equal length.
+
+    `token_ids` holds `max_tokens` ids, of which those after `n_tokens` are `pad_id`. `doc_ids` and
+    `lengths` list the pieces in order, for masking attention between documents. A sequence that
+    is longer than `max_tokens` fails the job rather than being cut short.
+    """
+    piece = F.struct("offset", "doc_id", "length", "token_ids")
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
+    joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
+    pad = np.array(pad_id, TOKEN_ID).tobytes()
+    padded = F.rpad(joined, len(pad) * max_tokens, F.lit(pad))
+    too_long = F.raise_error(f"The pieces were packed into more than {max_tokens} tokens.")
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
+        F.when(F.col("n_tokens") <= max_tokens, padded).otherwise(too_long).alias("token_ids"),
+    )
+
+
 def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], max_tokens: int) -> list[int]:
     """The cuts, from the first of the rising `places` to the last, of least padding plus penalty.
 

@@ -5,9 +5,10 @@ from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
-from swipesift.llm.packing import PackingSettings, cheapest_cuts, pack_sequences
+from swipesift.llm.packing import PackingSettings, cheapest_cuts, pack_sequences, padded_sequences
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, tokenizer_path, with_clutter
 
 SMALL = PackingSettings(max_tokens=128, block_tokens=9_000, range_bytes=60_000)
@@ -71,5 +72,19 @@ def test_repeated_and_null_ids_are_all_packed(spark):
     assert lengths == [(-1, 1), (2, 2), (2, 2), (None, 2)]
 
 
+def test_padded_sequences_are_of_one_length_and_hold_the_whole_stream(spark):
+    pieces = pack_sequences(documents(spark, [*ODD_TEXTS, prose(1, 900)]), SMALL)
+    rows = padded_sequences(pieces, 128, pad_id=49_407).orderBy("sequence_id").collect()
+    unpacked = []
+    for row in rows:
+        *own, padding = np.split(np.frombuffer(row.token_ids, "<u4"), np.cumsum(row.lengths))
+        assert padding.tolist() == [49_407] * (128 - row.n_tokens)
+        unpacked += zip(row.doc_ids, (ids.tobytes() for ids in own), strict=True)
+    assert unpacked == [(piece.doc_id, piece.token_ids) for piece in in_order(pieces)]
+    with pytest.raises(SparkRuntimeException, match="more than 64 tokens"):
+        padded_sequences(pieces, 64).collect()
+
+
 def test_no_rows(spark):
+    assert padded_sequences(pack_sequences(documents(spark, []))).collect() == []
     assert pack_sequences(documents(spark, [])).collect() == []
