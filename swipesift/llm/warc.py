@@ -27,7 +27,7 @@ from swipesift.llm.batches import SLICE_BYTES, Batches, Columns, map_batches
 from swipesift.llm.ranges import RANGE, sort_into_ranges
 from swipesift.llm.tables import bytes_of
 from swipesift.operators import arrays
-from swipesift.operators.lookup import lookup
+from swipesift.operators.lookup import lookup, matching
 from swipesift.sources import files
 from swipesift.sources.workspace import materialize, write_table
 
@@ -119,6 +119,24 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(manifest.repartition(max(1, summary["n_files"])), read, _RECORDS)
 
 
+def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """(page_id, url, html) of every record of an archive; a revisit gets its response's html.
+
+    A null html comes back empty, and a URL percent-encoded as in the record. Only responses that
+    are revisited take part in the join, and the revisits of a popular one are spread over tasks.
+    """
+    html = F.col("payload").cast("string").alias("html")
+    wanted = ("page_id", "url", html, "record_id", "refers_to_record")
+    records = materialize(read_archive(spark, folder).select(*wanted), "records")
+    is_revisit = F.isnotnull("refers_to_record")
+    responses = records.where(~is_revisit).drop("refers_to_record")
+    revisits = records.where(is_revisit).selectExpr("page_id", "url", "refers_to_record record_id")
+    sources = matching(responses.drop("page_id", "url"), revisits.select("record_id"), "record_id")
+    spread = F.xxhash64("page_id", "url")
+    filled = lookup(revisits, materialize(sources, "revisited"), ["record_id"], spread)
+    return responses.unionByName(filled).drop("record_id")
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Name the original of each revisit, and leave its payload behind before the sort."""
     payload = bytes_of("html")
