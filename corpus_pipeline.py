@@ -8,16 +8,19 @@ stages but the last return the columns that they were given, whatever these are
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipesift.errors import InputError
 from swipesift.llm import packing, simhash, substring_dedup
 from swipesift.llm.quality import QualityModel
 from swipesift.llm.queries import toxicity_model, trusted_documents
 from swipesift.llm.tables import read_documents
 from swipesift.session import build_session
-from swipesift.sources.workspace import scratch_folder, temporary_scratch, write_table
+from swipesift.sources import files
+from swipesift.sources.workspace import scratch_folder, temporary_scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -71,28 +74,53 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to a folder's `documents`, and return the pieces of the sequences.
 
-    Each stage is stored under its name in `output_dir`, by default in the shared workspace.
+    Each stage is stored under its name in `output_dir`, by default in the shared workspace. A run
+    that was stopped resumes there after its last finished stage, unless the inputs have changed.
     """
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
+    _claim(spark, folder, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = _stored(spark, folder, name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def _claim(spark: SparkSession, folder: str, data_dir: str) -> None:
+    """Record the inputs of a folder's stages, so that two corpora are never mixed in it."""
+    names, record = ("documents", "labels"), f"{folder}/_inputs.json"
+    inputs = {name: files.fingerprint(spark, f"{data_dir}/{name}.parquet") for name in names}
+    if not files.exists(spark, record):
+        if files.list_names(spark, folder):
+            raise InputError(f"{folder} holds something else; name a new folder.")
+        files.write_json(spark, record, inputs)
+    elif files.read_json(spark, record) != inputs:
+        raise InputError(f"{folder} holds stages of other inputs; name a new folder.")
+
+
+def _stored(
+    spark: SparkSession, folder: str, name: str, make: Callable[[], DataFrame]
+) -> DataFrame:
+    """Scan a table, making it first if need be. It gets its name only when it is complete."""
+    if not files.exists(spark, f"{folder}/{name}"):
+        with temporary_scratch(spark), files.temporary_folder(spark, folder) as draft:
+            make().write.parquet(f"{draft}/{name}")
+            files.rename(spark, f"{draft}/{name}", f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put the given columns out of reach of those that an operator adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run or resume the pipeline, and put its pieces together as the table `sequences`."""
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
-    parser.add_argument("--output", required=True, help="new folder for the table of each stage")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
     options, spark = parser.parse_args(), build_session()
-    with temporary_scratch(spark):
-        run(spark, options.data, options.output)
+    pieces = run(spark, options.data, options.output)
+    _stored(spark, options.output, "sequences", partial(packing.padded_sequences, pieces))
 
 
 if __name__ == "__main__":
