@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from swipesift.errors import InputError
 from swipesift.llm.tables import read_documents
 from tests.llm.corpus import ODD_TEXTS, table, with_clutter
+from tests.support import Stop, stop
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -71,3 +73,22 @@ def test_a_run_stores_every_stage(spark, small_dir, tmp_path):
         read_documents(spark, small_dir), *stored
     )]
     assert ids[0] > ids[1] > ids[2] > ids[3] >= ids[4] == {row.doc_id for row in pieces.collect()}
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(
+    spark, small_dir, sample_dir, tmp_path, monkeypatch
+):
+    near_duplicates, _, packing = corpus_pipeline.STAGES[2:]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [near_duplicates, (packing[0], stop)])
+    with pytest.raises(Stop):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == [near_duplicates[0]]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(near_duplicates[0], stop), packing])
+    pieces = corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    kept = spark.read.parquet(f"{tmp_path}/{near_duplicates[0]}")
+    assert pieces.where("start = 0").count() == kept.count() > 0
+    with pytest.raises(InputError, match="other inputs"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    with pytest.raises(InputError, match="something else"):
+        corpus_pipeline.run(spark, small_dir, f"{tmp_path}/{packing[0]}")
