@@ -33,41 +33,45 @@ def table_sizes(splits: Mapping[str, DataFrame], id_column: str = "row_id") -> D
     return stack({split: size(rows) for split, rows in splits.items()}, "split")
 
 
-def column_overview(splits: Mapping[str, DataFrame]) -> DataFrame:
-    """Per split and column: its type and its numbers of missing and present values."""
+def census(splits: Mapping[str, DataFrame]) -> DataFrame:
+    """Per split, from one scan: `n` rows, the class counts, and the gaps of all `columns`.
 
-    def overview(rows: DataFrame) -> DataFrame:
-        present = (F.count(name).alias(name) for name in rows.columns)
+    Spark reads only the columns that a report on the census goes on to use.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
         entries = (
-            {
-                "column_name": name,
-                "data_type": data_type,
-                "n_missing": F.col("_n_rows") - F.col(name),
-                "n_present": F.col(name),
-            }
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(data_type).alias("data_type"),
+                (F.count("*") - F.count(name)).alias("n_missing"),
+                F.count(name).alias("n_present"),
+            )
             for name, data_type in rows.dtypes
         )
-        return rows.agg(F.count("*").alias("_n_rows"), *present).select(records(entries))
+        columns = F.array(*entries).alias("columns")
+        return rows.agg(F.count("*").alias("n"), *labels.class_counts(), columns)
+
+    return stack({split: counted(rows) for split, rows in splits.items()}, "split")
+
 
-    return stack({split: overview(rows) for split, rows in splits.items()}, "split")
+def column_overview(counts: DataFrame) -> DataFrame:
+    """Per split and column of a `census`: its type and numbers of missing and present values."""
+    return counts.select("split", F.inline("columns"))
 
 
-def missing_values(splits: Mapping[str, DataFrame]) -> DataFrame:
-    """The columns that have nulls, with their percentage rounded half up to two decimals."""
+def missing_values(counts: DataFrame) -> DataFrame:
+    """The columns of a `census` that have nulls, in percent rounded half up to two decimals."""
     missing, n_rows = F.col("n_missing"), F.col("n_missing") + F.col("n_present")
     hundredths = F.call_function("div", missing * 20_000 + n_rows, n_rows * 2)
-    incomplete = column_overview(splits).where(missing > 0)
+    incomplete = column_overview(counts).where(missing > 0)
     return incomplete.drop("data_type").withColumn("pct", hundredths / 100)
 
 
-def class_shares(splits: Mapping[str, DataFrame]) -> DataFrame:
-    """Per split: the size and share of each class, and how many legitimate rows a fraud has."""
+def class_shares(counts: DataFrame) -> DataFrame:
+    """Per split of a `census`: each class's size and share, and the legitimate rows per fraud."""
     frauds, legit = F.col("n_frauds"), F.col("n_legit")
-    counts = {
-        split: rows.agg(F.count("*").alias("n"), *labels.class_counts())
-        for split, rows in splits.items()
-    }
-    return stack(counts, "split").select(
+    return counts.select(
         "split",
         frauds,
         legit,

@@ -46,23 +46,23 @@ def table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Rows, columns and duplicate rows of each split; also reports every column's type."""
     splits = read_splits(spark, data_dir)
     with new_run(spark, output_dir, "table-profile") as run:
-        run.report("columns", profile.column_overview(splits))
+        run.report("columns", profile.column_overview(profile.census(splits)))
     return profile.table_sizes(splits)
 
 
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of each split, with its missing and present values."""
-    return profile.column_overview(read_splits(spark, data_dir))
+    return profile.column_overview(profile.census(read_splits(spark, data_dir)))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each split that have missing values, with their number and share."""
-    return profile.missing_values(read_splits(spark, data_dir))
+    return profile.missing_values(profile.census(read_splits(spark, data_dir)))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rare fraud is in each split."""
-    return profile.class_shares(read_splits(spark, data_dir))
+    return profile.class_shares(profile.census(read_splits(spark, data_dir)))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

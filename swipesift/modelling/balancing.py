@@ -89,9 +89,18 @@ class Undersample:
     kept: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, ratio: int = LEGIT_PER_FRAUD, seed: int = SEED) -> "Undersample":
-        """Plan the sample from ids and labels alone; `kept` applies to any table that has them."""
-        before = ClassCounts.of(rows)
+    def of(
+        cls,
+        rows: DataFrame,
+        ratio: int = LEGIT_PER_FRAUD,
+        seed: int = SEED,
+        counts: ClassCounts | None = None,
+    ) -> "Undersample":
+        """Plan the sample from ids and labels alone; `kept` applies to any table that has them.
+
+        `counts` saves a scan if the sizes of the classes are known.
+        """
+        before = counts or ClassCounts.of(rows)
         after = before.undersampled(ratio)
         if after.legit in (0, before.legit):
             is_drawn = F.lit(after.legit > 0)

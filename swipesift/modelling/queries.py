@@ -3,6 +3,8 @@
 Models and reports go to a new version of `output_dir`, or else to the shared workspace.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from swipesift.features.row_level import with_row_features, with_time
 from swipesift.functions.labels import LABEL, is_labelled
 from swipesift.modelling import balancing, classifiers, effects, folds, search, validation
 from swipesift.modelling.balancing import SEED
-from swipesift.modelling.fraud_model import LISTED_FEATURES, ranked_importances
+from swipesift.modelling.fraud_model import LISTED_FEATURES, FraudModel, ranked_importances
 from swipesift.modelling.inputs import ModelInputs
 from swipesift.modelling.training import as_score_log, train_models
+from swipesift.session import gather
 from swipesift.sources.tables import read_splits, read_train
 from swipesift.sources.versions import new_run
 from swipesift.sources.workspace import materialize
@@ -185,10 +188,15 @@ def _train_and_score(
     seed: int,
 ) -> DataFrame:
     raw = read_splits(spark, data_dir)
-    [model] = train_models(ModelInputs.of_undersample(raw["train"], seed=seed), [classifier], seed)
+
+    def train() -> list[FraudModel]:
+        return train_models(ModelInputs.of_undersample(raw["train"], seed=seed), [classifier], seed)
+
+    [model], test = gather(spark, train, partial(with_all_features, raw["test"]))
     with new_run(spark, output_dir, classifier.name) as run:
-        model.save(run.path("model"))
-    return as_score_log(model.score(with_all_features(raw["test"]).where(is_labelled())))
+        save = partial(model.save, run.path("model"))
+        _, scored = gather(spark, save, partial(model.score, test.where(is_labelled())))
+    return as_score_log(scored)
 
 
 def _tune(

@@ -59,9 +59,9 @@ def _sections(raw: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]
         "class_histogram": partial(distributions.histogram, by_class),
         "correlation_matrix": partial(correlation.correlations, featured),
         "table_profile": partial(profile.table_sizes, raw),
-        "missing_profile": partial(profile.missing_values, raw),
+        "missing_profile": partial(profile.missing_values, profile.census(raw)),
         "describe_categorical": partial(profile.describe_text, train, columns.TEXT_COLUMNS),
-        "class_balance": partial(profile.class_shares, raw),
+        "class_balance": partial(profile.class_shares, profile.census(raw)),
         "top_fraud_levels": partial(information.riskiest_levels, featured),
         "top_fraud_states": partial(fraud_rates.highest_rates, featured, "state"),
         "fraud_rate_by_hour": partial(fraud_rates.fraud_rates, featured, ["hour_of_day"]),

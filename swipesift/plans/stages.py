@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.analysis import profile
@@ -13,12 +13,12 @@ from swipesift.evaluation import curves, metrics
 from swipesift.features import layouts
 from swipesift.features.card_history import with_all_features
 from swipesift.features.encoder import FeatureEncoder
-from swipesift.modelling.balancing import LEGIT_PER_FRAUD, SEED, Undersample
+from swipesift.modelling.balancing import LEGIT_PER_FRAUD, SEED, ClassCounts, Undersample
 from swipesift.modelling.classifiers import STANDARD_CLASSIFIERS, Classifier
 from swipesift.modelling.fraud_model import ranked_importances
 from swipesift.modelling.inputs import ModelInputs
 from swipesift.modelling.training import holdout_scores, train_models
-from swipesift.operators.frames import stack
+from swipesift.operators.frames import pin, stack
 from swipesift.session import gather
 from swipesift.sources import files
 from swipesift.sources.tables import read_transactions
@@ -41,22 +41,25 @@ def prepare(
     legitimate rows per fraud, unless that is None. Returns all rows with `split` and `kept`.
     """
 
-    def write_split(split: str) -> DataFrame:
-        featured = with_all_features(raw[split])
-        if split != "train" or ratio is None:
-            return run.write(split, featured).withColumn("kept", F.lit(True))
-        sample = Undersample.of(raw[split], ratio, seed)
+    def report_and_sample() -> Column:
+        census = pin(profile.census(raw))
+        run.report("row_counts", profile.class_shares(census))
+        run.report("missing_values", profile.missing_values(census))
+        if ratio is None:
+            return F.lit(True)
+        counts = ClassCounts(*census.where("split = 'train'").select("n_frauds", "n_legit").first())
+        sample = Undersample.of(raw["train"], ratio, seed, counts)
         run.report("undersampling", sample.summary(run.spark))
-        run.write(split, featured.where(sample.kept))
-        return featured.withColumn("kept", sample.kept)
+        return sample.kept
 
-    train, test, *_ = gather(
+    featured, kept, test = gather(
         run.spark,
-        partial(write_split, "train"),
-        partial(write_split, "test"),
-        partial(run.report, "row_counts", profile.class_shares(raw)),
-        partial(run.report, "missing_values", profile.missing_values(raw)),
+        partial(with_all_features, raw["train"]),
+        report_and_sample,
+        lambda: run.write("test", with_all_features(raw["test"])).withColumn("kept", F.lit(True)),
     )
+    written = run.write("train", featured.where(kept))
+    train = (written if ratio is None else featured).withColumn("kept", kept)
     return stack({"train": train, "test": test}, "split")
 
 

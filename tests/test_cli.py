@@ -101,6 +101,14 @@ def test_a_stream_is_started_with_the_cards_history(spark, awkward_dir, tmp_path
     assert not OutlierAlerts(spark, str(tmp_path)).result().isEmpty()
 
 
+def test_a_rerun_replaces_the_drift_report(small_dir, output):
+    raw = _raw_files(small_dir)
+    for later in raw.values():
+        assert _run("drift", train=raw["train"], test=later, output=output.root) == 0
+        periods = output.latest().read("drift").where("feature = 'amt'").collect()
+        assert sum(row.n for row in periods) == pq.read_metadata(later).num_rows
+
+
 def test_a_query_is_written_as_a_table(small_dir, output):
     assert _run("query", name="fraud_rate_by_weekday", data=small_dir, output=output.root) == 0
     assert output.latest().read("result").count() == 7
