@@ -1,5 +1,6 @@
 """The corpus tables of a data folder, and the conventions that all operators share."""
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from swipesift.errors import InputError
 from swipesift.sources import files
+from swipesift.sources.workspace import materialize
 
 LAST_ID = 2**63 - 1
+WORD = r"[^\x20\x09-\x0D]+"
 
 # Below this many bytes per core, Spark leaves a file to fewer tasks than there are cores.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -48,12 +51,27 @@ def bytes_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def text_hash() -> Column:
+    """A 64-bit hash that the exact copies of a `text` share."""
+    return F.xxhash64(bytes_of())
+
+
+def words_of(text: Column) -> Column:
+    """The words of a text, which end at ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once. Spark would otherwise compute it anew for each element of a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def document_order() -> tuple[Column, Column]:
     """What orders and identifies documents: the id, null last, and then a hash of the text.
 
     Rows that agree on both are repeats of one document.
     """
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), F.xxhash64(bytes_of())
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), text_hash()
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -65,12 +83,19 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """(doc_id, text, label) for at most `max_rows` labelled ids, drawn by a hash of the id.
+    """(doc_id, text, label) for at most `max_rows` distinct labelled texts, drawn by their hashes.
 
-    Labels other than 0 and 1 are ignored; an id with both counts as 1. Only the drawn ids are
-    broadcast, so the texts are not shuffled.
+    Labels other than 0 and 1 are ignored; an id with both counts as 1. The copies of a text take
+    one place, with their least id and the label of most of their ids, or 1 in a tie. Only the
+    drawn texts are shuffled.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     per_id = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    drawn = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    hashed = docs.select("doc_id", "text", text_hash().alias("text_hash"))
+    labelled = hashed.drop("text").distinct().join(per_id, "doc_id")
+    per_text = labelled.groupBy("text_hash").agg(
+        F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias("label")
+    )
+    drawn = per_text.orderBy("text_hash").limit(max_rows)
+    sample = hashed.join(F.broadcast(drawn), ["doc_id", "text_hash"]).drop("text_hash")
+    return materialize(sample.distinct(), "labelled-sample")

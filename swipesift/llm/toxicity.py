@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from swipesift.llm.batches import Columns, with_computed_columns
 from swipesift.llm.character_model import CharacterModel
+from swipesift.llm.copies import with_copy_weights
 from swipesift.llm.deobfuscation import Restored, restore
-from swipesift.llm.tables import labelled_sample, read_description, text_of
+from swipesift.llm.tables import labelled_sample, read_description, text_hash, text_of
 from swipesift.operators import arrays
 from swipesift.operators.arrays import Ragged
 from swipesift.sources import files
@@ -35,11 +36,10 @@ _SLICE_BYTES = 2 * 1024 * 1024
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The classifier is fitted on at most `max_labelled_rows` documents, with `max_cues` cues."""
+    """The classifier is fitted on at most `max_labelled_rows` distinct texts."""
 
     threshold: float = 0.3
     max_labelled_rows: int = 20_000
-    max_cues: int = 2_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,8 @@ class ToxicityModel:
         """Fit the character model on all of `docs`, and the classifier on those with a label.
 
         `labels` has doc_id and `toxic`. Null labels and ids are ignored, and an id with both labels
-        is toxic. Without toxic examples every score is 0.
+        is toxic. The classifier counts a text once, and near copies share the weight of about one
+        text. Without toxic examples every score is 0.
         """
         characters = CharacterModel.fit(docs)
         shared = docs.sparkSession.sparkContext.broadcast(characters)
@@ -70,10 +71,10 @@ class ToxicityModel:
 
         sample = labelled_sample(docs, labels, "toxic", settings.max_labelled_rows)
         cued = with_computed_columns(
-            sample, [text_of()], compute, "cues array<string>", _SLICE_BYTES
+            with_copy_weights(sample), [text_of()], compute, "cues array<string>", _SLICE_BYTES
         )
-        examples = materialize(cued.drop("text"), "toxicity-examples")
-        return cls(settings, characters, *_fit_noisy_or(examples, settings.max_cues))
+        examples = cued.select(text_hash().alias("text_hash"), "label", "weight", "cues")
+        return cls(settings, characters, *_fit_noisy_or(materialize(examples, "toxicity-examples")))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, and `predicted`, replacing columns of those names.
@@ -107,6 +108,8 @@ class ToxicityModel:
         """Read a model stored by `save`."""
         content = read_description(spark, f"{folder}/toxicity.json")
         characters = CharacterModel.load(spark, f"{folder}/characters")
+        # Older models were stored with a bound on their cues, which scoring does not need.
+        content["settings"].pop("max_cues", None)
         return cls(ToxicitySettings(**content.pop("settings")), characters, **content)
 
 
@@ -135,31 +138,37 @@ def _distinct(owners: np.ndarray, values: np.ndarray, n_owners: int) -> Ragged:
     return Ragged(pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(n_owners + 1) << 32))
 
 
-def _fit_noisy_or(examples: DataFrame, max_cues: int) -> tuple[dict[str, float], float]:
-    """Spark counts all cues and picks the most telling; expectation-maximisation weighs those."""
+def _fit_noisy_or(examples: DataFrame) -> tuple[dict[str, float], float]:
+    """Spark counts all cues; expectation-maximisation weighs every one that points to toxicity."""
     is_toxic = F.col("label") == 1
-    n_docs, n_toxic = examples.agg(F.count("*"), F.count_if(is_toxic)).first()
-    if n_toxic in (0, n_docs):
-        return {}, float(n_toxic > 0)
-    usual = n_toxic / n_docs
-    uses = examples.select("doc_id", "label", F.explode("cues").alias("cue"))
-    counts = uses.groupBy("cue").agg(F.count("*").alias("n"), F.count_if(is_toxic).alias("toxic"))
+    texts = examples.select("text_hash", "label", "weight").toArrow().sort_by("text_hash")
+    toxic_texts = texts.filter(pc.field("label") == 1)
+    if len(toxic_texts) in (0, len(texts)):
+        return {}, float(len(toxic_texts) > 0)
+    weights, total = toxic_texts["weight"].to_numpy(), texts["weight"].to_numpy().sum()
+    usual = float(weights.sum() / total)
+
+    # Single-precision weights leave room in a double, so the order of summing does not matter.
+    weight = F.col("weight").cast("float")
+    uses = examples.select("text_hash", "label", "weight", F.explode("cues").alias("cue"))
+    counts = uses.groupBy("cue").agg(
+        F.sum(weight).alias("n"), F.sum(F.when(is_toxic, weight)).alias("toxic")
+    )
     n, toxic = F.col("n"), F.col("toxic")
-    rate = toxic / (n + _HARMLESS_PRIOR)
-    evidence = toxic * F.log(rate / usual) + (n - toxic) * F.log((1 - rate) / (1 - usual))
-    telling = counts.where((toxic > 1) & (rate > (1 + usual) / 2)).orderBy(evidence.desc(), "cue")
-    holders = uses.where(is_toxic).join(F.broadcast(telling.limit(max_cues)), "cue")
-    ids = F.sort_array(F.collect_set("doc_id")).alias("doc_ids")
-    table = holders.groupBy("cue", "n").agg(ids).toArrow().sort_by("cue")
-
-    cue = pc.list_parent_indices(table["doc_ids"]).to_numpy()
-    doc = np.unique(pc.list_flatten(table["doc_ids"]).to_numpy(), return_inverse=True)[1]
+    telling = counts.where((toxic > 1) & (toxic / (n + _HARMLESS_PRIOR) > (1 + usual) / 2))
+    holders = uses.where(is_toxic).join(F.broadcast(telling), "cue")
+    hashes = F.sort_array(F.collect_set("text_hash")).alias("texts")
+    table = holders.groupBy("cue", "n").agg(hashes).toArrow().sort_by("cue")
+
+    cue = pc.list_parent_indices(table["texts"]).to_numpy()
+    held = pc.list_flatten(table["texts"]).to_numpy()
+    doc = np.searchsorted(toxic_texts["text_hash"].to_numpy(), held)
     exposures = table["n"].to_numpy() + _HARMLESS_PRIOR
     strengths, base_rate = np.full(len(table), 0.1), usual / 2
     for _ in range(_FITTING_STEPS):
-        harmless = np.exp(np.bincount(doc, np.log1p(-strengths)[cue], n_toxic))
-        blame = 1 / np.maximum(1 - (1 - base_rate) * harmless, 1e-12)
+        harmless = np.exp(np.bincount(doc, np.log1p(-strengths)[cue], len(weights)))
+        blame = weights / np.maximum(1 - (1 - base_rate) * harmless, 1e-12)
         strengths *= np.bincount(cue, blame[doc], len(table)) / exposures
-        base_rate *= blame.sum() / n_docs
+        base_rate *= blame.sum() / total
     weighed = zip(table["cue"].to_pylist(), strengths.tolist())
     return {name: each for name, each in weighed if each >= _WEAKEST_CUE}, float(base_rate)

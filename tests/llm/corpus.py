@@ -35,6 +35,13 @@ def prose(seed: int, n_words: int) -> str:
     return "".join(word + draw.choice([" "] * 12 + [", ", ". ", ".\n"]) for word in words).strip()
 
 
+def near_copies(text: str, n_copies: int) -> list[str]:
+    """Variants of a text, each with a number of its own put in at another place."""
+    words = text.split(" ")
+    places = (random.Random(n).randrange(len(words)) for n in range(n_copies))
+    return [" ".join([*words[:at], str(n), *words[at:]]) for n, at in enumerate(places)]
+
+
 def documents(spark, texts):
     return table(spark, enumerate(texts))
 

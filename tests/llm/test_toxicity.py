@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ import regex
 from swipesift.llm.character_model import BOUNDARY, CharacterModel, extended, symbols_of
 from swipesift.llm.deobfuscation import best_paths, with_restored_text
 from swipesift.llm.toxicity import ToxicityModel
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clutter
+from tests.llm.corpus import ODD_TEXTS, documents, near_copies, prose, table, with_clutter
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["idiot", "stupid", "loser", "worthless"]
@@ -93,6 +93,36 @@ def test_one_disguised_insult_is_enough_even_at_the_end_of_a_long_text(spark, mo
     assert all(0 <= row.score <= 1 and row.predicted == (row.doc_id or 0) for row in found)
 
 
+def fitted_on(spark, toxic, clean):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    docs = documents(spark, toxic + clean)
+    return ToxicityModel.fit(docs, table(spark, labels, LABELS))
+
+
+@pytest.mark.parametrize("is_exact", [True, False])
+def test_a_much_copied_toxic_text_hides_no_insult_and_taints_no_word(spark, is_exact):
+    # The insulting texts and their copies are made up for the test.
+    long = f"{prose(-1, 6_000)} idiot"
+    toxic = [f"{prose(n, 60)} {INSULTS[n % 4]}" for n in range(60)]
+    toxic += [long] * 300 if is_exact else near_copies(long, 300)
+    fitted = fitted_on(spark, toxic, [prose(n, 60) for n in range(100, 500)])
+    unseen = [f"{prose(600, 60)} {each}" for each in INSULTS]
+    unseen += [prose(n, 60) for n in range(601, 631)]
+    found = fitted.score(documents(spark, unseen)).orderBy("doc_id").collect()
+    assert [row.predicted for row in found] == [1] * 4 + [0] * 30
+
+
+def test_thousands_of_insults_are_all_learnt(spark):
+    # Strings of three consonants stand for insults; they are made up for the test.
+    insults = ["".join(letters) for letters in permutations("bcdfghjklmnpqrs", 3)]
+    toxic = [f"{word} {each}" for each in insults for word in ("kalo", "tavo", "mika")]
+    clean = [f"kalo tavo mika {n}" for n in range(3 * len(toxic))]
+    fitted = fitted_on(spark, toxic, clean)
+    assert sum(each not in fitted.strengths for each in insults) == 0
+    scored = fitted.score(documents(spark, insults))
+    assert scored.where("predicted = 1").count() == len(insults) == 2_730
+
+
 def test_a_saved_model_scores_alike(spark, model, tmp_path):
     model.save(spark, str(tmp_path))
     docs, loaded = documents(spark, [*DISGUISES, None]), ToxicityModel.load(spark, str(tmp_path))
