@@ -2,8 +2,9 @@
 
 Both corpora are modelled as multinomials over hashed n-grams, as in Xie and others, "Data
 selection for language models via importance resampling" (2023). A document's score is its
-log-likelihood ratio per n-gram, and a fixed threshold decides. The texts are never shuffled: only
-the counts per bucket are, and the ratios return as a constant of the plan.
+log-likelihood ratio per n-gram, and a fixed threshold decides. The copies of a text share one
+weight in the counts, or a large group would lower its own ratio. The ratios return as a constant of
+the plan, so judging shuffles nothing.
 """
 
 import json
@@ -13,10 +14,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swipesift.llm.tables import read_description, text_of, unused_name
+from swipesift.llm.copies import with_copy_weights
+from swipesift.llm.tables import WORD, let, read_description, text_of, unused_name, words_of
 from swipesift.sources import files
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio")
 
@@ -46,19 +47,21 @@ class QualityModel:
     def fit(
         cls, raw: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
     ) -> "QualityModel":
-        """Count the n-grams of every `text` of both tables. If one has none, all ratios are 0."""
+        """Count the n-grams of every `text` of both tables. If one has none, all ratios are 0.
+
+        In each table a text counts once, and near copies share the weight of about one text.
+        """
 
         def occurrences(docs: DataFrame, is_trusted: bool) -> DataFrame:
-            hashes = F.explode(_let(_words(text_of()), _ngram_hashes)).alias("hash")
-            return docs.select(hashes, F.lit(is_trusted).alias("is_trusted"))
+            return _ngram_rows(with_copy_weights(docs)).withColumn("is_trusted", F.lit(is_trusted))
 
         counts = (
             occurrences(raw, False)
             .union(occurrences(trusted, True))
             .groupBy(_bucket(F.col("hash"), settings).alias("bucket"))
             .agg(
-                F.count_if("is_trusted").alias("trusted"),
-                F.count_if(~F.col("is_trusted")).alias("raw"),
+                F.sum(F.when(F.col("is_trusted"), F.col("weight")).otherwise(0.0)).alias("trusted"),
+                F.sum(F.when(~F.col("is_trusted"), F.col("weight")).otherwise(0.0)).alias("raw"),
             )
         )
         # One row per bucket is left. Both sides are scaled to the smaller corpus before smoothing,
@@ -84,7 +87,7 @@ class QualityModel:
         """
         text, settings = text_of(), self.settings
         ratios = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<int>")
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
         def mean_ratio(hashes: Column) -> Column:
             zero = F.lit(0).cast("long")
@@ -96,16 +99,16 @@ class QualityModel:
                 F.size(words),
                 F.length(F.array_join(words, "")),
                 F.regexp_count(text, F.lit(_SYMBOL)),
-                _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+                let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
                 _n_repeat_words(words),
             )
-            log_ratio = _let(_ngram_hashes(words), mean_ratio)
+            log_ratio = let(_ngram_hashes(words), mean_ratio)
             values = [*(each.cast("long") for each in counts), log_ratio]
             return F.struct(*(value.alias(name) for name, value in zip(_RESULTS, values)))
 
         # A generator is evaluated once, whichever of its fields later filters and projections use.
         found = unused_name(docs, "measures")
-        measured = docs.withColumn(found, F.explode_outer(F.array(_let(_words(text), measures))))
+        measured = docs.withColumn(found, F.explode_outer(F.array(let(words_of(text), measures))))
         measured = measured.withColumns({name: F.col(found)[name] for name in _RESULTS}).drop(found)
         n_words = F.col("n_words")
         is_repetitive = 100 * F.col("n_repeat_words") > settings.max_repeat_percent * n_words
@@ -124,24 +127,29 @@ class QualityModel:
         return cls(QualitySettings(**content["settings"]), content["log_ratios"])
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once. Spark would otherwise compute it anew for each element of a loop."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
-
 def _ngram_hashes(words: Column) -> Column:
     """Words, pairs of words, and each word's last two characters, which cover unseen words too."""
-    endings = F.transform(words, lambda word: F.hash(F.lit(0), F.substring(word, -2, 2)))
+    endings = F.transform(words, _ending_hash)
 
     def with_pairs(singles: Column) -> Column:
         pairs = F.transform(singles, lambda single, at: F.hash(single, F.get(singles, at + 1)))
         return F.concat(singles, pairs, endings)
 
-    return _let(F.transform(words, lambda word: F.hash(word)), with_pairs)
+    return let(F.transform(words, lambda word: F.hash(word)), with_pairs)
+
+
+def _ngram_rows(docs: DataFrame) -> DataFrame:
+    """(weight, hash) for each of `_ngram_hashes`. Spark compiles work on rows, but not lambdas."""
+    split = docs.select("weight", words_of(text_of()).alias("words"))
+    placed = split.select("weight", "words", F.posexplode_outer("words").alias("at", "word"))
+    single, following = F.hash("word"), F.get("words", F.col("at") + 1)
+    pair = F.hash(single, F.when(following.isNotNull(), F.hash(following)))
+    hashes = F.explode(F.array(single, pair, _ending_hash(F.col("word")))).alias("hash")
+    return placed.where(F.col("word").isNotNull()).select("weight", hashes)
+
+
+def _ending_hash(word: Column) -> Column:
+    return F.hash(F.lit(0), F.substring(word, -2, 2))
 
 
 def _bucket(hashed: Column, settings: QualitySettings) -> Column:
@@ -176,4 +184,4 @@ def _with_twins(items: Column, leading_part: Callable[[Column], Column]) -> Colu
 
         return F.filter(in_order, has_twin)
 
-    return _let(F.sort_array(items), twins)
+    return let(F.sort_array(items), twins)

@@ -57,6 +57,23 @@ def test_each_stage_catches_its_own_cases(spark, sample_dir, clean, tmp_path):
     } == set(remains)
 
 
+def test_a_clean_text_that_holds_a_third_of_the_rows_leaves_once(
+    spark, sample_dir, clean, tmp_path
+):
+    docs = read_documents(spark, sample_dir)
+    n_copies = docs.count() // 2
+    copies = [(key, clean[0], "en", None, len(clean[0])) for key in range(-n_copies, 0)]
+    docs.unionByName(table(spark, copies, COLUMNS)).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{sample_dir}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+    kept = spark.read.parquet(f"{tmp_path}/stages/quality_rules")
+    group = kept.where(kept.text == clean[0]).select("doc_id")
+    assert group.count() == n_copies + docs.where(docs.text == clean[0]).count()
+    assert [row.doc_id for row in pieces.where("start = 0").join(group, "doc_id").collect()] == [
+        -n_copies
+    ]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_no_rows(spark, small_dir, name, stage):
     odd = with_clutter(

@@ -8,7 +8,7 @@ import pytest
 from swipesift.errors import InputError
 from swipesift.llm.quality import QualityModel, QualitySettings
 from tests.llm.brute_force import words_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clutter
+from tests.llm.corpus import ODD_TEXTS, documents, near_copies, prose, table, with_clutter
 
 
 def base_measures(text):
@@ -50,6 +50,21 @@ def test_text_unlike_the_trusted_is_rejected_whatever_its_length(spark):
     assert [row.kept for row in judged.orderBy("doc_id").collect()] == [True] * 60 + [False] * 3
 
 
+def test_exact_copies_change_neither_multinomial(spark):
+    texts = [prose(seed, 200) for seed in range(30)]
+    plain = QualityModel.fit(documents(spark, texts), documents(spark, texts[:10]))
+    raw, trusted = texts + [texts[20]] * 50, texts[:10] + [texts[0]] * 50
+    copied = QualityModel.fit(documents(spark, raw), documents(spark, trusted))
+    assert sum(a != b for a, b in zip(copied.log_ratios, plain.log_ratios)) == 0
+
+
+def test_near_copies_that_hold_a_third_of_the_rows_are_all_kept(spark):
+    clean = [prose(seed, 100) for seed in range(1_000)]
+    docs = documents(spark, clean + near_copies(clean[0], 500))
+    judged = QualityModel.fit(docs, documents(spark, clean[::2])).judge(docs)
+    assert judged.where("kept").count() == 1_500
+
+
 def test_judging_needs_no_python_and_no_shuffle(spark, small_dir, capsys):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     QualityModel.fit(docs, docs).judge(docs).where("kept").explain()
