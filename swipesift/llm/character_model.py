@@ -22,9 +22,6 @@ from swipesift.operators.arrays import Ragged
 ORDER = 5
 BOUNDARY = 1
 
-# The model is broadcast, so it keeps so many of the most frequent n-grams. The rest back off.
-MAX_NGRAMS = 1_000_000
-
 _BITS = 12
 _MASKS = [(1 << _BITS * length) - 1 for length in range(1, ORDER + 1)]
 _BACKOFF_WEIGHT = 5.0
@@ -60,14 +57,14 @@ class CharacterModel:
     n_symbols: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_ngrams: int = MAX_NGRAMS) -> "CharacterModel":
-        """Count over every whole `text`, in lower case."""
+    def fit(cls, docs: DataFrame) -> "CharacterModel":
+        """Count over every whole `text`, in lower case, and keep every n-gram that recurs."""
         longest = map_batches(docs.select(text_of().alias("text")), _count, "ngram long, n long")
         endings = F.array_distinct(F.array(*(F.col("ngram").bitwiseAND(mask) for mask in _MASKS)))
         total = F.sum("n").alias("n")
         every = longest.groupBy("ngram").agg(total).select(F.explode(endings).alias("ngram"), "n")
         repeated = every.groupBy("ngram").agg(total).where("n > 1")
-        table = repeated.orderBy(F.desc("n"), "ngram").limit(max_ngrams).toArrow()
+        table = repeated.toArrow().sort_by("ngram")
         # The texts to restore are part of the corpus. Leaving one occurrence out of every count
         # keeps a disguised word from vouching for itself.
         return cls._of_counts(table["ngram"].to_numpy(), table["n"].to_numpy() - 1.0)
