@@ -4,6 +4,8 @@ Centroids are fitted on a bounded sample and broadcast as a graph. Every vector
 nearest list, and one near a boundary to the lists beyond it too. A list that still grows too long
 is split into blocks. A query visits the lists whose centroids are within a ratio of the nearest
 one's distance; how many, and which ratio, is settled by measuring recall against brute force.
+That recall is a mean, under which a query unlike most may lose nearly all its neighbours. An exact
+check therefore follows, of the lists that the distances found cannot rule out.
 
 The design follows Chen and others, "SPANN: Highly-efficient billion-scale approximate nearest
 neighbor search" (2021).
@@ -36,6 +38,13 @@ _RESULT = "query_id long, rank int, vec_id long, score double"
 _RATIOS = (1.05, 1.1, 1.15, 1.2, 1.3, 1.5, 2.0, 4.0, math.inf)
 _FEWEST_PROBES = 8
 _CELLS_AT_ONCE = 1 << 22
+_PAIRS_AT_ONCE = 1 << 20
+
+# The check sends a query once to a group of neighbouring lists that hold about so many vectors.
+_GROUP_ROWS = 8192
+
+# The most that rounding takes from a matrix product, as a share of the vectors' squared lengths.
+_ROUNDING = 1e-11
 
 
 @dataclass(frozen=True)
@@ -91,14 +100,16 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
-    """(query_id, rank, vec_id, score) of the `k` nearest vectors found for each query.
+    """(query_id, rank, vec_id, score) of the `k` nearest vectors of each query.
 
     `score` is the exact distance in double precision, and ties go to the smaller vec_id. A query
     never finds its own id, and finds all candidates if there are no more than `k`. Only
     `usable_vectors` of the most common length take part; without any there are no rows.
     """
     index = PostingIndex.build(vectors, settings)
-    return index.search(queries, k) if index else local_table(vectors.sparkSession, [], _RESULT)
+    if index is None:
+        return local_table(vectors.sparkSession, [], _RESULT)
+    return index.completed(index.search(queries, k), queries, k)
 
 
 @dataclass(frozen=True)
@@ -173,21 +184,42 @@ class PostingIndex:
                 lists, distances = shared.value.search(_Vectors.of(part).matrix, probing.n_lists)
                 yield _with_lists(part, lists, _pruned(distances, sizes[lists], probing.ratio, k))
 
-        n_blocks = np.maximum(1, -(-sizes // self.settings.block_rows)).tolist()
-        blocks = F.broadcast(local_table(spark, enumerate(n_blocks), "list int, n_blocks long"))
+        routed = map_batches(queries, route, _listed_schema(queries))
+        unbounded = routed.withColumn("reach", F.lit(math.inf))
+        return _ranked(_matches(self.posted, unbounded, sizes, self.settings.block_rows, k), k)
 
-        def by_list(rows: DataFrame, is_query: bool) -> DataFrame:
-            listed = rows.withColumn("list", F.explode("lists")).drop("lists").join(blocks, "list")
-            return listed.withColumn("is_query", F.lit(is_query))
+    def completed(
+        self, found: DataFrame, queries: DataFrame, k: int, group_rows: int = _GROUP_ROWS
+    ) -> DataFrame:
+        """The result of a `search`, with every nearer vector that it missed put in its place.
 
-        own_block = F.pmod(F.xxhash64("vec_id", "list"), F.col("n_blocks"))
-        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-        postings = by_list(self.posted, False).withColumn("block", own_block)
-        routed = map_batches(queries, route, _listed_schema(queries))
-        met = postings.unionByName(by_list(routed, True).withColumn("block", every_block))
-        dealt = met.drop("n_blocks").repartition("list", "block")
-        in_order = dealt.sortWithinPartitions("list", "block", "is_query")
-        return _ranked(map_batches(in_order, lambda rows: _scan_blocks(rows, k), _MATCHES), k)
+        A query's reach is the distance of its `k`-th find. A list is ruled out if its centroid is
+        further away than that plus the list's radius. Vectors without clusters rule out few lists.
+        """
+        spark, found = queries.sparkSession, materialize(found, "found")
+        homed = self.posted.select("vec_id", "embedding", F.col("lists")[0].alias("home"))
+        homes, sizes, radii = self._extents(homed)
+        starts, lengths = arrays.runs(arrays.changes(arrays.offsets_of(sizes)[:-1] // group_rows))
+        shared = spark.sparkContext.broadcast((self.graph.centroids[homes], radii))
+
+        def route(batches: Batches) -> Iterator[Columns]:
+            centroids, radii = shared.value
+            for part in by_rows(batches, max(1, _PAIRS_AT_ONCE // len(radii))):
+                rough, slack = _rough_squares(_Vectors.of(part).matrix, centroids)
+                furthest = (part["reach"].to_numpy()[:, None] + radii) * (1 + _ROUNDING)
+                is_near = np.sqrt(np.maximum(rough - slack, 0)) <= furthest
+                is_asked = np.logical_or.reduceat(is_near, starts, axis=1)
+                groups = np.indices(is_asked.shape)[1]
+                yield {**_with_lists(part, groups, is_asked), "reach": part["reach"]}
+
+        last = found.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "reach")
+        asking = self._fitting(queries).join(last, "vec_id", "left").fillna(math.inf, ["reach"])
+        routed = map_batches(asking, route, f"{_listed_schema(asking)}, reach double")
+        grouping = zip(homes.tolist(), np.arange(len(starts)).repeat(lengths)[:, None].tolist())
+        groups = F.broadcast(local_table(spark, grouping, "home int, lists array<int>"))
+        grouped, group_sizes = homed.join(groups, "home"), np.add.reduceat(sizes, starts)
+        in_reach = _matches(grouped.drop("home"), routed, group_sizes, 2 * group_rows, k)
+        return _ranked(found.drop("rank").unionByName(in_reach), k)
 
     def calibrate(self, queries: DataFrame, k: int) -> Probing:
         """The narrowest probing that finds enough of the true neighbours of a sample of queries."""
@@ -219,6 +251,19 @@ class PostingIndex:
     def _fitting(self, queries: DataFrame) -> DataFrame:
         return usable_vectors(queries).where(F.size("embedding") == self.graph.centroids.shape[1])
 
+    def _extents(self, homed: DataFrame) -> list[np.ndarray]:
+        """The lists that are the home of any vector, of how many, and how far off the last is."""
+        shared = homed.sparkSession.sparkContext.broadcast(self.graph.centroids)
+
+        def measure(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                gaps = _Vectors.of(batch).matrix - shared.value[batch["home"].to_numpy()]
+                yield {"home": batch["home"], "gap": np.linalg.norm(gaps, axis=1)}
+
+        by_home = map_batches(homed, measure, "home int, gap double").groupBy("home")
+        extents = by_home.agg(F.count("*"), F.max("gap")).toArrow().sort_by("home")
+        return [column.to_numpy() for column in extents.columns]
+
     def _exact(self, sample: _Vectors, k: int) -> DataFrame:
         """Brute force: the sampled queries against all vectors, a batch at a time."""
         shared = self.posted.sparkSession.sparkContext.broadcast(sample)
@@ -268,6 +313,27 @@ def _pruned(distances: np.ndarray, sizes: np.ndarray, ratio: float, k: int) -> n
     return is_kept
 
 
+def _matches(
+    posted: DataFrame, routed: DataFrame, sizes: np.ndarray, block_rows: int, k: int
+) -> DataFrame:
+    """Per block of a query's `lists`, its `k` nearest vectors that are within its `reach`."""
+    n_blocks = enumerate(np.maximum(1, -(-sizes // block_rows)).tolist())
+    blocks = F.broadcast(local_table(posted.sparkSession, n_blocks, "list int, n_blocks long"))
+
+    def by_list(rows: DataFrame, is_query: bool) -> DataFrame:
+        listed = rows.withColumn("list", F.explode("lists")).drop("lists").join(blocks, "list")
+        return listed.withColumn("is_query", F.lit(is_query))
+
+    own_block = F.pmod(F.xxhash64("vec_id", "list"), F.col("n_blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    postings = by_list(posted, False).withColumn("block", own_block)
+    visits = by_list(routed, True).withColumn("block", every_block)
+    met = postings.unionByName(visits, allowMissingColumns=True)
+    dealt = met.drop("n_blocks").repartition("list", "block")
+    in_order = dealt.sortWithinPartitions("list", "block", "is_query")
+    return map_batches(in_order, lambda rows: _scan_blocks(rows, k), _MATCHES)
+
+
 def _scan_blocks(batches: Batches, k: int) -> Iterator[Columns]:
     """Hold one block's postings, which come first, while its queries stream past."""
     current, postings = None, []
@@ -281,22 +347,36 @@ def _scan_blocks(batches: Batches, k: int) -> Iterator[Columns]:
             if not is_query:
                 postings.append(rows)
             elif postings:
-                yield from _nearest(_Vectors.of(rows), _Vectors.of(pa.concat_batches(postings)), k)
+                candidates = _Vectors.of(pa.concat_batches(postings))
+                yield from _nearest(_Vectors.of(rows), candidates, k, rows["reach"].to_numpy())
+
+
+def _rough_squares(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All squared distances by a matrix product, and by how much each may be off."""
+    slack = _ROUNDING * (left**2).sum(axis=1)[:, None] + _ROUNDING * (right**2).sum(axis=1)
+    return squared_distances(left, right), slack
 
 
-def _nearest(queries: _Vectors, candidates: _Vectors, k: int) -> Iterator[Columns]:
+def _nearest(
+    queries: _Vectors, candidates: _Vectors, k: int, reach: np.ndarray | None = None
+) -> Iterator[Columns]:
     """Shortlist by a matrix product, with room for its rounding errors; then measure exactly."""
-    step, last = max(1, _CELLS_AT_ONCE // candidates.matrix.size), min(k, len(candidates.ids)) - 1
+    step, last = max(1, _PAIRS_AT_ONCE // len(candidates.ids)), min(k, len(candidates.ids)) - 1
     for start in range(0, len(queries.ids), step):
         ids, matrix = (each[start : start + step] for each in queries)
-        is_other = ids[:, None] != candidates.ids
-        rough = np.where(is_other, squared_distances(matrix, candidates.matrix), np.inf)
-        slack = 1e-11 * ((matrix**2).sum(axis=1)[:, None] + (candidates.matrix**2).sum(axis=1))
+        is_own = ids[:, None] == candidates.ids
+        rough, slack = _rough_squares(matrix, candidates.matrix)
+        rough[is_own] = np.inf
         bar = np.partition(rough + slack, last, axis=1)[:, last : last + 1]
-        asker, found = np.nonzero(is_other & (rough - slack <= bar))
-        scores = np.sqrt(((matrix[asker] - candidates.matrix[found]) ** 2).sum(axis=1))
+        asker, found = np.nonzero(~is_own & (rough - slack <= bar))
+        n_parts = 1 + len(asker) * matrix.shape[1] // _CELLS_AT_ONCE
+        pairs = zip(np.array_split(asker, n_parts), np.array_split(found, n_parts))
+        gaps = (matrix[own] - candidates.matrix[other] for own, other in pairs)
+        scores = np.sqrt(np.concatenate([(each**2).sum(axis=1) for each in gaps]))
         order = np.lexsort((candidates.ids[found], scores, asker))
         best = order[np.arange(len(order)) - np.searchsorted(asker, asker[order]) < k]
+        if reach is not None:
+            best = best[scores[best] <= reach[start + asker[best]]]
         yield {
             "query_id": ids[asker[best]],
             "vec_id": candidates.ids[found[best]],

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from swipesift.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from swipesift.llm.neighbours import IndexSettings, PostingIndex, nearest_neighbours
+from swipesift.llm.neighbours import IndexSettings, PostingIndex, Probing, nearest_neighbours
 from tests.llm import brute_force
 from tests.llm.corpus import table, with_clutter
 
@@ -52,6 +52,35 @@ def test_recall_beyond_the_calibration_sample(spark, spread):
     assert [(row.vec_id, row.score) for row in found[:10]] == [(3 * n, 0) for n in range(1, 11)]
 
 
+def true_rows(vectors, query_ids):
+    return [
+        (query_id, rank, vec_id)
+        for query_id in query_ids
+        for rank, (_, vec_id) in enumerate(brute_force.nearest(vectors, query_id), start=1)
+    ]
+
+
+def test_easy_queries_do_not_cost_the_others_their_neighbours(spark):
+    points = np.random.default_rng(1).standard_normal((6_000, 64))
+    points[(np.arange(6_000) % 25 == 0) & (np.arange(6_000) % 500 > 0)] = 5
+    vectors = dict(enumerate(points.tolist()))
+    rows = table(spark, vectors.items(), VECTORS)
+    found = nearest_neighbours(rows, rows.where("vec_id % 25 = 0")).where("query_id % 250 = 0")
+    assert sorted(row[:3] for row in found.collect()) == true_rows(vectors, range(0, 6_000, 250))
+
+
+def test_the_check_completes_even_a_search_of_one_list(spark):
+    points = clustered(2_000, 4)
+    points[::3] = points[0]
+    vectors = dict(enumerate(points.tolist()))
+    rows = table(spark, vectors.items(), VECTORS)
+    index, queries = PostingIndex.build(rows, IndexSettings(8)), rows.where("vec_id % 20 = 0")
+    found = index.search(queries, 10, Probing(1, 1.0))
+    completed = index.completed(found, queries, 10, group_rows=40).collect()
+    truth = true_rows(vectors, range(0, 2_000, 20))
+    assert sorted(row[:3] for row in completed) == truth != sorted(r[:3] for r in found.collect())
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 1, 1]]
     rows = [(1, [1, 0]), (3, [1, -2]), (2, [1, 2]), (2, [1, 2]), (4, [1, 0]), (None, [1, 0])]
