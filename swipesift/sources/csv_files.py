@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from swipesift.errors import InputError
 from swipesift.functions import text
-from swipesift.operators.lookup import lookup
+from swipesift.operators.lookup import lookup, total_bytes
 from swipesift.operators.sequences import Sequences, Span, position, sum_of
 from swipesift.sources import files
 from swipesift.sources.workspace import checkpoint, materialize
@@ -31,6 +32,14 @@ _DIALECT = {
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False}
 _IDS_PER_PARTITION = 2**33
 _FIRST_LINE = "_first_line"
+_LINES_PER_STRETCH = 1024
+
+
+class _Records(NamedTuple):
+    """The data records as (line_no, record), and all lines as (line_no, starts_record)."""
+
+    texts: DataFrame
+    lines: DataFrame
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -78,7 +87,7 @@ def read_csv(
     Spark would rank it above every number.
     """
     if _has_line_breaks_in_fields(spark, path):
-        rows = _parse_records(spark, path, columns, schema)
+        rows = _parse_records(_read_records(spark, path, list(columns.values())), columns, schema)
     else:
         typed = _typed(columns, schema)
         fields = [StructField(columns[each.name], each.dataType) for each in typed]
@@ -90,12 +99,25 @@ def read_csv(
 def read_numbered_csv(
     spark: SparkSession, path: str, columns: Mapping[str, str], schema: StructType
 ) -> DataFrame:
-    """Like `read_csv` for one file, with each record's place in it as `record_no`, from 0."""
-    parsed = _parse_records(spark, path, columns, schema)
-    rows = materialize(parsed.select(_FIRST_LINE, *_without_nan(schema)), "parsed-csv")
-    in_order = Sequences.of(rows, [], [F.col(_FIRST_LINE)])
-    numbered = in_order.with_measures(record_no=sum_of(F.lit(1), Span.BEFORE)).rows()
-    return numbered.select("record_no", *schema.names)
+    """Like `read_csv` for one file, with each record's place in it as `record_no`, from 0.
+
+    The place is that of its first line, less the earlier lines that start no record. So records
+    are neither stored nor sorted to be numbered, and are parsed when the result is read.
+    """
+    records, line_no = _read_records(spark, path, list(columns.values())), F.col(_FIRST_LINE)
+    rows = _parse_records(records, columns, schema).select(
+        line_no, _stretch_of(line_no), *_without_nan(schema)
+    )
+    if files.fingerprint(spark, path)["files"] > 1:
+        # Each file of a folder counts its own lines, so their records have to be put in order.
+        in_order = Sequences.of(materialize(rows, "parsed-csv"), [], [line_no])
+        numbered = in_order.with_measures(record_no=sum_of(F.lit(1), Span.BEFORE)).rows()
+        return numbered.select("record_no", *schema.names)
+    gaps = _skipped_lines(records.lines)
+    n_bytes = gaps.agg(total_bytes(gaps) + F.sum(8 * F.size("_skipped"))).first()[0] or 0
+    n_skipped = F.col("_n_before") + F.size(F.filter("_skipped", lambda each: each < line_no))
+    placed = lookup(rows, gaps, ["_stretch"], line_no, n_bytes)
+    return placed.select((line_no - 1 - n_skipped).alias("record_no"), *schema.names)
 
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -138,14 +160,27 @@ def _without_nan(schema: StructType) -> list[Column]:
     ]
 
 
-def _parse_records(
-    spark: SparkSession, path: str, columns: Mapping[str, str], schema: StructType
-) -> DataFrame:
+def _stretch_of(line_no: Column) -> Column:
+    return F.floor(line_no / _LINES_PER_STRETCH).alias("_stretch")
+
+
+def _skipped_lines(lines: DataFrame) -> DataFrame:
+    """Per stretch of lines, those that start no record, and how many such lines came before it."""
+    line_no, is_skipped = F.col("line_no"), ~F.col("starts_record")
+    # Its first line gives every stretch a row, also if nothing in it is skipped.
+    telling = lines.where(is_skipped | (line_no % _LINES_PER_STRETCH == 0))
+    skipped = F.collect_list(F.when(is_skipped, line_no)).alias("_skipped")
+    stretches = materialize(telling.groupBy(_stretch_of(line_no)).agg(skipped), "stretches")
+    in_order = Sequences.of(stretches, [], [F.col("_stretch")])
+    counted = in_order.with_measures(_n_before=sum_of(F.size("_skipped"), Span.BEFORE)).rows()
+    return materialize(counted.select("_stretch", "_skipped", "_n_before"), "skipped-lines")
+
+
+def _parse_records(records: _Records, columns: Mapping[str, str], schema: StructType) -> DataFrame:
     """The fields of every record, and the number of the line on which it starts."""
     options = {name: str(value) for name, value in (_DIALECT | _STRICT).items()}
     parsed = F.from_csv("record", _typed(columns, schema).toDDL(), options)
-    records = _read_records(spark, path, list(columns.values()))
-    return records.select(F.col("line_no").alias(_FIRST_LINE), F.inline(F.array(parsed)))
+    return records.texts.select(F.col("line_no").alias(_FIRST_LINE), F.inline(F.array(parsed)))
 
 
 def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
@@ -157,7 +192,7 @@ def _has_odd_quotes(line: str) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
-def _read_records(spark: SparkSession, path: str, headings: Sequence[str]) -> DataFrame:
+def _read_records(spark: SparkSession, path: str, headings: Sequence[str]) -> _Records:
     """The data records of files whose fields hold line breaks, found by many tasks per file.
 
     Within a file, the lines with an odd number of quotes alternately open and close a record of
@@ -190,4 +225,8 @@ def _read_records(spark: SparkSession, path: str, headings: Sequence[str]) -> Da
     is_as_expected = text.csv_fields(F.col("record")).eqNullSafe(expected)
     if other := records.where(line_no == 1).where(~is_as_expected).first():
         raise InputError(f"The header of {other.file_name} does not conform to the others.")
-    return records.where((line_no > 1) & (F.col("record") != ""))
+    starts_record = (line_no > 1) & F.coalesce(F.col("first") == line_no, record != "")
+    return _Records(
+        records.where((line_no > 1) & (F.col("record") != "")),
+        marked.select("line_no", starts_record.alias("starts_record")),
+    )

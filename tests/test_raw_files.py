@@ -1,6 +1,8 @@
 """Loading one CSV file per split. The files are written by Python's own writer, and made up."""
 
 import csv
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import cycle
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from swipesift.errors import InputError
 from swipesift.plans import raw_files
 from swipesift.sources.schemas import TRANSACTIONS
+from swipesift.sources.tables import read_raw_files
 from tests.made_up import BUSY_CARD, SOUND_LINE, transaction
 from tests.support import AS_IF_LARGE, by_key, session_settings
 
@@ -42,6 +45,18 @@ def test_records_keep_their_places_and_values_however_a_file_is_divided(spark, t
     assert dict(run.read("row_counts").collect()) == {"train": 32, "test": 32, "empty": 0}
 
 
+def test_records_are_numbered_past_blank_and_continued_lines_without_a_sort(spark, tmp_path):
+    rows = [transaction(n, job="a\n\nb" if n % 1_300 == 0 else "c") for n in range(3_500)]
+    path = tmp_path / "train.csv"
+    write_file(path, rows)
+    path.write_bytes(path.read_bytes().replace(b"\r\n1020,", b"\r\n\r\n\n1020,"))
+    [loaded] = read_raw_files(spark, {"train": str(path)}).values()
+    assert sorted(row[:2] for row in loaded.collect()) == [(n, n) for n in range(3_500)]
+    with redirect_stdout(StringIO()) as plan:
+        loaded.explain()
+    assert "Window" not in plan.getvalue()
+
+
 def test_one_error_names_a_missing_file_and_a_missing_column(spark, tmp_path, output):
     short = write_file(tmp_path / "train.csv", [transaction(1)], names=TRANSACTIONS.names[:-1])
     expected = "lacks the columns is_fraud.*absent does not exist"
