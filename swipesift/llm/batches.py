@@ -1,5 +1,7 @@
 """Running NumPy and Arrow code inside tasks, on slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
@@ -50,8 +52,11 @@ def with_computed_columns(
                 computed = compute(*(column[part] for column in columns))
                 yield _as_batch(computed, arrow_schema).to_struct_array()
 
+    def tidily(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release_memory(in_slices(batches))
+
     # The function is pure, but the mark keeps a later filter from evaluating it a second time.
-    function = F.arrow_udf(in_slices, schema).asNondeterministic()
+    function = F.arrow_udf(tidily, schema).asNondeterministic()
     argument = F.struct(*(column.alias(f"input{place}") for place, column in enumerate(inputs)))
     result = unused_name(rows, "computed")
     fields = {name: F.col(result)[name] for name in schema.names}
@@ -70,7 +75,7 @@ def map_batches(
         for columns in work(batch for batch in batches if batch.num_rows):
             yield _as_batch(columns, arrow_schema)
 
-    return rows.mapInArrow(typed, schema)
+    return rows.mapInArrow(lambda batches: _then_release_memory(typed(batches)), schema)
 
 
 def by_size(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Batches:
@@ -129,5 +134,14 @@ def _per_bucket(work: Callable[[Batches], Iterable], batches: Batches) -> Iterat
         yield from work(records for _, records in in_bucket)
 
 
+def _then_release_memory(results: Iterator) -> Iterator:
+    """Give a task's freed arrays back to the system, or each idle worker would keep its peak."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    # NumPy's arrays come from the C library's allocator.
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in schema.names], schema=schema)
