@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.errors import InputError
+from swipesift.operators.lookup import broadcast_limit, lookup, total_bytes
 from swipesift.sources import files
 from swipesift.sources.workspace import materialize
 
@@ -89,13 +90,32 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     one place, with their least id and the label of most of their ids, or 1 in a tie. Only the
     drawn texts are shuffled.
     """
+    hashed = docs.select("doc_id", "text", text_hash().alias("text_hash"))
+    drawn = _labels_by_text(hashed, labels, label).orderBy("text_hash").limit(max_rows)
+    sample = hashed.join(F.broadcast(drawn), ["doc_id", "text_hash"]).drop("text_hash")
+    return materialize(sample.distinct(), "labelled-sample")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Like `labelled_sample` for all labelled texts, except that a repeated row stays repeated.
+
+    The texts are not shuffled while their labels can be broadcast, and once beyond that.
+    """
+    hashed = docs.select("doc_id", "text", text_hash().alias("text_hash"))
+    key = F.xxhash64("doc_id", "text_hash").alias("key")
+    chosen = materialize(_labels_by_text(hashed, labels, label).select(key, "label"), "labels")
+    n_bytes = chosen.agg(total_bytes(chosen)).first()[0]
+    keyed = hashed.select("doc_id", "text", key)
+    marked = lookup(keyed, chosen, ["key"], F.monotonically_increasing_id(), n_bytes)
+    texts = marked.where(F.isnotnull("label")).drop("key")
+    is_shuffled = n_bytes > broadcast_limit(docs.sparkSession)
+    return materialize(texts, "labelled-texts") if is_shuffled else texts
+
+
+def _labels_by_text(hashed: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     per_id = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    hashed = docs.select("doc_id", "text", text_hash().alias("text_hash"))
     labelled = hashed.drop("text").distinct().join(per_id, "doc_id")
-    per_text = labelled.groupBy("text_hash").agg(
+    return labelled.groupBy("text_hash").agg(
         F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias("label")
     )
-    drawn = per_text.orderBy("text_hash").limit(max_rows)
-    sample = hashed.join(F.broadcast(drawn), ["doc_id", "text_hash"]).drop("text_hash")
-    return materialize(sample.distinct(), "labelled-sample")

@@ -4,19 +4,21 @@ A restored text is reduced to its cues: its words and their stems. Any one cue m
 toxic, however long the rest of it is, so the classifier is a noisy OR of the cues present.
 """
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipesift.llm.batches import Columns, with_computed_columns
+from swipesift.llm.batches import Batches, Columns, by_size, map_batches, with_computed_columns
 from swipesift.llm.character_model import CharacterModel
 from swipesift.llm.copies import with_copy_weights
 from swipesift.llm.deobfuscation import Restored, restore
-from swipesift.llm.tables import labelled_sample, read_description, text_hash, text_of
+from swipesift.llm.tables import labelled_sample, labelled_texts, read_description, text_of
 from swipesift.operators import arrays
 from swipesift.operators.arrays import Ragged
 from swipesift.sources import files
@@ -36,10 +38,10 @@ _SLICE_BYTES = 2 * 1024 * 1024
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The classifier is fitted on at most `max_labelled_rows` distinct texts."""
+    """The classifier is fitted on all labelled texts, unless `max_labelled_rows` bounds them."""
 
     threshold: float = 0.3
-    max_labelled_rows: int = 20_000
+    max_labelled_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -63,18 +65,12 @@ class ToxicityModel:
         """
         characters = CharacterModel.fit(docs)
         shared = docs.sparkSession.sparkContext.broadcast(characters)
-
-        def compute(texts: pa.Array) -> Columns:
-            names, cues = _cues(restore(texts, shared.value))
-            offsets = cues.offsets.astype(np.int32)
-            return {"cues": pa.ListArray.from_arrays(offsets, names.take(cues.values))}
-
-        sample = labelled_sample(docs, labels, "toxic", settings.max_labelled_rows)
-        cued = with_computed_columns(
-            with_copy_weights(sample), [text_of()], compute, "cues array<string>", _SLICE_BYTES
-        )
-        examples = cued.select(text_hash().alias("text_hash"), "label", "weight", "cues")
-        return cls(settings, characters, *_fit_noisy_or(materialize(examples, "toxicity-examples")))
+        if settings.max_labelled_rows is None:
+            texts = labelled_texts(docs, labels, "toxic")
+        else:
+            texts = labelled_sample(docs, labels, "toxic", settings.max_labelled_rows)
+        examples = with_copy_weights(texts).select(text_of().alias("text"), "label", "weight")
+        return cls(settings, characters, *_fit_noisy_or(examples, shared))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, and `predicted`, replacing columns of those names.
@@ -138,37 +134,67 @@ def _distinct(owners: np.ndarray, values: np.ndarray, n_owners: int) -> Ragged:
     return Ragged(pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(n_owners + 1) << 32))
 
 
-def _fit_noisy_or(examples: DataFrame) -> tuple[dict[str, float], float]:
+def _fit_noisy_or(examples: DataFrame, characters: Broadcast) -> tuple[dict[str, float], float]:
     """Spark counts all cues; expectation-maximisation weighs every one that points to toxicity."""
-    is_toxic = F.col("label") == 1
-    texts = examples.select("text_hash", "label", "weight").toArrow().sort_by("text_hash")
-    toxic_texts = texts.filter(pc.field("label") == 1)
-    if len(toxic_texts) in (0, len(texts)):
-        return {}, float(len(toxic_texts) > 0)
-    weights, total = toxic_texts["weight"].to_numpy(), texts["weight"].to_numpy().sum()
-    usual = float(weights.sum() / total)
-
-    # Single-precision weights leave room in a double, so the order of summing does not matter.
-    weight = F.col("weight").cast("float")
-    uses = examples.select("text_hash", "label", "weight", F.explode("cues").alias("cue"))
-    counts = uses.groupBy("cue").agg(
-        F.sum(weight).alias("n"), F.sum(F.when(is_toxic, weight)).alias("toxic")
+    by_label = dict(examples.groupBy("label").agg(F.sum("weight")).collect())
+    if len(by_label) < 2:
+        return {}, float(1 in by_label)
+    total = by_label[0] + by_label[1]
+    usual, n, toxic = by_label[1] / total, F.col("n"), F.col("toxic")
+    is_telling = (toxic > 1) & (toxic / (n + _HARMLESS_PRIOR) > (1 + usual) / 2)
+    table = _cue_counts(examples, characters).where(is_telling).toArrow().sort_by("cue")
+    known = examples.sparkSession.sparkContext.broadcast(table["cue"].combine_chunks())
+
+    def compute(texts: pa.Array) -> Columns:
+        _, cues = _cues(restore(texts, characters.value), known.value)
+        return {"cues": pa.ListArray.from_arrays(cues.offsets.astype(np.int32), cues.values)}
+
+    cued = with_computed_columns(
+        examples.where("label = 1"), [F.col("text")], compute, "cues array<long>", _SLICE_BYTES
     )
-    n, toxic = F.col("n"), F.col("toxic")
-    telling = counts.where((toxic > 1) & (toxic / (n + _HARMLESS_PRIOR) > (1 + usual) / 2))
-    holders = uses.where(is_toxic).join(F.broadcast(telling), "cue")
-    hashes = F.sort_array(F.collect_set("text_hash")).alias("texts")
-    table = holders.groupBy("cue", "n").agg(hashes).toArrow().sort_by("cue")
-
-    cue = pc.list_parent_indices(table["texts"]).to_numpy()
-    held = pc.list_flatten(table["texts"]).to_numpy()
-    doc = np.searchsorted(toxic_texts["text_hash"].to_numpy(), held)
-    exposures = table["n"].to_numpy() + _HARMLESS_PRIOR
-    strengths, base_rate = np.full(len(table), 0.1), usual / 2
+    # The base rate is fitted as one more cue, which every text holds.
+    with_base = F.array_append("cues", F.lit(len(table)).cast("long")).alias("cues")
+    toxic_texts = materialize(cued.groupBy(with_base).agg(F.sum("weight").alias("weight")), "cues")
+    exposures = np.append(table["n"].to_numpy() + _HARMLESS_PRIOR, total)
+    strengths = np.append(np.full(len(table), 0.1), usual / 2)
     for _ in range(_FITTING_STEPS):
-        harmless = np.exp(np.bincount(doc, np.log1p(-strengths)[cue], len(weights)))
-        blame = weights / np.maximum(1 - (1 - base_rate) * harmless, 1e-12)
-        strengths *= np.bincount(cue, blame[doc], len(table)) / exposures
-        base_rate *= blame.sum() / total
+        strengths = strengths * _blame(toxic_texts, strengths) / exposures
     weighed = zip(table["cue"].to_pylist(), strengths.tolist())
-    return {name: each for name, each in weighed if each >= _WEAKEST_CUE}, float(base_rate)
+    return {name: each for name, each in weighed if each >= _WEAKEST_CUE}, float(strengths[-1])
+
+
+def _cue_counts(examples: DataFrame, characters: Broadcast) -> DataFrame:
+    """Per cue, the weight `n` of the texts that hold it, and that of the `toxic` ones."""
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for part in by_size(batches, "text", _SLICE_BYTES):
+            names, cues = _cues(restore(part["text"], characters.value))
+            # Single-precision weights leave room in a double, so the order of sums does not matter.
+            weights, owners = part["weight"].to_numpy().astype(np.float32), cues.owners
+            n, toxic = (
+                np.bincount(cues.values, each[owners], len(names))
+                for each in (weights, weights * part["label"].to_numpy())
+            )
+            yield {"cue": names, "n": n, "toxic": toxic}
+
+    counts = map_batches(examples, count, "cue string, n double, toxic double")
+    return counts.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+
+
+def _blame(toxic_texts: DataFrame, strengths: np.ndarray) -> np.ndarray:
+    """Per cue, the sum over its toxic texts of their weight divided by their chance to be toxic."""
+    log_escapes = np.log1p(-strengths)
+
+    def share_out(batches: Batches) -> Iterator[Columns]:
+        sums = np.zeros(len(log_escapes))
+        for batch in batches:
+            cue = pc.list_flatten(batch["cues"]).to_numpy()
+            text = pc.list_parent_indices(batch["cues"]).to_numpy()
+            harmless = np.exp(np.bincount(text, log_escapes[cue]))
+            blame = batch["weight"].to_numpy() / np.maximum(1 - harmless, 1e-12)
+            sums += np.bincount(cue, blame[text], len(sums))
+        yield {"cue": np.flatnonzero(sums), "blame": sums[sums != 0]}
+
+    by_cue = map_batches(toxic_texts, share_out, "cue long, blame double").groupBy("cue")
+    cue, blame = (each.to_numpy() for each in by_cue.sum("blame").toArrow().columns)
+    return np.bincount(cue, blame, len(strengths))

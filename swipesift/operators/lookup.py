@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -31,8 +31,7 @@ def lookup(
     """
     if table_bytes is None:
         table_bytes = table.agg(total_bytes(table)).first()[0]
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    if table_bytes <= int(limit):
+    if table_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), "left")
     return _salted_join(rows, table, list(keys), F.xxhash64(spread_by))
 
@@ -46,6 +45,11 @@ def matching(rows: DataFrame, keys: DataFrame, spread_by: Column | str) -> DataF
     return lookup(rows, wanted, keys.columns, spread_by).where("_is_wanted").select(rows.columns)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most `total_bytes` of a table that `lookup` broadcasts."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def total_bytes(table: DataFrame) -> Column:
     """Aggregate: the memory that rows of a table with flat columns take when broadcast."""
     row_bytes = F.lit(BYTES_PER_FIELD * len(table.columns)).cast("long")
