@@ -7,6 +7,7 @@ what that leaves of their parent. Only histograms, which do not grow with the ro
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +24,13 @@ from swipesift.modelling.histograms import (
     Level,
     Step,
 )
-from swipesift.modelling.split_points import SplitPoints, inner_first
+from swipesift.modelling.split_points import SplitPoints
 from swipesift.modelling.training_set import Block, Passes, TrainingSet
 from swipesift.operators import arrays
 
 # Tasks replay the steps since their cached state, which is brought up to date after so many.
 _STEPS_PER_UPDATE = 10
-_BLOCK_ROWS = 25_000
+_BLOCK_ROWS = 65_000
 _BYTES_PER_BIN = 28
 
 
@@ -65,15 +66,13 @@ def fit_boosted(
             own = points.value[number]
             return state.after(steps[number], own).histograms(levels[number], own)
 
-        n_bins = max(level.n_histograms * own.n_bins for level, own in zip(levels, edges))
+        n_bins = max(grower.n_summed * own.n_bins for grower, own in zip(growers, edges))
         found = passes.subtotals(
             summarize, _BYTES_PER_BIN * n_bins, lambda _number, _first, sums: FilledBins.of(sums)
         )
         sums = [{key[1]: found[key] for key in found if key[0] == n} for n in range(len(sets))]
-        return [
-            [*taken, grower.grow(own)] if own else taken
-            for grower, taken, own in zip(growers, steps, sums)
-        ]
+        latest = pool.map(lambda grower, own: [grower.grow(own)] if own else [], growers, sums)
+        return [taken + new for taken, new in zip(steps, latest)]
 
     def grow_some_levels(passes: Passes) -> None:
         steps: list[list[Step]] = [[] for _ in sets]
@@ -87,7 +86,11 @@ def fit_boosted(
     def at_roots(number: int, block: Block) -> BoostedBlock:
         return BoostedBlock.at_roots(block, points.value[number], priors[number])
 
-    with Passes(sets, at_roots, max(map(len, recipes)), _BLOCK_ROWS) as passes:
+    # The executors wait while splits are chosen, so the sets choose theirs side by side.
+    with (
+        ThreadPoolExecutor(len(sets)) as pool,
+        Passes(sets, at_roots, max(map(len, recipes)), _BLOCK_ROWS) as passes,
+    ):
         while any(grower.n_growing for grower in growers):
             grow_some_levels(passes)
     return {
@@ -100,7 +103,8 @@ def fit_boosted(
 class _Grower:
     """The trees of all fits on one training set, in one table of nodes.
 
-    The open nodes are pairs of siblings, followed by roots.
+    The open nodes are pairs of siblings, followed by roots. Each leaf of a growing tree has a
+    slot, by which the rows know it.
     """
 
     def __init__(
@@ -119,6 +123,8 @@ class _Grower:
         self._depths = np.zeros(len(recipes), int)
         self._open_fits = np.arange(len(recipes))
         self._open_nodes = self._add_leaves(self._open_fits)
+        self._open_slots = np.zeros(len(recipes), int)
+        self._slot_nodes = [[root] for root in self._open_nodes.tolist()]
         self._summed = np.arange(len(recipes))
         self._parents: list[np.ndarray] = []
 
@@ -126,11 +132,17 @@ class _Grower:
     def n_growing(self) -> int:
         return len(np.unique(self._open_fits))
 
-    def level(self) -> Level:
-        numbers, fits = np.full(len(self._open_fits), -1, np.int32), np.unique(self._open_fits)
-        numbers[self._summed] = np.arange(len(self._summed))
-        quantum = self._recipes.quantum.min()
-        return Level(numbers, fits, self._rules[fits], self._tree_seeds()[fits], quantum)
+    @property
+    def n_summed(self) -> int:
+        return len(self._summed)
+
+    def level(self) -> list[Level]:
+        starts, lengths = arrays.runs(arrays.changes(self._open_fits[self._summed]))
+        fits, slots = (each[self._summed[starts]] for each in (self._open_fits, self._open_slots))
+        per_fit = self._recipes.fraud_weight, self._recipes.row_share, self._tree_seeds()
+        fields = (fits, slots, lengths, *(each[fits] for each in per_fit))
+        quantum = float(self._recipes.quantum.min())
+        return [Level(*own, quantum) for own in zip(*(each.tolist() for each in fields))]
 
     def grow(self, sums: Mapping[int, Sequence[FilledBins]]) -> Step:
         """Split the open nodes, and start the next tree of each fit that finishes one."""
@@ -157,6 +169,11 @@ class _Grower:
         # Siblings stay open together. One that is too light to be split will find no split.
         parents = np.flatnonzero(is_open.any(axis=1))
         is_open[parents] = True
+        # The nodes that are summed next take the last slots, so one comparison finds their rows.
+        lighter = sides[..., WEIGHT].argmin(axis=1)
+        in_turn = np.append(np.flatnonzero(is_split & ~is_open[:, 0]), parents)
+        moves, slots = self._deal_slots(in_turn, splits, children, lighter)
+
         growing = fits[parents].repeat(2)
         finishing = np.setdiff1d(fits, growing)
         self._n_finished[finishing] += 1
@@ -164,16 +181,16 @@ class _Grower:
         self._depths[starting] = 0
         self._open_fits = np.append(growing, starting)
         self._open_nodes = np.append(children[is_open], self._add_leaves(starting))
+        self._open_slots = np.append(slots[is_open], np.zeros_like(starting))
 
-        roots = np.full(len(self.priors), -1)
-        roots[starting] = len(growing) + np.arange(len(starting))
-        lighter = 2 * np.arange(len(parents)) + sides[parents, :, WEIGHT].argmin(axis=1)
-        self._summed = np.append(lighter, roots[starting])
+        roots = len(growing) + np.arange(len(starting))
+        self._summed = np.append(2 * np.arange(len(parents)) + lighter[parents], roots)
         self._parents = [kept[node] for node in parents.tolist()]
 
-        targets = np.where(is_open, is_open.cumsum(dtype=np.int32).reshape(-1, 2) - 1, -1)
-        outcomes = (inner_first(each, splits) for each in (targets, values * ~is_open))
-        return Step(frozenset(fits.tolist()), splits["bin"].astype(np.int32), *outcomes, roots)
+        leaves = {fit: self._nodes["value"][self._slot_nodes[fit]] for fit in starting.tolist()}
+        for fit, root in zip(leaves, self._open_nodes[roots].tolist()):
+            self._slot_nodes[fit] = [root]
+        return Step(moves, leaves, np.setdiff1d(finishing, starting).tolist())
 
     def models(self) -> list[BoostedTrees]:
         owners, models = np.concatenate(self._owners), []
@@ -186,6 +203,25 @@ class _Grower:
             models.append(BoostedTrees(prior, roots, nodes))
         return models
 
+    def _deal_slots(
+        self, nodes: np.ndarray, splits: np.ndarray, children: np.ndarray, lighter: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Give the lighter child of each of some open nodes, in turn, its tree's next slot.
+
+        Returns these moves, and per open node the slots of its children.
+        """
+        slots = np.column_stack([self._open_slots, self._open_slots])
+        fits, sources, sides = self._open_fits[nodes], self._open_slots[nodes], lighter[nodes]
+        for node, fit, source, side in np.column_stack([nodes, fits, sources, sides]).tolist():
+            own = self._slot_nodes[fit]
+            slots[node, side], own[source] = len(own), children[node, 1 - side]
+            own.append(children[node, side])
+        moves = np.zeros(len(nodes), histograms.MOVE)
+        moves["fit"], moves["bin"] = fits, splits["bin"][nodes]
+        moves["is_outer"] = sides == (splits["threshold"][nodes] >= 0)
+        moves["source"], moves["target"] = sources, slots[nodes, sides]
+        return moves, slots
+
     def _tree_seeds(self) -> np.ndarray:
         return arrays.scramble(arrays.scramble(self._n_finished) ^ self._seed)
 

@@ -1,13 +1,16 @@
 """The arithmetic of boosting: routing rows, summing bins, and choosing splits."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
+from swipesift.modelling.lanes import Lanes
 from swipesift.modelling.sparse_rows import sigmoid
-from swipesift.modelling.split_points import BinnedRows, Cuts, SplitPoints
+from swipesift.modelling.split_points import BinnedRows, SplitPoints
 from swipesift.modelling.training_set import Block
 from swipesift.operators import arrays
 
@@ -17,10 +20,9 @@ SLOPE, CURVATURE, WEIGHT = range(3)
 # Added to a leaf's curvature, which keeps the step of a nearly pure leaf finite.
 RIDGE = 1.0
 
-# What a fit demands of each node, and how it weighs and samples.
+# What a fit demands of each node, and the share of the inputs that it offers a tree.
 _DEMANDS = ("min_split", "min_leaf", "min_curvature", "min_gain")
-_SAMPLING = ("fraud_weight", "row_share", "column_share")
-RULES = np.dtype([(name, float) for name in (*_DEMANDS, *_SAMPLING)])
+RULES = np.dtype([(name, float) for name in (*_DEMANDS, "column_share")])
 
 # The best split of a node, if `gain` is positive, with the sums of the node and of its left side.
 SPLIT = np.dtype(
@@ -28,6 +30,9 @@ SPLIT = np.dtype(
     + [("all", float, 3), ("left", float, 3)]
 )
 
+# One side of the split that a bin offered goes from the slot `source` to the new slot `target`.
+MOVE = np.dtype([(name, np.int32) for name in ("fit", "bin", "is_outer", "source", "target")])
+
 # Multiples of this add up exactly, so no tree depends on how the rows are partitioned.
 QUANTUM = 2.0**-20
 _SMALLEST_GAIN = 1e-6
@@ -35,35 +40,25 @@ _BINS_AT_ONCE = 1 << 16
 
 
 class Level(NamedTuple):
-    """What a pass sums on one training set: per open node its histogram's number, or -1.
-
-    The other arrays have an entry per growing fit: its number, its rules, and its tree's seed.
-    """
-
-    histograms: np.ndarray
-    fits: np.ndarray
-    rules: np.ndarray
-    seeds: np.ndarray
+    """What a pass sums for one fit: the `n_nodes` last slots of its tree, from `first_slot` on."""
+
+    fit: int
+    first_slot: int
+    n_nodes: int
+    fraud_weight: float
+    row_share: float
+    seed: int
     quantum: float
 
-    @property
-    def n_histograms(self) -> int:
-        """How many nodes are summed."""
-        return np.count_nonzero(self.histograms >= 0)
-
 
 class Step(NamedTuple):
-    """What became of a level of some `fits`. Per open node, the bin that offered its split, and
-    for the inner and the outer side the next open node, or -1 and a leaf value.
-
-    `roots` has, per fit, the open node at which its next tree starts, or -1.
+    """What became of a level of all fits: a move per split, and per fit that finished a tree, the
+    leaves' values by slot. The `ended` fits have all their trees.
     """
 
-    fits: frozenset[int]
-    offers: np.ndarray
-    targets: np.ndarray
-    values: np.ndarray
-    roots: np.ndarray
+    moves: np.ndarray
+    leaves: dict[int, np.ndarray]
+    ended: list[int]
 
 
 class FilledBins(NamedTuple):
@@ -93,78 +88,102 @@ def added_up(parts: Sequence[FilledBins]) -> np.ndarray:
 
 @dataclass
 class BoostedBlock:
-    """Binned rows with their log-odds and open node, or -1, by (fit, row)."""
+    """Binned rows with, per fit that is still growing, their log-odds and their slot in its tree.
+
+    A tree's root has the slot 0. The lighter side of a split moves to a new slot, and the other
+    one keeps its parent's, so a row is touched only when it leaves the crowd.
+    """
 
     row_ids: np.ndarray
     labels: np.ndarray
-    binned: BinnedRows
-    log_odds: np.ndarray
-    nodes: np.ndarray
+    lanes: Lanes
+    log_odds: dict[int, np.ndarray]
+    slots: dict[int, np.ndarray]
 
     @classmethod
     def at_roots(cls, block: Block, points: SplitPoints, priors: np.ndarray) -> "BoostedBlock":
-        """Before the first tree, when fit number `i` has the open node `i`."""
-        log_odds = np.repeat(priors[:, None], len(block.labels), axis=1)
-        nodes = np.indices(log_odds.shape, np.int32)[0]
-        return cls(block.row_ids, block.labels, BinnedRows.of(block, points), log_odds, nodes)
+        """Before the first tree."""
+        lanes, n_rows = Lanes.of(BinnedRows.of(block, points), points), len(block.labels)
+        log_odds = {fit: np.full(n_rows, prior) for fit, prior in enumerate(priors)}
+        slots = {fit: np.zeros(n_rows, np.uint8) for fit in log_odds}
+        return cls(block.row_ids, block.labels, lanes, log_odds, slots)
 
     def after(self, steps: list[Step], points: SplitPoints) -> "BoostedBlock":
-        """Take the steps in place. A row that reaches a leaf has no further part in that tree."""
-        rows = np.arange(len(self.labels))
+        """Take the steps in place."""
         for step in steps:
-            # Node -1 finds the last entry of each table, which leaves its rows as they are.
-            cuts = self.binned.cuts(np.append(step.offers, 0), points)
-            values = np.append(step.values, [0, 0])
-            targets = np.append(step.targets, np.int32([-1, -1]))
-            for fit in step.fits:
-                nodes = self.nodes[fit].astype(np.intp)
-                is_outer = self.binned.is_outer(rows, Cuts(*(each.take(nodes) for each in cuts)))
-                outcomes, root = 2 * nodes + is_outer, step.roots[fit]
-                self.log_odds[fit] += values.take(outcomes)
-                self.nodes[fit] = targets.take(outcomes) if root < 0 else root
+            cuts = self.lanes.cuts(step.moves["bin"], points)
+            for (fit, _, is_outer, source, target), cut in zip(step.moves.tolist(), cuts):
+                moves = self.lanes.is_on_side(cut, is_outer)
+                moves &= self.slots[fit] == source
+                # A new slot is the highest so far, and brings a wider type if it needs one.
+                moved = moves.view(np.uint8) * np.min_scalar_type(target).type(target)
+                self.slots[fit] = np.maximum(self.slots[fit], moved)
+            for fit, values in step.leaves.items():
+                self.log_odds[fit] += values.take(self.slots[fit])
+                self.slots[fit] = np.zeros(len(self.labels), np.uint8)
+            for fit in step.ended:
+                del self.log_odds[fit], self.slots[fit]
         return self
 
-    def histograms(self, level: Level, points: SplitPoints) -> Iterator[tuple[int, np.ndarray]]:
+    def histograms(
+        self, levels: Sequence[Level], points: SplitPoints
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Sums by (kind, node, bin) for a few nodes at a time, keyed by the first of them."""
-        if not len(level.fits):
-            return
-        per_fit = zip(*(self._terms(level, place) for place in range(len(level.fits))))
-        node, row, terms = (np.concatenate(each, axis=-1) for each in per_fit)
-        width = points.n_bins + 1
-        nodes_at_once = max(1, _BINS_AT_ONCE // width)
-        firsts = range(0, level.n_histograms, nodes_at_once)
-        group = (node // nodes_at_once).astype(np.min_scalar_type(len(firsts)))
-        order = np.argsort(group, kind="stable")
-        bounds = np.searchsorted(group.take(order), np.arange(1, len(firsts), dtype=group.dtype))
-        for first, own in zip(firsts, np.split(order, bounds)):
-            n_nodes = min(nodes_at_once, level.n_histograms - first)
-            starts, rows = width * (node.take(own).astype(np.intp) - first), row.take(own)
-            slopes, curvatures, weights = terms.take(own, axis=1)
-            # A complex number carries two of the sums, which saves a third of the scattered adds.
-            both = slopes + 1j * curvatures
-            pairs, weight = np.zeros(n_nodes * width, complex), np.zeros(n_nodes * width)
-            for lane in self.binned.bins:
-                cells = starts + lane.take(rows)
-                np.add.at(pairs, cells, both)
-                np.add.at(weight, cells, weights)
-            # The spare last bin of each node carries its total.
-            for total, term in ((pairs, both), (weight, weights)):
-                total[width - 1 :: width] = 0
-                np.add.at(total, starts + width - 1, term)
-            yield first, np.array([pairs.real, pairs.imag, weight]).reshape(3, n_nodes, width)
-
-    def _terms(self, level: Level, place: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The drawn rows of one fit's summed nodes: their histograms, and what each adds there."""
-        fit, rules = level.fits[place], level.rules[place]
-        histogram = np.append(level.histograms, np.int32(-1)).take(self.nodes[fit])
-        row = np.flatnonzero(histogram >= 0)
-        if rules["row_share"] < 1:
-            draws = _draws(self.row_ids.take(row), level.seeds[place])
-            row = row.compress(draws < rules["row_share"])
-        labels, chances = self.labels.take(row), sigmoid(self.log_odds[fit].take(row))
-        weights = np.where(labels, rules["fraud_weight"], 1)
-        terms = np.array([weights * (chances - labels), weights * chances * (1 - chances), weights])
-        return histogram.take(row), row, np.rint(terms / level.quantum) * level.quantum
+        nodes_at_once = max(1, _BINS_AT_ONCE // (points.n_bins + 1))
+        nodes = (node for level in levels for node in self._sums(level).swapaxes(0, 1))
+        for place, some in enumerate(batched(nodes, nodes_at_once)):
+            yield place * nodes_at_once, np.stack(some, axis=1)
+
+    def _sums(self, level: Level) -> np.ndarray:
+        """One fit's sums by (kind, node, bin)."""
+        rows, lengths, is_drawn = self._rows(level)
+        labels = self.labels.take(rows)
+        frauds, legit = (labels & is_drawn).astype(float), (~labels & is_drawn).astype(float)
+        weights = legit + level.fraud_weight * frauds
+        chances = sigmoid(self.log_odds[level.fit].take(rows))
+        slopes = _rounded(weights * (chances - frauds), level.quantum)
+        curvatures = _rounded(weights * chances * (1 - chances), level.quantum)
+
+        # Scattered adds take most of the time, so a complex number carries two sums through each.
+        # If these leave enough of their leading bits unused, the classes are counted in those.
+        terms = np.empty(len(rows), complex)
+        per_fraud = _counting_unit(slopes, frauds, level.quantum)
+        per_legit = _counting_unit(curvatures, legit, level.quantum)
+        if per_fraud is None or per_legit is None:
+            terms.real, terms.imag = slopes, curvatures
+            both = self.lanes.sums(rows, lengths, terms)
+            weight = self.lanes.sums(rows, lengths, _rounded(weights, level.quantum))
+            return np.array([both.real, both.imag, weight])
+        terms.real, terms.imag = slopes + per_fraud * frauds, curvatures + per_legit * legit
+        both = self.lanes.sums(rows, lengths, terms)
+        n_frauds, n_legit = np.rint(both.real / per_fraud), np.rint(both.imag / per_legit)
+        weight = n_legit + _rounded(level.fraud_weight, level.quantum) * n_frauds
+        return np.array([both.real - per_fraud * n_frauds, both.imag - per_legit * n_legit, weight])
+
+    def _rows(self, level: Level) -> tuple[np.ndarray, np.ndarray, np.ndarray | bool]:
+        """The rows to sum, node after node, how many each node has, and which of them are drawn."""
+        slots, is_drawn = self.slots[level.fit], True
+        rows = np.flatnonzero(slots >= level.first_slot)
+        if level.row_share < 1:
+            is_drawn = _draws(self.row_ids.take(rows), np.int64(level.seed)) < level.row_share
+            # For a root, reading whole lanes costs less than picking most of their rows.
+            if level.first_slot:
+                rows, is_drawn = rows.compress(is_drawn), True
+        if level.n_nodes == 1:
+            return rows, np.array([len(rows)]), is_drawn
+        own = slots.take(rows)
+        lengths = np.bincount(own, minlength=level.first_slot + level.n_nodes)[level.first_slot :]
+        return rows.take(np.argsort(own, kind="stable")), lengths, is_drawn
+
+
+def _rounded(terms: np.ndarray | float, quantum: float) -> np.ndarray:
+    return np.rint(terms / quantum) * quantum
+
+
+def _counting_unit(terms: np.ndarray, counted: np.ndarray, quantum: float) -> float | None:
+    """A power of two that dwarfs any sum of the terms, if one per counted row keeps sums exact."""
+    unit = 2.0 ** math.frexp(2 * np.abs(terms).sum())[1]
+    return unit if unit * (counted.sum() + 1) <= 2**53 * quantum else None
 
 
 def best_splits(

@@ -39,6 +39,9 @@ _VISITS_PER_TASK = 40_000
 _BLOCK_ROWS = 4096
 _UPDATES_PER_CHECKPOINT = 8
 
+# The states are pickled already. Serialized once more, they would be unpacked again in every pass.
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
 # Unless the sums of all tasks are sure to be smaller, they are merged before they are fetched.
 _MOST_FETCHED_BYTES = 128 << 20
 
@@ -151,7 +154,7 @@ class Passes:
         self._needs_merging = any(rows.n_tasks > 1 for rows in sets)
         self._n_rows = sum(rows.counts.total for rows in sets)
         states = spark.sparkContext.union(list(map(prepared, range(len(sets)))))
-        self._states = self._in_few_tasks(states, n_fits).persist(StorageLevel.MEMORY_AND_DISK)
+        self._states = self._in_few_tasks(states, n_fits).persist(_STORAGE)
         self._outdated: list[RDD] = []
         self._n_updates = 0
 
@@ -167,7 +170,7 @@ class Passes:
         self._outdated.append(self._states)
         states = self._in_few_tasks(self._states, n_fits)
         self._states = states.map(lambda entry: (entry[0], change(*entry)))
-        self._states.persist(StorageLevel.MEMORY_AND_DISK)
+        self._states.persist(_STORAGE)
         self._n_updates += 1
         if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
             self._states.checkpoint()
