@@ -6,7 +6,7 @@ as many jobs as its longest fit. Of two sibling nodes only the lighter one is su
 what that leaves of their parent. Only histograms, which do not grow with the rows, come back.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -24,13 +24,13 @@ from swipesift.modelling.histograms import (
     Level,
     Step,
 )
-from swipesift.modelling.split_points import SplitPoints
+from swipesift.modelling.split_points import SplitPoints, binned_blocks
 from swipesift.modelling.training_set import Block, Passes, TrainingSet
 from swipesift.operators import arrays
 
 # Tasks replay the steps since their cached state, which is brought up to date after so many.
 _STEPS_PER_UPDATE = 10
-_BLOCK_ROWS = 65_000
+_BLOCK_ROWS = 65_536
 _BYTES_PER_BIN = 28
 
 
@@ -83,13 +83,14 @@ def fit_boosted(
         n_left = max(grower.n_growing for grower in growers)
         passes.update(lambda n, state: state.after(taken.value[n], points.value[n]), n_left)
 
-    def at_roots(number: int, block: Block) -> BoostedBlock:
-        return BoostedBlock.at_roots(block, points.value[number], priors[number])
+    def at_roots(number: int, blocks: Iterable[Block]) -> Iterator[BoostedBlock]:
+        for block in binned_blocks(blocks, points.value[number], _BLOCK_ROWS):
+            yield BoostedBlock.at_roots(block, points.value[number], priors[number])
 
     # The executors wait while splits are chosen, so the sets choose theirs side by side.
     with (
         ThreadPoolExecutor(len(sets)) as pool,
-        Passes(sets, at_roots, max(map(len, recipes)), _BLOCK_ROWS) as passes,
+        Passes(sets, at_roots, max(map(len, recipes))) as passes,
     ):
         while any(grower.n_growing for grower in growers):
             grow_some_levels(passes)

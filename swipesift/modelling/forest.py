@@ -5,7 +5,7 @@ cannot bound the rows of a node that it splits. Here one job grows a level of al
 forests on every fold, and only the best split of each open node leaves the executors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ import numpy as np
 from swipesift.modelling import class_tallies
 from swipesift.modelling.class_tallies import FRAUD, LEGIT, OPEN_NODE, SPLIT, Descent, DrawnBlock
 from swipesift.modelling.fitted import LEAF, NODE, FittedForest
-from swipesift.modelling.split_points import SplitPoints, inner_first
+from swipesift.modelling.split_points import SplitPoints, binned_blocks, inner_first
 from swipesift.modelling.training_set import Block, Passes, TrainingSet, spread_over_cores
 from swipesift.operators import arrays
 
@@ -44,8 +44,9 @@ def fit_forests(
     tree_seeds, fraud_weights = growers[0].seeds, [grower.fraud_weight for grower in growers]
     offered_all = np.flatnonzero(growers[0].level()["n_offered"] >= sets[0].n_inputs).tolist()
 
-    def at_roots(number: int, block: Block) -> DrawnBlock:
-        return DrawnBlock.at_roots(block, points.value[number], tree_seeds, offered_all)
+    def at_roots(number: int, blocks: Iterable[Block]) -> Iterator[DrawnBlock]:
+        for block in binned_blocks(blocks, points.value[number], _BLOCK_ROWS):
+            yield DrawnBlock.at_roots(block, points.value[number], tree_seeds, offered_all)
 
     def grow_level(passes: Passes) -> None:
         levels = [grower.level() for grower in growers]
@@ -62,7 +63,7 @@ def fit_forests(
         passes.update(lambda n, state: state.after(descents.value[n], points.value[n]), n_trees)
 
     n_trees = len(tree_seeds)
-    with Passes(spread_over_cores(sets, _ROWS_PER_TASK), at_roots, n_trees, _BLOCK_ROWS) as passes:
+    with Passes(spread_over_cores(sets, _ROWS_PER_TASK), at_roots, n_trees) as passes:
         while any(len(grower.seeds) for grower in growers):
             grow_level(passes)
     return {

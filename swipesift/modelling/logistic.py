@@ -5,7 +5,7 @@ loss and its gradient, and one job answers all fits on all folds.
 """
 
 from collections import deque
-from collections.abc import Generator, Iterator, Sequence
+from collections.abc import Generator, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -39,8 +39,9 @@ def fit_logistic(
     """A class-balanced model for each set and problem, by their places in the two lists."""
     weights = [rows.counts.balanced_weights() for rows in sets]
 
-    def weighted(number: int, block: Block) -> tuple[Block, np.ndarray]:
-        return block, np.where(block.labels, weights[number].fraud, weights[number].legit)
+    def weighted(number: int, blocks: Iterable[Block]) -> Iterator[tuple[Block, np.ndarray]]:
+        for block in blocks:
+            yield block, np.where(block.labels, weights[number].fraud, weights[number].legit)
 
     n_inputs = sets[0].n_inputs
     gradient_bytes = 8 * (n_inputs + 2)

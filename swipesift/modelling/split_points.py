@@ -1,6 +1,6 @@
 """The thresholds that trees choose from, and the bins between them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -117,7 +117,9 @@ class BinnedRows(NamedTuple):
 
     @classmethod
     def of(cls, block: Block, points: SplitPoints) -> "BinnedRows":
-        """Bin the rows, in as few lanes as possible."""
+        """Bin the rows, in as few lanes as possible, unless they are binned already."""
+        if isinstance(block.inputs, cls):
+            return block.inputs
 
         def entries() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             for inputs, values in zip(block.inputs.positions.T, block.inputs.values.T):
@@ -139,6 +141,17 @@ class BinnedRows(NamedTuple):
             bins[lanes[inputs], rows] = points.bins_of(inputs, values)
         return cls(np.array(firsts), bins)
 
+    @classmethod
+    def chained(cls, parts: Sequence["BinnedRows"], points: SplitPoints) -> "BinnedRows":
+        """The rows of several parts. A lane starts wherever one of theirs does."""
+        firsts = np.unique(np.concatenate([part.firsts for part in parts]))
+        bounds, pieces = points.offsets[np.append(firsts, points.n_inputs), None], []
+        for part in parts:
+            bins = part.bins[np.searchsorted(part.firsts, firsts, "right") - 1]
+            bins[(bins < bounds[:-1]) | (bins >= bounds[1:])] = points.n_bins
+            pieces.append(bins)
+        return cls(firsts, np.hstack(pieces))
+
     def cuts(self, offers: np.ndarray, points: SplitPoints) -> Cuts:
         """The splits that some bins offer."""
         lanes = np.searchsorted(self.firsts, points.inputs[offers], "right") - 1
@@ -151,6 +164,26 @@ class BinnedRows(NamedTuple):
         return self.bins.take(cuts.starts + rows) - cuts.low < cuts.n_outer
 
 
+def binned_blocks(blocks: Iterable[Block], points: SplitPoints, n_rows: int) -> Iterator[Block]:
+    """Join small blocks into ones of about `n_rows`, whose inputs are `BinnedRows`.
+
+    Vectors take six times the room of their bins, so each block is binned before the next is read.
+    """
+
+    def joined(parts: Sequence[Block]) -> Block:
+        row_ids, labels, inputs = zip(*parts)
+        return Block(*map(np.concatenate, (row_ids, labels)), BinnedRows.chained(inputs, points))
+
+    waiting: list[Block] = []
+    for block in blocks:
+        waiting.append(block._replace(inputs=BinnedRows.of(block, points)))
+        if sum(len(part.labels) for part in waiting) >= n_rows:
+            yield joined(waiting)
+            waiting = []
+    if waiting:
+        yield joined(waiting)
+
+
 def inner_first(sides: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """Turn a pair per split from (left, right) into (inner, outer)."""
     return np.where(splits["threshold"][:, None] < 0, sides[:, ::-1], sides)

@@ -56,7 +56,7 @@ Finish = Callable[[int, Any, Any], Any]
 
 
 class Block(NamedTuple):
-    """Some training rows inside a task."""
+    """Some training rows inside a task. Trees replace the inputs by their bins."""
 
     row_ids: np.ndarray
     labels: np.ndarray
@@ -141,15 +141,14 @@ class Passes:
     def __init__(
         self,
         sets: Sequence[TrainingSet],
-        prepare: Callable[[int, Block], Any],
+        prepare: Callable[[int, Iterable[Block]], Iterable[Any]],
         n_fits: int,
-        block_rows: int = _BLOCK_ROWS,
     ) -> None:
         spark = sets[0].vectors.sparkSession
 
         def prepared(number: int) -> RDD:
-            blocks = sets[number].blocks(block_rows)
-            return blocks.map(lambda block: (number, prepare(number, block)))
+            states = sets[number].blocks().mapPartitions(partial(prepare, number))
+            return states.map(lambda state: (number, state))
 
         self._needs_merging = any(rows.n_tasks > 1 for rows in sets)
         self._n_rows = sum(rows.counts.total for rows in sets)
