@@ -34,6 +34,9 @@ VELOCITY_COLUMNS = (
 
 _AFTER_ALL_TIMES = 2**62
 
+# All that a row contributes to the features of its card's other rows.
+_HISTORY_COLUMNS = ("row_id", "cc_num", "unix_time", "amt", *HOLDER_POSITION)
+
 
 def time_order(tie_break: Sequence[str] = ("row_id",)) -> list[Column]:
     """Sort order of transactions: by time, invalid times last, then by `tie_break`."""
@@ -92,9 +95,16 @@ def with_card_features(
     return _with_zscore_from_moments(_with_movement(rows, HOLDER_POSITION).drop("previous"))
 
 
-def with_all_features(raw: DataFrame, age_as_of: datetime.date = AGE_AS_OF) -> DataFrame:
-    """Add every model feature to raw transactions. Row-level ones come after the shuffle."""
-    featured = with_row_features(with_card_features(with_time(raw)), age_as_of)
+def with_all_features(
+    raw: DataFrame, age_as_of: datetime.date = AGE_AS_OF, kept: Column | None = None
+) -> DataFrame:
+    """Add every model feature to raw transactions. Row-level ones come after the shuffle.
+
+    With `kept`, only the rows that meet it are returned. The histories still cover all rows.
+    """
+    timed = with_time(raw)
+    history = with_card_features(timed) if kept is None else _kept_with_card_features(timed, kept)
+    featured = with_row_features(history, age_as_of)
     return featured.select(*raw.columns, *(c for c in featured.columns if c not in raw.columns))
 
 
@@ -132,6 +142,15 @@ def recent_activity(transactions: DataFrame, hours: Mapping[str, int] = RECENT_H
     return timeline.rows().where(~F.col("is_change")).select("row_id", *columns)
 
 
+def _kept_with_card_features(timed: DataFrame, kept: Column) -> DataFrame:
+    """The other rows go through the shuffle and the windows with their history columns alone."""
+    rest = F.when(kept, F.struct(*timed.drop(*_HISTORY_COLUMNS).columns))
+    narrow = timed.select(*_HISTORY_COLUMNS, rest.alias("_rest"))
+    rows = with_card_features(narrow).where(F.isnotnull("_rest"))
+    added = rows.drop(*narrow.columns).columns
+    return rows.select("*", "_rest.*").select(*timed.columns, *added)
+
+
 def _moments(span: Span) -> dict[str, Measure]:
     return {name: sum_of(term, span) for name, term in money.moment_terms(F.col("amt")).items()}
 

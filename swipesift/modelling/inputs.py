@@ -5,14 +5,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from swipesift.features.card_history import with_all_features
 from swipesift.features.encoder import FEATURE_LIST, FeatureEncoder
 from swipesift.features.layouts import STANDARD, InputLayout
 from swipesift.functions.labels import LABEL, is_labelled
 from swipesift.modelling.balancing import SEED, Undersample
-from swipesift.session import gather, run_concurrently
+from swipesift.session import run_concurrently
 from swipesift.sources.versions import Version
 from swipesift.sources.workspace import materialize
 
@@ -44,16 +44,15 @@ class ModelInputs:
         raw_train: DataFrame,
         layout: InputLayout = STANDARD,
         seed: int = SEED,
-        derive: Callable[[DataFrame, datetime.date], DataFrame] = with_all_features,
+        derive: Callable[[DataFrame, datetime.date, Column], DataFrame] = with_all_features,
     ) -> "ModelInputs":
-        """Go from raw training rows to a balanced `train` split, without the staged reports."""
-        featured, sample = gather(
-            raw_train.sparkSession,
-            partial(derive, raw_train, layout.age_as_of),
-            partial(Undersample.of, raw_train, seed=seed),
-        )
+        """Go from raw training rows to a balanced `train` split, without the staged reports.
+
+        `derive` is given all rows, and returns those that meet a condition with their features.
+        """
+        featured = derive(raw_train, layout.age_as_of, Undersample.of(raw_train, seed=seed).kept)
         columns = dict.fromkeys([*_CARRIED_ALONG, *layout.source_columns])
-        train = materialize(featured.where(sample.kept).select(*columns), "undersample")
+        train = materialize(featured.select(*columns), "undersample")
         return cls.encode(FeatureEncoder.fit(train, layout, raw_train), {"train": train})
 
     def vectors(self, split: str) -> DataFrame:

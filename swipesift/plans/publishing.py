@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from swipesift.features.card_history import with_all_features
 from swipesift.features.encoder import FEATURE_LIST
@@ -26,8 +26,8 @@ def publish_trees(
     The `feature_list` is written beside it, and so is the `model` for scoring with this library.
     """
 
-    def derive(raw: DataFrame, age_as_of: datetime.date) -> DataFrame:
-        return with_rounded(with_all_features(raw, age_as_of), UNSCALED.unscaled)
+    def derive(raw: DataFrame, age_as_of: datetime.date, kept: Column) -> DataFrame:
+        return with_rounded(with_all_features(raw, age_as_of, kept), UNSCALED.unscaled)
 
     ClassCounts.of(raw_train).require_both()
     inputs = ModelInputs.of_undersample(raw_train, UNSCALED, seed, derive)

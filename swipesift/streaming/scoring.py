@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from swipesift.features import spending
@@ -89,6 +89,6 @@ class LiveScoring(ProfiledJob):
         return self._scores.read()
 
 
-def _as_if_live(history: DataFrame, age_as_of: datetime.date) -> DataFrame:
+def _as_if_live(history: DataFrame, age_as_of: datetime.date, kept: Column) -> DataFrame:
     """Compare each training row only with what its card had spent before it, as a live one is."""
-    return with_row_features(with_past_zscore(with_time(history)), age_as_of)
+    return with_row_features(with_past_zscore(with_time(history)), age_as_of).where(kept)
