@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipesift.errors import InputError
@@ -81,10 +81,7 @@ class FeatureEncoder:
 
     def assemble(self, transformed: DataFrame) -> DataFrame:
         """Add the sparse vector `features` to transformed rows. No row is dropped."""
-        filled = {
-            f"_filled_{name}": F.coalesce(F.col(name).cast("double"), F.lit(value))
-            for name, value in self.fill_values.items()
-        }
+        filled = self._filled()
         rows, blocks = self._with_one_hot_blocks(transformed.withColumns(filled))
         rows = VectorAssembler(inputCols=[*blocks, *filled], outputCol="_all").transform(rows)
         vector = F.col("_all")
@@ -95,6 +92,17 @@ class FeatureEncoder:
         metadata = {"ml_attr": {"num_attrs": self.n_inputs}}
         return rows.select(*transformed.columns, vector.alias(FEATURES, metadata=metadata))
 
+    def entries(self) -> tuple[Column, Column]:
+        """For transformed rows, the positions and values of all inputs, whether `selected` or not.
+
+        A one-hot block has a single entry, whose value is 0 for an unseen level.
+        """
+        slots = [F.col(slot_name(name)) + at for name, at in self.vocabulary.offsets.items()]
+        numeric = range(self.vocabulary.size, self.vocabulary.size + len(self.fill_values))
+        positions = F.array(*(F.coalesce(slot, F.lit(0)) for slot in slots), *map(F.lit, numeric))
+        ones = (slot.isNotNull().cast("double") for slot in slots)
+        return positions, F.array(*ones, *self._filled().values())
+
     def feature_list(self) -> DataFrame:
         """(position, feature) for every element of the vector; no name comes twice.
 
@@ -150,6 +158,12 @@ class FeatureEncoder:
             content["selected"],
         )
 
+    def _filled(self) -> dict[str, Column]:
+        return {
+            f"_filled_{name}": F.coalesce(F.col(name).cast("double"), F.lit(value))
+            for name, value in self.fill_values.items()
+        }
+
     def _with_one_hot_blocks(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Unseen values get one extra slot, which the encoder drops, leaving all zeros."""
         outputs = []

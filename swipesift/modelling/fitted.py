@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipesift.modelling.sparse_rows import SparseRows, sigmoid, vector_parts
+from swipesift.modelling.sparse_rows import Parts, SparseRows, sigmoid, vector_parts
 from swipesift.shipping import ship_library
 from swipesift.sources import files
 
@@ -40,9 +40,9 @@ class Fitted(ABC):
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """The probability of fraud of some rows inside a task."""
 
-    def with_probability(self, vectors: DataFrame) -> DataFrame:
-        """Add `score`, the probability of fraud."""
-        return vectors.withColumn("score", _probabilities(vectors.sparkSession, [self])[0])
+    def with_probability(self, vectors: DataFrame, parts: Parts | None = None) -> DataFrame:
+        """Add `score`, the probability of fraud. `parts` may stand in for the vector."""
+        return vectors.withColumn("score", _probabilities(vectors.sparkSession, [self], parts)[0])
 
     @abstractmethod
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -54,13 +54,15 @@ class Fitted(ABC):
         """Read a model stored by `save`."""
 
 
-def with_probabilities(models: Mapping[int, Fitted], vectors: DataFrame, key: str) -> DataFrame:
+def with_probabilities(
+    models: Mapping[int, Fitted], vectors: DataFrame, key: str, parts: Parts | None = None
+) -> DataFrame:
     """A row per vector and model, with `score` and the model's number as `key`."""
-    scores = _probabilities(vectors.sparkSession, list(models.values())).alias("score")
+    scores = _probabilities(vectors.sparkSession, list(models.values()), parts).alias("score")
     return vectors.select("*", F.inline(F.arrays_zip(F.lit(list(models)).alias(key), scores)))
 
 
-def _probabilities(spark: SparkSession, models: Sequence[Fitted]) -> Column:
+def _probabilities(spark: SparkSession, models: Sequence[Fitted], parts: Parts | None) -> Column:
     ship_library(spark)
 
     def probabilities(positions: pa.Array, values: pa.Array) -> pa.Array:
@@ -72,7 +74,7 @@ def _probabilities(spark: SparkSession, models: Sequence[Fitted]) -> Column:
         offsets = np.arange(len(values) + 1, dtype=np.int32) * len(models)
         return pa.ListArray.from_arrays(offsets, scores.ravel())
 
-    return F.arrow_udf(probabilities, "array<double>")(*vector_parts())
+    return F.arrow_udf(probabilities, "array<double>")(*(parts or vector_parts()))
 
 
 class FittedTrees(Fitted):

@@ -11,6 +11,7 @@ from swipesift.evaluation.metrics import predicts_fraud
 from swipesift.features.encoder import FEATURES, FeatureEncoder
 from swipesift.modelling.classifiers import CLASSIFIER_TYPES, Classifier
 from swipesift.modelling.fitted import Fitted, FittedTrees
+from swipesift.modelling.sparse_rows import Parts, input_parts
 from swipesift.operators.frames import local_table, stack
 from swipesift.sources import files
 
@@ -39,8 +40,8 @@ class FraudModel:
 
     def score(self, featured: DataFrame, id_column: str = "row_id") -> DataFrame:
         """Add `score` and `prediction` to every row, whatever it lacks."""
-        vectors = self.encoder.assemble(self.encoder.transform(featured, id_column))
-        return with_score(self.fitted, vectors).select(*featured.columns, "score", "prediction")
+        rows, parts = input_parts(self.encoder, self.encoder.transform(featured, id_column))
+        return with_score(self.fitted, rows, parts).select(*featured.columns, "score", "prediction")
 
     def importances(self) -> DataFrame:
         """(feature, importance) for every input: its share of the gain of all splits."""
@@ -71,9 +72,9 @@ class FraudModel:
         return cls(classifier, encoder, classifier.model_type.load(spark, f"{folder}/classifier"))
 
 
-def with_score(fitted: Fitted, vectors: DataFrame) -> DataFrame:
+def with_score(fitted: Fitted, vectors: DataFrame, parts: Parts | None = None) -> DataFrame:
     """Replace the vector by `score`, the probability of fraud, and the `prediction` it gives."""
-    scored = fitted.with_probability(vectors).drop(FEATURES)
+    scored = fitted.with_probability(vectors, parts).drop(FEATURES)
     return scored.withColumn("prediction", predicts_fraud().cast("int"))
 
 
