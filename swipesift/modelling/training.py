@@ -8,15 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipesift.functions.labels import LABEL
+from swipesift.evaluation.metrics import predicts_fraud
+from swipesift.functions.labels import LABEL, is_labelled
 from swipesift.modelling.balancing import SEED
 from swipesift.modelling.classifiers import Classifier
-from swipesift.modelling.fitted import Fitted
-from swipesift.modelling.fraud_model import FraudModel, with_score
+from swipesift.modelling.fitted import Fitted, with_probabilities
+from swipesift.modelling.fraud_model import FraudModel
 from swipesift.modelling.inputs import ModelInputs
+from swipesift.modelling.sparse_rows import input_parts
 from swipesift.modelling.training_set import TrainingSet
 from swipesift.operators import arrays
-from swipesift.operators.frames import stack
 from swipesift.session import run_concurrently
 from swipesift.sources.workspace import materialize
 
@@ -80,17 +81,18 @@ def train_models(
 
 
 def holdout_scores(inputs: ModelInputs, models: Mapping[str, FraudModel], key: str) -> DataFrame:
-    """(`key`, row_id, label, score, prediction) of named models on the labelled `test` rows."""
-    test = inputs.vectors("test")
-    scorings = {name: partial(stored_scores, model.fitted, test) for name, model in models.items()}
-    return stack(run_concurrently(inputs.encoder.spark, scorings), key)
+    """(`key`, row_id, label, score, prediction) of named models on the labelled `test` rows.
 
-
-def stored_scores(fitted: Fitted, vectors: DataFrame) -> DataFrame:
-    """Score labelled vectors now, so that no later plan has to carry the model along."""
-    return materialize(as_score_log(with_score(fitted, vectors)), "scores")
+    One scan serves all models. The scores are stored, so that no later plan carries a model along.
+    """
+    test, parts = input_parts(inputs.encoder, inputs.splits["test"].where(is_labelled()))
+    fitted = dict(enumerate(model.fitted for model in models.values()))
+    scored = with_probabilities(fitted, test, key, parts).withColumns(
+        {key: F.lit(list(models))[F.col(key)], "prediction": predicts_fraud().cast("int")}
+    )
+    return materialize(as_score_log(scored, key), "scores")
 
 
-def as_score_log(scored: DataFrame) -> DataFrame:
+def as_score_log(scored: DataFrame, *keys: str) -> DataFrame:
     """Scored rows in the form that evaluation takes."""
-    return scored.select("row_id", F.col(LABEL).alias("label"), "score", "prediction")
+    return scored.select(*keys, "row_id", F.col(LABEL).alias("label"), "score", "prediction")
