@@ -11,20 +11,15 @@ from swipesift.errors import InputError
 from swipesift.features.gaps import column_medians
 from swipesift.features.layouts import InputLayout
 from swipesift.features.scaler import Scaler
+from swipesift.features.vectors import FEATURES
 from swipesift.features.vocabulary import Vocabulary, level_feature_name, slot_name
 from swipesift.operators.frames import local_table
 from swipesift.session import gather
 from swipesift.sources import files
 
-FEATURES = "features"
 FEATURE_LIST = "feature_list"
 
 
-def vector_length(vectors: DataFrame) -> int:
-    """The number of inputs in the vectors that `FeatureEncoder.assemble` added."""
-    return vectors.schema[FEATURES].metadata["ml_attr"]["num_attrs"]
-
-
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Everything learnt from the training rows that is needed to present a row to a model.

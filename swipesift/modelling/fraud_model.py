@@ -11,7 +11,7 @@ from swipesift.evaluation.metrics import predicts_fraud
 from swipesift.features.encoder import FEATURES, FeatureEncoder
 from swipesift.modelling.classifiers import CLASSIFIER_TYPES, Classifier
 from swipesift.modelling.fitted import Fitted, FittedTrees
-from swipesift.modelling.sparse_rows import Parts, input_parts
+from swipesift.modelling.sparse_rows import Parts, vector_parts
 from swipesift.operators.frames import local_table, stack
 from swipesift.sources import files
 
@@ -72,6 +72,16 @@ class FraudModel:
         return cls(classifier, encoder, classifier.model_type.load(spark, f"{folder}/classifier"))
 
 
+def input_parts(encoder: FeatureEncoder, transformed: DataFrame) -> tuple[DataFrame, Parts]:
+    """Transformed rows and their inputs for scoring.
+
+    Vectors are costly to build, so that is done only if a feature list picks among the inputs.
+    """
+    if encoder.selected is None:
+        return transformed, encoder.entries()
+    return encoder.assemble(transformed), vector_parts()
+
+
 def with_score(fitted: Fitted, vectors: DataFrame, parts: Parts | None = None) -> DataFrame:
     """Replace the vector by `score`, the probability of fraud, and the `prediction` it gives."""
     scored = fitted.with_probability(vectors, parts).drop(FEATURES)

@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swipesift.features.encoder import FEATURES, FeatureEncoder
+from swipesift.features.vectors import FEATURES
 
 # Two array columns: the positions of a row's inputs, and their values.
 Parts = tuple[Column, Column]
@@ -21,16 +21,6 @@ def vector_parts() -> Parts:
     return positions.alias("positions"), vector["values"].alias("values")
 
 
-def input_parts(encoder: FeatureEncoder, transformed: DataFrame) -> tuple[DataFrame, Parts]:
-    """Transformed rows and their inputs for scoring.
-
-    Vectors are costly to build, so that is done only if a feature list picks among the inputs.
-    """
-    if encoder.selected is None:
-        return transformed, encoder.entries()
-    return encoder.assemble(transformed), vector_parts()
-
-
 class SparseRows(NamedTuple):
     """Two matrices with a row per vector. Short rows are filled up with zeros."""
 

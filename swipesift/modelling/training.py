@@ -13,9 +13,8 @@ from swipesift.functions.labels import LABEL, is_labelled
 from swipesift.modelling.balancing import SEED
 from swipesift.modelling.classifiers import Classifier
 from swipesift.modelling.fitted import Fitted, with_probabilities
-from swipesift.modelling.fraud_model import FraudModel
+from swipesift.modelling.fraud_model import FraudModel, input_parts
 from swipesift.modelling.inputs import ModelInputs
-from swipesift.modelling.sparse_rows import input_parts
 from swipesift.modelling.training_set import TrainingSet
 from swipesift.operators import arrays
 from swipesift.session import run_concurrently

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from swipesift.features.encoder import FEATURES, vector_length
+from swipesift.features.vectors import FEATURES, vector_length
 from swipesift.functions.labels import LABEL
 from swipesift.modelling.balancing import ClassCounts
 from swipesift.modelling.sparse_rows import SparseRows, vector_parts
