@@ -192,37 +192,49 @@ def best_splits(
     """For each node of a merged histogram, the allowed split that most lowers its summed loss."""
     splits, totals, rules = np.zeros(sums.shape[1], SPLIT), sums[:, :, -1:], rules[:, None]
     splits["all"] = totals[:, :, 0].T
-    # Up to the first input with several bins, a split's outer side is its own bin.
-    wide = int(np.argmax(points.high - points.low > 1))
-    wide = points.offsets[points.inputs[wide]]
-    running, outer = np.zeros(sums[:, :, wide:].shape), sums[:, :, :-1].copy()
-    np.cumsum(outer[:, :, wide:], axis=2, out=running[:, :, 1:])
-    low, high = (running.take(each[wide:] - wide, axis=2) for each in (points.low, points.high))
-    np.subtract(high, low, out=outer[:, :, wide:])
-    inner = totals - outer
-
-    gains = _fall(outer) + _fall(inner) - _fall(totals)
-    is_allowed = (sums[WEIGHT, :, :-1] > 0) & (totals[WEIGHT] >= rules["min_split"])
-    is_allowed &= np.minimum(outer[WEIGHT], inner[WEIGHT]) >= rules["min_leaf"]
-    is_allowed &= gains >= np.maximum(rules["min_gain"], _SMALLEST_GAIN)
-    if rules["min_curvature"].any():
-        is_allowed &= np.minimum(outer[CURVATURE], inner[CURVATURE]) >= rules["min_curvature"]
+    outer = _outer_sides(sums, points)
+
+    # The scores are worked out in place: fresh arrays of this size cost more than the arithmetic.
+    spare = outer[CURVATURE] + RIDGE
+    scores, inner = np.square(outer[SLOPE]), totals[SLOPE] - outer[SLOPE]
+    scores /= spare
+    inner *= inner
+    inner /= np.add(np.subtract(totals[CURVATURE], outer[CURVATURE], out=spare), RIDGE, out=spare)
+    scores += inner
+    scores -= totals[SLOPE] ** 2 / (totals[CURVATURE] + RIDGE)
+
+    is_allowed = sums[WEIGHT, :, :-1] > 0
+    for kind, least in ((WEIGHT, rules["min_leaf"]), (CURVATURE, rules["min_curvature"])):
+        if least.any():
+            is_allowed &= outer[kind] >= least
+            is_allowed &= np.subtract(totals[kind], outer[kind], out=spare) >= least
     if (rules["column_share"] < 1).any():
         trees, lengths = arrays.runs(arrays.changes(seeds, rules["column_share"][:, 0]))
         draws = _draws(~points.inputs, seeds[trees, None])
         is_allowed &= (draws < rules["column_share"][trees]).repeat(lengths, axis=0)
 
-    gains *= is_allowed
-    best = gains.argmax(axis=1)
-    node = np.flatnonzero(gains[np.arange(len(best)), best] > 0)
-    splits["gain"][node] = gains[node, best[node]]
+    scores *= is_allowed
+    best = scores.argmax(axis=1)
+    # A Newton step lowers the summed loss by half of the score.
+    gains = scores[np.arange(len(best)), best, None] / 2
+    is_worthwhile = gains >= np.maximum(rules["min_gain"], _SMALLEST_GAIN)
+    node = np.flatnonzero(is_worthwhile & (totals[WEIGHT] >= rules["min_split"]))
+    splits["gain"][node] = gains[node, 0]
     points.fill_in(splits, node, best[node], outer[:, node, best[node]].T)
     return splits
 
 
-def _fall(sums: np.ndarray) -> np.ndarray:
-    """By how much a Newton step lowers the summed loss of some rows."""
-    return sums[SLOPE] ** 2 / (2 * (sums[CURVATURE] + RIDGE))
+def _outer_sides(sums: np.ndarray, points: SplitPoints) -> np.ndarray:
+    """By (kind, node, bin), the sums on the outer side of the split that the bin offers."""
+    # Up to the first input with several bins, a split's outer side is its own bin.
+    wide = int(np.argmax(points.high - points.low > 1))
+    wide = points.offsets[points.inputs[wide]]
+    running, outer = np.zeros(sums[0, :, wide:].shape), sums[:, :, :-1].copy()
+    low, high = points.low[wide:] - wide, points.high[wide:] - wide
+    for kind in outer[:, :, wide:]:
+        np.cumsum(kind, axis=1, out=running[:, 1:])
+        np.subtract(running.take(high, axis=1), running.take(low, axis=1), out=kind)
+    return outer
 
 
 def _draws(ids: np.ndarray, seeds: np.ndarray) -> np.ndarray:
