@@ -34,6 +34,9 @@ TRAINING_TASKS_SETTING = "spark.swipesift.trainingTasks"
 _ROWS_PER_TASK = 50_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
+# When all cores are in use, the largest task has at most so many times the rows of the average one.
+_MOST_IMBALANCE = 1.1
+
 # Starting a task costs about as much as a pass over so many rows, counted once per fit.
 _VISITS_PER_TASK = 40_000
 _BLOCK_ROWS = 4096
@@ -86,12 +89,14 @@ class TrainingSet:
         spark = folds[0].sparkSession
         chosen = int(spark.conf.get(TRAINING_TASKS_SETTING, "0"))
         counts = gather(spark, *(partial(ClassCounts.of, vectors) for vectors in folds))
-        shares = task_shares([each.total for each in counts], spark.sparkContext.defaultParallelism)
+        sizes, n_cores = [each.total for each in counts], spark.sparkContext.defaultParallelism
+        shares, pieces = task_shares(sizes, n_cores), piece_counts(sizes, n_cores)
 
         def lay_out(number: int) -> "TrainingSet":
-            n_tasks = chosen or shares[number]
-            spread = folds[number].select("row_id", LABEL, FEATURES).repartition(n_tasks, "row_id")
-            return cls(checkpoint(spread.sortWithinPartitions("row_id")), counts[number], n_tasks)
+            rows = folds[number].select("row_id", LABEL, FEATURES)
+            spread = rows.repartition(chosen or pieces[number], "row_id")
+            stored = checkpoint(spread.sortWithinPartitions("row_id"))
+            return cls(stored, counts[number], chosen or shares[number])
 
         return gather(spark, *(partial(lay_out, number) for number in range(len(folds))))
 
@@ -117,6 +122,22 @@ def task_shares(sizes: Sequence[int], n_cores: int, task_rows: int = _ROWS_PER_T
     return shares.tolist()
 
 
+def piece_counts(sizes: Sequence[int], n_cores: int) -> list[int]:
+    """Into how many partitions each set is cut, of which every task takes equally many.
+
+    A pass waits for its largest task. Five equal folds cannot share eight cores evenly by whole
+    tasks, so where that happens the sets are cut finer, and a task may serve two of them.
+    """
+    rows, pieces = np.array(sizes), np.array(task_shares(sizes, n_cores))
+    n_tasks = pieces.sum()
+    if n_tasks < n_cores or pieces.max() == 1:
+        return pieces.tolist()
+    while (rows / pieces).max() > _MOST_IMBALANCE * rows.sum() / pieces.sum():
+        for _ in range(n_tasks):
+            pieces[(rows / pieces).argmax()] += 1
+    return pieces.tolist()
+
+
 def spread_over_cores(sets: Sequence[TrainingSet], task_rows: int) -> list[TrainingSet]:
     """The rows in smaller tasks, for passes that are costly per row, unless a number is set."""
     spark, sizes = sets[0].vectors.sparkSession, [rows.counts.total for rows in sets]
@@ -153,6 +174,8 @@ class Passes:
         self._needs_merging = any(rows.n_tasks > 1 for rows in sets)
         self._n_rows = sum(rows.counts.total for rows in sets)
         states = spark.sparkContext.union(list(map(prepared, range(len(sets)))))
+        if (n_tasks := sum(rows.n_tasks for rows in sets)) < states.getNumPartitions():
+            states = states.coalesce(n_tasks)
         self._states = self._in_few_tasks(states, n_fits).persist(_STORAGE)
         self._outdated: list[RDD] = []
         self._n_updates = 0
