@@ -205,7 +205,7 @@ def _saved_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
 
 def _unscaled_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
     with new_run(spark, None, "unscaled") as run:
-        inputs, _ = studies.build_matrix(read_splits(spark, data_dir), run)
+        inputs, _ = studies.build_matrix(read_splits(spark, data_dir), run, only_kept=True)
     return inputs
 
 

@@ -57,18 +57,20 @@ _REPORTED_NAMES = {"learning_rate": "rate"}
 
 
 def build_matrix(
-    raw: Mapping[str, DataFrame], run: Version, seed: int = SEED
+    raw: Mapping[str, DataFrame], run: Version, seed: int = SEED, only_kept: bool = False
 ) -> tuple[ModelInputs, DataFrame]:
     """Write unscaled model inputs of the balanced `train` split and of the labelled `test` rows.
 
-    Also returns a view of all labelled rows with their inputs, `hot` positions and `kept`.
+    Also returns a view of all labelled rows with their inputs, `hot` positions and `kept`. With
+    `only_kept` it lists just the written rows; the others still count in every card's history.
     """
 
     def featured(split: str) -> DataFrame:
         kept = Undersample.of(raw[split], seed=seed).kept if split == "train" else F.lit(True)
-        rows = with_all_features(raw[split], UNSCALED.age_as_of).where(is_labelled())
-        columns = ["row_id", LABEL, *UNSCALED.source_columns, kept.alias("kept")]
-        return materialize(rows.select(*columns), "featured")
+        wanted = kept if only_kept and split == "train" else None
+        rows = with_all_features(raw[split], UNSCALED.age_as_of, wanted).where(is_labelled())
+        rows = rows.select("row_id", LABEL, *UNSCALED.source_columns, kept.alias("kept"))
+        return rows if only_kept and split != "train" else materialize(rows, "featured")
 
     splits = run_concurrently(run.spark, {split: partial(featured, split) for split in raw})
     kept = {split: rows.where("kept") for split, rows in splits.items()}
