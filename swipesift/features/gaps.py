@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from swipesift.features.card_history import card_sequences, if_timed
 from swipesift.functions.clock import SECONDS_PER_HOUR
+from swipesift.operators import quantiles
 from swipesift.operators.frames import any_null
-from swipesift.operators.quantiles import with_quantiles
 from swipesift.operators.sequences import Sequences, Span, max_of, min_of, position
-from swipesift.operators.series import Series
 from swipesift.session import gather
 from swipesift.sources.workspace import materialize
 
@@ -20,9 +19,7 @@ GAPPY_COLUMNS = ("amt", "lat", "long", "merch_lat", "merch_long")
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has any value."""
-    series = Series.of(rows, columns)
-    medians = with_quantiles(series, series.measure(), {"median": 0.5})
-    return {columns[number]: own["median"] for number, own in medians.items()}
+    return quantiles.medians(rows, columns)
 
 
 def interpolate(transactions: DataFrame, columns: Sequence[str] = GAPPY_COLUMNS) -> DataFrame:

@@ -6,7 +6,7 @@ enough to sort. Ties need no special care, and a trillion evenly spread values t
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,10 @@ CELLS_PER_RANGE = 1024
 # Once the open ranges hold less than this share of the values, later passes read only those.
 _WORTH_STORING = 0.1
 
+# A sample of so many rows says where to look for a median, give or take so many standard errors.
+_SAMPLE_ROWS = 20_000
+_STANDARD_ERRORS = 4
+
 
 class _Search(NamedTuple):
     """A rank, counted from 0 within the range of `n` values from `low` to `high`."""
@@ -56,18 +60,21 @@ def values_at_ranks(
         for number, own in extents.items()
         for rank in ranks(own["n"])
     }
-    values = series.values.select(F.col("series").cast("long").alias("range_id"), "value")
-    n_scanned, sortable = sum(own["n"] for own in extents.values()), min_slice_rows(values)
-    while unfinished := {key: each for key, each in searches.items() if each.value is None}:
-        ranges = list({each.range_id: each for each in unfinished.values()}.values())
-        if max(each.n for each in ranges) <= sortable:
-            found = _sort_ranges(values, unfinished.values())
-            return {key: found.get(each, each.value) for key, each in searches.items()}
-        values, n_open = _into_cells(values, ranges), sum(each.n for each in ranges)
-        if n_open < _WORTH_STORING * n_scanned:
-            values, n_scanned = materialize(values, "near-ranks"), n_open
-        searches.update(zip(unfinished, _narrow(values, ranges, unfinished.values())))
-    return {key: each.value for key, each in searches.items()}
+    return _finish(_in_ranges(series), searches, sum(own["n"] for own in extents.values()))
+
+
+def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The exact median of each column that has any value.
+
+    A sample names a range around each, and only the values in it are searched. The others are just
+    counted. If that shows a range to have missed its median, the whole column is searched.
+    """
+    found = _medians_within(rows, _middle_ranges(rows, columns))
+    if rest := [name for name in columns if name not in found]:
+        series = Series.of(rows, rest)
+        figures = with_quantiles(series, series.measure(), {"median": 0.5})
+        found |= {rest[number]: own["median"] for number, own in figures.items()}
+    return found
 
 
 def with_quantiles(
@@ -105,6 +112,67 @@ def equal_frequency_edges(series: Series, extents: Figures, bins: int) -> dict[i
     }
 
 
+def _middle_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """Two values of a column on either side of its median, if a sample has enough to tell."""
+    n_rows = rows.count()
+    if n_rows <= _SAMPLE_ROWS:
+        return {}
+    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
+    sample, ranges = numbers.sample(_SAMPLE_ROWS / n_rows, seed=0).toArrow(), {}
+    for name, column in zip(columns, sample.columns):
+        values = np.sort(column.drop_null().to_numpy())
+        outside = math.floor((len(values) - 1 - _STANDARD_ERRORS * math.sqrt(len(values))) / 2)
+        if outside > 0 and np.isfinite(ends := values[[outside, -1 - outside]]).all():
+            ranges[name] = tuple(ends.tolist())
+    return ranges
+
+
+def _medians_within(rows: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> dict[str, float]:
+    """The medians that do lie in the range of their column."""
+    if not ranges:
+        return {}
+    rows = rows.select(*(F.col(name).cast("double") for name in ranges))
+    counts = (
+        F.array(F.count(name), F.count_if(F.col(name) < low), F.count_if(F.col(name) <= high))
+        for name, (low, high) in ranges.items()
+    )
+    searches, inside = {}, {}
+    for (name, ends), (n, below, through) in zip(ranges.items(), rows.agg(*counts).first()):
+        if below <= (n - 1) // 2 and n // 2 < through:
+            number = len(inside)
+            for side, rank in enumerate(((n - 1) // 2, n // 2)):
+                searches[number, side] = _Search(rank - below, number, through - below, *ends)
+            is_open = F.col(name).between(*ends) & (ends[0] < ends[1])
+            inside[name] = F.when(is_open, F.col(name))
+    if not inside:
+        return {}
+    values = materialize(_in_ranges(Series.of(rows.withColumns(inside), list(inside))), "middles")
+    n_stored = sum(each.n for each in searches.values() if each.low < each.high) // 2
+    found = _finish(values, searches, n_stored)
+    return {name: found[n, 0] + (found[n, 1] - found[n, 0]) / 2 for n, name in enumerate(inside)}
+
+
+def _in_ranges(series: Series) -> DataFrame:
+    return series.values.select(F.col("series").cast("long").alias("range_id"), "value")
+
+
+def _finish(
+    values: DataFrame, searches: dict[tuple[int, int], _Search], n_scanned: int
+) -> dict[tuple[int, int], float]:
+    """The value that each search is after, among the `n_scanned` values of their ranges."""
+    searches, sortable = dict(searches), min_slice_rows(values)
+    while unfinished := {key: each for key, each in searches.items() if each.value is None}:
+        ranges = list({each.range_id: each for each in unfinished.values()}.values())
+        if max(each.n for each in ranges) <= sortable:
+            found = _sort_ranges(values, unfinished.values())
+            return {key: found.get(each, each.value) for key, each in searches.items()}
+        values, n_open = _into_cells(values, ranges), sum(each.n for each in ranges)
+        if n_open < _WORTH_STORING * n_scanned:
+            values, n_scanned = materialize(values, "near-ranks"), n_open
+        searches.update(zip(unfinished, _narrow(values, ranges, unfinished.values())))
+    return {key: each.value for key, each in searches.items()}
+
+
 def _into_cells(values: DataFrame, ranges: list[_Search]) -> DataFrame:
     """The values of the open ranges, with the id of their cell as the new `range_id`."""
     entries = (
