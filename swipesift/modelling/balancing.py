@@ -95,19 +95,20 @@ class Undersample:
         ratio: int = LEGIT_PER_FRAUD,
         seed: int = SEED,
         counts: ClassCounts | None = None,
+        label: str = LABEL,
     ) -> "Undersample":
         """Plan the sample from ids and labels alone; `kept` applies to any table that has them.
 
         `counts` saves a scan if the sizes of the classes are known.
         """
-        before = counts or ClassCounts.of(rows)
+        before = counts or ClassCounts.of(rows, label)
         after = before.undersampled(ratio)
         if after.legit in (0, before.legit):
             is_drawn = F.lit(after.legit > 0)
         else:
-            draws = rows.where(is_legit()).select(draw(seed).alias("draw"))
+            draws = rows.where(is_legit(label)).select(draw(seed).alias("draw"))
             is_drawn = draw(seed) <= _cut_off(draws, after.legit)
-        return cls(before, after, _frauds_and(is_drawn))
+        return cls(before, after, _frauds_and(is_drawn, label))
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """The class counts and their ratio, before and after."""
@@ -130,8 +131,8 @@ def kept_by_chance(rows: DataFrame, ratio: int = LEGIT_PER_FRAUD, seed: int = SE
     return _frauds_and(draw(seed) <= _LOWEST_DRAW + n_winning_draws - 1)
 
 
-def _frauds_and(is_drawn: Column) -> Column:
-    return F.when(is_fraud(), True).when(is_legit(), is_drawn).otherwise(False)
+def _frauds_and(is_drawn: Column, label: str = LABEL) -> Column:
+    return F.when(is_fraud(label), True).when(is_legit(label), is_drawn).otherwise(False)
 
 
 def _cut_off(draws: DataFrame, wanted: int) -> int:

@@ -3,9 +3,12 @@
 import datetime
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from swipesift.features.card_history import with_all_features
 from swipesift.features.encoder import FEATURE_LIST, FeatureEncoder
@@ -55,6 +58,34 @@ class ModelInputs:
         train = materialize(featured.select(*columns), "undersample")
         return cls.encode(FeatureEncoder.fit(train, layout, raw_train), {"train": train})
 
+    @classmethod
+    def of_each_labelling(
+        cls,
+        raw_train: DataFrame,
+        labels: Sequence[str],
+        layout: InputLayout = STANDARD,
+        seed: int = SEED,
+    ) -> dict[str, "ModelInputs"]:
+        """`of_undersample` with each of several further columns as the label.
+
+        No feature depends on a label, so the cards' histories are followed once for all of them.
+        """
+
+        def for_each(work: Callable[[str], Any]) -> dict[str, Any]:
+            tasks = {label: partial(work, label) for label in labels}
+            return run_concurrently(raw_train.sparkSession, tasks)
+
+        kept = for_each(lambda label: Undersample.of(raw_train, seed=seed, label=label).kept)
+        featured = with_all_features(raw_train, layout.age_as_of, reduce(or_, kept.values()))
+        columns = dict.fromkeys([*_CARRIED_ALONG, *layout.source_columns])
+        stored = materialize(featured.select(*columns, *labels), "undersamples")
+
+        def encoded(label: str) -> "ModelInputs":
+            train = stored.where(kept[label]).withColumn(LABEL, F.col(label)).select(*columns)
+            return cls.encode(FeatureEncoder.fit(train, layout, raw_train), {"train": train})
+
+        return for_each(encoded)
+
     def vectors(self, split: str) -> DataFrame:
         """The labelled rows of a split with the vector that models take."""
         return self.encoder.assemble(self.splits[split].where(is_labelled()))

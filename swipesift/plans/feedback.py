@@ -15,7 +15,7 @@ from swipesift.modelling.inputs import ModelInputs
 from swipesift.modelling.training import as_score_log, train_models
 from swipesift.operators.frames import local_table, stack
 from swipesift.operators.lookup import lookup, matching
-from swipesift.session import run_concurrently
+from swipesift.session import gather, run_concurrently
 from swipesift.sources.keyed_tables import KeyedTable
 from swipesift.sources.versions import OutputFolder, Version
 from swipesift.sources.workspace import materialize
@@ -73,15 +73,22 @@ def retrain(
     seed: int = SEED,
 ) -> DataFrame:
     """Train on the labels from `before` and `after` the reviews, save both, and compare them."""
-    after = reviewed.transactions.read()
-    variants = {"before": after.withColumn(LABEL, F.col("old_label")), "after": after}
-    test = with_all_features(raw_test).where(is_labelled())
-    test = materialize(test.select("row_id", LABEL, *STANDARD.source_columns), "hold-out")
+    variants = {"before": F.col("old_label"), "after": F.col(LABEL)}
 
-    def train_and_score(variant: str) -> tuple[ClassCounts, DataFrame]:
+    def training_inputs() -> dict[str, ModelInputs]:
+        rows = reviewed.transactions.read().withColumns(variants)
         # Reading the table merges its changes, which is worth doing once for all the passes.
-        rows = materialize(variants[variant].select(raw_test.columns), "labelled")
-        inputs = ModelInputs.of_undersample(rows, seed=seed)
+        rows = materialize(rows.select(*raw_test.columns, *variants), "labelled")
+        return ModelInputs.of_each_labelling(rows, list(variants), seed=seed)
+
+    def hold_out() -> DataFrame:
+        rows = with_all_features(raw_test).where(is_labelled())
+        return materialize(rows.select("row_id", LABEL, *STANDARD.source_columns), "hold-out")
+
+    per_variant, test = gather(run.spark, training_inputs, hold_out)
+
+    def train_and_score(variant: str) -> tuple[ClassCounts, DataFrame]:
+        inputs = per_variant[variant]
         [model] = train_models(inputs, [classifier], seed)
         model.save(run.path(f"models/{variant}"))
         return ClassCounts.of(inputs.splits["train"]), as_score_log(model.score(test))
