@@ -207,34 +207,62 @@ class DrawnBlock:
         # With the number of draws in the lowest bits, a plain sort brings a cell's rows together.
         width, rows, own = points.n_bins + 1, rows.astype(np.intp), level[nodes]
         per_bin = _integers_up_to(_NODES_PER_TALLY * width << _DRAW_BITS + 1)(2 << _DRAW_BITS)
-        packed = (nodes % _NODES_PER_TALLY * per_bin * width).repeat(lengths)
-        packed += self.labels.take(rows) * 2**_DRAW_BITS + times
-        keys = [packed + per_bin * points.n_bins]
-
-        is_picky, firsts = own["n_offered"] < points.n_inputs, self.binned.firsts
+        origins, labels = nodes % _NODES_PER_TALLY * per_bin * width, self.labels.take(rows)
+        packed = origins.repeat(lengths)
+        packed += labels * 2**_DRAW_BITS + times
+
+        # A node's draws lie together, so its totals need no sort. A key each holds their places.
+        starts = arrays.offsets_of(lengths)[:-1]
+        by_class = (times * (labels == label) for label in (LEGIT, FRAUD))
+        totals = np.array([np.add.reduceat(each, starts, dtype=np.int32) for each in by_class])
+        label, node = np.nonzero(totals)
+        keys = [origins[node] + per_bin * points.n_bins + label.astype(np.int8) * 2**_DRAW_BITS]
+
+        is_picky = own["n_offered"] < points.n_inputs
         if not is_picky.all():
             draws = np.flatnonzero((~is_picky).repeat(lengths))
             bins = self.binned.bins.take(rows[draws], axis=1)
             keys.append((packed[draws] + per_bin * bins)[bins < points.n_bins])
         if is_picky.any():
-            rules = [own[name] for name in ("multiplier", "shift", "n_offered")]
-            sizes = np.diff(firsts, append=points.n_inputs)
-            heads = firsts + np.minimum(np.arange(_NARROW_LANE)[:, None], sizes - 1)
-            is_asked = _is_offered(numbers[heads, None], *rules, points.n_inputs).any(axis=0)
-            is_asked = (is_asked | (sizes > _NARROW_LANE)[:, None]) & is_picky
-            number_of_bin = np.append(numbers[points.inputs], numbers[:1])
-            for lane in np.flatnonzero(is_asked.any(axis=1)):
-                asked = is_asked[lane]
-                draws = slice(None) if asked.all() else asked.repeat(lengths)
-                bins = self.binned.bins[lane].take(rows[draws])
-                is_counted = bins < points.n_bins
-                if sizes[lane] > 1:
-                    per_draw = (each[asked].repeat(lengths[asked]) for each in rules)
-                    is_counted &= _is_offered(number_of_bin.take(bins), *per_draw, points.n_inputs)
-                keys.append((packed[draws] + per_bin * bins).compress(is_counted))
+            for draws, bins in self._offered(rows, lengths, own, numbers, points):
+                keys.append((packed.take(draws) + per_bin * bins).compress(bins < points.n_bins))
         every = np.concatenate(keys)
         every.sort()
-        return Tally.of_sorted(every >> _DRAW_BITS, every & 2**_DRAW_BITS - 1)
+        counts = every & 2**_DRAW_BITS - 1
+        counts[np.searchsorted(every, keys[0])] = totals[label, node]
+        return Tally.of_sorted(every >> _DRAW_BITS, counts)
+
+    def _offered(
+        self,
+        rows: np.ndarray,
+        lengths: np.ndarray,
+        nodes: np.ndarray,
+        numbers: np.ndarray,
+        points: SplitPoints,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The draws of nodes that are offered only some inputs, with their bins of those inputs."""
+        firsts, n_inputs = self.binned.firsts, points.n_inputs
+        n_offered = nodes["n_offered"] * (nodes["n_offered"] < n_inputs)
+        rules = nodes["multiplier"], nodes["shift"], n_offered
+        sizes = np.diff(firsts, append=n_inputs)
+        is_wide = sizes > _NARROW_LANE
+
+        inputs = np.flatnonzero(~is_wide.repeat(sizes))
+        asked, node = np.nonzero(_is_offered(numbers[inputs, None], *rules, n_inputs))
+        lanes = np.searchsorted(firsts, inputs[asked], "right") - 1
+        draws = arrays.ranges(arrays.offsets_of(lengths)[node], lengths[node])
+        places = (lanes * len(self.labels)).repeat(lengths[node]) + rows.take(draws)
+        bins, number_of_bin = self.binned.bins.take(places), numbers[np.append(points.inputs, 0)]
+        if (sizes[lanes] > 1).any():
+            wanted = numbers[inputs[asked]].repeat(lengths[node])
+            bins[number_of_bin.take(bins) != wanted] = points.n_bins
+        yield draws, bins
+
+        per_draw = [each.repeat(lengths) for each in rules] if is_wide.any() else []
+        for lane in np.flatnonzero(is_wide):
+            bins = self.binned.bins[lane].take(rows)
+            draws = np.flatnonzero(_is_offered(number_of_bin.take(bins), *per_draw, n_inputs))
+            yield draws, bins.take(draws)
 
 
 def _integers_up_to(limit: int) -> type:
