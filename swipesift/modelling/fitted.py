@@ -32,6 +32,9 @@ NODE = np.dtype(
 
 _ROWS_SCORED_AT_ONCE = 512
 
+# Rows go down so many levels before those that have reached a leaf are looked for.
+_LEVELS_AT_ONCE = 3
+
 
 class Fitted(ABC):
     """A trained classifier."""
@@ -101,7 +104,12 @@ class FittedTrees(Fitted):
         at, places = reached, np.arange(len(reached))
         row_starts = np.tile(len(used) * np.arange(n_rows), len(self.roots))
         while len(at):
-            at = left.take(at) + (values.take(row_starts + column.take(at)) > threshold.take(at))
+            for _ in range(_LEVELS_AT_ONCE):
+                cells = column.take(at)
+                cells += row_starts
+                goes_right = values.take(cells) > threshold.take(at)
+                at = left.take(at)
+                at += goes_right
             goes_on = ~is_leaf.take(at)
             if 2 * np.count_nonzero(goes_on) <= len(at):
                 reached[places], rest = at, np.flatnonzero(goes_on)

@@ -163,11 +163,10 @@ class BoostedBlock:
         per_legit = _counting_unit(curvatures, legit, level.quantum)
         if per_fraud is None or per_legit is None:
             terms.real, terms.imag = slopes, curvatures
-            both = self.lanes.sums(rows, lengths, terms)
-            weight = self.lanes.sums(rows, lengths, _rounded(weights, level.quantum))
+            both, weight = self.lanes.sums(rows, lengths, terms, _rounded(weights, level.quantum))
             return np.array([both.real, both.imag, weight])
         terms.real, terms.imag = slopes + per_fraud * frauds, curvatures + per_legit * legit
-        both = self.lanes.sums(rows, lengths, terms)
+        [both] = self.lanes.sums(rows, lengths, terms)
         n_frauds, n_legit = np.rint(both.real / per_fraud), np.rint(both.imag / per_legit)
         weight = n_legit + _rounded(level.fraud_weight, level.quantum) * n_frauds
         return np.array([both.real - per_fraud * n_frauds, both.imag - per_legit * n_legit, weight])

@@ -14,6 +14,9 @@ from swipesift.operators import arrays
 _MOST_JOINT_BINS = 5_500
 _LARGE_NODE_ROWS = 6_000
 
+# Per kind of term, the sums to fill in and the rows' terms.
+_Kinds = Sequence[tuple[np.ndarray, np.ndarray]]
+
 
 class Lanes(NamedTuple):
     """The lanes of `BinnedRows`, each counting its bins from its entry in `starts`.
@@ -51,48 +54,51 @@ class Lanes(NamedTuple):
         beyond = self.bins[lane] - low
         return beyond < n_outer if is_outer else beyond >= n_outer
 
-    def sums(self, rows: np.ndarray, lengths: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """The sums of `terms` by (node, bin). The spare last bin of a node carries its total.
+    def sums(self, rows: np.ndarray, lengths: np.ndarray, *terms: np.ndarray) -> list[np.ndarray]:
+        """The sums of each kind of `terms` by (node, bin). A node's spare last bin has its total.
 
         The nodes have `lengths` of the `rows`, which lie node after node and rise within each.
         """
-        width = self.starts[-1] + self.sizes[-1]
-        sums, is_large = np.zeros((len(lengths), width), terms.dtype), lengths >= _LARGE_NODE_ROWS
+        width, is_large = self.starts[-1] + self.sizes[-1], lengths >= _LARGE_NODE_ROWS
+        kinds = [(np.zeros((len(lengths), width), each.dtype), each) for each in terms]
         if not is_large.all():
             small = np.flatnonzero((~is_large).repeat(lengths))
             places = (width * np.flatnonzero(~is_large)).repeat(lengths[~is_large])
-            self._sum_by_lane(sums, places, rows.take(small), terms.take(small))
+            own_kinds = [(sums, each.take(small)) for sums, each in kinds]
+            self._sum_by_lane(places, rows.take(small), own_kinds)
         offsets = arrays.offsets_of(lengths)
         for node in np.flatnonzero(is_large):
             own = slice(offsets[node], offsets[node + 1])
-            self._sum_by_bundle(sums[node], rows[own], terms[own])
-        return sums
+            self._sum_by_bundle(rows[own], [(sums[node], each[own]) for sums, each in kinds])
+        return [sums for sums, _ in kinds]
 
-    def _sum_by_lane(
-        self, sums: np.ndarray, places: np.ndarray, rows: np.ndarray, terms: np.ndarray
-    ) -> None:
-        flat = sums.ravel()
+    def _sum_by_lane(self, places: np.ndarray, rows: np.ndarray, kinds: _Kinds) -> None:
         for start, lane in zip(self.starts, self.bins):
-            # The lane before has left the rows that are in none of its bins here.
-            sums[:, start] = 0
-            np.add.at(flat[start:], places + lane.take(rows), terms)
-        sums[:, -1] = sums[:, self.starts[-1] :].sum(axis=1)
-
-    def _sum_by_bundle(self, sums: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
+            cells = places + lane.take(rows)
+            for sums, terms in kinds:
+                # The lane before has left the rows that are in none of its bins here.
+                sums[:, start] = 0
+                np.add.at(sums.ravel()[start:], cells, terms)
+        for sums, _ in kinds:
+            sums[:, -1] = sums[:, self.starts[-1] :].sum(axis=1)
+
+    def _sum_by_bundle(self, rows: np.ndarray, kinds: _Kinds) -> None:
         has_all_rows = len(rows) == len(self.bins[0])
         bins = self.bins if has_all_rows else [lane.take(rows) for lane in self.bins]
         for bundle in self.bundles:
             cells = bins[bundle[0]]
             for lane in bundle[1:]:
                 cells = cells * np.uint16(self.sizes[lane]) + bins[lane]
-            joint = np.zeros(math.prod(self.sizes[lane] for lane in bundle), terms.dtype)
-            np.add.at(joint, cells.astype(np.intp), terms)
-            for lane in bundle:
-                start, size = self.starts[lane], self.sizes[lane]
-                joint = joint.reshape(size, -1)
-                sums[start : start + size - 1] = joint[:-1].sum(axis=1)
-                joint = joint.sum(axis=0)
-        sums[-1] = joint[0]
+            cells = cells.astype(np.intp)
+            for sums, terms in kinds:
+                joint = np.zeros(math.prod(self.sizes[lane] for lane in bundle), terms.dtype)
+                np.add.at(joint, cells, terms)
+                for lane in bundle:
+                    start, size = self.starts[lane], self.sizes[lane]
+                    joint = joint.reshape(size, -1)
+                    sums[start : start + size - 1] = joint[:-1].sum(axis=1)
+                    joint = joint.sum(axis=0)
+                sums[-1] = joint[0]
 
 
 def _bundles(sizes: Sequence[int]) -> list[list[int]]:

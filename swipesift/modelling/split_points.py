@@ -66,12 +66,12 @@ class SplitPoints:
 
     def bins_of(self, inputs: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The bin of each value of an input."""
-        low, high = self.offsets.take(inputs), self.offsets[1:].take(inputs)
-        stop = high
-        while (is_open := low < high).any():
-            middle = (low + high) >> 1
-            is_above = is_open & (values > self.thresholds.take(middle, mode="clip"))
-            low, high = np.where(is_above, middle + 1, low), np.where(is_above, high, middle)
+        low, stop = self.offsets.take(inputs), self.offsets[1:].take(inputs)
+        for power in reversed(range(int((stop - low).max(initial=0)).bit_length())):
+            last = low + (2**power - 1)
+            is_above = values > self.thresholds.take(last, mode="clip")
+            is_above &= last < stop
+            low += is_above * 2**power
         ends_at_zero = (low < stop) & (self.thresholds.take(low, mode="clip") == 0)
         return np.where(ends_at_zero, self.n_bins, low - (values > 0))
 
@@ -143,14 +143,20 @@ class BinnedRows(NamedTuple):
 
     @classmethod
     def chained(cls, parts: Sequence["BinnedRows"], points: SplitPoints) -> "BinnedRows":
-        """The rows of several parts. A lane starts wherever one of theirs does."""
+        """The rows of several parts, whose lanes start in different places around rare levels."""
         firsts = np.unique(np.concatenate([part.firsts for part in parts]))
         bounds, pieces = points.offsets[np.append(firsts, points.n_inputs), None], []
         for part in parts:
             bins = part.bins[np.searchsorted(part.firsts, firsts, "right") - 1]
             bins[(bins < bounds[:-1]) | (bins >= bounds[1:])] = points.n_bins
             pieces.append(bins)
-        return cls(firsts, np.hstack(pieces))
+        bins, kept = np.hstack(pieces), [0]
+        for lane in range(1, len(firsts)):
+            if np.maximum(bins[kept[-1]], bins[lane]).min() < points.n_bins:
+                kept.append(lane)
+            else:
+                np.minimum(bins[kept[-1]], bins[lane], out=bins[kept[-1]])
+        return cls(firsts[kept], bins[kept])
 
     def cuts(self, offers: np.ndarray, points: SplitPoints) -> Cuts:
         """The splits that some bins offer."""
