@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipesift.features import spending
-from swipesift.features.row_level import AGE_AS_OF, with_row_features, with_time
+from swipesift.features.row_level import AGE_AS_OF, with_features_of_timed, with_time
 from swipesift.functions import money
 from swipesift.functions.clock import SECONDS_PER_HOUR
 from swipesift.functions.geo import haversine_km
-from swipesift.operators.frames import records
+from swipesift.operators.frames import compiled_apart, records
 from swipesift.operators.sequences import Measure, Sequences, Span, sum_of
 
 IMPOSSIBLE_SPEED_KMH = 1000.0
@@ -89,10 +89,11 @@ def with_past_zscore(transactions: DataFrame) -> DataFrame:
 def with_card_features(
     transactions: DataFrame, tie_break: Sequence[str] = ("row_id",)
 ) -> DataFrame:
-    """Add the velocity and the z-score columns together, in one shuffle and one sort."""
+    """Add the velocity and the z-score columns together, in one shuffle, sort and window."""
     history = card_sequences(transactions, ["unix_time", *HOLDER_POSITION], tie_break)
-    rows = history.with_previous("previous").with_measures(**_moments(Span.WHOLE)).rows()
-    return _with_zscore_from_moments(_with_movement(rows, HOLDER_POSITION).drop("previous"))
+    totals = _card_totals()
+    rows = _with_movement(history.with_previous("previous", **totals).rows(), HOLDER_POSITION)
+    return _with_zscore_from_totals(rows.drop("previous"), list(totals))
 
 
 def with_all_features(
@@ -104,7 +105,7 @@ def with_all_features(
     """
     timed = with_time(raw)
     history = with_card_features(timed) if kept is None else _kept_with_card_features(timed, kept)
-    featured = with_row_features(history, age_as_of)
+    featured = with_features_of_timed(compiled_apart(history), age_as_of)
     return featured.select(*raw.columns, *(c for c in featured.columns if c not in raw.columns))
 
 
@@ -155,6 +156,28 @@ def _moments(span: Span) -> dict[str, Measure]:
     return {name: sum_of(term, span) for name, term in money.moment_terms(F.col("amt")).items()}
 
 
+def _card_totals() -> dict[str, Measure]:
+    """What `money.stddev_from_parts` takes, in its order."""
+    amount = F.col("amt")
+    high, low, large = money.square_parts(amount)
+    return {
+        "n_amounts": Measure(amount, Span.WHOLE, F.count, F.coalesce),
+        "sum_cents": sum_of(money.to_cents(amount), Span.WHOLE),
+        "high_squares": sum_of(high, Span.WHOLE),
+        "low_squares": sum_of(low, Span.WHOLE),
+        "large_squares": Measure(large, Span.WHOLE, F.sum, F.coalesce),
+    }
+
+
+def _with_zscore_from_totals(rows: DataFrame, totals: Sequence[str]) -> DataFrame:
+    n, cents, *squares = map(F.col, totals)
+    usual = {
+        "avg_amt": money.mean_amount(n, cents),
+        "stddev_amt": money.stddev_from_parts(n, cents, *squares),
+    }
+    return spending.with_zscore(rows.withColumns(usual)).drop(*totals)
+
+
 def _with_zscore_from_moments(rows: DataFrame) -> DataFrame:
     return spending.with_zscore(spending.with_mean_and_stddev(rows)).drop(*spending.MOMENTS)
 

@@ -20,17 +20,7 @@ def with_time(transactions: DataFrame) -> DataFrame:
 
 def with_calendar(transactions: DataFrame) -> DataFrame:
     """Add the time with its calendar parts; fraud favours some hours and days over others."""
-    time = F.col("transaction_timestamp")
-    return with_time(transactions).withColumns(
-        {
-            "hour_of_day": F.hour(time),
-            "day_of_week": clock.iso_weekday(time),
-            "day_of_month": F.dayofmonth(time),
-            "month": F.month(time),
-            "is_weekend": clock.is_weekend(time),
-            "is_night": clock.is_night(time),
-        }
-    )
+    return _with_calendar_parts(with_time(transactions))
 
 
 def with_shop_distance(transactions: DataFrame) -> DataFrame:
@@ -60,4 +50,23 @@ def with_age(transactions: DataFrame, as_of: datetime.date = AGE_AS_OF) -> DataF
 
 def with_row_features(transactions: DataFrame, age_as_of: datetime.date = AGE_AS_OF) -> DataFrame:
     """Add all row-level features. Spark computes only those that a query goes on to use."""
-    return with_age(with_amount_digits(with_shop_distance(with_calendar(transactions))), age_as_of)
+    return with_features_of_timed(with_time(transactions), age_as_of)
+
+
+def with_features_of_timed(timed: DataFrame, age_as_of: datetime.date = AGE_AS_OF) -> DataFrame:
+    """`with_row_features` for the result of `with_time`, whose times are not parsed again."""
+    return with_age(with_amount_digits(with_shop_distance(_with_calendar_parts(timed))), age_as_of)
+
+
+def _with_calendar_parts(timed: DataFrame) -> DataFrame:
+    time = F.col("transaction_timestamp")
+    return timed.withColumns(
+        {
+            "hour_of_day": F.hour(time),
+            "day_of_week": clock.iso_weekday(time),
+            "day_of_month": F.dayofmonth(time),
+            "month": F.month(time),
+            "is_weekend": clock.is_weekend(time),
+            "is_night": clock.is_night(time),
+        }
+    )

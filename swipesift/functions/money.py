@@ -3,11 +3,15 @@
 Amounts are taken to have at most two decimals and at most sixteen digits before the point.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Both halves of the square of so many bits can be summed as bigints over 100 billion rows.
+_HALF_BITS = 26
+
 
 def to_cents(amount: Column) -> Column:
     """The amount as a whole number of cents."""
@@ -50,6 +54,18 @@ def moment_terms(amount: Column) -> dict[str, Column]:
     }
 
 
+def square_parts(amount: Column) -> tuple[Column, Column, Column]:
+    """The squared cents as the terms high, low and large, each null where it does not apply.
+
+    Decimals are slow, so an ordinary amount's square is cut into two bigints instead.
+    """
+    cents = to_cents(amount)
+    is_ordinary = F.abs(amount) < 2**_HALF_BITS // 100
+    square = F.when(is_ordinary, cents * cents)
+    large = F.when(~is_ordinary, _wide(cents) * _wide(cents))
+    return F.shiftright(square, _HALF_BITS), square.bitwiseAND(2**_HALF_BITS - 1), large
+
+
 def mean_amount(n: Column, sum_cents: Column) -> Column:
     """The mean from summed `moment_terms`; null without amounts."""
     return F.try_divide(sum_cents, n * 100.0)
@@ -61,9 +77,31 @@ def amount_stddev(n: Column, sum_cents: Column, sum_squares: Column) -> Column:
     The squares are moved to the whole cent nearest the mean in exact arithmetic first, so
     nothing cancels in floating point and equal amounts give exactly 0.
     """
+    return _stddev(n, sum_cents, lambda a, b: (sum_squares - _wide(a) * _wide(b)).cast("double"))
+
+
+def stddev_from_parts(
+    n: Column, sum_cents: Column, high: Column, low: Column, large: Column
+) -> Column:
+    """Exactly `amount_stddev`, from summed `square_parts`. Only `large` may be null for none."""
+    fits_bigint = large.isNull() & (high < 2 ** (61 - _HALF_BITS)) & (low < 2**61)
+    sum_squares = _wide(high) * 2**_HALF_BITS + low + F.coalesce(large, F.lit(0))
+
+    def squares_less(a: Column, b: Column) -> Column:
+        quick = (high * 2**_HALF_BITS + low - a * b).cast("double")
+        wide = (sum_squares - _wide(a) * _wide(b)).cast("double")
+        return F.when(fits_bigint, quick).otherwise(wide)
+
+    return _stddev(n, sum_cents, squares_less)
+
+
+def _stddev(
+    n: Column, sum_cents: Column, squares_less: Callable[[Column, Column], Column]
+) -> Column:
+    """`squares_less` takes the product of two whole numbers from the summed squares."""
     centre = F.floor(F.rint(F.try_divide(sum_cents, n)))
     excess = sum_cents - centre * n
-    about_centre = (sum_squares - _wide(centre) * _wide(sum_cents + excess)).cast("double")
+    about_centre = squares_less(centre, sum_cents + excess)
     about_mean = about_centre - F.try_divide(F.pow(excess, 2), n)
     return F.sqrt(F.try_divide(about_mean, n - 1)) / 100
 

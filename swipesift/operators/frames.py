@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# No shuffle in Spark has more partitions.
+_MOST_PARTITIONS = 2**24
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames that have the same columns."""
@@ -35,6 +38,15 @@ def records(entries: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, with later columns computed in a method of their own.
+
+    Spark fuses a chain of projections into one Java method, and the JVM interprets any method over
+    8,000 bytes instead of compiling it. A coalesce that merges nothing ends the chain.
+    """
+    return rows.coalesce(_MOST_PARTITIONS)
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first `limit` rows with `rank` from 1. Each task passes on only its own best."""
     best = rows.orderBy(*order).limit(limit)

@@ -113,20 +113,25 @@ class Sequences:
         added = (name for name in self.sliced.columns if name not in known)
         return self.sliced.select(*self.original_columns, *added)
 
-    def with_previous(self, name: str) -> "Sequences":
+    def with_previous(self, name: str, **measures: Measure) -> "Sequences":
         """Add the remembered columns of the row just before, as a struct.
 
         The order must be free of ties. Each slice then ends on its cut, so the cuts themselves
-        are the rows that precede the following slices.
+        are the rows that precede the following slices. Any `measures` share the same window.
         """
-        previous = F.lag(F.struct(*self.remembered)).over(self._in_slice())
-        rows = self.sliced.withColumn(name, F.when(~any_null(self.keys), previous))
+        in_slice = self._in_slice()
+        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        # A struct inside the window function would be built before the shuffle, and sent along.
+        previous = F.struct(*(F.lag(each).over(in_slice).alias(each) for each in self.remembered))
+        has_previous = ~any_null(self.keys) & F.lag(self.order[0]).over(in_slice).isNotNull()
+        inside = {name: F.when(has_previous, previous), **self._within_slices(measures, whole)}
+        rows = self.sliced.withColumns(inside)
         if self.cuts is not None:
             ends = self.cuts.select(*self.keys, F.posexplode("_ends").alias(SLICE, "_end"))
             starts = ends.withColumn(SLICE, F.col(SLICE) + 1)
             rows = rows.join(F.broadcast(starts), self.slice_keys, "left")
             rows = rows.withColumn(name, F.coalesce(name, "_end")).drop("_end")
-        return replace(self, sliced=rows)
+        return replace(self, sliced=self._across_slices(rows, measures) if measures else rows)
 
     def with_vicinity(self, name: str, condition: Column) -> "Sequences":
         """Add a flag that is false only if neither the row nor a neighbour meets `condition`.
@@ -155,12 +160,23 @@ class Sequences:
 
     def with_measures(self, **measures: Measure) -> "Sequences":
         """Add one column per measure."""
+        rows = self.sliced.withColumns(self._within_slices(measures))
+        return replace(self, sliced=self._across_slices(rows, measures))
+
+    def _within_slices(
+        self, measures: dict[str, Measure], whole: WindowSpec | None = None
+    ) -> dict[str, Column]:
         together = [name for name in (*self.slice_keys, _SALT) if name in self.sliced.columns]
-        inside = {
-            name: each.aggregate(each.value).over(_window(together, self.order, each.span))
+
+        def window(span: Span) -> WindowSpec:
+            return whole if whole and span is Span.WHOLE else _window(together, self.order, span)
+
+        return {
+            name: each.aggregate(each.value).over(window(each.span))
             for name, each in measures.items()
         }
-        rows = self.sliced.withColumns(inside)
+
+    def _across_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         if self.cuts is None:
             rows = rows.withColumns({_outside(name): F.lit(None) for name in measures})
         else:
@@ -172,7 +188,7 @@ class Sequences:
             outside = F.col(_outside(name))
             own = F.when(outside.isNull(), F.col(name)) if each.span is Span.WHOLE else F.col(name)
             merged[name] = F.when(has_key, each.merge(outside, own))
-        return replace(self, sliced=rows.withColumns(merged).drop(*map(_outside, measures)))
+        return rows.withColumns(merged).drop(*map(_outside, measures))
 
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
